@@ -1,6 +1,6 @@
 """Looking after stored tables: measuring, compacting, and adding a rule or a column."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +27,22 @@ def file_sizes(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).select("path", "length")
 
 
+def row_counts(tables: Tables, names: Iterable[str]) -> DataFrame:
+    """One row per `table_name` with its `row_count`."""
+    return stack(tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name in names)
+
+
 def footprint(tables: Tables, names: Sequence[str]) -> DataFrame:
     """One row per table with its rows, data files, bytes and a readable size."""
-    counts = [tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("rows")) for name in names]
-    sizes = [file_sizes(tables.spark, tables.paths(name)).select(F.lit(name).alias("table_name"), "length") for name in names]
+    sizes = [file_sizes(tables.spark, tables.paths(name)).withColumn("table_name", F.lit(name)) for name in names]
     return (
-        stack(counts + sizes)
+        stack([row_counts(tables, names), *sizes])
         .groupBy("table_name")
-        .agg(F.sum("rows").alias("row_count"), F.count("length").alias("file_count"), or_zero(F.sum("length")).alias("total_bytes"))
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.count("length").alias("file_count"),
+            or_zero(F.sum("length")).alias("total_bytes"),
+        )
         .withColumn("size_label", size_label(F.col("total_bytes")))
     )
 
@@ -47,7 +55,7 @@ def fingerprint(rows: DataFrame) -> tuple:
 
 
 def compact(db: Warehouse, name: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite each partition of a stored table as files of about `target_bytes`.
+    """Rewrite each partition of a table as files of about `target_bytes`.
 
     Neighbouring files are merged without a shuffle, and a partition that already has few enough is
     left alone. The new files replace the old only after they were read back with the same content.
@@ -64,6 +72,8 @@ def compact(db: Warehouse, name: str, target_bytes: int = TARGET_FILE_BYTES) ->
             raise IntegrityError(f"compacting {name} would change its rows")
 
     with db.transaction():
+        if not db.stores(name):
+            db.replace(name, db[name])
         run_together(db.spark, [partial(rewrite, *entry) for entry in db.partitions(name).items()])
 
 

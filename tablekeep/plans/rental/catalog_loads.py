@@ -17,10 +17,11 @@ from tablekeep.operators.joins import flag_matching, fold_case, matching, resolv
 from tablekeep.operators.ranking import latest_per_key, lowest
 from tablekeep.plans import RUN_TIME
 from tablekeep.plans.rental import views
+from tablekeep.plans.rental.rules import KNOWN_RATING
 from tablekeep.plans.rental.views import NAME
 from tablekeep.sources.scratch import materialize
 from tablekeep.sources.tables import Tables
-from tablekeep.specs import Check, Field, TableSpec
+from tablekeep.specs import Field, TableSpec
 from tablekeep.warehouse import Warehouse
 
 CATALOG_LANGUAGE = "English"
@@ -32,7 +33,7 @@ VALID_OFFER = TableSpec(
         Field("rental_duration", "int", required=True),
         Field("rental_rate", "decimal(18,2)", required=True),
     ),
-    checks=(Check.one_of("rating_unknown", "rating", views.AUDIENCE_AGES),),
+    checks=(KNOWN_RATING,),
 )
 
 

@@ -125,6 +125,19 @@ def compact_payments(
     )
 
 
+def compact_table(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    table: str = "rental",
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Store any one table as few large files, and report its size."""
+    db = Warehouse(spark, output_dir, input_dir)
+    compact(db, table, target_bytes)
+    return footprint(db, [table])
+
+
 def table_footprint(spark: SparkSession, input_dir: str) -> DataFrame:
     """The rows, data files and bytes of every input table, with a readable size."""
     return footprint(Tables(spark, input_dir), list(INPUT_SCHEMAS))

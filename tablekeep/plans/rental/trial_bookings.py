@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeep.functions.times import add_days, instant
@@ -16,6 +16,7 @@ from tablekeep.plans.rental import views
 from tablekeep.plans.rental.catalog_loads import offered_films, stamped
 from tablekeep.sources.literals import literal_rows
 from tablekeep.sources.scratch import materialize
+from tablekeep.sources.tables import Tables
 from tablekeep.warehouse import Warehouse
 
 # When trial rentals are booked and when they are paid.
@@ -31,27 +32,35 @@ class Customer:
     last_name: str
     email: str | None = None
 
+    def has_name(self) -> Column:
+        """True for the persons with exactly this name."""
+        return (F.col("first_name") == self.first_name) & (F.col("last_name") == self.last_name)
+
 
 TEST_RENTER = Customer("Test", "Renter", "test.renter@renters.example")
 WALK_IN = Customer("Counter", "Guest")
 
 
-def rename_most_active(
-    db: Warehouse, details: Customer = TEST_RENTER, min_rentals: int = ACTIVE_FROM, min_payments: int = ACTIVE_FROM
-) -> DataFrame:
-    """Overwrite the active customer with the most rentals times payments; return that row and both counts.
+def by_activity(tables: Tables, min_rentals: int, min_payments: int) -> DataFrame:
+    """The customers with enough `rentals` and `payments`, by descending product of the two and then by id.
 
     Each side is counted before the join, which would otherwise pair every rental with every payment.
     """
-    rentals = db["rental"].groupBy("customer_id").agg(F.count("*").alias("rentals"))
-    payments = db["payment"].groupBy("customer_id").agg(F.count("*").alias("payments"))
-    chosen = (
+    rentals = tables["rental"].groupBy("customer_id").agg(F.count("*").alias("rentals"))
+    payments = tables["payment"].groupBy("customer_id").agg(F.count("*").alias("payments"))
+    return (
         rentals.where(F.col("rentals") >= min_rentals)
         .join(payments.where(F.col("payments") >= min_payments), "customer_id")
-        .join(views.people(db, "customer"), "customer_id", "left_semi")
+        .join(views.people(tables, "customer"), "customer_id", "left_semi")
         .orderBy(F.desc(F.col("rentals").cast("decimal(19,0)") * F.col("payments")), "customer_id")
-        .take(1)
     )
+
+
+def rename_most_active(
+    db: Warehouse, details: Customer = TEST_RENTER, min_rentals: int = ACTIVE_FROM, min_payments: int = ACTIVE_FROM
+) -> DataFrame:
+    """Overwrite the details of the most active customer, if anyone is active; return that row and both counts."""
+    chosen = by_activity(db, min_rentals, min_payments).take(1)
     values = {
         "first_name": F.lit(details.first_name),
         "last_name": F.lit(details.last_name),
@@ -95,10 +104,9 @@ def add_trial_rentals(
 
 def _trial_copies(db: Warehouse, customer: Customer) -> DataFrame:
     """The first store's first copy of each offered film, with its terms, the customer and the clerk."""
-    named = (F.col("first_name") == customer.first_name) & (F.col("last_name") == customer.last_name)
     in_store = F.col("store_id") == F.lit(lowest(db["store"], "store_id"))
     customer_id, clerk_id = db["person"].agg(
-        F.min(F.when((F.col("role") == "customer") & named, F.col("person_id"))),
+        F.min(F.when((F.col("role") == "customer") & customer.has_name(), F.col("person_id"))),
         F.min(F.when((F.col("role") == "staff") & in_store, F.col("person_id"))),
     ).first()
     first_copies = db["inventory"].where(in_store).groupBy("film_id").agg(F.min("inventory_id").alias("inventory_id"))

@@ -4,7 +4,6 @@ With `strict`, a check raises `IntegrityError` on any violation, so that it can
 """
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,25 +11,14 @@ from pyspark.sql import functions as F
 from tablekeep.operators import integrity
 from tablekeep.operators.integrity import breaks, broken_rules, enforce
 from tablekeep.operators.joins import stack
+from tablekeep.plans.rental.rules import RENTAL_TABLES
 from tablekeep.plans.social import schema
 from tablekeep.plans.social.raw import RAW_TABLES, ROW_IDS, is_kind, media_entries
-from tablekeep.session import run_together
 from tablekeep.sources.literals import literal_rows
 from tablekeep.sources.tables import Tables
-from tablekeep.specs import Check, ForeignKey, TableSpec
+from tablekeep.specs import Check, TableSpec
 from tablekeep.warehouse import Warehouse
 
-# The links along which a payment reaches its film and store.
-REVENUE_PATH = (
-    TableSpec("payment", primary_key=("payment_id",), foreign_keys=(ForeignKey("rental_id", "rental", "rental_id"),)),
-    TableSpec("rental", primary_key=("rental_id",), foreign_keys=(ForeignKey("inventory_id", "inventory", "inventory_id"),)),
-    TableSpec(
-        "inventory",
-        primary_key=("inventory_id",),
-        foreign_keys=(ForeignKey("film_id", "film", "film_id"), ForeignKey("store_id", "store", "store_id")),
-    ),
-)
-
 # The columns of an action that only some kinds need, with those kinds.
 NEEDED_BY_KIND = {
     "post_id": ("post_reaction", "share"),
@@ -52,13 +40,6 @@ def _offenders(rows: DataFrame, table: str, rules: Mapping[str, Column]) -> Data
     return found.select(F.lit(table).alias("table_name"), F.col(ROW_IDS[table]).alias("row_id"), "rule_name")
 
 
-def _publish(db: Warehouse, violations: Mapping[str, DataFrame]) -> list[DataFrame]:
-    """Store each frame as a table of its own, and return them as read back."""
-    with db.transaction():
-        written = run_together(db.spark, [partial(db.create_as, name, rows) for name, rows in violations.items()])
-    return [table.rows for table in written]
-
-
 def check_not_null(spark: SparkSession, input_dir: str, strict: bool = False) -> DataFrame:
     """Every raw row and required column in which the value is missing, before any default applies."""
     raw = Tables(spark, input_dir)
@@ -117,10 +98,10 @@ def check_primary_keys(
     keyed = {table: (db[table], [ROW_IDS[table]]) for table in ("user_account", "post", "post_comment")}
     keyed["film_actor"] = (db["film_actor"], ["actor_id", "film_id"])
     keyed |= {kind: (db["user_action"].where(is_kind(kind)), key) for kind, key in action_keys.items()}
-    stored = _publish(db, {f"{name}_key_violations": integrity.primary_key_violations(*pair) for name, pair in keyed.items()})
+    stored = db.create_all({f"{name}_key_violations": integrity.primary_key_violations(*pair) for name, pair in keyed.items()})
     summary = stack(
         integrity.key_summary(rows, violations, key).select(F.lit(name).alias("key_name"), "*")
-        for (name, (rows, key)), violations in zip(keyed.items(), stored, strict=True)
+        for (name, (rows, key)), violations in zip(keyed.items(), stored.values(), strict=True)
     )
     _gated(summary.where("distinct_keys < row_count"), strict, "primary keys are null or repeated")
     return summary
@@ -168,7 +149,7 @@ def check_type_bounds(
         )
         return stack(found).select(*db[table].columns, "rule_name")
 
-    _publish(db, {f"{table}_length_violations": overlong(table) for table in bounded})
+    db.create_all({f"{table}_length_violations": overlong(table) for table in bounded})
     summary = stack(
         integrity.length_summary(rows, bounds).select(F.lit(table).alias("table_name"), "*")
         for table, parts in bounded.items()
@@ -187,7 +168,7 @@ def check_foreign_keys(spark: SparkSession, input_dir: str, strict: bool = False
             F.col(spec.primary_key[0]).alias("row_id"),
             F.col(link.column).cast("string").alias("missing_value"),
         )
-        for spec in (*RAW_TABLES, *REVENUE_PATH)
+        for spec in (*RAW_TABLES, *RENTAL_TABLES)
         for link in spec.foreign_keys
     )
     return _gated(lost.distinct(), strict, "rows point at missing parents")

@@ -1,7 +1,6 @@
 """Inserts, merges and whole-table updates on the raw social tables."""
 
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from tablekeep.operators.ranking import first_per_key, latest_per_key
 from tablekeep.plans import RUN_TIME
 from tablekeep.plans.social import schema
 from tablekeep.plans.social.raw import ROW_IDS, hashtag_entries, is_kind, media_entries
-from tablekeep.session import run_together
 from tablekeep.sources.scratch import materialize
 from tablekeep.sources.tables import Tables
 from tablekeep.warehouse import Warehouse
@@ -53,8 +51,7 @@ def publish_posts_all_or_nothing(
         "published_media": media_entries(sound),
         "published_hashtag": hashtag_entries(sound),
     }
-    with db.transaction():
-        run_together(spark, [partial(db.create_as, name, rows) for name, rows in contents.items()])
+    db.create_all(contents)
     written = sound.select("post_id", (1 + or_zero(F.array_size("media")) + or_zero(F.array_size("hashtags"))).alias("rows"))
     return stack([written, failed]).select(
         "post_id", F.isnull("failed_step").alias("committed"), "failed_step", or_zero("rows").cast("bigint").alias("rows_written")

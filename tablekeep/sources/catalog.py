@@ -4,18 +4,23 @@ import json
 
 from pyspark.sql import SparkSession
 
+from tablekeep.sources import files
+from tablekeep.sources.scratch import new_folder
 from tablekeep.sources.tables import Tables
 
 RULES_PROPERTY = "tablekeep.rules"
 
 
-def create_namespace(spark: SparkSession, namespace: str, location: str) -> str:
-    """Create the namespace at `location` unless it exists, and return the folder that it has."""
+def create_namespace(spark: SparkSession, namespace: str, folder: str | None = None) -> str:
+    """Create the namespace unless it exists, and return the folder for its tables.
+
+    That is `folder` if given, else the namespace's own. A new namespace gets one in the shared folder.
+    """
     spark.sql(
         "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace) LOCATION :location",
-        {"namespace": namespace, "location": location},
+        {"namespace": namespace, "location": files.qualified(spark, str(folder or new_folder(spark, "output")))},
     )
-    return spark.catalog.getDatabase(namespace).locationUri
+    return folder or spark.catalog.getDatabase(namespace).locationUri
 
 
 def register_table(tables: Tables, name: str, namespace: str) -> None:

@@ -110,6 +110,13 @@ class Warehouse(Tables):
             jobs = [partial(self.replace, name, rows) for name, rows in contents.items()]
             return dict(zip(contents, run_together(self.spark, jobs), strict=True))
 
+    def create_all(self, contents: Mapping[str, DataFrame]) -> dict[str, Written]:
+        """Store several queries' results together, each as `create_as` does."""
+        with self.transaction():
+            for name, rows in contents.items():
+                self.alter(TableSpec.from_schema(name, rows.schema))
+            return self.replace_all(contents)
+
     def append(self, name: str, rows: DataFrame, layout: Layout | None = None) -> Written:
         """Add rows without rewriting the stored ones, and return the added rows.
 
