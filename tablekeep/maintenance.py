@@ -1,13 +1,14 @@
-"""Looking after stored tables: measuring, compacting, and adding a rule or a column."""
+"""Looking after stored tables: measuring, compacting, deleting, and adding a rule or a column."""
 
 from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeep.functions.text import size_label
 from tablekeep.functions.values import or_zero
+from tablekeep.operators.cascade import delete_cascade
 from tablekeep.operators.integrity import IntegrityError, breaks, enforce
 from tablekeep.operators.joins import stack
 from tablekeep.session import run_together
@@ -77,6 +78,13 @@ def compact(db: Warehouse, name: str, target_bytes: int = TARGET_FILE_BYTES) ->
         run_together(db.spark, [partial(rewrite, *entry) for entry in db.partitions(name).items()])
 
 
+def delete_rows(db: Warehouse, name: str, condition: Column) -> dict[str, DataFrame]:
+    """Delete rows as the declared foreign keys prescribe, and return the removed keys by table."""
+    cascade = delete_cascade(db, db.declared(), name, condition)
+    db.replace_all(cascade.kept)
+    return cascade.removed
+
+
 def add_check(db: Warehouse, name: str, check: Check) -> None:
     """Hold all later writes to a rule. Raises `IntegrityError` if a stored row breaks it."""
     enforce(db[name].where(breaks(check)), f"rows of {name} break {check.name}")

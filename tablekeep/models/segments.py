@@ -29,7 +29,17 @@ def _cluster(points: DataFrame, segments: int, variance: float) -> KMeansModel:
     weighted = distinct.rows.withColumn("features", array_to_vector("point"))
     fits = []
     for seed in range(ATTEMPTS):
-        model = KMeans(k=segments, weightCol="count", predictionCol="segment", initSteps=segments, maxIter=100, tol=0.01, seed=seed).fit(weighted)
+        model = KMeans(
+            k=segments,
+            weightCol="count",
+            predictionCol="segment",
+            initSteps=segments,
+            maxIter=100,
+            tol=0.01,
+            seed=seed,
+            # The block solver fails when there are fewer distinct points than segments.
+            solver="row",
+        ).fit(weighted)
         unused = min(segments, distinct.count) - sum(size > 0 for size in model.summary.clusterSizes)
         fits.append((unused, model.summary.trainingCost, seed, model))
         if not unused and model.summary.trainingCost <= UNEXPLAINED_LIMIT * variance:

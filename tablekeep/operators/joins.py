@@ -16,7 +16,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, with keys that Spark no longer knows them to be partitioned by."""
-    return rows.withColumns({key: F.expr(f"CASE WHEN `{key}` IS NOT NULL THEN `{key}` END") for key in keys})
+    return rows.withColumns({key: F.expr(f"least(`{key}`, `{key}`)") for key in keys})
 
 
 def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

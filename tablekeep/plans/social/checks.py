@@ -100,7 +100,7 @@ def check_primary_keys(
     keyed |= {kind: (db["user_action"].where(is_kind(kind)), key) for kind, key in action_keys.items()}
     stored = db.create_all({f"{name}_key_violations": integrity.primary_key_violations(*pair) for name, pair in keyed.items()})
     summary = stack(
-        integrity.key_summary(rows, violations, key).select(F.lit(name).alias("key_name"), "*")
+        integrity.key_summary(rows, violations.rows, key).select(F.lit(name).alias("key_name"), "*")
         for (name, (rows, key)), violations in zip(keyed.items(), stored.values(), strict=True)
     )
     _gated(summary.where("distinct_keys < row_count"), strict, "primary keys are null or repeated")

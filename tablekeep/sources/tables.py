@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -55,6 +55,11 @@ class Tables:
             return self.manifest.specs[name]
         return self.source.spec(name) if self.source else TableSpec.from_schema(name, self[name].schema)
 
+    def declared(self) -> list[TableSpec]:
+        """The declarations that jobs have made here or in the source."""
+        inherited = self.source.declared() if self.source else []
+        return list(({spec.name: spec for spec in inherited} | self.manifest.specs).values())
+
     def paths(self, name: str) -> list[str]:
         """The files or folders that hold the table's rows."""
         if self.stores(name):
@@ -74,6 +79,6 @@ class Tables:
         kept = (paths for key, paths in self.partitions(name).items() if key is None or wanted(key[1]))
         return [path for paths in kept for path in paths]
 
-    def read(self, name: str, paths: list[str]) -> DataFrame:
+    def read(self, name: str, paths: Iterable[str]) -> DataFrame:
         """The rows in some of a stored table's folders."""
-        return read_folders(self.spark, self.spec(name).ddl, paths)
+        return read_folders(self.spark, self.spec(name).ddl, sorted(paths))

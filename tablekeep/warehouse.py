@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from copy import deepcopy
+from copy import copy, deepcopy
 from datetime import datetime
 from functools import partial
 from typing import Any
@@ -47,7 +47,7 @@ class Warehouse(Tables):
         if source and files.qualified(spark, str(source)) != self.folder:
             self.manifest.source = files.qualified(spark, str(source))
         self.run_time = run_time or datetime.now()
-        self._published: Manifest | None = None
+        self._open = False
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -55,19 +55,23 @@ class Warehouse(Tables):
 
         Reads inside the block see its earlier changes. A block inside another is part of that one.
         """
-        if self._published is not None:
+        if self._open:
             yield
             return
-        self._published, self.manifest = self.manifest, deepcopy(self.manifest)
+        before = copy(self)
+        self.manifest, self._open = deepcopy(before.manifest), True
         try:
             yield
-            if self.manifest != self._published:
-                violations = [found for spec in self.manifest.specs.values() for found in self._violations(spec)]
+            if self.manifest != before.manifest:
+                violations = [found for spec in self.declared() for found in self._violations(spec, before)]
                 if violations:
                     enforce(stack(violations), "the change breaks a key or a foreign key")
-                self._published = publish_manifest(self.spark, self.folder, self.manifest)
+                self.manifest = publish_manifest(self.spark, self.folder, self.manifest)
+        except BaseException:
+            self.manifest = before.manifest
+            raise
         finally:
-            self.manifest, self._published = self._published, None
+            self._open = False
 
     def create(self, spec: TableSpec) -> None:
         """Add an empty table, unless one of that name is stored."""
@@ -80,7 +84,7 @@ class Warehouse(Tables):
 
     def drop(self, name: str, cascade: bool = False) -> None:
         """Forget a stored table, if there is one. `cascade` drops the foreign keys to it, never rows."""
-        for child in [spec for spec in self._draft.specs.values() if spec.name != name]:
+        for child in [spec for spec in self.declared() if spec.name != name]:
             parents = {link.parent for link in child.foreign_keys}
             if name in parents and not cascade:
                 raise IntegrityError(f"cannot drop {name} while {child.name} has a foreign key to it")
@@ -148,7 +152,7 @@ class Warehouse(Tables):
 
     @property
     def _draft(self) -> Manifest:
-        if self._published is None:
+        if not self._open:
             raise RuntimeError("tables can only be changed inside transaction()")
         return self.manifest
 
@@ -170,25 +174,25 @@ class Warehouse(Tables):
             return written, [part] if written.count else []
         return written, [f"{part}/{leaf}" for leaf in files.subfolders(self.spark, written.folder)]
 
-    def _violations(self, spec: TableSpec) -> Iterator[DataFrame]:
+    def _violations(self, spec: TableSpec, before: Tables) -> Iterator[DataFrame]:
         """Test what the transaction can have broken: new rows, and all rows whose parent table lost some."""
-        before, after = self._published.folders, self.manifest.folders
 
-        def read(parts: Collection[str]) -> DataFrame:
-            return self.read(spec.name, [f"{self.folder}/{part}" for part in parts])
+        def paths(tables: Tables, name: str) -> set[str]:
+            return set(tables.paths(name)) if name in tables else set()
 
         def described(rows: DataFrame, rule: str, columns: Sequence[str]) -> DataFrame:
             return rows.select(F.lit(rule).alias("rule"), F.to_json(F.struct(*columns)).alias("value"))
 
-        parts = set(after.get(spec.name, []))
-        added = parts - set(before.get(spec.name, []))
+        present = paths(self, spec.name)
+        added = present - paths(before, spec.name)
         for key in spec.keys if added else []:
-            yield described(repeated_keys(read(added), key), f"key of {spec.name}", key)
-            if parts - added:
-                taken = read(parts - added).join(read(added), list(key), "left_semi")
+            new = self.read(spec.name, added)
+            yield described(repeated_keys(new, key), f"key of {spec.name}", key)
+            if present - added:
+                taken = self.read(spec.name, present - added).join(new, list(key), "left_semi")
                 yield described(taken, f"key of {spec.name}", key)
         for link in spec.foreign_keys:
-            shrunk = set(before.get(link.parent, [])) - set(after.get(link.parent, []))
-            if exposed := parts if shrunk else added:
-                lost = orphans(read(exposed), link.column, self[link.parent], link.parent_column)
+            exposed = present if paths(before, link.parent) - paths(self, link.parent) else added
+            if exposed:
+                lost = orphans(self.read(spec.name, exposed), link.column, self[link.parent], link.parent_column)
                 yield described(lost, f"link from {spec.name} to {link.parent}", [link.column])

@@ -11,13 +11,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tablekeep.sources.schemas import INPUT_SCHEMAS
 
 
+def database(folder: str):
+    """A connection to an in-process database with a copy of a folder's input tables."""
+    connection = duckdb.connect()
+    for name in INPUT_SCHEMAS:
+        path = Path(folder) / f"{name}.parquet"
+        connection.execute(f"CREATE TABLE {name} AS FROM read_parquet(?)", [str(path / "*.parquet" if path.is_dir() else path)])
+    return connection
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a statement on the input tables of a folder."""
-    with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+    with database(folder) as connection:
         return pa.table(connection.sql(sql))
 
 
