@@ -12,6 +12,7 @@ from tablekeep.operators.cascade import delete_cascade
 from tablekeep.operators.integrity import IntegrityError, breaks, enforce
 from tablekeep.operators.joins import stack
 from tablekeep.session import run_together
+from tablekeep.sources import files
 from tablekeep.sources.parquet import read_folders
 from tablekeep.sources.tables import Tables
 from tablekeep.specs import LOAD_TIME, Check, Field
@@ -25,7 +26,7 @@ def file_sizes(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The `path` and `length` of each data file beneath `paths`. No file is opened."""
     if not paths:
         return read_folders(spark, "path string, length bigint", [])
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).select("path", "length")
+    return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).select("path", "length")
 
 
 def row_counts(tables: Tables, names: Iterable[str]) -> DataFrame:
@@ -69,7 +70,12 @@ def compact(db: Warehouse, name: str, target_bytes: int = TARGET_FILE_BYTES) ->
             return
         rows = db.read(name, paths)
         layout = {partition[0]: F.lit(partition[1])} if partition else None
-        if fingerprint(db.replace_folders(name, paths, rows.coalesce(wanted), layout).rows) != fingerprint(rows):
+
+        def rewritten() -> tuple:
+            return fingerprint(db.replace_folders(name, paths, rows.coalesce(wanted), layout).rows)
+
+        before, after = run_together(db.spark, [partial(fingerprint, rows), rewritten])
+        if before != after:
             raise IntegrityError(f"compacting {name} would change its rows")
 
     with db.transaction():
@@ -78,6 +84,22 @@ def compact(db: Warehouse, name: str, target_bytes: int = TARGET_FILE_BYTES) ->
         run_together(db.spark, [partial(rewrite, *entry) for entry in db.partitions(name).items()])
 
 
+def obsolete_folders(tables: Tables) -> list[str]:
+    """The folders of stored tables that their present version no longer uses, or never came to use.
+
+    Removing them frees their space. That is left to the operator, who knows whether a reader of an
+    older version or a writer is still at work.
+    """
+    obsolete = []
+    for name in tables.manifest.folders:
+        home, used = f"{tables.folder}/{name}", set(tables.paths(name))
+        partly_used = {path.rpartition("/")[0] for path in used}
+        for parent in {home, *partly_used}:
+            inside = {f"{parent}/{folder}" for folder in files.subfolders(tables.spark, parent)}
+            obsolete += inside - used - partly_used
+    return sorted(obsolete)
+
+
 def delete_rows(db: Warehouse, name: str, condition: Column) -> dict[str, DataFrame]:
     """Delete rows as the declared foreign keys prescribe, and return the removed keys by table."""
     cascade = delete_cascade(db, db.declared(), name, condition)

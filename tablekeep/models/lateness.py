@@ -37,23 +37,27 @@ def _features() -> Column:
     return array_to_vector(F.array(F.log(share / (1 - share)), "habit", *weekdays))
 
 
+def _training_cells(rated: DataFrame, customers: DataFrame) -> DataFrame:
+    """Equal examples as one row with a `count`, so that the fit's input does not grow with the rentals.
+
+    Each example is left out of its own customer's record, as a rental to be scored is.
+    """
+    habit = _habit(F.col("excess") - F.col("own_excess"), F.col("rentals") - 1)
+    return rated.join(customers, "customer_id").groupBy("late_share", habit.alias("habit"), "weekday", "late").count()
+
+
 def train(db: Warehouse, examples: DataFrame) -> None:
     """Fit the model to rentals labelled `late`, and publish it together with its two lookup tables."""
-    past = snapshot(
-        examples.select("customer_id", "rental_duration", F.weekday("rental_date").alias("weekday"), F.col("late").cast("double")),
-        late=or_zero(F.sum("late")),
-    )
+    columns = ["customer_id", "rental_duration", "weekday(rental_date) AS weekday", "double(late) AS late"]
+    past = snapshot(examples.selectExpr(*columns), late=or_zero(F.sum("late")))
     overall = (past.figures["late"] + 1) / (past.count + 2)
     late_share = (F.sum("late") + PRIOR_RENTALS * overall) / (F.count("*") + PRIOR_RENTALS)
     with db.transaction():
-        periods = db.create_as("lateness_by_period", past.rows.groupBy("rental_duration").agg(late_share.alias("late_share"))).rows
-        rated = past.rows.join(periods, "rental_duration").withColumn("own_excess", F.expr("late - late_share"))
+        db.create_as("lateness_by_period", past.rows.groupBy("rental_duration").agg(late_share.alias("late_share")))
+        rated = past.rows.join(db["lateness_by_period"], "rental_duration")
+        rated = rated.withColumn("own_excess", F.col("late") - F.col("late_share"))
         records = rated.groupBy("customer_id").agg(F.sum("own_excess").alias("excess"), F.count("*").alias("rentals"))
-        customers = db.create_as("lateness_by_customer", records).rows
-        # An example is left out of its own customer's record. Equal examples become one weighted row,
-        # so the fit iterates over a table whose size does not follow the number of rentals.
-        habit = _habit(F.col("excess") - F.col("own_excess"), F.col("rentals") - 1)
-        cells = rated.join(customers, "customer_id").groupBy("late_share", habit.alias("habit"), "weekday", "late").count()
+        cells = _training_cells(rated, db.create_as("lateness_by_customer", records).rows)
         # One average example of each outcome keeps the fit defined however little history there is.
         anchors = literal_rows(db.spark, [(overall, 0.0, -1, late, 1) for late in (0.0, 1.0)], cells.schema.toDDL())
         weighted = materialize(cells.unionByName(anchors)).withColumn("features", _features())

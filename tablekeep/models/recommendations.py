@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablekeep.functions.values import or_zero
 from tablekeep.operators.joins import skew_join
 from tablekeep.operators.ranking import top_k_per_key
-from tablekeep.operators.sequences import leading_entries
+from tablekeep.operators.sequences import leading_entries, ranked_lists
 from tablekeep.plans.rental import views
 from tablekeep.sources.scratch import materialize
 from tablekeep.sources.tables import Tables
@@ -24,33 +24,51 @@ WHOLE_CATALOG = ""
 CATALOG_CHOICES = 4.0
 
 
-def _shelved(films: DataFrame) -> DataFrame:
-    """Each film on each of its shelves. One rental counts as a `choice` split evenly among its categories."""
+def _shelves(history: DataFrame, films: DataFrame) -> DataFrame:
+    """Each film on each of its shelves, with its `renters` plus one and the `place` that these give it.
+
+    `choice` is what renting it says about the shelf: one choice, split evenly among its categories.
+    """
     names = F.expr("array_distinct(filter(transform(categories, name -> lower(trim(name))), name -> name <> ''))")
-    named = films.select("film_id", F.coalesce(names, F.array()).alias("names"))
-    shelves = named.withColumn("shelf", F.explode(F.array_append("names", WHOLE_CATALOG)))
-    return shelves.select("film_id", "shelf", F.when(F.col("shelf") != WHOLE_CATALOG, 1 / F.size("names")).alias("choice"))
+    shelved = materialize(
+        films.select("film_id", F.coalesce(names, F.array()).alias("names"))
+        .join(history.groupBy("film_id").count(), "film_id", "left")
+        .withColumn("shelf", F.explode(F.array_append("names", WHOLE_CATALOG)))
+        .withColumn("choice", F.when(F.col("shelf") != WHOLE_CATALOG, 1 / F.size("names")))
+        .select("shelf", "film_id", "choice", (or_zero("count") + 1).alias("renters"))
+    )
+    ranked = ranked_lists(shelved.withColumn("obscurity", -F.col("renters")), "shelf", ["obscurity", "film_id"])
+    return materialize(ranked.drop("obscurity"))
 
 
-def recommend(history: DataFrame, films: DataFrame, k: int) -> DataFrame:
-    """The `k` best `films` outside each customer's `history` of distinct (`customer_id`, `film_id`) rows."""
-    renters = history.groupBy("film_id").agg(F.count("*").alias("renters"))
-    shelved = materialize(_shelved(films).join(renters, "film_id", "left").withColumn("renters", or_zero("renters") + 1))
-    traffic = shelved.groupBy("shelf").agg(F.sum("renters").alias("traffic"))
-    rented = history.groupBy("customer_id").agg(F.count("*").alias("rented"))
+def _tastes(history: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Per customer and shelf: the films `seen` there, and the `pull` that turns a film's renters into its score."""
+    traffic = shelves.groupBy("shelf").agg(F.sum("renters").alias("traffic"))
     visits = (
-        history.join(shelved, "film_id")
+        history.join(shelves, "film_id")
         .groupBy("customer_id", "shelf")
-        .agg(F.coalesce(F.sum("choice"), F.lit(CATALOG_CHOICES)).alias("choices"), (F.count("*") + k).alias("wanted"))
-        .join(rented, "customer_id")
+        .agg(F.count("*").alias("seen"), F.sum(F.col("choice").cast("decimal(7,6)")).cast("double").alias("choices"))
+        .join(history.groupBy("customer_id").count(), "customer_id")
     )
-    pull = F.round("choices", 6) / (F.col("rented") + CATALOG_CHOICES) / F.col("traffic")
-    requests = skew_join(visits, traffic, ["shelf"]).select("customer_id", "shelf", "wanted", pull.alias("pull"))
-    listed = shelved.select("shelf", "film_id", "renters", (-F.col("renters")).alias("obscurity"))
+    share = F.coalesce("choices", F.lit(CATALOG_CHOICES)) / (F.col("count") + CATALOG_CHOICES)
+    pull = (share / F.col("traffic")).alias("pull")
+    return skew_join(visits, traffic, ["shelf"]).select("customer_id", "shelf", "seen", pull)
+
+
+def recommend(history: DataFrame, films: DataFrame, k: int) -> DataFrame:
+    """The `k` best `films` outside each customer's `history` of distinct (`customer_id`, `film_id`) rows."""
+    shelves = _shelves(history, films)
+    score = F.col("pull") * F.col("renters")
+    requests = _tastes(history, shelves).withColumn("wanted", F.col("seen") + k)
+    # Any one shelf offers `k` unseen films down to its last wanted place, so lower scores cannot matter.
+    last_places = shelves.select("shelf", F.col("place").alias("wanted"), "renters")
+    requests = materialize(requests.join(last_places, ["shelf", "wanted"], "left"))
+    bars = requests.groupBy("customer_id").agg(or_zero(F.max(score)).alias("bar"))
     candidates = (
-        leading_entries(requests, listed, "shelf", ["obscurity", "film_id"])
+        leading_entries(requests.drop("renters").join(bars, "customer_id"), shelves, "shelf")
+        .where(score >= F.col("bar"))
         .groupBy("customer_id", "film_id")
-        .agg(F.max(F.col("pull") * F.col("renters")).alias("score"))
+        .agg(F.max(score).alias("score"))
         .join(history, ["customer_id", "film_id"], "left_anti")
     )
     return top_k_per_key(candidates, ["customer_id"], [F.desc("score"), "film_id"], k)

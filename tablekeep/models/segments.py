@@ -19,7 +19,10 @@ def _standard_scores(customers: DataFrame) -> tuple[Column, int]:
     """The measures on a log scale with mean 0 and variance 1, as an array, and how many of them vary."""
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
     moments = customers.agg(*(F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs)).first()
-    scores = [(log - mean) / spread if varies else F.lit(0.0) for log, (mean, spread, varies) in zip(logs, moments, strict=True)]
+    scores = [
+        (log - mean) / spread if varies else F.lit(0.0)
+        for log, (mean, spread, varies) in zip(logs, moments, strict=True)
+    ]
     return F.array(*scores), sum(varies for _, _, varies in moments)
 
 

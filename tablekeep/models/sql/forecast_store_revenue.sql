@@ -4,7 +4,10 @@ WITH monthly AS (
     GROUP BY ALL
 ), series AS (
     SELECT store_id, month, coalesce(revenue, 0) AS y, row_number() OVER (PARTITION BY store_id ORDER BY month) - 1 AS x
-    FROM (SELECT store_id, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM monthly GROUP BY store_id)
+    FROM (
+        SELECT store_id, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month
+        FROM monthly GROUP BY store_id
+    )
     LEFT JOIN monthly USING (store_id, month)
 )
 SELECT store_id, count(*)::INT AS months, if(months > 1, regr_slope(y, x), 0) AS slope,

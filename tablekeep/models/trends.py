@@ -29,9 +29,10 @@ def forecast_store_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     months, following = F.col("last") - F.col("first") + 1, F.col("last") + 1
     length = months.cast("double")
-    # Twice the sum of revenue times its distance from the middle month, and twice the sum of squared distances.
-    leaning = (F.col("moment") + F.col("moment") - F.col("revenue") * F.expr("CAST(first + last AS decimal(7,0))")).cast("double")
-    slope = or_zero(F.try_divide(leaning, length * (length * length - 1) / 6))
+    # Both sums are taken around the middle month; the first stays in decimals so that nothing cancels.
+    covariation = F.expr("double(moment + moment - revenue * CAST(first + last AS decimal(7,0))) / 2")
+    variation = length * (length * length - 1) / 12
+    slope = or_zero(F.try_divide(covariation, variation))
     intercept = F.col("revenue").cast("double") / length - slope * (length - 1) / 2
     return sums.select(
         "store_id",

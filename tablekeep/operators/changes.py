@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablekeep.functions.times import instant
 from tablekeep.functions.values import is_true
 from tablekeep.operators.integrity import has_null
-from tablekeep.operators.joins import matching, not_matching, stack
+from tablekeep.operators.joins import matching, not_matching
 from tablekeep.operators.ranking import first_per_key, highest
 from tablekeep.operators.sequences import number_rows
 from tablekeep.specs import LOAD_TIME, Field, TableSpec
@@ -49,20 +49,16 @@ def first_absent_rows(
     return firsts.join(stored.select(*key), list(key), "left_anti").unionByName(offered.where(has_null(key)))
 
 
-def with_new_ids(
-    rows: DataFrame, stored: DataFrame, column: str, order: Sequence[str], reserved: int = 0
-) -> DataFrame:
+def with_new_ids(rows: DataFrame, in_use: DataFrame, column: str, order: Sequence[str]) -> DataFrame:
     """Give ids, in `order` and without gaps, to the rows that lack one. Supplied ids are kept.
 
-    New ids follow the highest among those stored, those supplied and `reserved`.
+    New ids follow the highest that is supplied or that `in_use` has in the same column.
     """
-    supplies_ids = column in rows.columns
-    in_use = stack(holder.select(column) for holder in ([stored, rows] if supplies_ids else [stored]))
-    after = max(highest(in_use, column) or 0, reserved)
-    if not supplies_ids:
-        return number_rows(rows, order, column, after)
-    numbered = number_rows(rows, [F.asc_nulls_first(column), *order], "_new_id", after)
-    return numbered.withColumn(column, F.coalesce(column, "_new_id")).drop("_new_id")
+    if column not in rows.columns:
+        return number_rows(rows, order, column, after=highest(in_use, column) or 0)
+    placed = number_rows(rows, [F.asc_nulls_first(column), *order], "_place_no")
+    after = highest(in_use.select(column).union(placed.select(column)), column) or 0
+    return placed.withColumn(column, F.coalesce(column, F.col("_place_no") + after)).drop("_place_no")
 
 
 def _default(field: Field, run_time: datetime) -> Column:

@@ -2,10 +2,11 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekeep.operators.joins import skew_join
+from tablekeep.session import shuffle_partitions
 from tablekeep.sources.parquet import read_folders
 from tablekeep.sources.scratch import materialize, snapshot
 
@@ -30,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("src", "dst"):
             renamed = skew_join(edges, merges[-1].withColumnRenamed("node", end), [end])
             edges = renamed.drop(end).withColumnRenamed("leader", end)
-        remaining = snapshot(edges.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
+        undirected = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+        remaining = snapshot(undirected.where("src <> dst").distinct())
         if not remaining.count:
             break
         edges = remaining.rows
@@ -43,17 +45,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, a connected one of low hash: the lowest around it, then that node's, and so on."""
+    """For each node, a connected one of low hash, found by stepping to the lowest neighbour a few times.
 
-    def ranked(column: str):
+    Such a walk ends up going back and forth between two nodes, so the lower of its last two is taken.
+    """
+
+    def ranked(column: str) -> Column:
         return F.struct(F.xxhash64(column, F.lit(seed)).alias("hash"), F.col(column).alias("id"))
 
-    lowest = F.least(F.min(ranked("neighbour")), ranked("node"))["id"]
-    leaders = nearest = edge_ends(edges).groupBy("node").agg(lowest.alias("leader"))
-    onward = nearest.selectExpr("node AS leader", "leader AS onward")
+    walks = edge_ends(edges).groupBy("node").agg(F.min(ranked("neighbour"))["id"].alias("at"))
+    steps = walks.selectExpr("node AS at", "at AS onward")
     for _ in range(LEADER_HOPS):
-        leaders = skew_join(leaders, onward, ["leader"]).selectExpr("node", "onward AS leader")
-    return leaders
+        walks = skew_join(walks, steps, ["at"]).selectExpr("node", "at AS before", "onward AS at")
+    return walks.select("node", F.least(ranked("before"), ranked("at"))["id"].alias("leader"))
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -62,26 +66,26 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_chunk
     The edges are partitioned and sorted once, so an iteration shuffles only scores. A node's edges
     are split into chunks that each get a copy of its score, which spreads even the largest fan-out.
     """
-    edges = materialize(edges)
+    spark, stored = edges.sparkSession, snapshot(edges)
     counted = snapshot(
-        edge_ends(edges)
+        edge_ends(stored.rows)
         .groupBy("node")
         .agg(F.count_if("outward").alias("degree"))
         .withColumn("chunks", F.floor(F.col("degree") / edges_per_chunk).cast("int") + 1)
         .withColumn("id", F.monotonically_increasing_id())
     )
     nodes, size = counted.rows, max(counted.count, 1)
-    links = _weighted_links(edges, nodes).repartition("id", "chunk").sortWithinPartitions("id", "chunk").persist()
+    tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism + stored.count // EDGES_PER_CHUNK)
+    links = _weighted_links(stored.rows, nodes).repartition(tasks, "id", "chunk").sortWithinPartitions("id", "chunk")
+    links.persist()
     # A score is `base`, which all nodes share, plus what flows in along edges.
     base, inflow = 1 / size, nodes.select("id", "chunks", F.lit(0.0).alias("inflow"))
     try:
         for _ in range(iterations):
             scores = inflow.selectExpr("id", "explode(sequence(0, chunks - 1)) AS chunk", "inflow")
             flowing = damping * F.sum((F.col("inflow") + base) * F.col("weight"))
-            step = snapshot(
-                links.join(scores, ["id", "chunk"]).groupBy("to_id", "chunks").agg(flowing).toDF("id", "chunks", "inflow"),
-                total=F.sum("inflow"),
-            )
+            flows = links.join(scores, ["id", "chunk"]).groupBy("to_id", "chunks").agg(flowing)
+            step = snapshot(flows.toDF(*inflow.columns), total=F.sum("inflow"))
             base, inflow = (1 - (step.figures["total"] or 0.0)) / size, step.rows
     finally:
         links.unpersist()

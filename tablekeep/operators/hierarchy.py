@@ -32,7 +32,8 @@ def walk_up(nodes: DataFrame, id_column: str, parent_column: str, stop: Column |
     pass multiplies the depth covered, and only unfinished walks go on to the next.
     """
     walking = F.col("ending").isNull()
-    unfinished, finished, reach = _first_steps(nodes, id_column, parent_column, stop), [], 1
+    ends, unfinished = _first_steps(nodes, id_column, parent_column, F.lit(False) if stop is None else stop)
+    finished, reach = [ends], 1
     while True:
         progress = stack([*finished, unfinished])
         for _ in range(JUMPS_PER_PASS):
@@ -53,24 +54,23 @@ def walk_up(nodes: DataFrame, id_column: str, parent_column: str, stop: Column |
     )
 
 
-def _first_steps(nodes: DataFrame, id_column: str, parent_column: str, stop: Column | None) -> DataFrame:
-    """A node at which walks end points at itself; any other points at its parent, which exists."""
-    stop = F.lit(False) if stop is None else stop
-    links = nodes.select(F.col(id_column).alias("node"), F.col(parent_column).alias("parent"), stop.alias("stop"))
-    present = nodes.select(F.col(id_column).alias("parent"), F.lit(True).alias("present"))
-    ending = first_that_holds(
-        {Ending.STOP: F.col("stop"), Ending.ROOTED: F.isnull("parent"), Ending.BROKEN: F.isnull("present")}
-    )
-    return skew_join(links, present, ["parent"], "left").select(
+def _first_steps(nodes: DataFrame, id_column: str, parent_column: str, stop: Column) -> tuple[DataFrame, DataFrame]:
+    """The stops and roots, and all other nodes. Each points at its parent, or at itself if its walk is over."""
+    ending = first_that_holds({Ending.STOP: stop, Ending.ROOTED: F.isnull(parent_column)})
+    links = nodes.select(id_column, parent_column, ending).toDF("node", "parent", "ending")
+    ends = links.dropna(subset=["ending"]).selectExpr("node", "node AS top_id", "0L AS distance", "ending")
+    parents = links.selectExpr("node AS parent", "node AS found")
+    others = skew_join(links.where("ending IS NULL"), parents, ["parent"], "left").select(
         "node",
-        F.when(ending.isNull(), F.col("parent")).otherwise(F.col("node")).alias("top_id"),
-        ending.isNull().cast("bigint").alias("distance"),
-        ending.alias("ending"),
+        F.coalesce("found", "node").alias("top_id"),
+        F.isnotnull("found").cast("bigint").alias("distance"),
+        F.when(F.isnull("found"), Ending.BROKEN).alias("ending"),
     )
+    return ends, others
 
 
 def _jump(walks: DataFrame, progress: DataFrame) -> DataFrame:
     """Extend each walk by that of the node it has reached. The inner join lets a few walks be broadcast."""
     so_far = walks.selectExpr("node", "top_id AS reached", "distance AS so_far")
-    onward = progress.withColumnRenamed("node", "reached")
-    return skew_join(so_far, onward, ["reached"]).selectExpr("node", "top_id", "so_far + distance AS distance", "ending")
+    extended = skew_join(so_far, progress.withColumnRenamed("node", "reached"), ["reached"])
+    return extended.selectExpr("node", "top_id", "so_far + distance AS distance", "ending")

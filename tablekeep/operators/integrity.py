@@ -9,8 +9,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablekeep.functions.values import or_zero
-from tablekeep.operators.joins import not_matching, skew_join
+from tablekeep.operators.joins import skew_join
 from tablekeep.specs import Check, TableSpec
 
 EXAMPLES_IN_ERROR = 5
@@ -80,11 +79,12 @@ def key_summary(rows: DataFrame, violations: DataFrame, key: Sequence[str]) -> D
 
     It works from the `primary_key_violations`, so the table itself is only counted.
     """
-    return violations.agg(
+    counts = violations.agg(
         F.count_if(has_null(key)).alias("null_key_rows"),
         F.count_distinct(*key).alias("repeated_keys"),
         (F.count_if(~has_null(key)) - F.count_distinct(*key)).alias("surplus_rows"),
-    ).withColumn("row_count", rows.agg(F.count("*")).scalar()).selectExpr(
+    )
+    return counts.withColumn("row_count", rows.agg(F.count("*")).scalar()).selectExpr(
         "row_count",
         "null_key_rows",
         "row_count - null_key_rows - surplus_rows AS distinct_keys",
@@ -108,7 +108,19 @@ def length_summary(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
-def orphans(children: DataFrame, column: str, parents: DataFrame, parent_column: str) -> DataFrame:
-    """The children whose non-null `column` no parent holds."""
+def orphans(
+    children: DataFrame, column: str, parents: DataFrame, parent_column: str, parents_unique: bool = False
+) -> DataFrame:
+    """The children whose non-null `column` no parent holds. Unique parents need no deduplication first."""
     held = parents.select(F.col(parent_column).alias(column))
-    return not_matching(children.where(F.col(column).isNotNull()), held, [column])
+    linked = children.dropna(subset=[column])
+    return skew_join(linked, held if parents_unique else held.distinct(), [column], "left_anti")
+
+
+def missing_parents(children: DataFrame, column: str, parents: DataFrame, parent_key: str) -> DataFrame:
+    """Each non-null value of `column` that the parents' key lacks, with the number of `orphans` that hold it.
+
+    This is the form to use when the rows themselves are not needed: counting first leaves no hot key.
+    """
+    pointed_at = children.dropna(subset=[column]).groupBy(column).agg(F.count("*").alias("orphans"))
+    return pointed_at.join(parents.select(F.col(parent_key).alias(column)), column, "left_anti")

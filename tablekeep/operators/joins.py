@@ -1,6 +1,6 @@
-"""Equi-joins that stay balanced when one key holds much of a table."""
+"""Unions, and equi-joins that stay balanced when one key holds much of a table."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,9 +14,17 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, with keys that Spark no longer knows them to be partitioned by."""
-    return rows.withColumns({key: F.expr(f"least(`{key}`, `{key}`)") for key in keys})
+def count_each(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """One row with each frame's number of rows under its name, from a single job."""
+    tagged = reduce(DataFrame.union, (rows.selectExpr(f"{tag} AS tag") for tag, rows in enumerate(frames.values())))
+    return tagged.selectExpr(*(f"count_if(tag = {tag}) AS `{name}`" for tag, name in enumerate(frames)))
+
+
+def _forget_partitioning(rows: DataFrame, columns: Iterable[str], keys: Sequence[str]) -> DataFrame:
+    """Select `columns`, passing the keys through an identity that the optimizer does not see through."""
+    return rows.selectExpr(
+        *(f"least(`{column}`, `{column}`) AS `{column}`" if column in keys else f"`{column}`" for column in columns)
+    )
 
 
 def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,9 +34,9 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     does not rely on the join's partitioning. A side that was just grouped by the keys, or a grouping
     that follows, silently turns that off. This join rules out both.
     """
-    joined = _forget_partitioning(rows, keys).join(_forget_partitioning(other, keys), list(keys), how)
-    added = [column for column in joined.columns if column not in rows.columns]
-    return _forget_partitioning(joined, keys).select(*rows.columns, *added)
+    left, right = (_forget_partitioning(side, side.columns, keys) for side in (rows, other))
+    joined = left.join(right, list(keys), how)
+    return _forget_partitioning(joined, dict.fromkeys(rows.columns + joined.columns), keys)
 
 
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,6 +55,15 @@ def flag_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag:
     return skew_join(rows, found, keys, "left").withColumn(flag, is_true(F.col(flag)))
 
 
+def within_range(table: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
+    """The part of a table between a batch's lowest and highest id, which is all that the batch can match.
+
+    Where ids follow arrival, the scan then skips most of a long history by the files' own statistics.
+    """
+    low, high = batch.agg(F.min(id_column), F.max(id_column)).first()
+    return table.where(F.col(id_column).between(F.lit(low), F.lit(high)))
+
+
 def fold_case(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Lower-case `columns`, to compare or group them regardless of case."""
     return rows.withColumns({column: F.lower(column) for column in columns})

@@ -1,14 +1,19 @@
 """Finding related pairs exactly, without trying every pair within a group."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekeep.functions.times import instant, seconds_between
 from tablekeep.operators.joins import skew_join
 from tablekeep.sources.scratch import materialize
 
 MEMBERS_PER_BLOCK = 1_000
-# Each level of the time grid has cells that are two to this power times longer than the level below.
+# The finest cells of the time grid last a second. Each level's are two to this power times longer
+# than those of the level below, so that a dozen levels cover any period.
 BITS_PER_LEVEL = 4
+GRID_ORIGIN = date(1970, 1, 1)
 
 
 def pairs_sharing_groups(
@@ -75,33 +80,37 @@ def overlapping_pairs(periods: DataFrame, key: str, id_column: str, start: str,
     most two cells, and looks for partners on that level and the coarser ones in use. So a busy key is
     spread over its cells, and neither very short nor very long periods multiply the work.
     """
-    origin = F.lit("1970-01-01").cast("timestamp_ntz")
+    columns = [column for column in periods.columns if column != key]
     spans = periods.where(F.col(end) > F.col(start)).select(
         key,
-        F.struct(*(column for column in periods.columns if column != key)).alias("row"),
-        *(
-            ((F.col(bound) - origin).cast("decimal(19,6)") * 1_000_000).cast("bigint").alias(name)
-            for name, bound in (("opens", start), ("closes", end))
-        ),
+        F.struct(*columns).alias("row"),
+        seconds_between(instant(GRID_ORIGIN), F.col(start)).alias("opens"),
+        seconds_between(instant(GRID_ORIGIN), F.col(end)).alias("closes"),
     )
-    spans = spans.withColumn("own_level", F.expr(f"int(ceil(log2(closes - opens) / {BITS_PER_LEVEL}))"))
-    levels = spans.agg(F.collect_set("own_level")).first()[0]
+    spans = spans.withColumn("own_level", F.expr(f"int(ceil(log2(closes - opens + 1) / {BITS_PER_LEVEL}))"))
+    levels = [level for (level,) in spans.select("own_level").distinct().collect()]
+
+    def cell(second: str) -> Column:
+        return F.expr(f"shiftright({second}, level * {BITS_PER_LEVEL})")
 
-    def cell(time: str) -> Column:
-        return F.expr(f"shiftright({time}, level * {BITS_PER_LEVEL})")
+    def in_cells(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("cell", F.explode(F.sequence(cell("opens"), cell("closes")))).drop("closes")
 
-    cells = F.explode(F.sequence(cell("opens"), cell("closes - 1")))
-    filed = spans.withColumnRenamed("own_level", "level").withColumn("cell", cells)
-    filed = filed.withColumnsRenamed({"row": "other", "opens": "other_opens", "closes": "other_closes"})
-    seeking = spans.withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
-    seeking = seeking.where("level >= own_level").withColumn("cell", cells)
+    filed = in_cells(spans.withColumnRenamed("own_level", "level"))
+    filed = filed.withColumnsRenamed({"row": "other", "opens": "other_opens"})
+    seeking = spans.withColumn("level", F.explode(F.lit(levels).cast("array<int>"))).where("level >= own_level")
     row, other = F.col("row"), F.col("other")
     in_order = row[id_column] < other[id_column]
     return (
-        seeking.hint("merge")
+        in_cells(seeking)
+        .hint("merge")
         .join(filed, [key, "level", "cell"])
-        .where("opens < other_closes AND other_opens < closes")
+        .where((row[start] < other[end]) & (other[start] < row[end]))
         # A pair can meet in two cells and, on one level, from both sides. It counts where it begins.
         .where((F.col("cell") == cell("greatest(opens, other_opens)")) & (F.expr("level > own_level") | in_order))
-        .select(key, F.when(in_order, row).otherwise(other).alias("first"), F.when(in_order, other).otherwise(row).alias("second"))
+        .select(
+            key,
+            F.when(in_order, row).otherwise(other).alias("first"),
+            F.when(in_order, other).otherwise(row).alias("second"),
+        )
     )

@@ -7,7 +7,7 @@ from tablekeep.functions.values import or_zero
 from tablekeep.operators.graphs import edge_ends
 from tablekeep.operators.joins import skew_join
 from tablekeep.operators.ranking import top_k_per_key
-from tablekeep.operators.sequences import leading_entries
+from tablekeep.operators.sequences import leading_entries, ranked_lists
 from tablekeep.sources.scratch import materialize, snapshot
 
 HUB_DEGREE = 256
@@ -25,9 +25,7 @@ def best_two_step_targets(edges: DataFrame, excluded: DataFrame, k: int, hub_deg
     and ranked once. Each member then needs only the head of that ranking, long enough to outlast
     its exclusions, and a lookup for the targets that it also reaches otherwise. The result is exact.
     """
-    degrees = edge_ends(edges).groupBy("node").agg(F.count_if("outward").alias("leaving"), F.count_if(~F.col("outward")).alias("entering"))
-    busy = degrees.where(F.least("leaving", "entering") > hub_degree)
-    hubs = snapshot(busy.orderBy(F.desc(F.col("leaving").cast("double") * F.col("entering")), "node").limit(MAX_HUBS).selectExpr("node AS via"))
+    hubs = snapshot(_hubs(edges, hub_degree))
     first_steps = edges.selectExpr("src", "dst AS via")
     second_steps = edges.selectExpr("src AS via", "dst")
     plain_steps = first_steps.join(F.broadcast(hubs.rows), "via", "left_anti")
@@ -39,7 +37,22 @@ def best_two_step_targets(edges: DataFrame, excluded: DataFrame, k: int, hub_deg
     return top_k_per_key(allowed, ["src"], [F.desc("paths"), "dst"], k)
 
 
-def _add_hub_paths(walked: DataFrame, hub_steps: DataFrame, second_steps: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+def _hubs(edges: DataFrame, hub_degree: int) -> DataFrame:
+    return (
+        edge_ends(edges)
+        .groupBy(F.col("node").alias("via"))
+        .agg(F.count_if("outward").alias("leaving"), F.count_if(~F.col("outward")).alias("entering"))
+        .where(F.least("leaving", "entering") > hub_degree)
+        .orderBy(F.desc(F.col("leaving").cast("double") * F.col("entering")), "via")
+        .limit(MAX_HUBS)
+        .select("via")
+    )
+
+
+def _add_hub_paths(
+    walked: DataFrame, hub_steps: DataFrame, second_steps: DataFrame, excluded: DataFrame, k: int
+) -> DataFrame:
+    """Complete the counts of the `walked` pairs, and add the pairs that hubs alone can put among the best."""
     hub_sets = materialize(hub_steps.groupBy("src").agg(F.sort_array(F.collect_list("via")).alias("hubs")))
     # A circle goes by the name of its smallest member.
     circles = hub_sets.groupBy("hubs").agg(F.min("src").alias("circle"))
@@ -49,13 +62,13 @@ def _add_hub_paths(walked: DataFrame, hub_steps: DataFrame, second_steps: DataFr
         .groupBy("circle", "dst")
         .agg(F.count("*").alias("hub_paths"))
     )
+    rankings = ranked_lists(reached.withColumn("rarity", -F.col("hub_paths")), "circle", ["rarity", "dst"])
     exclusions = excluded.groupBy("src").agg(F.count("*").alias("exclusions"))
-    requests = members.join(exclusions, "src", "left").select("src", "circle", (or_zero("exclusions") + 1 + k).alias("wanted"))
-    heads = leading_entries(requests, reached.withColumn("rarity", -F.col("hub_paths")), "circle", ["rarity", "dst"])
+    requests = members.join(exclusions, "src", "left").withColumn("wanted", or_zero("exclusions") + 1 + k)
     looked_up = skew_join(skew_join(walked, members, ["src"], "left"), reached, ["circle", "dst"], "left")
     return (
         looked_up.select("src", "dst", (F.col("paths") + or_zero("hub_paths")).alias("paths"))
-        .unionByName(heads.selectExpr("src", "dst", "hub_paths AS paths"))
+        .unionByName(leading_entries(requests, rankings, "circle").selectExpr("src", "dst", "hub_paths AS paths"))
         .groupBy("src", "dst")
         .agg(F.max("paths").alias("paths"))
     )

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from tablekeep.functions.values import or_zero
 from tablekeep.operators.joins import skew_join
 from tablekeep.session import shuffle_partitions
-from tablekeep.sources.scratch import materialize, snapshot
+from tablekeep.sources.scratch import snapshot
 
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
 PLACE_BITS = 33
-PROBES_PER_SLICE = 32
-RANKS_PER_PAGE = 16
+# Slices are hashed to partitions, which comes out even only if each partition gets several.
+SLICES_PER_PARTITION = 4
+PROBES_PER_SLICE = 16
+PLACES_PER_PAGE = 16
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], column: str, after: int = 0) -> DataFrame:
@@ -29,16 +31,18 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], column: str, aft
     If `order` has no ties, the numbers do not depend on how the input is ordered or divided. Only
     one count per shuffle partition is collected.
     """
-    placed = materialize(
+    placed = snapshot(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_slice", F.spark_partition_id())
-        .withColumn("_place", F.monotonically_increasing_id().bitwiseAND(2**PLACE_BITS - 1))
+        .withColumn("_place", F.monotonically_increasing_id().bitwiseAND(2**PLACE_BITS - 1)),
+        last=F.max("_slice"),
     )
-    sizes = dict(placed.groupBy("_slice").count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=after + 1)
+    last = placed.figures["last"] or 0
+    sizes = dict(placed.rows.groupBy("_slice").count().collect()) if last else {}
+    starts = accumulate((sizes.get(number, 0) for number in range(last)), initial=after + 1)
     start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col("_slice")]
-    return placed.withColumn(column, start + F.col("_place")).drop("_slice", "_place")
+    return placed.rows.withColumn(column, start + F.col("_place")).drop("_slice", "_place")
 
 
 @dataclass(frozen=True)
@@ -46,8 +50,7 @@ class Slicing:
     """Where the rows of large keys are cut.
 
     `cuts` has one row per such key, with the sorted positions at which a new slice starts. All
-    rows together hold about as many positions as there are shuffle partitions, and `cut_count` is
-    their exact number.
+    rows together hold `cut_count` positions, a few per shuffle partition, so they can be broadcast.
     """
 
     keys: Sequence[str]
@@ -70,12 +73,12 @@ class Slicing:
 
 
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
-    """Cut each non-null key that would fill more than one shuffle partition, along ascending `order`.
+    """Cut each non-null key that would fill much of a shuffle partition, along ascending `order`.
 
     As in Spark's range partitioning, random probes choose the cuts. They decide how evenly the work
     is spread and have no effect on any result. `rows` needs only the key and order columns.
     """
-    wanted = PROBES_PER_SLICE * shuffle_partitions(rows.sparkSession)
+    wanted = PROBES_PER_SLICE * SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     probes = rows.select(*keys, F.struct(*order).alias("_position"))
     probes = probes.sample(fraction=min(1.0, wanted / max(rows.count(), 1)), seed=0)
     passed = F.row_number().over(Window.partitionBy(*keys).orderBy("_position"))
@@ -128,15 +131,18 @@ def successive_values(rows: DataFrame, keys: Sequence[str], column: str) -> Data
     return sliced.select(*values.columns, following.alias("next_value"))
 
 
-def leading_entries(requests: DataFrame, entries: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Join each request to the first `wanted` entries of its key, in ascending `order`.
+def ranked_lists(entries: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add `place`: each entry's position, from 1, among those of its key in ascending `order`."""
+    return running_totals(entries, plan_slices(entries, [key], order), {"place": F.lit(1)})
 
-    `wanted` is a column of the requests. They are joined to pages of consecutive ranks, so the work
-    follows the number of entries wanted and not the length of the lists.
+
+def leading_entries(requests: DataFrame, lists: DataFrame, key: str) -> DataFrame:
+    """Join each request to as many of the first entries of its key's ranked list as its column `wanted` says.
+
+    Requests are joined to pages of consecutive places, so the work follows the number of entries
+    wanted and not the length of the lists.
     """
-    listed = materialize(entries)
-    ranked = running_totals(listed, plan_slices(listed, [key], order), {"_rank": F.lit(1)})
-    paged = ranked.withColumn("_page", F.ceil(F.col("_rank") / RANKS_PER_PAGE))
-    pages = F.sequence(F.lit(1), F.ceil(F.col("wanted") / RANKS_PER_PAGE))
+    paged = lists.withColumn("_page", F.ceil(F.col("place") / PLACES_PER_PAGE))
+    pages = F.sequence(F.lit(1), F.ceil(F.col("wanted") / PLACES_PER_PAGE))
     served = skew_join(requests.withColumn("_page", F.explode(pages)), paged, [key, "_page"])
-    return served.where(F.col("_rank") <= F.col("wanted")).drop("_page", "_rank", "wanted")
+    return served.where("place <= wanted").drop("_page")

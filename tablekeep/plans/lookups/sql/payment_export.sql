@@ -1,2 +1,3 @@
-SELECT payment_id::VARCHAR AS voucher, payment_date::DATE AS booking_day, replace(amount::VARCHAR, '.', '')::BIGINT AS cents
+SELECT payment_id::VARCHAR AS voucher, payment_date::DATE AS booking_day,
+       replace(amount::VARCHAR, '.', '')::BIGINT AS cents
 FROM payment

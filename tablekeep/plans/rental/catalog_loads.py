@@ -1,7 +1,8 @@
 """Loading the distributors' feed into the catalog. Every load adds only what is missing, so it can be repeated.
 
 Each `add_*` function is one step on an open warehouse and returns the rows it added. The `load_*`
-jobs run one such step on its own. `reserved` is an id that new ids must exceed besides those stored.
+jobs run one such step on its own. With `avoid_links`, new ids also exceed all that other tables point
+at, so that no new row adopts a dangling link.
 """
 
 from datetime import datetime
@@ -19,6 +20,7 @@ from tablekeep.plans import RUN_TIME
 from tablekeep.plans.rental import views
 from tablekeep.plans.rental.rules import KNOWN_RATING
 from tablekeep.plans.rental.views import NAME
+from tablekeep.session import run_together
 from tablekeep.sources.scratch import materialize
 from tablekeep.sources.tables import Tables
 from tablekeep.specs import Field, TableSpec
@@ -36,6 +38,26 @@ VALID_OFFER = TableSpec(
     checks=(KNOWN_RATING,),
 )
 
+# The columns of other tables that point at each table.
+POINTERS = {
+    "film": [("film_actor", "film_id"), ("inventory", "film_id")],
+    "person": [
+        ("film_actor", "actor_id"),
+        ("rental", "customer_id"),
+        ("rental", "staff_id"),
+        ("payment", "customer_id"),
+        ("payment", "staff_id"),
+    ],
+    "inventory": [("rental", "inventory_id")],
+    "rental": [("payment", "rental_id")],
+}
+
+
+def ids_in_use(tables: Tables, name: str, with_links: bool) -> DataFrame:
+    """A table's own ids and, if asked for, those that other tables point at."""
+    holders = [(name, f"{name}_id"), *(POINTERS[name] if with_links else [])]
+    return stack(tables[table].select(F.col(column).alias(f"{name}_id")) for table, column in holders)
+
 
 def offered_films(tables: Tables) -> DataFrame:
     """The stored films whose title the feed spells exactly."""
@@ -51,7 +73,7 @@ def stamped(db: Warehouse, rows: DataFrame) -> DataFrame:
     return rows.withColumn("last_update", instant(db.run_time))
 
 
-def add_films(db: Warehouse, reserved: int = 0, language: str = CATALOG_LANGUAGE) -> DataFrame:
+def add_films(db: Warehouse, avoid_links: bool = False, language: str = CATALOG_LANGUAGE) -> DataFrame:
     """Add the valid offers whose title is unknown, ignoring case, and set the invalid ones aside.
 
     The language's id is taken from the stored films; if none has that language, nothing is added.
@@ -65,18 +87,17 @@ def add_films(db: Warehouse, reserved: int = 0, language: str = CATALOG_LANGUAGE
         .withColumns({"language_id": F.lit(language_id).cast("bigint"), "language_name": F.lit(language)})
         .dropna(subset=["language_id"])
     )
-    new = stamped(db, with_new_ids(new, films, "film_id", ["feed_id"], reserved))
+    new = stamped(db, with_new_ids(new, ids_in_use(db, "film", avoid_links), "film_id", ["feed_id"]))
     with db.transaction():
-        set_aside(db, "film", offers, ["feed_id"])
-        db.append("film", new)
+        run_together(db.spark, [lambda: db.append("film", new), lambda: set_aside(db, "film", offers, ["feed_id"])])
     return new
 
 
-def add_actors(db: Warehouse, reserved: int = 0) -> DataFrame:
+def add_actors(db: Warehouse, avoid_links: bool = False) -> DataFrame:
     """Add each spelling of a name in the feed that no stored actor bears, ignoring case."""
     names = offered_cast(db).select(*NAME).distinct()
     unknown = absent_rows(names, views.people(db, "actor"), NAME, ignore_case=True)
-    new = with_new_ids(unknown, db["person"], "person_id", NAME, reserved)
+    new = with_new_ids(unknown, ids_in_use(db, "person", avoid_links), "person_id", NAME)
     with db.transaction():
         return db.append("person", stamped(db, new).withColumn("role", F.lit("actor"))).rows
 
@@ -93,13 +114,13 @@ def add_cast_links(db: Warehouse) -> DataFrame:
         return db.append("film_actor", stamped(db, new)).rows
 
 
-def add_copies(db: Warehouse, reserved: int = 0) -> DataFrame:
+def add_copies(db: Warehouse, avoid_links: bool = False) -> DataFrame:
     """Stock one copy of each offered film in the store with the lowest id, unless it has one."""
     store_id = F.lit(lowest(db["store"], "store_id")).cast("bigint")
     stocked = db["inventory"].where(F.col("store_id") == store_id)
     wanted = offered_films(db).select("film_id", store_id.alias("store_id")).dropna()
     missing = absent_rows(wanted, stocked, ["film_id"])
-    new = with_new_ids(missing, db["inventory"], "inventory_id", ["film_id"], reserved)
+    new = with_new_ids(missing, ids_in_use(db, "inventory", avoid_links), "inventory_id", ["film_id"])
     with db.transaction():
         return db.append("inventory", stamped(db, new)).rows
 
@@ -157,7 +178,11 @@ def update_film_terms(
         .where("old_rate <> new_rate OR old_duration <> new_duration")
         .select("film_id", "feed_id", "old_rate", "new_rate", "old_duration", "new_duration")
     )
-    values = {"rental_rate": F.col("new_rate"), "rental_duration": F.col("new_duration"), "last_update": instant(run_time)}
+    values = {
+        "rental_rate": F.col("new_rate"),
+        "rental_duration": F.col("new_duration"),
+        "last_update": instant(run_time),
+    }
     with db.transaction():
         db.replace("film", update_where(films.join(changes, "film_id", "left"), F.isnotnull("feed_id"), values).table)
     return stamped(db, changes)
@@ -167,7 +192,7 @@ def assign_surrogate_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """A film id for every offered title: known titles keep theirs, new ones get the next in order of arrival."""
     tables = Tables(spark, input_dir)
     title_key = F.lower("title").alias("title_key")
-    offered = tables["film_feed"].dropna(subset=["title"]).groupBy(title_key).agg(F.min("feed_id").alias("first_feed_id"))
+    offered = tables["film_feed"].groupBy(title_key).agg(F.min("feed_id").alias("first_feed_id")).dropna()
     known = tables["film"].groupBy(title_key).agg(F.min("film_id").alias("film_id"))
     titles = offered.join(known, "title_key", "left").withColumn("is_new", F.isnull("film_id"))
     return with_new_ids(titles, tables["film"], "film_id", ["first_feed_id"])
@@ -202,7 +227,9 @@ def ambiguous_natural_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """The titles and person names that a load by name would resolve to more than one id."""
     tables = Tables(spark, input_dir)
     films = tables["film"].selectExpr("'film' AS table_name", "title AS name", "film_id AS id")
-    persons = tables["person"].selectExpr("'person' AS table_name", "role", "last_name AS name", "first_name", "person_id AS id")
+    persons = tables["person"].selectExpr(
+        "'person' AS table_name", "role", "last_name AS name", "first_name", "person_id AS id"
+    )
     return (
         stack([films, persons])
         .groupBy("table_name", "role", "name", "first_name")

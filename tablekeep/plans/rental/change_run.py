@@ -4,16 +4,20 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from enum import IntEnum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablekeep.operators.integrity import IntegrityError
-from tablekeep.operators.joins import matching, stack
-from tablekeep.operators.ranking import highest
+from tablekeep.operators.joins import count_each
 from tablekeep.plans import RUN_TIME
 from tablekeep.plans.rental.catalog_loads import add_actors, add_cast_links, add_copies, add_films
-from tablekeep.plans.rental.trial_bookings import TEST_RENTER, add_trial_rentals, remove_trial_rentals, rename_most_active
+from tablekeep.plans.rental.trial_bookings import (
+    TEST_RENTER,
+    add_trial_rentals,
+    remove_trial_rentals,
+    rename_most_active,
+)
 from tablekeep.session import run_together
 from tablekeep.sources.literals import literal_rows
 from tablekeep.warehouse import Warehouse
@@ -27,13 +31,6 @@ ROW_KEYS = {
     "payment": ["payment_id"],
 }
 
-# The columns that point at each table. A new id must not revive one of their dangling links.
-POINTERS = {
-    "film": {"film_actor": ["film_id"], "inventory": ["film_id"]},
-    "person": {"film_actor": ["actor_id"], "rental": ["customer_id", "staff_id"], "payment": ["customer_id", "staff_id"]},
-    "inventory": {"rental": ["inventory_id"]},
-}
-
 
 class Effect(IntEnum):
     """What one changed row does to its table's row count."""
@@ -51,35 +48,32 @@ class Step:
     apply: Callable[[Warehouse], dict[str, DataFrame]]
 
 
-def _highest_pointer(db: Warehouse, target: str) -> int:
-    ids = stack(db[name].select(F.array_max(F.array(*columns)).alias("id")) for name, columns in POINTERS[target].items())
-    return highest(ids, "id") or 0
-
-
 STEPS = (
-    Step(Effect.INSERT, lambda db: {"film": add_films(db, _highest_pointer(db, "film"))}),
-    Step(Effect.INSERT, lambda db: {"person": add_actors(db, _highest_pointer(db, "person"))}),
+    Step(Effect.INSERT, lambda db: {"film": add_films(db, avoid_links=True)}),
+    Step(Effect.INSERT, lambda db: {"person": add_actors(db, avoid_links=True)}),
     Step(Effect.INSERT, lambda db: {"film_actor": add_cast_links(db)}),
-    Step(Effect.INSERT, lambda db: {"inventory": add_copies(db, _highest_pointer(db, "inventory"))}),
+    Step(Effect.INSERT, lambda db: {"inventory": add_copies(db, avoid_links=True)}),
     Step(Effect.UPDATE, lambda db: {"person": rename_most_active(db, TEST_RENTER)}),
     Step(Effect.INSERT, lambda db: add_trial_rentals(db, TEST_RENTER)),
     Step(Effect.DELETE, remove_trial_rentals),
 )
 
 
+def _read_back(db: Warehouse, name: str, effect: Effect, before: DataFrame, changed: DataFrame) -> tuple[str, int, int]:
+    """Verify a table against a step's account of it; return its name and its numbers of changed and all rows."""
+    found = db[name].join(changed, ROW_KEYS[name], "left_semi")
+    counts = count_each({"before": before, "changed": changed, "after": db[name], "found": found})
+    rows_before, rows_changed, rows_after, rows_found = counts.first()
+    expected = (rows_before + effect * rows_changed, 0 if effect is Effect.DELETE else rows_changed)
+    if (rows_after, rows_found) != expected:
+        raise IntegrityError(f"{name} reads back as {rows_after} rows with {rows_found} changed, not {expected}")
+    return name, rows_changed, rows_after
+
+
 def _run_step(db: Warehouse, step: Step) -> list[tuple[str, int, int]]:
-    """Apply a step and read its tables back; return each with its number of changed and of all rows."""
     before = {name: db[name] for name in ROW_KEYS}
-    outcome = []
-    for name, changed in step.apply(db).items():
-        found = matching(db[name], changed, ROW_KEYS[name])
-        counts = run_together(db.spark, [rows.count for rows in (before[name], changed, db[name], found)])
-        rows_before, rows_changed, rows_after, rows_found = counts
-        expected = (rows_before + step.effect * rows_changed, 0 if step.effect is Effect.DELETE else rows_changed)
-        if (rows_after, rows_found) != expected:
-            raise IntegrityError(f"{name} reads back as {rows_after} rows with {rows_found} changed, not {expected}")
-        outcome.append((name, rows_changed, rows_after))
-    return outcome
+    checks = [partial(_read_back, db, name, step.effect, before[name], rows) for name, rows in step.apply(db).items()]
+    return run_together(db.spark, checks)
 
 
 def run_catalog_changes(

@@ -10,7 +10,7 @@ from tablekeep.functions.values import ascending, descending, is_true, money_tot
 from tablekeep.maintenance import TARGET_FILE_BYTES, compact, file_sizes, footprint
 from tablekeep.operators.changes import delete_matching, delete_where
 from tablekeep.operators.integrity import unique_key_violations
-from tablekeep.operators.joins import stack
+from tablekeep.operators.joins import stack, within_range
 from tablekeep.operators.sequences import number_rows
 from tablekeep.plans.rental import views
 from tablekeep.sources.schemas import INPUT_SCHEMAS
@@ -64,13 +64,14 @@ def _by_year() -> Layout:
 
 
 def _payment_facts(tables: Tables, payments: DataFrame) -> DataFrame:
-    """Payments with what their rental leads to, grouped so that each year is written as few large files."""
+    """Payments with what their rental leads to; a missing link leaves the columns beyond it null."""
+    rentals = within_range(tables["rental"], payments, "rental_id").select("rental_id", "rental_date", "inventory_id")
+    copies = views.copies(tables).join(tables["film"].select("film_id", "title"), "film_id", "left")
+    own_columns = ["payment_id", "customer_id", "amount", "payment_date", F.year("payment_date").alias("payment_year")]
     return (
-        views.with_rented_copy(payments, tables, "left")
-        .join(tables["film"].select("film_id", "title"), "film_id", "left")
-        .withColumn("payment_year", F.year("payment_date"))
-        .select("payment_id", "customer_id", "amount", "payment_date", "payment_year", "rental_date", "film_id", "store_id", "title")
-        .hint("rebalance", "payment_year")
+        payments.join(rentals, "rental_id", "left")
+        .join(copies, "inventory_id", "left")
+        .select(*own_columns, "rental_date", "film_id", "store_id", "title")
     )
 
 

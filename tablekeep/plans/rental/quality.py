@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekeep.functions.values import or_zero
 from tablekeep.maintenance import add_check
 from tablekeep.operators import integrity
 from tablekeep.operators.integrity import IntegrityError
@@ -51,10 +52,10 @@ def unknown_persons(spark: SparkSession, input_dir: str) -> DataFrame:
 
     def summary(table: str, role: str) -> DataFrame:
         column = f"{role}_id"
-        return integrity.orphans(tables[table], column, views.people(tables, role), column).agg(
+        return integrity.missing_parents(tables[table], column, views.people(tables, role), column).agg(
             F.lit(f"{table}.{column}").alias("link"),
-            F.count("*").alias("orphans"),
-            F.count_distinct(column).alias("missing_ids"),
+            or_zero(F.sum("orphans")).alias("orphans"),
+            F.count("*").alias("missing_ids"),
         )
 
     return stack(summary(table, role) for table, roles in ROLES_NAMED.items() for role in roles)

@@ -118,8 +118,8 @@ def report_top_staff(spark: SparkSession, input_dir: str, year: int = 2017, k: i
 def report_top_rentals(spark: SparkSession, input_dir: str, k: int = 5, include_empty: bool = False) -> DataFrame:
     """The `k` most rented films, each with the audience age that its rating implies."""
     tables = Tables(spark, input_dir)
-    per_copy = tables["rental"].groupBy("inventory_id").count()
-    per_film = views.copies(tables).join(per_copy, "inventory_id").groupBy("film_id").agg(F.sum("count").alias("rentals"))
+    per_copy = tables["rental"].groupBy("inventory_id").count().join(views.copies(tables), "inventory_id")
+    per_film = per_copy.groupBy("film_id").agg(F.sum("count").alias("rentals"))
     films = tables["film"].join(per_film, "film_id", _join_type(include_empty)).select(
         "film_id",
         "title",

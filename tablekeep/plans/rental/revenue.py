@@ -12,20 +12,22 @@ from tablekeep.functions.values import MONEY_TOTAL, first_that_holds, money_tota
 from tablekeep.operators.joins import skew_join
 from tablekeep.plans.rental import views
 from tablekeep.plans.rental.reports import REVENUE_SINCE
+from tablekeep.sources.scratch import materialize
 from tablekeep.sources.tables import Tables
 
 
 def store_scorecard(spark: SparkSession, input_dir: str, since: date = REVENUE_SINCE) -> DataFrame:
     """Every store's stock and staff, and its rentals, customers and revenue since a date."""
     tables = Tables(spark, input_dir)
-    stock = views.copies(tables).groupBy("store_id").agg(F.count("*").alias("copies"), F.count_distinct("film_id").alias("films"))
+    copies = views.copies(tables)
+    stock = copies.groupBy("store_id").agg(F.count("*").alias("copies"), F.count_distinct("film_id").alias("films"))
     staff = views.people(tables, "staff").groupBy("store_id").agg(F.count("*").alias("staff_count"))
     paid = views.paid_per_rental(tables["payment"].where(F.col("payment_date") >= instant(since)))
     renter = F.when(F.col("rental_date") >= instant(since), F.col("customer_id"))
     trade = (
         tables["rental"]
         .join(paid, "rental_id", "left")
-        .join(views.copies(tables), "inventory_id")
+        .join(copies, "inventory_id")
         .groupBy("store_id")
         .agg(
             F.count(renter).alias("rentals"),
@@ -34,7 +36,9 @@ def store_scorecard(spark: SparkSession, input_dir: str, since: date = REVENUE_S
             F.max("last_payment_date").alias("last_payment_date"),
         )
     )
-    stores = tables["store"].join(stock, "store_id", "left").join(staff, "store_id", "left").join(trade, "store_id", "left")
+    stores = tables["store"]
+    for per_store in (stock, staff, trade):
+        stores = stores.join(per_store, "store_id", "left")
     figures = ("copies", "films", "staff_count", "rentals", "customers", "revenue")
     return stores.select("store_id", *(or_zero(name).alias(name) for name in figures), "last_payment_date")
 
@@ -124,12 +128,11 @@ def staff_last_payments(spark: SparkSession, input_dir: str) -> DataFrame:
     tables = Tables(spark, input_dir)
     payments = tables["payment"].withColumn("payment_year", F.year("payment_date"))
     last = payments.groupBy("staff_id", "payment_year").agg(F.max("payment_date").alias("payment_date"))
-    tied = skew_join(payments, last, ["staff_id", "payment_year", "payment_date"], "left_semi")
+    tied = materialize(skew_join(payments, last, last.columns, "left_semi"))
     winners = tied.groupBy("staff_id", "payment_year").agg(F.max("payment_id").alias("last_payment_id"))
-    marked = skew_join(tied, winners, ["staff_id", "payment_year"])
-    return views.with_rented_copy(marked, tables, "left").selectExpr(
-        "payment_id", "staff_id", "payment_year", "payment_date", "amount", "payment_id = last_payment_id AS is_last", "store_id"
-    )
+    located = views.with_rented_copy(skew_join(tied, winners, ["staff_id", "payment_year"]), tables, "left")
+    is_last = F.expr("payment_id = last_payment_id AS is_last")
+    return located.select("payment_id", "staff_id", "payment_year", "payment_date", "amount", is_last, "store_id")
 
 
 def underpaid_rentals(spark: SparkSession, input_dir: str) -> DataFrame:

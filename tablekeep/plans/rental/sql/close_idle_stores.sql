@@ -5,4 +5,5 @@ FROM store
 LEFT JOIN inventory USING (store_id)
 LEFT JOIN rental USING (inventory_id)
 LEFT JOIN payment USING (rental_id)
-WHERE store_id NOT IN (SELECT store_id FROM inventory JOIN rental USING (inventory_id) WHERE rental_date >= '2017-04-01')
+WHERE store_id NOT IN (SELECT store_id
+    FROM inventory JOIN rental USING (inventory_id) WHERE rental_date >= '2017-04-01')

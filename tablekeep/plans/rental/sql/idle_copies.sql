@@ -1,4 +1,5 @@
-WITH busy AS (SELECT * FROM inventory SEMI JOIN (SELECT * FROM rental WHERE year(rental_date) = 2020) USING (inventory_id))
+WITH busy AS (SELECT * FROM inventory
+    SEMI JOIN (SELECT * FROM rental WHERE year(rental_date) = 2020) USING (inventory_id))
 SELECT inventory_id, film_id, store_id,
        (SELECT max(rental_date) FROM rental
         WHERE inventory_id = inventory.inventory_id AND year(rental_date) < 2020) AS last_rental_date,

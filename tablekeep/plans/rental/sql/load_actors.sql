@@ -1,5 +1,6 @@
 WITH named AS (SELECT DISTINCT entry.first_name, entry.last_name FROM (SELECT unnest(actors) AS entry FROM film_feed))
-SELECT (SELECT coalesce(max(person_id), 0) FROM person) + row_number() OVER (ORDER BY first_name, last_name) AS actor_id,
+SELECT (SELECT coalesce(max(person_id), 0) FROM person) + row_number() OVER (ORDER BY first_name, last_name)
+       AS actor_id,
        first_name, last_name, TIMESTAMP '2021-06-01' AS last_update
 FROM named
 ANTI JOIN person known

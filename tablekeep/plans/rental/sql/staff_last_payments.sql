@@ -1,5 +1,6 @@
 WITH tied AS (
-    SELECT *, row_number() OVER (PARTITION BY staff_id, year(payment_date) ORDER BY payment_date DESC, payment_id DESC) AS place
+    SELECT *, row_number() OVER (PARTITION BY staff_id, year(payment_date) ORDER BY payment_date DESC, payment_id DESC)
+           AS place
     FROM payment
     QUALIFY rank() OVER (PARTITION BY staff_id, year(payment_date) ORDER BY payment_date DESC) = 1
 )

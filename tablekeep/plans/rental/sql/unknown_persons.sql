@@ -1,5 +1,6 @@
 WITH links (link) AS (
-    VALUES ('film_actor.actor_id'), ('rental.customer_id'), ('rental.staff_id'), ('payment.customer_id'), ('payment.staff_id')
+    VALUES ('film_actor.actor_id'), ('rental.customer_id'), ('rental.staff_id'), ('payment.customer_id'),
+           ('payment.staff_id')
 ), named AS (
     SELECT 'film_actor.actor_id' AS link, 'actor' AS role, actor_id AS person_id FROM film_actor
     UNION ALL SELECT 'rental.customer_id', 'customer', customer_id FROM rental

@@ -25,7 +25,8 @@ def idle_copies(spark: SparkSession, input_dir: str, year: int = 2020) -> DataFr
     )
     copies = views.copies(tables).join(usage, "inventory_id", "left")
     # Some other store is among a film's busy ones exactly if the lowest or the highest is another.
-    busy_stores = copies.where("in_use").groupBy("film_id").agg(F.min("store_id").alias("low"), F.max("store_id").alias("high"))
+    extremes = [F.min("store_id").alias("low"), F.max("store_id").alias("high")]
+    busy_stores = copies.where("in_use").groupBy("film_id").agg(*extremes)
     return skew_join(copies.where(~is_true(F.col("in_use"))), busy_stores, ["film_id"], "left").select(
         "inventory_id",
         "film_id",

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeep.functions.times import add_days, instant
+from tablekeep.functions.values import or_zero
 from tablekeep.operators.changes import absent_rows, delete_matching, delete_where, update_where, with_new_ids
 from tablekeep.operators.integrity import enforce
-from tablekeep.operators.joins import matching
+from tablekeep.operators.joins import count_each
 from tablekeep.operators.ranking import lowest
 from tablekeep.plans import RUN_TIME
 from tablekeep.plans.rental import views
-from tablekeep.plans.rental.catalog_loads import offered_films, stamped
+from tablekeep.plans.rental.catalog_loads import ids_in_use, offered_films, stamped
 from tablekeep.sources.literals import literal_rows
 from tablekeep.sources.scratch import materialize
 from tablekeep.sources.tables import Tables
@@ -71,7 +72,8 @@ def rename_most_active(
     update = update_where(db["person"], F.col("person_id").isin([row.customer_id for row in chosen]), values)
     with db.transaction():
         persons = db.replace("person", update.table).rows
-    return persons.join(literal_rows(db.spark, chosen, "person_id bigint, rentals bigint, payments bigint"), "person_id")
+    counts = literal_rows(db.spark, chosen, "person_id bigint, rentals bigint, payments bigint")
+    return persons.join(counts, "person_id")
 
 
 def add_trial_rentals(
@@ -79,13 +81,12 @@ def add_trial_rentals(
 ) -> dict[str, DataFrame]:
     """Rent each offered film to a customer and pay for it, skipping what is stored; return both kinds of row."""
     rentals, payments = db["rental"], db["payment"]
-    booked = rentals.where(F.col("rental_date") == instant(rented_at)).select("inventory_id", "customer_id", "rental_id")
+    booking = ["inventory_id", "customer_id"]
+    booked = rentals.where(F.col("rental_date") == instant(rented_at)).select(*booking, "rental_id")
     paid = payments.where(F.col("payment_date") == instant(paid_at))
-    bookings = _trial_copies(db, customer).join(booked, ["inventory_id", "customer_id"], "left")
+    bookings = _trial_copies(db, customer).join(booked, booking, "left")
     unpaid = absent_rows(bookings, paid, ["rental_id"]).withColumn("stored_rental_id", F.col("rental_id"))
-    # A payment may point at a rental that is gone, and must not be adopted by a new one.
-    rental_ids = rentals.select("rental_id").union(payments.select("rental_id"))
-    unpaid = with_new_ids(unpaid, rental_ids, "rental_id", ["inventory_id"])
+    unpaid = with_new_ids(unpaid, ids_in_use(db, "rental", with_links=True), "rental_id", ["inventory_id"])
     is_new = F.isnull("stored_rental_id")
     unpaid = unpaid.withColumns(
         {
@@ -96,23 +97,25 @@ def add_trial_rentals(
         }
     )
     new_payments = with_new_ids(unpaid, payments, "payment_id", ["rental_id"])
-    with db.transaction():
-        new_rentals = db.append("rental", stamped(db, unpaid.where(is_new))).rows
-        db.append("payment", new_payments)
-    return {"rental": new_rentals, "payment": new_payments}
+    written = db.append_all({"rental": stamped(db, unpaid.where(is_new)), "payment": new_payments})
+    return {"rental": written["rental"].rows, "payment": new_payments}
 
 
 def _trial_copies(db: Warehouse, customer: Customer) -> DataFrame:
     """The first store's first copy of each offered film, with its terms, the customer and the clerk."""
     in_store = F.col("store_id") == F.lit(lowest(db["store"], "store_id"))
-    customer_id, clerk_id = db["person"].agg(
-        F.min(F.when((F.col("role") == "customer") & customer.has_name(), F.col("person_id"))),
-        F.min(F.when((F.col("role") == "staff") & in_store, F.col("person_id"))),
-    ).first()
+    parties = {
+        "customer_id": (F.col("role") == "customer") & customer.has_name(),
+        "staff_id": (F.col("role") == "staff") & in_store,
+    }
+    ids = db["person"].agg(*(F.min(F.when(fits, F.col("person_id"))) for fits in parties.values())).first()
     first_copies = db["inventory"].where(in_store).groupBy("film_id").agg(F.min("inventory_id").alias("inventory_id"))
-    parties = [F.lit(customer_id).cast("bigint").alias("customer_id"), F.lit(clerk_id).cast("bigint").alias("staff_id")]
-    copies = first_copies.join(offered_films(db), "film_id").select("inventory_id", "rental_duration", "rental_rate", *parties)
-    return materialize(copies.dropna(subset=["customer_id", "staff_id"]))
+    return (
+        first_copies.join(offered_films(db), "film_id")
+        .select("inventory_id", "rental_duration", "rental_rate")
+        .withColumns({party: F.lit(person_id).cast("bigint") for party, person_id in zip(parties, ids, strict=True)})
+        .dropna(subset=list(parties))
+    )
 
 
 def remove_trial_rentals(
@@ -140,9 +143,8 @@ def update_most_active_customer(
 ) -> DataFrame:
     """Turn the most active customer into the test customer, and return the updated row if anyone qualifies."""
     updated = rename_most_active(Warehouse(spark, output_dir, input_dir, run_time), details, min_rentals, min_payments)
-    return updated.select(
-        F.col("person_id").alias("customer_id"), *views.NAME, "email", "address_id", "last_update", "rentals", "payments"
-    )
+    customer_id = F.col("person_id").alias("customer_id")
+    return updated.select(customer_id, *views.NAME, "email", "address_id", "last_update", "rentals", "payments")
 
 
 def load_rentals_and_payments(
@@ -187,7 +189,9 @@ def purge_rentals_and_payments(
         "payments_deleted": removed["payment"],
         "rentals_kept": db["rental"],
         "payments_kept": db["payment"],
-        "payments_stranded": matching(db["payment"], removed["rental"], ["rental_id"]),
         "payments_left_at_instant": db["payment"].where(F.col("payment_date") == instant(paid_at)),
     }
-    return spark.range(1).select(*(rows.agg(F.count("*")).scalar().alias(name) for name, rows in counted.items()))
+    of_trials = db["payment"].groupBy("rental_id").count().join(removed["rental"], "rental_id", "left_semi")
+    stranded = of_trials.agg(or_zero(F.sum("count"))).scalar().alias("payments_stranded")
+    *totals, left_at_instant = counted
+    return count_each(counted).select(*totals, stranded, left_at_instant)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablekeep.operators.joins import skew_join
 from tablekeep.sources.tables import Tables
 
 # The film ratings, each with the audience age that it implies.
@@ -51,7 +52,7 @@ def paid_per_rental(payments: DataFrame) -> DataFrame:
 def appearances(tables: Tables) -> DataFrame:
     """Cast links to films that exist, with their `release_year`. Links may repeat."""
     links = tables["film_actor"].select("actor_id", "film_id")
-    return links.join(tables["film"].select("film_id", "release_year"), "film_id")
+    return skew_join(links, tables["film"].select("film_id", "release_year"), ["film_id"])
 
 
 def years_to_next_film() -> Column:

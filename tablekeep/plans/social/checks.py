@@ -4,6 +4,7 @@ With `strict`, a check raises `IntegrityError` on any violation, so that it can
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tablekeep.operators.joins import stack
 from tablekeep.plans.rental.rules import RENTAL_TABLES
 from tablekeep.plans.social import schema
 from tablekeep.plans.social.raw import RAW_TABLES, ROW_IDS, is_kind, media_entries
+from tablekeep.session import run_together
 from tablekeep.sources.literals import literal_rows
 from tablekeep.sources.tables import Tables
 from tablekeep.specs import Check, TableSpec
@@ -28,6 +30,13 @@ NEEDED_BY_KIND = {
     "status": ("follow",),
 }
 
+# What the earliest-date rule is offered to: the raw table that holds each target, and which of its rows.
+DATED_TARGETS = {
+    "comment": ("post_comment", "true"),
+    "share": ("user_action", "kind = 'share'"),
+    "follow": ("user_action", "kind = 'follow'"),
+}
+
 
 def _gated(violations: DataFrame, strict: bool, subject: str) -> DataFrame:
     if strict:
@@ -98,11 +107,13 @@ def check_primary_keys(
     keyed = {table: (db[table], [ROW_IDS[table]]) for table in ("user_account", "post", "post_comment")}
     keyed["film_actor"] = (db["film_actor"], ["actor_id", "film_id"])
     keyed |= {kind: (db["user_action"].where(is_kind(kind)), key) for kind, key in action_keys.items()}
-    stored = db.create_all({f"{name}_key_violations": integrity.primary_key_violations(*pair) for name, pair in keyed.items()})
-    summary = stack(
-        integrity.key_summary(rows, violations.rows, key).select(F.lit(name).alias("key_name"), "*")
-        for (name, (rows, key)), violations in zip(keyed.items(), stored.values(), strict=True)
-    )
+
+    def summarise(name: str, rows: DataFrame, key: list[str]) -> DataFrame:
+        violations = db.create_as(f"{name}_key_violations", integrity.primary_key_violations(rows, key)).rows
+        return integrity.key_summary(rows, violations, key).select(F.lit(name).alias("key_name"), "*")
+
+    with db.transaction():
+        summary = stack(run_together(spark, [partial(summarise, name, *pair) for name, pair in keyed.items()]))
     _gated(summary.where("distinct_keys < row_count"), strict, "primary keys are null or repeated")
     return summary
 
@@ -112,13 +123,18 @@ def check_unique_keys(spark: SparkSession, input_dir: str, strict: bool = False)
     raw = Tables(spark, input_dir)
     accounts = raw["user_account"].withColumnRenamed("user_id", "row_id")
     shares = raw["user_action"].where(is_kind("share")).withColumnRenamed("action_id", "row_id")
-    keyed = {"username": (accounts, ["username"]), "email": (accounts, ["email"]), "share": (shares, ["post_id", "username"])}
-    clashes = stack(
-        integrity.unique_key_violations(rows.select("row_id", *key).distinct(), key, F.min("row_id").alias("first_row_id"))
-        .select(F.lit(name).alias("key_name"), "row_id", "holders", "first_row_id")
-        for name, (rows, key) in keyed.items()
-    )
-    return _gated(clashes, strict, "unique keys are repeated")
+
+    def clashes(name: str, rows: DataFrame, *key: str) -> DataFrame:
+        holders = rows.select("row_id", *key).distinct()
+        found = integrity.unique_key_violations(holders, key, F.min("row_id").alias("first_row_id"))
+        return found.select(F.lit(name).alias("key_name"), "row_id", "holders", "first_row_id")
+
+    all_clashes = [
+        clashes("username", accounts, "username"),
+        clashes("email", accounts, "email"),
+        clashes("share", shares, "post_id", "username"),
+    ]
+    return _gated(stack(all_clashes), strict, "unique keys are repeated")
 
 
 def check_type_bounds(
@@ -126,14 +142,14 @@ def check_type_bounds(
 ) -> DataFrame:
     """Measure every bounded text against its limit, and store the rows concerned as `<table>_length_violations`."""
     db = Warehouse(spark, output_dir, input_dir)
-    posts = db["post"]
+    accounts, posts = db["user_account"], db["post"]
 
     def limits(*specs: TableSpec) -> dict[str, int]:
         return {field.name: field.max_length for spec in specs for field in spec.fields if field.max_length}
 
     # Each raw table, with its nested values brought to the top level, and their limits.
     bounded = {
-        "user_account": [(db["user_account"].select("*", "settings.*"), limits(schema.USER_ACCOUNT, schema.USER_SETTINGS))],
+        "user_account": [(accounts.select("*", "settings.*"), limits(schema.USER_ACCOUNT, schema.USER_SETTINGS))],
         "post": [
             (posts.select("*", "place.*"), limits(schema.POST, schema.LOCATION)),
             (posts.select("*", F.explode("hashtags").alias("tag_text")), limits(schema.HASHTAG)),
@@ -163,12 +179,13 @@ def check_foreign_keys(spark: SparkSession, input_dir: str, strict: bool = False
     """Every row of the raw social tables and of the revenue path that points at something that does not exist."""
     raw = Tables(spark, input_dir)
     lost = stack(
-        integrity.orphans(raw[spec.name], link.column, raw[link.parent], link.parent_column).select(
+        integrity.orphans(raw[spec.name], link.column, raw[link.parent], link.parent_column, parents_unique).select(
             F.lit(f"{spec.name}.{link.column}").alias("link"),
             F.col(spec.primary_key[0]).alias("row_id"),
             F.col(link.column).cast("string").alias("missing_value"),
         )
-        for spec in (*RAW_TABLES, *RENTAL_TABLES)
+        for specs, parents_unique in ((RAW_TABLES, False), (RENTAL_TABLES, True))
+        for spec in specs
         for link in spec.foreign_keys
     )
     return _gated(lost.distinct(), strict, "rows point at missing parents")
@@ -180,13 +197,13 @@ def add_date_constraints(spark: SparkSession, input_dir: str, output_dir: str |
     An attached rule is recorded in the output folder, and every later write there is held to it.
     """
     db = Warehouse(spark, output_dir, input_dir)
-    targets = {"comment": ("post_comment", "true"), "share": ("user_action", "kind = 'share'"), "follow": ("user_action", "kind = 'follow'")}
     outcomes = []
     with db.transaction():
-        for target, (table, scope) in targets.items():
+        for target, (table, scope) in DATED_TARGETS.items():
             rule = schema.date_check(target)
             offender = F.when(breaks(rule), F.col(ROW_IDS[table]))
-            checked, violations, first = db[table].where(scope).agg(F.count("*"), F.count(offender), F.min(offender)).first()
+            figures = db[table].where(scope).agg(F.count("*"), F.count(offender), F.min(offender))
+            checked, violations, first = figures.first()
             if not violations:
                 db.alter(db.spec(table).with_check(Check(rule.name, f"NOT ({scope}) OR {rule.condition}")))
             outcomes.append((target, checked, violations, first, not violations))

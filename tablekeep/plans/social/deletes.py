@@ -10,7 +10,7 @@ from tablekeep.functions.values import is_true, or_zero
 from tablekeep.operators.cascade import delete_cascade
 from tablekeep.operators.changes import delete_matching, update_where
 from tablekeep.operators.hierarchy import Ending, walk_up
-from tablekeep.operators.joins import stack
+from tablekeep.operators.joins import skew_join, stack
 from tablekeep.plans.social import schema
 from tablekeep.plans.social.raw import RAW_TABLES, ROW_IDS, is_kind
 from tablekeep.sources.literals import literal_rows
@@ -46,10 +46,15 @@ def delete_comment_subtrees(spark: SparkSession, input_dir: str, output_dir: str
     walks = walk_up(nodes, "comment_id", "parent_comment_id", stop=F.col("blank"))
     doomed = materialize(walks.where(F.col("ending") == Ending.STOP).join(nodes, "comment_id"))
     actions = delete_matching(db["user_action"], doomed, ["comment_id"], is_kind("comment_reaction"))
-    db.replace_all({"post_comment": delete_matching(comments, doomed, ["comment_id"]).kept, "user_action": actions.kept})
+    kept = skew_join(comments, doomed, ["comment_id"], "left_anti")
+    db.replace_all({"post_comment": kept, "user_action": actions.kept})
     reactions = actions.removed.groupBy("comment_id").agg(F.count_distinct("action_id").alias("reactions"))
     return doomed.join(reactions, "comment_id", "left").select(
-        "comment_id", "post_id", F.col("top_id").alias("target_id"), "distance", or_zero("reactions").alias("reactions_deleted")
+        "comment_id",
+        "post_id",
+        F.col("top_id").alias("target_id"),
+        "distance",
+        or_zero("reactions").alias("reactions_deleted"),
     )
 
 

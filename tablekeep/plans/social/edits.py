@@ -38,7 +38,7 @@ def publish_posts_all_or_nothing(
         "hashtag": screen(hashtag_entries(posts), schema.HASHTAG),
     }
     faults = stack(
-        rows.dropna(subset=["reason"]).select("post_id", F.lit(number).alias("step_no"), F.lit(step).alias("failed_step"))
+        rows.select("post_id", "reason", F.lit(number).alias("step_no"), F.lit(step).alias("failed_step")).dropna()
         for number, (step, rows) in enumerate(steps.items())
     )
     failed = materialize(first_per_key(faults, ["post_id"], ["step_no"]))
@@ -52,9 +52,12 @@ def publish_posts_all_or_nothing(
         "published_hashtag": hashtag_entries(sound),
     }
     db.create_all(contents)
-    written = sound.select("post_id", (1 + or_zero(F.array_size("media")) + or_zero(F.array_size("hashtags"))).alias("rows"))
-    return stack([written, failed]).select(
-        "post_id", F.isnull("failed_step").alias("committed"), "failed_step", or_zero("rows").cast("bigint").alias("rows_written")
+    size = 1 + or_zero(F.array_size("media")) + or_zero(F.array_size("hashtags"))
+    return stack([sound.select("post_id", size.alias("size")), failed]).select(
+        "post_id",
+        F.isnull("failed_step").alias("committed"),
+        "failed_step",
+        or_zero("size").cast("bigint").alias("rows_written"),
     )
 
 

@@ -14,6 +14,8 @@ from tablekeep.sources.tables import Tables
 
 # Counters for each hashtag that can be frequent; they keep the error below a twentieth of the bar.
 COUNTERS_PER_TAG = 54
+# The tasks' sketches are merged in two steps, so that no single task has to read them all.
+SKETCHES_PER_MERGE = 128
 
 
 def post_engagement(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -23,7 +25,11 @@ def post_engagement(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     raw = Tables(spark, input_dir)
     actions = raw["user_action"].dropna(subset=["username"])
-    per_comment = actions.where(is_kind("comment_reaction")).groupBy("comment_id").agg(F.count_distinct("username").alias("reactions"))
+    per_comment = (
+        actions.where(is_kind("comment_reaction"))
+        .groupBy("comment_id")
+        .agg(F.count_distinct("username").alias("reactions"))
+    )
     per_commenter = (
         raw["post_comment"]
         .drop("content")
@@ -41,7 +47,10 @@ def post_engagement(spark: SparkSession, input_dir: str) -> DataFrame:
     per_actor = (
         actions.where(is_kind("post_reaction", "share"))
         .groupBy("post_id", "username")
-        .agg(F.max(is_kind("post_reaction").cast("int")).alias("reactors"), F.max(is_kind("share").cast("int")).alias("sharers"))
+        .agg(
+            F.max(is_kind("post_reaction").cast("int")).alias("reactors"),
+            F.max(is_kind("share").cast("int")).alias("sharers"),
+        )
     )
     counts = ("comments", "replies", "commenters", "reactors", "sharers", "comment_reactions")
     return (
@@ -79,13 +88,17 @@ def approx_frequent_hashtags(spark: SparkSession, input_dir: str, min_share: flo
     """
     bar = 0.9 * min_share
     most = floor(1 / bar)
+    counters = most * COUNTERS_PER_TAG
     tags = F.array_distinct(F.transform(F.array_compact("hashtags"), lambda tag: F.lower(tag)))
     posts = Tables(spark, input_dir)["post"].where(F.array_size("hashtags") > 0)
     return (
         posts.select("post_id", tags.alias("tags"))
         .distinct()
         .select(F.explode("tags").alias("tag"))
-        .selectExpr(f"approx_top_k(tag, {most}, {most * COUNTERS_PER_TAG}) AS top", "count(*) AS total_uses")
+        .groupBy(F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .agg(F.expr(f"approx_top_k_accumulate(tag, {counters}) AS sketch"), F.count("*").alias("uses"))
+        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(uses) AS total_uses")
+        .selectExpr(f"approx_top_k_estimate(sketch, {most}) AS top", "total_uses")
         .select(F.inline("top").alias("tag", "uses_estimate"), "total_uses")
         .where(F.col("uses_estimate") >= bar * F.col("total_uses"))
     )

@@ -27,7 +27,8 @@ from tablekeep.warehouse import Warehouse
 def add_accounts(db: Warehouse, signups: DataFrame) -> DataFrame:
     """Load the first valid sign-up of each username, unless its email is taken. Returns each id's `reason`."""
     stored = db["user_account"]
-    verdicts = _screened(db, signups, schema.USER_ACCOUNT).select("user_id", "username", "email", "created_at", "reason")
+    verdicts = _screened(db, signups, schema.USER_ACCOUNT)
+    verdicts = verdicts.select("user_id", "username", "email", "created_at", "reason")
     verdicts = refuse_taken(verdicts, stored, ["username"], "user_id", "username_taken")
     verdicts = materialize(refuse_taken(verdicts, stored, ["email"], "user_id", "email_taken").distinct())
     _store_by_verdict(db, schema.USER_ACCOUNT, signups, verdicts.select("user_id", "reason"))
@@ -62,9 +63,10 @@ def add_locations(db: Warehouse, posts: DataFrame) -> None:
 def add_posts(db: Warehouse, posts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Load each author's valid posts once per content. Returns each id's `reason` and `location_id`."""
     key = ["user_id", "digest"]
-    valid = _with_digest(_screened(db, posts, schema.POST))
-    valid = _with_town(valid.select("post_id", *key, "created_at", "place.city", "place.country", "reason"))
-    verdicts = refuse_taken(refuse_unknown(valid, accounts, "user_id"), _with_digest(db["post"]), key, "post_id", "duplicate")
+    verdicts = _with_digest(_screened(db, posts, schema.POST))
+    verdicts = _with_town(verdicts.select("post_id", *key, "created_at", "place.city", "place.country", "reason"))
+    verdicts = refuse_unknown(verdicts, accounts, "user_id")
+    verdicts = refuse_taken(verdicts, _with_digest(db["post"]), key, "post_id", "duplicate")
     located = skew_join(verdicts, _with_town(db["location"]).select("town", "location_id"), ["town"], "left")
     verdicts = materialize(located.select("post_id", "created_at", "reason", "location_id").distinct())
     _store_by_verdict(db, schema.POST, posts, verdicts.drop("created_at"))
@@ -91,8 +93,9 @@ def add_comments(db: Warehouse, comments: DataFrame, posts: DataFrame, accounts:
     Returns each id's `reason`. Replies that only point at each other are loaded together.
     """
     key, stored = ["post_id", "user_id", "digest"], db["comment"]
-    verdicts = _with_digest(_screened(db, comments, schema.COMMENT)).select("comment_id", "parent_comment_id", *key, "reason")
-    verdicts = refuse_unknown(refuse_unknown(verdicts, posts, "post_id"), accounts, "user_id")
+    verdicts = _with_digest(_screened(db, comments, schema.COMMENT))
+    verdicts = verdicts.select("comment_id", "parent_comment_id", *key, "reason")
+    verdicts = materialize(refuse_unknown(refuse_unknown(verdicts, posts, "post_id"), accounts, "user_id"))
     verdicts = refuse_taken(verdicts, _with_digest(stored), key, "comment_id", "duplicate")
     # A reply to a stored comment is as safe as a comment without a parent.
     stored_parents = stored.select(F.col("comment_id").alias("parent_comment_id"))
@@ -101,7 +104,8 @@ def add_comments(db: Warehouse, comments: DataFrame, posts: DataFrame, accounts:
     verdicts = materialize(verdicts.select("comment_id", parent, "reason").distinct())
     walks = walk_up(verdicts, "comment_id", "parent", stop=F.isnotnull("reason"))
     lost = F.col("ending").isin(Ending.STOP, Ending.BROKEN)
-    verdicts = materialize(refuse(verdicts.join(walks, "comment_id"), lost, "parent_lost").select("comment_id", "reason"))
+    verdicts = refuse(verdicts.join(walks, "comment_id"), lost, "parent_lost")
+    verdicts = materialize(verdicts.select("comment_id", "reason"))
     _store_by_verdict(db, schema.COMMENT, comments, verdicts)
     return verdicts
 
@@ -117,7 +121,8 @@ def add_reactions(db: Warehouse, spec: TableSpec, actions: DataFrame, targets: D
 
 def add_follows(db: Warehouse, actions: DataFrame, accounts: DataFrame) -> None:
     """Load the first valid follow of each ordered pair of accounts."""
-    follows = actions.where(is_kind("follow")).select("action_id", "username", "followed_username", "status", "created_at")
+    follows = actions.where(is_kind("follow"))
+    follows = follows.select("action_id", "username", "followed_username", "status", "created_at")
     follows = _with_user_id(follows, accounts, "username", "follower_user_id")
     follows = _with_user_id(follows, accounts, "followed_username", "followed_user_id")
     follows = materialize(_screened(db, follows, schema.FOLLOW))
@@ -152,12 +157,16 @@ def _with_user_id(actions: DataFrame, accounts: DataFrame, name: str, id_column:
     return skew_join(actions, ids, [name], "left")
 
 
-def _store(db: Warehouse, name: str, new_rows: Callable[[], DataFrame], screened: DataFrame, origin: Sequence[str]) -> None:
+def _store(
+    db: Warehouse, name: str, new_rows: Callable[[], DataFrame], screened: DataFrame, origin: Sequence[str]
+) -> None:
     """Append the new rows and, side by side with that, set the refused ones aside."""
     run_together(db.spark, [lambda: db.append(name, new_rows()), partial(set_aside, db, name, screened, origin)])
 
 
-def _store_firsts(db: Warehouse, spec: TableSpec, screened: DataFrame, key: Sequence[str], origin: Sequence[str]) -> None:
+def _store_firsts(
+    db: Warehouse, spec: TableSpec, screened: DataFrame, key: Sequence[str], origin: Sequence[str]
+) -> None:
     """Store the first passing row of each new `key`, numbering them if they bring no primary key.
 
     The `origin` columns tell which raw row or list entry a row comes from, and so its order of arrival.

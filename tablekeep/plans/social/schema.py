@@ -80,7 +80,14 @@ LOCATION = TableSpec(
 
 POST = TableSpec(
     "post",
-    (_id("post_id"), _id("user_id"), _text("content"), _text("visibility", 15), CREATED_AT, Field("location_id", "bigint")),
+    (
+        _id("post_id"),
+        _id("user_id"),
+        _text("content"),
+        _text("visibility", 15),
+        CREATED_AT,
+        Field("location_id", "bigint"),
+    ),
     primary_key=("post_id",),
     foreign_keys=(_user_link(), ForeignKey("location_id", "location", "location_id", OnDelete.SET_NULL)),
     checks=(date_check("post"), Check.one_of("post_visibility", "visibility", VISIBILITIES)),
@@ -88,7 +95,14 @@ POST = TableSpec(
 
 POST_MEDIA = TableSpec(
     "post_media",
-    (_id("media_id"), _id("post_id"), _text("media_url", 500), _text("media_type", 20), Field("width", "int"), Field("height", "int")),
+    (
+        _id("media_id"),
+        _id("post_id"),
+        _text("media_url", 500),
+        _text("media_type", 20),
+        Field("width", "int"),
+        Field("height", "int"),
+    ),
     primary_key=("media_id",),
     foreign_keys=(_POST_LINK,),
     checks=(Check("media_size", "least(width, height) >= 0"),),
@@ -110,7 +124,14 @@ POST_HASHTAG = TableSpec(
 
 COMMENT = TableSpec(
     "comment",
-    (_id("comment_id"), _id("post_id"), _id("user_id"), _text("content"), Field("parent_comment_id", "bigint"), CREATED_AT),
+    (
+        _id("comment_id"),
+        _id("post_id"),
+        _id("user_id"),
+        _text("content"),
+        Field("parent_comment_id", "bigint"),
+        CREATED_AT,
+    ),
     primary_key=("comment_id",),
     foreign_keys=(_POST_LINK, _user_link(), ForeignKey("parent_comment_id", "comment", "comment_id", OnDelete.CASCADE)),
     checks=(Check("comment_blank", "trim(content) <> ''"), date_check("comment")),

@@ -78,10 +78,9 @@ def seed_posts(
     with _loading(spark, output_dir, run_time, schema.LOCATION, schema.POST) as db:
         loaders.add_locations(db, raw["post"])
         verdicts = loaders.add_posts(db, raw["post"], raw["user_account"])
-    location_id = F.when(F.isnull("reason"), F.col("location_id"))
-    return verdicts.select(
-        "post_id", _outcome(), "created_at", location_id.isNotNull().alias("has_location"), location_id.alias("location_id")
-    )
+    verdicts = verdicts.withColumn("location_id", F.when(F.isnull("reason"), F.col("location_id")))
+    has_location = F.isnotnull("location_id").alias("has_location")
+    return verdicts.select("post_id", _outcome(), "created_at", has_location, "location_id")
 
 
 def seed_post_media(

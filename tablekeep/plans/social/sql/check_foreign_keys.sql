@@ -2,13 +2,16 @@ SELECT DISTINCT *
 FROM (
     SELECT 'post.user_id' AS link, post_id AS row_id, user_id::VARCHAR AS missing_value
     FROM post ANTI JOIN user_account USING (user_id)
-    UNION ALL SELECT 'post_comment.user_id', comment_id, user_id FROM post_comment ANTI JOIN user_account USING (user_id)
+    UNION ALL SELECT 'post_comment.user_id', comment_id, user_id
+              FROM post_comment ANTI JOIN user_account USING (user_id)
     UNION ALL SELECT 'post_comment.post_id', comment_id, post_id FROM post_comment ANTI JOIN post USING (post_id)
     UNION ALL SELECT 'post_comment.parent_comment_id', comment_id, parent_comment_id
               FROM post_comment reply ANTI JOIN post_comment parent ON parent.comment_id = reply.parent_comment_id
     UNION ALL SELECT 'user_action.post_id', action_id, post_id FROM user_action ANTI JOIN post USING (post_id)
-    UNION ALL SELECT 'user_action.comment_id', action_id, comment_id FROM user_action ANTI JOIN post_comment USING (comment_id)
-    UNION ALL SELECT 'user_action.username', action_id, username FROM user_action ANTI JOIN user_account USING (username)
+    UNION ALL SELECT 'user_action.comment_id', action_id, comment_id
+              FROM user_action ANTI JOIN post_comment USING (comment_id)
+    UNION ALL SELECT 'user_action.username', action_id, username
+              FROM user_action ANTI JOIN user_account USING (username)
     UNION ALL SELECT 'user_action.followed_username', action_id, followed_username
               FROM user_action ANTI JOIN user_account ON user_account.username = followed_username
     UNION ALL SELECT 'payment.rental_id', payment_id, rental_id FROM payment ANTI JOIN rental USING (rental_id)

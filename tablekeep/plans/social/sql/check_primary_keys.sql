@@ -14,7 +14,8 @@ SELECT key_name, count(holder) AS row_count, count(*) FILTER (holder = 0) AS nul
        count(*) FILTER (holder = 1) AS distinct_keys, count(*) FILTER (holder = 2) AS repeated_keys,
        count(*) FILTER (holder > 1) AS surplus_rows
 FROM (
-    SELECT unnest(['user_account', 'post', 'post_comment', 'film_actor', 'post_reaction', 'comment_reaction', 'follow']) AS key_name
+    SELECT unnest(['user_account', 'post', 'post_comment', 'film_actor', 'post_reaction', 'comment_reaction',
+           'follow']) AS key_name
 )
 LEFT JOIN numbered USING (key_name)
 GROUP BY key_name

@@ -7,8 +7,10 @@ WITH limits (table_name, column_name, max_length) AS (
            ('user_action', 'status', 15), ('user_action', 'message', 280)
 ), cells AS (
     SELECT 'user_account' AS table_name,
-           unnest(['username', 'email', 'password_hash', 'full_name', 'status', 'language_code', 'timezone']) AS column_name,
-           unnest([username, email, password_hash, full_name, status, settings.language_code, settings.timezone]) AS content
+           unnest(['username', 'email', 'password_hash', 'full_name', 'status', 'language_code', 'timezone'])
+               AS column_name,
+           unnest([username, email, password_hash, full_name, status, settings.language_code, settings.timezone])
+               AS content
     FROM user_account
     UNION ALL
     SELECT 'post', unnest(['visibility', 'city', 'country']), unnest([visibility, place.city, place.country]) FROM post

@@ -7,8 +7,9 @@ WITH RECURSIVE screened AS (
     FROM post_comment
 ), decided AS (
     SELECT comment_id, parent_comment_id,
-           coalesce(fault, if(comment_id > min(comment_id) OVER (PARTITION BY fault, post_id, user_id, content), 'duplicate', NULL)) AS refusal
+           coalesce(fault, if(comment_id > min(comment_id) OVER alike, 'duplicate', NULL)) AS refusal
     FROM screened
+    WINDOW alike AS (PARTITION BY fault, post_id, user_id, content)
 ), lost AS (
     SELECT comment_id FROM decided
     WHERE parent_comment_id IS NOT NULL

@@ -5,7 +5,8 @@ WITH screened AS (
                 WHEN user_id NOT IN (SELECT user_id FROM user_account) THEN 'orphan' END AS fault
     FROM post
 ), decided AS (
-    SELECT *, coalesce(fault, if(post_id = min(post_id) OVER (PARTITION BY fault, user_id, content), 'loaded', 'duplicate')) AS outcome
+    SELECT *, coalesce(fault,
+           if(post_id = min(post_id) OVER (PARTITION BY fault, user_id, content), 'loaded', 'duplicate')) AS outcome
     FROM screened
 ), towns AS (
     SELECT place.city AS city, place.country AS country, row_number() OVER (ORDER BY min(post_id)) AS location_id

@@ -7,5 +7,6 @@ WITH statuses AS (
       AND username IS NOT NULL AND followed_username IS NOT NULL AND created_at IS NOT NULL
     GROUP BY username, followed_username
 )
-SELECT *, CASE WHEN old_status IS NULL THEN 'inserted' WHEN old_status = status THEN 'unchanged' ELSE 'updated' END AS change
+SELECT *, CASE WHEN old_status IS NULL THEN 'inserted' WHEN old_status = status THEN 'unchanged' ELSE 'updated' END
+       AS change
 FROM statuses

@@ -26,15 +26,19 @@ def create_namespace(spark: SparkSession, namespace: str, folder: str | None = N
 def register_table(tables: Tables, name: str, namespace: str) -> None:
     """Drop and recreate `namespace.name` over a stored table that lies in one folder.
 
-    The catalog table is external, so dropping it never deletes data. Its rules go into a property.
+    The catalog table is external and keeps the rules in a property. A managed table of that name is
+    never replaced, because dropping it would delete its files.
     """
+    spark, spec, table = tables.spark, tables.spec(name), f"{namespace}.`{name}`"
     paths = tables.paths(name) or [f"{tables.folder}/{name}/empty"]
     if len(paths) > 1:
         raise ValueError(f"{name} lies in {len(paths)} folders; rewrite it as one before registering it")
-    spec, table = tables.spec(name), {"table": f"{namespace}.`{name}`"}
-    tables.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", table)
-    tables.spark.sql(
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not an external table")
+        spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
+    spark.sql(
         f"CREATE TABLE IDENTIFIER(:table) ({spec.ddl}) USING parquet LOCATION :location "
         f"TBLPROPERTIES ('{RULES_PROPERTY}' = :rules)",
-        {**table, "location": paths[0], "rules": json.dumps(spec.to_json())},
+        {"table": table, "location": paths[0], "rules": json.dumps(spec.to_json())},
     )

@@ -23,9 +23,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """The names of the folders directly inside `path`, sorted."""
+    """The names of the folders directly inside `path`, sorted; none if it does not exist."""
     system, hadoop_path = locate(spark, path)
-    return sorted(entry.getPath().getName() for entry in system.listStatus(hadoop_path) if entry.isDirectory())
+    entries = system.listStatus(hadoop_path) if system.exists(hadoop_path) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

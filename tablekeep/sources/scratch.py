@@ -6,6 +6,8 @@ is what it checks before it broadcasts them.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,3 +46,15 @@ def snapshot(rows: DataFrame, **figures: Column) -> Written:
 def materialize(rows: DataFrame) -> DataFrame:
     """The same rows, computed once and read from an intermediate table."""
     return snapshot(rows).rows
+
+
+@contextmanager
+def short_lived(rows: DataFrame, **figures: Column) -> Iterator[Written]:
+    """An intermediate table that goes when the block ends, for applications that run indefinitely."""
+    folder = new_folder(rows.sparkSession, "scratch")
+    written = write_folder(rows, folder, **figures)
+    try:
+        yield written
+    finally:
+        system, path = files.locate(rows.sparkSession, folder)
+        system.delete(path, True)

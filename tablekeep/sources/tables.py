@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import cached_property
+from functools import cache, cached_property, lru_cache, partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,8 @@ from tablekeep.sources.parquet import read_folders
 from tablekeep.sources.schemas import INPUT_SCHEMAS
 from tablekeep.specs import TableSpec
 
+FOLDER_SETS_KEPT_OPEN = 64
+
 
 class Tables:
     """The tables of an input folder (`<name>.parquet`) or of another job's output folder.
@@ -25,13 +27,14 @@ class Tables:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.manifest = load_manifest(spark, self.folder)
+        # Listing a large table's files is slow, so each set of folders is opened only once.
+        self._open_input = cache(lambda name: spark.read.schema(INPUT_SCHEMAS[name]).parquet(*self.paths(name)))
+        self._open_folders = lru_cache(FOLDER_SETS_KEPT_OPEN)(partial(read_folders, spark))
 
     def __getitem__(self, name: str) -> DataFrame:
         if self.stores(name):
             return self.read(name, self.paths(name))
-        if self.source:
-            return self.source[name]
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(*self.paths(name))
+        return self.source[name] if self.source else self._open_input(name)
 
     def __contains__(self, name: str) -> bool:
         if self.stores(name):
@@ -81,4 +84,4 @@ class Tables:
 
     def read(self, name: str, paths: Iterable[str]) -> DataFrame:
         """The rows in some of a stored table's folders."""
-        return read_folders(self.spark, self.spec(name).ddl, sorted(paths))
+        return self._open_folders(self.spec(name).ddl, tuple(sorted(paths)))

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablekeep.operators.joins import within_range
+from tablekeep.sources import files
 from tablekeep.sources.schemas import INPUT_SCHEMAS
-from tablekeep.sources.scratch import snapshot
+from tablekeep.sources.scratch import short_lived
 from tablekeep.sources.tables import Tables
 from tablekeep.specs import TableSpec
 from tablekeep.warehouse import Warehouse
@@ -34,13 +36,14 @@ CATCH_UP = Pace()
 
 def arriving(tables: Tables, name: str, pace: Pace) -> DataFrame:
     """An input table as a stream of the files that are, or will be, stored as `<name>.parquet`."""
-    reader = tables.spark.readStream.schema(INPUT_SCHEMAS[name])
+    if not files.exists(tables.spark, f"{tables.folder}/{name}.parquet"):
+        raise FileNotFoundError(f"{tables.folder} has no input table {name}.parquet to stream from")
+    limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * tables.spark.sparkContext.defaultParallelism}
     if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * tables.spark.sparkContext.defaultParallelism)
+        limit = {"maxFilesPerTrigger": pace.files_per_batch}
     # A stream cannot be pointed at a single file, but a pattern may match either that or a folder.
-    return reader.parquet(f"{tables.folder}/{{{name}.parquet}}")
+    pattern = f"{tables.folder}/{{{name}.parquet}}"
+    return tables.spark.readStream.schema(INPUT_SCHEMAS[name]).options(**limit).parquet(pattern)
 
 
 def open_outputs(spark: SparkSession, output_dir: str | None, **columns: str) -> Warehouse:
@@ -66,24 +69,15 @@ def apply_stream(db: Warehouse, name: str, stream: DataFrame, apply: Callable[[D
                 apply(batch)
                 db.note(mark, number)
 
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{db.folder}/_checkpoints/{name}")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = writer.trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
+    query = writer.start(checkpointLocation=f"{db.folder}/_checkpoints/{name}")
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def within_range(table: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
-    """The part of a table that a batch's ids can match.
-
-    Ids follow arrival, so the scan skips most of a long history by the files' own statistics.
-    """
-    low, high = batch.agg(F.min(id_column), F.max(id_column)).first()
-    return table.where(F.col(id_column).between(F.lit(low), F.lit(high)))
-
-
 def unseen(db: Warehouse, names: Sequence[str], batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a batch, which holds each key once, whose key none of the named tables has yet."""
     fresh = batch
@@ -93,7 +87,12 @@ def unseen(db: Warehouse, names: Sequence[str], batch: DataFrame, key: Sequence[
 
 
 def add_to_totals(
-    db: Warehouse, name: str, rows: DataFrame, key: Sequence[str], totals: Mapping[str, Callable[[str], Column]], period: Column
+    db: Warehouse,
+    name: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    totals: Mapping[str, Callable[[str], Column]],
+    period: Column,
 ) -> None:
     """Fold rows into a table with one row per `key`, rewriting only the periods that they touch.
 
@@ -109,7 +108,7 @@ def add_to_totals(
     if not db.paths(name):
         db.replace(name, by_period(combined(rows)), {"period": period})
         return
-    news = snapshot(combined(rows), periods=F.collect_set(period.cast("string")))
-    touched = db.partition_paths(name, lambda value: value in news.figures["periods"])
-    merged = combined(db.read(name, touched).unionByName(news.rows))
-    db.replace_folders(name, touched, by_period(merged), {"period": period})
+    with short_lived(combined(rows), periods=F.collect_set(period.cast("string"))) as news:
+        touched = db.partition_paths(name, lambda value: value in news.figures["periods"])
+        merged = combined(db.read(name, touched).unionByName(news.rows))
+        db.replace_folders(name, touched, by_period(merged), {"period": period})

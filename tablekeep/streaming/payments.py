@@ -1,7 +1,6 @@
 """Streams of payments and rentals. Each job returns its stored table as it stands when the stream ends."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +8,13 @@ from pyspark.sql import functions as F
 from tablekeep.functions.times import add_days, instant, seconds_between
 from tablekeep.functions.values import money_total
 from tablekeep.loading import set_aside
-from tablekeep.operators.joins import stack
+from tablekeep.operators.joins import stack, within_range
 from tablekeep.operators.ranking import first_per_key
 from tablekeep.plans.rental import views
 from tablekeep.plans.rental.reports import REVENUE_SINCE
-from tablekeep.session import run_together
-from tablekeep.sources.scratch import materialize
+from tablekeep.sources.scratch import short_lived
 from tablekeep.sources.tables import Tables
-from tablekeep.streaming.arrivals import CATCH_UP, Pace, add_to_totals, apply_stream, arriving, open_outputs, unseen, within_range
+from tablekeep.streaming.arrivals import CATCH_UP, Pace, add_to_totals, apply_stream, arriving, open_outputs, unseen
 
 
 def _with_store(payments: DataFrame, tables: Tables, how: str) -> DataFrame:
@@ -26,11 +24,17 @@ def _with_store(payments: DataFrame, tables: Tables, how: str) -> DataFrame:
 
 
 def stream_store_revenue(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, since: date = REVENUE_SINCE, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    since: date = REVENUE_SINCE,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep each store's number and sum of payments per day up to date, however late a payment arrives."""
     tables = Tables(spark, input_dir)
-    db = open_outputs(spark, output_dir, store_revenue="store_id bigint, payment_day date, payments bigint, revenue decimal(28,2)")
+    db = open_outputs(
+        spark, output_dir, store_revenue="store_id bigint, payment_day date, payments bigint, revenue decimal(28,2)"
+    )
 
     def apply(batch: DataFrame) -> None:
         located = _with_store(batch, tables, "inner").join(tables["store"], "store_id", "left_semi")
@@ -116,15 +120,15 @@ def stream_rental_payment_match(
     def apply(batch: DataFrame) -> None:
         rentals = db.append("arrived_rental", batch.where(F.isnull("payment_id"))).rows
         payments = batch.where(F.isnotnull("payment_id")).select(*payment_columns)
-        payments = materialize(payments.join(within_range(db["arrived_rental"], payments, "rental_id"), "rental_id", "left"))
-        overdue = within_range(db["early_payment"], rentals, "rental_id").join(rentals, "rental_id")
-        matches = (
-            payments.unionByName(overdue)
-            .where(paid.between(rented, add_days(rented, F.lit(within_days))))
-            .withColumn("wait_seconds", seconds_between(rented, paid))
-        )
-        appends = {"matched_payment": matches, "early_payment": payments.where(rented.isNull())}
-        run_together(spark, [partial(db.append, name, rows) for name, rows in appends.items()])
+        known = within_range(db["arrived_rental"], payments, "rental_id")
+        waiting = within_range(db["early_payment"], rentals, "rental_id").join(rentals, "rental_id")
+        with short_lived(payments.join(known, "rental_id", "left")) as tried:
+            matches = (
+                tried.rows.unionByName(waiting)
+                .where(paid.between(rented, add_days(rented, F.lit(within_days))))
+                .withColumn("wait_seconds", seconds_between(rented, paid))
+            )
+            db.append_all({"matched_payment": matches, "early_payment": tried.rows.where(rented.isNull())})
 
     rental_stream = arriving(tables, "rental", pace).select(*rental_columns)
     payment_stream = arriving(tables, "payment", pace).select(*payment_columns).dropna(subset=["rental_id"])

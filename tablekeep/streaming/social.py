@@ -1,7 +1,5 @@
 """Streams of comments and actions. Each job returns its stored result as it stands when the stream ends."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +9,8 @@ from tablekeep.loading import passed, refuse_unknown, screen
 from tablekeep.operators.changes import fill_defaults
 from tablekeep.plans.social import schema
 from tablekeep.plans.social.raw import is_kind
-from tablekeep.session import run_together
 from tablekeep.sources.schemas import INPUT_SCHEMAS
-from tablekeep.sources.scratch import materialize
+from tablekeep.sources.scratch import short_lived
 from tablekeep.sources.tables import Tables
 from tablekeep.streaming.arrivals import CATCH_UP, Pace, add_to_totals, apply_stream, arriving, open_outputs, unseen
 
@@ -43,10 +40,9 @@ def stream_checked_comments(
         comments = unseen(db, list(outputs), batch.dropDuplicates(["comment_id"]), ["comment_id"])
         comments = screen(fill_defaults(comments, schema.COMMENT, db.run_time), schema.COMMENT)
         comments = refuse_unknown(comments, tables["post"], "post_id")
-        comments = materialize(refuse_unknown(comments, tables["user_account"], "user_id"))
-        refused = comments.dropna(subset=["reason"]).withColumn("verdict", verdict)
-        appends = {"accepted_comment": passed(comments), "quarantined_comment": refused}
-        run_together(spark, [partial(db.append, name, rows) for name, rows in appends.items()])
+        with short_lived(refuse_unknown(comments, tables["user_account"], "user_id")) as checked:
+            refused = checked.rows.dropna(subset=["reason"]).withColumn("verdict", verdict)
+            db.append_all({"accepted_comment": passed(checked.rows), "quarantined_comment": refused})
 
     apply_stream(db, "checked_comments", arriving(tables, "post_comment", pace), apply, pace)
     accepted = db["accepted_comment"].withColumn("verdict", F.lit("accepted"))
@@ -73,8 +69,8 @@ def stream_weekly_reactions(
         # Days are summed first, so that it is their totals and not the reactions that go into each window.
         daily = new.groupBy("post_id", "day").agg(*(F.sum(counter).alias(name) for name, counter in counters.items()))
         windows = daily.withColumn("window_start", F.explode(F.sequence(F.date_sub("day", window_days - 1), "day")))
-        totals = dict.fromkeys(counters, F.sum)
-        add_to_totals(db, "weekly_reactions", windows, ["post_id", "window_start"], totals, month_start(F.col("window_start")))
+        totals, month = dict.fromkeys(counters, F.sum), month_start(F.col("window_start"))
+        add_to_totals(db, "weekly_reactions", windows, ["post_id", "window_start"], totals, month)
 
     reactions = (
         arriving(Tables(spark, input_dir), "user_action", pace)

@@ -1,6 +1,6 @@
 """Changing the tables of an output folder: checked against their rules, and together or not at all."""
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import copy, deepcopy
 from datetime import datetime
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablekeep.functions.values import first_that_holds
 from tablekeep.operators.changes import conform
-from tablekeep.operators.integrity import IntegrityError, enforce, orphans, repeated_keys, row_rules
+from tablekeep.operators.integrity import IntegrityError, enforce, missing_parents, repeated_keys, row_rules
 from tablekeep.operators.joins import stack
 from tablekeep.session import run_together
 from tablekeep.sources import files
@@ -47,7 +47,7 @@ class Warehouse(Tables):
         if source and files.qualified(spark, str(source)) != self.folder:
             self.manifest.source = files.qualified(spark, str(source))
         self.run_time = run_time or datetime.now()
-        self._open = False
+        self._in_transaction = False
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -55,11 +55,11 @@ class Warehouse(Tables):
 
         Reads inside the block see its earlier changes. A block inside another is part of that one.
         """
-        if self._open:
+        if self._in_transaction:
             yield
             return
         before = copy(self)
-        self.manifest, self._open = deepcopy(before.manifest), True
+        self.manifest, self._in_transaction = deepcopy(before.manifest), True
         try:
             yield
             if self.manifest != before.manifest:
@@ -71,7 +71,7 @@ class Warehouse(Tables):
             self.manifest = before.manifest
             raise
         finally:
-            self._open = False
+            self._in_transaction = False
 
     def create(self, spec: TableSpec) -> None:
         """Add an empty table, unless one of that name is stored."""
@@ -108,19 +108,6 @@ class Warehouse(Tables):
         self._set(spec, parts)
         return written
 
-    def replace_all(self, contents: Mapping[str, DataFrame]) -> dict[str, Written]:
-        """Replace several tables together, writing them side by side."""
-        with self.transaction():
-            jobs = [partial(self.replace, name, rows) for name, rows in contents.items()]
-            return dict(zip(contents, run_together(self.spark, jobs), strict=True))
-
-    def create_all(self, contents: Mapping[str, DataFrame]) -> dict[str, Written]:
-        """Store several queries' results together, each as `create_as` does."""
-        with self.transaction():
-            for name, rows in contents.items():
-                self.alter(TableSpec.from_schema(name, rows.schema))
-            return self.replace_all(contents)
-
     def append(self, name: str, rows: DataFrame, layout: Layout | None = None) -> Written:
         """Add rows without rewriting the stored ones, and return the added rows.
 
@@ -135,7 +122,9 @@ class Warehouse(Tables):
         self._draft.folders[name].extend(parts)
         return written
 
-    def replace_folders(self, name: str, paths: Collection[str], rows: DataFrame, layout: Layout | None = None) -> Written:
+    def replace_folders(
+        self, name: str, paths: Collection[str], rows: DataFrame, layout: Layout | None = None
+    ) -> Written:
         """Put `rows` in place of some of a stored table's folders and leave the others as they are."""
         written, parts = self._write(self.spec(name), rows, layout)
         for path in paths:
@@ -143,6 +132,18 @@ class Warehouse(Tables):
         self._draft.folders[name].extend(parts)
         return written
 
+    def create_all(self, contents: Mapping[str, DataFrame]) -> dict[str, Written]:
+        """`create_as` for several tables, written side by side in one transaction."""
+        return self._side_by_side(self.create_as, contents)
+
+    def replace_all(self, contents: Mapping[str, DataFrame]) -> dict[str, Written]:
+        """`replace` for several tables, written side by side in one transaction."""
+        return self._side_by_side(self.replace, contents)
+
+    def append_all(self, contents: Mapping[str, DataFrame]) -> dict[str, Written]:
+        """`append` for several tables, written side by side in one transaction."""
+        return self._side_by_side(self.append, contents)
+
     def note(self, key: str, value: Any) -> None:
         """Publish a small JSON value with the changes, such as the mark that a step is finished."""
         self._draft.notes[key] = value
@@ -152,13 +153,18 @@ class Warehouse(Tables):
 
     @property
     def _draft(self) -> Manifest:
-        if not self._open:
+        if not self._in_transaction:
             raise RuntimeError("tables can only be changed inside transaction()")
         return self.manifest
 
     def _set(self, spec: TableSpec, parts: list[str]) -> None:
         self._draft.specs[spec.name], self._draft.folders[spec.name] = spec, parts
 
+    def _side_by_side(self, write: Callable[..., Written], contents: Mapping[str, DataFrame]) -> dict[str, Written]:
+        with self.transaction():
+            written = run_together(self.spark, [partial(write, name, rows) for name, rows in contents.items()])
+        return dict(zip(contents, written, strict=True))
+
     def _write(self, spec: TableSpec, rows: DataFrame, layout: Layout | None) -> tuple[Written, list[str]]:
         """Write rows to a new folder, testing each on the way, and return its manifest entries."""
         part, levels = f"{spec.name}/{self._draft.version + 1}-{uuid4().hex}", dict(layout or {})
@@ -194,5 +200,6 @@ class Warehouse(Tables):
         for link in spec.foreign_keys:
             exposed = present if paths(before, link.parent) - paths(self, link.parent) else added
             if exposed:
-                lost = orphans(self.read(spec.name, exposed), link.column, self[link.parent], link.parent_column)
+                children = self.read(spec.name, exposed)
+                lost = missing_parents(children, link.column, self[link.parent], link.parent_column)
                 yield described(lost, f"link from {spec.name} to {link.parent}", [link.column])

@@ -9,6 +9,8 @@ from tests.inputs import account, action, cast, comment, copy, film, follow, off
 
 BIG = 2**40
 TRIAL, TRIAL_PAID = "2017-03-15 10:00", "2017-03-15 10:05"
+# Ids and days of forty further rentals, which make the first customer an active one.
+REGULAR_DAYS = list(enumerate([*range(1, 29), *range(1, 13)], start=100))
 
 
 def _place(city, country, latitude=None) -> dict:
@@ -17,8 +19,8 @@ def _place(city, country, latitude=None) -> dict:
 
 FILMS = [
     film(1, "Twin", release_year=2017, categories=["ANIMATION", "Drama", "drama"], length=90, rating="pg"),
-    film(2, "Twin", release_year=2019, categories=["Animation", None], length=120, rental_duration=7, rental_rate="4.99"),
-    film(3, "twin", release_year=2018, categories=["animation", "Travel"], rating=None, language_id=7),
+    film(2, "Twin", release_year=2019, categories=["Animation", None], rental_duration=7, rental_rate="4.99"),
+    film(3, "twin", release_year=2018, categories=["animation", "Travel"], rating=None, language_id=7, length=120),
     film(4, "Cheap", categories=["Animation"], rental_rate="1.00", rating="X", special_features=["Stills", "Stills"]),
     film(5, " Padded", categories=[" Animation"], language_name="ENGLISH", language_id=0, replacement_cost="20.00"),
     film(6, "Éclair", release_year=None, categories=["Documentary"], rating="NC-17"),
@@ -80,7 +82,7 @@ RENTALS = [
     rental(9, 7, "2021-01-01", "2021-01-02", customer_id=50),
     rental(10, 404, "2016-01-31", "2016-12-31 23:59:59"),
     rental(11, 8, "2016-01-31", "2017-01-01"),
-    *(rental(100 + day, 2, f"2018-03-{day % 28 + 1:02d} 12:00", f"2018-03-{day % 28 + 2:02d} 13:00") for day in range(40)),
+    *(rental(row_id, 2, f"2018-03-{day:02d} 12:00", f"2018-03-{day + 1:02d} 13:00") for row_id, day in REGULAR_DAYS),
 ]
 
 PAYMENTS = [
@@ -98,7 +100,7 @@ PAYMENTS = [
     payment(12, 10, time="2016-02-01"),
     payment(13, 10, time="2016-02-01 00:00:00.000001"),
     payment(14, 9, time="2018-05-01", staff_id=3),
-    *(payment(100 + day, 100 + day, time=f"2018-03-{day % 28 + 1:02d} 12:00:01.9") for day in range(40)),
+    *(payment(row_id, row_id, time=f"2018-03-{day:02d} 12:00:01.9") for row_id, day in REGULAR_DAYS),
 ]
 
 OFFERS = [
@@ -130,14 +132,18 @@ ACCOUNTS = [
     account(BIG, username="user3", status="closed"),
 ]
 
+FIRST_POST = post(
+    1, place=_place("Arn", "Velmoria"), hashtags=["#a", "#A", "#a"], media=[("u", "image", 0, None), ("u", "gif", 1, 1)]
+)
+
 POSTS = [
-    post(1, place=_place("Arn", "Velmoria"), hashtags=["#a", "#A", "#a"], media=[("u", "image", 0, None), ("u", "gif", 1, 1)]),
-    post(1, place=_place("Arn", "Velmoria"), hashtags=["#a", "#A", "#a"], media=[("u", "image", 0, None), ("u", "gif", 1, 1)]),
+    FIRST_POST,
+    FIRST_POST,
     post(2, content="post 1", place=_place("Arn", "Velmoria", "1.5"), hashtags=["#dup"]),
     post(3, 2, content="", created_at=None, place=_place("Arn", None), hashtags=[None, "#" * 100]),
     post(4, 2, created_at="2000-01-01", place=_place("Arn", None, "2.5"), hashtags=["#" * 101], media=[]),
     post(5, content="again", created_at="1999-12-31 23:59:59.999999", place=_place(None, "Velmoria")),
-    post(6, content="again", place=_place("x" * 101, "velmoria"), media=[("u", "image", -1, None), ("u", "image", 2, 2), None]),
+    post(6, content="again", place=_place("x" * 101, "velmoria"), media=[("u", "a", -1, None), ("u", "b", 2, 2), None]),
     post(7, 404, content="two\nlines"),
     post(8, None, visibility="Public"),
     post(9, 11, content=None, visibility=None, media=[("v" * 501, None, None, -1)]),

@@ -16,7 +16,8 @@ def database(folder: str):
     connection = duckdb.connect()
     for name in INPUT_SCHEMAS:
         path = Path(folder) / f"{name}.parquet"
-        connection.execute(f"CREATE TABLE {name} AS FROM read_parquet(?)", [str(path / "*.parquet" if path.is_dir() else path)])
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE TABLE {name} AS FROM read_parquet(?)", [str(pattern)])
     return connection
 
 

@@ -27,10 +27,10 @@ def test_first_absent_rows_skips_clashes_within_the_batch_but_not_nulls(named):
     assert column(changes.first_absent_rows(offered, named((9, "old")), ["name"], ["id"]), "id") == [2, 4, 5]
 
 
-@pytest.mark.parametrize(("stored_id", "reserved", "first_new"), [(5, 0, 21), (30, 0, 31), (30, 40, 41)])
-def test_new_ids_follow_those_stored_supplied_and_reserved(named, stored_id, reserved, first_new):
+@pytest.mark.parametrize(("stored_id", "first_new"), [(5, 21), (30, 31)])
+def test_new_ids_follow_those_stored_and_those_supplied(named, stored_id, first_new):
     rows = named((None, "b"), (20, "c"), (None, "a"))
-    numbered = changes.with_new_ids(rows, named((stored_id, "x")), "id", ["name"], reserved)
+    numbered = changes.with_new_ids(rows, named((stored_id, "x")), "id", ["name"])
     assert sorted_tuples(numbered) == [(20, "c"), (first_new, "a"), (first_new + 1, "b")]
 
 

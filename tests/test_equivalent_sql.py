@@ -23,12 +23,10 @@ def compare(spark, name: str, folder: str) -> None:
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
     """The selected comparisons, several running at a time: on so few rows a job mostly waits for Spark."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    chosen = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["tables"], params["name"]) for params in chosen]
     pool = ThreadPoolExecutor(6)
-    yield {
-        (case["tables"], case["name"]): pool.submit(compare, spark, case["name"], request.getfixturevalue(case["tables"]))
-        for case in cases
-    }
+    yield {(tables, name): pool.submit(compare, spark, name, request.getfixturevalue(tables)) for tables, name in cases}
     pool.shutdown(cancel_futures=True)
 
 

@@ -8,22 +8,21 @@ from tablekeep.functions import text, times, values
 from tablekeep.sources.literals import literal_rows
 from tests.inputs import at
 
-X = "x"
-
 
 @pytest.fixture
 def apply(spark):
     """Evaluates a column function on each of some values."""
 
     def evaluate(function, kind: str, inputs: list) -> list:
-        rows = literal_rows(spark, [(value,) for value in inputs], f"{X} {kind}")
-        return [row[0] for row in rows.select(function(F.col(X))).collect()]
+        rows = literal_rows(spark, [(value,) for value in inputs], f"x {kind}")
+        return [row[0] for row in rows.select(function(F.col("x"))).collect()]
 
     return evaluate
 
 
 def test_only_spaces_are_blank(apply):
-    assert apply(text.is_blank, "string", ["", "  ", "\t", " ", " a ", None]) == [True, True, False, False, False, None]
+    blank = {"": True, "  ": True, "\t": False, "\N{NO-BREAK SPACE}": False, " a ": False, None: None}
+    assert apply(text.is_blank, "string", list(blank)) == list(blank.values())
 
 
 def test_list_entries_are_counted_ignoring_case_but_not_padding(apply):

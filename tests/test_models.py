@@ -1,4 +1,4 @@
-"""Models are judged on rows that they did not learn from, or by the properties they promise."""
+"""Models are measured on rows that they did not learn from, or by the properties they promise."""
 
 from collections import Counter, defaultdict
 
@@ -51,7 +51,7 @@ def test_without_any_history_lateness_is_a_toss_up(spark, make_input):
 
 def test_segments_are_tight_and_each_customer_is_in_the_nearest(spark, larger_sample):
     sql = """
-        SELECT customer_id, count(*), sum(amount), (SELECT max(payment_date)::DATE FROM payment) - max(payment_date)::DATE
+        SELECT customer_id, count(*), sum(amount), max(max(payment_date)::DATE) OVER () - max(payment_date)::DATE
         FROM payment GROUP BY customer_id
     """
     customers = sorted_tuples(segment_customers(spark, larger_sample))
@@ -65,7 +65,9 @@ def test_segments_are_tight_and_each_customer_is_in_the_nearest(spark, larger_sa
     assert ((points - means[segments]) ** 2).sum() <= 0.5 * (points**2).sum()
 
 
-@pytest.mark.parametrize(("amounts", "used"), [([], 0), (["1"] * 7, 1), (["1"] * 50 + ["1.01", "1.02", "900", "-5"], 5)])
+@pytest.mark.parametrize(
+    ("amounts", "used"), [([], 0), (["1"] * 7, 1), (["1"] * 50 + ["1.01", "1.02", "900", "-5"], 5)]
+)
 def test_few_distinct_customers_get_a_segment_each(spark, make_input, amounts, used):
     payments = [payment(number, amount=amount, customer_id=number) for number, amount in enumerate(amounts)]
     assert set(column(segment_customers(spark, make_input(payment=payments)), "segment")) == set(range(used))
@@ -88,8 +90,9 @@ def test_recommendations_foresee_more_rentals_than_the_bestseller_list(spark, la
     past = films_by_customer(larger_sample, "year(rental_date) < 2020")
     future = films_by_customer(larger_sample, "year(rental_date) >= 2020")
     assert all(len(recommended[customer] - seen) == 10 for customer, seen in past.items())
-    bestsellers = [film_id for film_id, _ in Counter(film for seen in past.values() for film in seen).most_common()]
-    listed = {customer: [film_id for film_id in bestsellers if film_id not in seen][:10] for customer, seen in past.items()}
+    renters = Counter(film_id for seen in past.values() for film_id in seen)
+    bestsellers = [film_id for film_id, _ in renters.most_common()]
+    listed = {customer: [top for top in bestsellers if top not in seen][:10] for customer, seen in past.items()}
 
     def hits(suggestions: dict) -> int:
         return sum(len(future[customer].intersection(films)) for customer, films in suggestions.items())

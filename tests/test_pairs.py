@@ -42,12 +42,13 @@ def test_overlaps_of_periods_from_a_microsecond_to_centuries(spark):
         if one[0] == other[0] and max(one[2], other[2]) < min(one[3], other[3])
     ]
     rows = literal_rows(spark, periods, "key int, id int, start timestamp_ntz, end timestamp_ntz")
-    assert sorted_tuples(overlapping_pairs(rows, "key", "id", "start", "end").select("first.id", "second.id")) == expected
+    pairs = overlapping_pairs(rows, "key", "id", "start", "end")
+    assert sorted_tuples(pairs.select("first.id", "second.id")) == expected
 
 
 def test_a_busy_key_is_not_compared_pair_by_pair(spark):
-    minute = "TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(0, 0, int(id), {})"
-    rows = spark.range(100_000).selectExpr("1 AS key", "id", f"{minute.format(0)} AS start", f"{minute.format(61)} AS end")
+    minutes = spark.range(100_000).selectExpr("id", "TIMESTAMP_NTZ '2020-01-01' + id * INTERVAL 1 MINUTE AS start")
+    rows = minutes.selectExpr("1 AS key", "*", "start + INTERVAL 61 SECONDS AS end")
     assert overlapping_pairs(rows, "key", "id", "start", "end").count() == 99_999
 
 

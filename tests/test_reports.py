@@ -73,4 +73,5 @@ def test_plain_sql_on_the_normalized_tables_agrees_with_a_report(spark, awkward,
         "SELECT DISTINCT title FROM shop.film JOIN shop.film_category USING (film_id) JOIN shop.category "
         "USING (category_id) WHERE name ILIKE 'drama' AND release_year = 2017"
     )
-    assert tuples(titles) == tuples(reports.report_titles_in_category(spark, awkward, "drama", (2017, 2017))) == [("Twin",)]
+    report = reports.report_titles_in_category(spark, awkward, "drama", (2017, 2017))
+    assert tuples(titles) == tuples(report) == [("Twin",)]

@@ -1,5 +1,6 @@
 import random
-from itertools import accumulate, groupby
+from collections import Counter
+from itertools import accumulate, groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from tablekeep.functions.values import descending
 from tablekeep.operators import sequences
 from tablekeep.sources.literals import literal_rows
 from tests.comparison import sorted_tuples
+from tests.helpers import settings
 
 
 @pytest.fixture(scope="module")
@@ -15,7 +17,10 @@ def entries() -> list[tuple]:
     """Key, time, id and amount. One key holds half of all rows, and half of those fall on one instant."""
     chance = random.Random(1)
     keys = [0] * 1_500 + [1] * 700 + [chance.randrange(2, 200) for _ in range(800)]
-    return [(key, chance.choice([7, chance.randrange(900)]), id, chance.randrange(-9, 9)) for id, key in enumerate(keys)]
+    return [
+        (key, chance.choice([7, chance.randrange(900)]), row_id, chance.randrange(-9, 9))
+        for row_id, key in enumerate(keys)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -26,11 +31,8 @@ def frame(spark, entries):
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_numbers_follow_the_order_however_the_input_is_divided(spark, partitions):
     rows = spark.range(2_000).selectExpr("nullif(pmod(id * 7, 10), 3) AS grade", "id").repartition(partitions)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = sequences.number_rows(rows, [descending("grade"), "id"], "number", after=2**40).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     numbered.sort(key=lambda row: (row.grade is not None, -(row.grade or 0), row.id))
     assert [row.number for row in numbered] == list(range(2**40 + 1, 2**40 + 2_001))
 
@@ -53,16 +55,16 @@ def test_running_totals_continue_across_slices(frame, entries):
 
 
 def test_next_values_continue_across_slices(frame, entries):
-    moments = [entry[:2] for entry in entries]
-    distinct = sorted(set(moments))
-    following = [later if key == later_key else None for (key, _), (later_key, later) in zip(distinct, distinct[1:])]
-    expected = [(*moment, moments.count(moment), later) for moment, later in zip(distinct, [*following, None], strict=True)]
+    moments = Counter(entry[:2] for entry in entries)
+    following = {moment: later[1] for moment, later in pairwise(sorted(moments)) if moment[0] == later[0]}
+    expected = sorted((*moment, count, following.get(moment)) for moment, count in moments.items())
     assert sorted_tuples(sequences.successive_values(frame, ["key"], "time")) == expected
 
 
 def test_each_request_gets_exactly_the_entries_it_wants(spark, frame, entries):
     wishes = [("one", 0, 1), ("page", 0, 16), ("many", 0, 1_201), ("too many", 1, 5_000), ("unknown", -1, 3)]
     requests = literal_rows(spark, wishes, "name string, key int, wanted int")
-    served = sequences.leading_entries(requests, frame, "key", ["time", "id"]).select("name", "id")
+    served = sequences.leading_entries(requests, sequences.ranked_lists(frame, "key", ["time", "id"]), "key")
     lists = {key: sorted(entry for entry in entries if entry[0] == key) for _, key, _ in wishes}
-    assert sorted_tuples(served) == sorted((name, entry[2]) for name, key, count in wishes for entry in lists[key][:count])
+    expected = [(name, entry[2]) for name, key, count in wishes for entry in lists[key][:count]]
+    assert sorted_tuples(served.select("name", "id")) == sorted(expected)

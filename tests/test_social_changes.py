@@ -1,5 +1,7 @@
 """What the social jobs store, and what repeating or stopping them does."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,8 +84,9 @@ def test_a_cascade_changes_all_tables_or_none_and_removes_just_what_it_reports(s
         deletes.delete_users_cascade(spark, awkward, output)
     assert stored(spark, output) == {}
     removed = {row[:2] for row in tuples(deletes.delete_users_cascade(spark, awkward, output))}
-    before = {name: sorted_tuples(Tables(spark, awkward)[name]) for name in ROW_IDS}
-    assert stored(spark, output) == {name: [row for row in before[name] if (name, row[0]) not in removed] for name in before}
+    for name in ROW_IDS:
+        kept = [row for row in sorted_tuples(Tables(spark, awkward)[name]) if (name, row[0]) not in removed]
+        assert sorted_tuples(Tables(spark, output)[name]) == kept
     assert deletes.delete_users_cascade(spark, awkward, output).isEmpty()
 
 
@@ -109,8 +112,8 @@ def test_reaction_types_in_use_remain(spark, awkward, output):
 
 def test_a_failed_post_leaves_no_row_in_any_table(spark, awkward, output):
     outcome = edits.publish_posts_all_or_nothing(spark, awkward, output).collect()
-    written = [row[0] for rows in stored(spark, output).values() for row in rows]
-    assert {row.post_id: row.rows_written for row in outcome} == {row.post_id: written.count(row.post_id) for row in outcome}
+    written = Counter(row[0] for rows in stored(spark, output).values() for row in rows)
+    assert written == {row.post_id: row.rows_written for row in outcome if row.committed}
 
 
 def test_a_stopped_merge_leaves_the_stored_follows_and_a_repeated_one_changes_none(spark, awkward, output, monkeypatch):
@@ -136,7 +139,8 @@ def test_finished_tables_keep_their_stamps_and_new_rows_get_their_own(spark, awk
     with stop_at_write(monkeypatch, "post_comment"), pytest.raises(Stopped):
         edits.add_audit_column(spark, awkward, output)
     stamps = edits.add_audit_column(spark, awkward, output, LATER).select("table_name", "last_record_ts")
-    assert dict(tuples(stamps)) == {"user_account": RUN_TIME, "post": RUN_TIME, "post_comment": LATER, "user_action": LATER}
+    expected = {"user_account": RUN_TIME, "post": RUN_TIME, "post_comment": LATER, "user_action": LATER}
+    assert dict(tuples(stamps)) == expected
     db = Warehouse(spark, output, run_time=LATER)
     with db.transaction():
         db.append("post", spark.range(100, 101).toDF("post_id"))

@@ -148,6 +148,7 @@ def test_compaction_reaches_the_target_size_and_leaves_compact_partitions_alone(
     assert db.partitions("numbers").keys() == before.keys()
     assert db.partitions("numbers")["kind", "a few"] == before["kind", "a few"]
     assert maintenance.fingerprint(db["numbers"]) == maintenance.fingerprint(rows)
+    assert maintenance.obsolete_folders(db) == before["kind", "the: rest"]
 
 
 def test_a_fingerprint_notices_a_value_that_moved_to_another_column(spark):
