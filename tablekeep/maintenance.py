@@ -78,7 +78,7 @@ def compact(db: Warehouse, name: str, target_bytes: int = TARGET_FILE_BYTES) ->
         if before != after:
             raise IntegrityError(f"compacting {name} would change its rows")
 
-    with db.transaction():
+    with db.transaction(verify=False):
         if not db.stores(name):
             db.replace(name, db[name])
         run_together(db.spark, [partial(rewrite, *entry) for entry in db.partitions(name).items()])
@@ -118,6 +118,6 @@ def add_column(db: Warehouse, name: str, field: Field) -> None:
     """Add a last column and give its default to the stored rows. Does nothing if it was added before."""
     rows = db[name]
     if field.name not in rows.columns:
-        with db.transaction():
+        with db.transaction(verify=False):
             db.alter(db.spec(name).with_field(field))
             db.replace(name, rows)

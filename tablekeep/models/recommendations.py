@@ -1,71 +1,79 @@
 """Film recommendations from each customer's taste in categories.
 
-The model has a customer first choose a shelf, by their own past choices, and then a film on it, by
-its popularity there. Every category is a shelf, and one more holds the whole catalog, which counts
-most for customers with a short history. A film scores by the likeliest shelf that leads to it.
+The model has a customer first choose a shelf, by their `taste`, and then a film on it, by its `appeal`
+there. Every category is a shelf, and one more holds the whole catalog. Nobody records which shelf a
+rental came from, so both are learned by expectation maximisation, as in probabilistic latent semantic
+analysis (Hofmann, 1999). A film scores by the likeliest shelf that leads to it.
 
 A shelf ranks its films alike for everyone. So a customer's best films are among the first few of
 their shelves, and the exact best are found without scoring every film for every customer.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekeep.functions.values import or_zero
-from tablekeep.operators.joins import skew_join
+from tablekeep.operators.joins import skew_join, stack
 from tablekeep.operators.ranking import top_k_per_key
 from tablekeep.operators.sequences import leading_entries, ranked_lists
 from tablekeep.plans.rental import views
+from tablekeep.session import run_together
 from tablekeep.sources.scratch import materialize
 from tablekeep.sources.tables import Tables
 
 WHOLE_CATALOG = ""
-# Every customer is taken to have chosen from the whole catalog this often.
-CATALOG_CHOICES = 4.0
-
-
-def _shelves(history: DataFrame, films: DataFrame) -> DataFrame:
-    """Each film on each of its shelves, with its `renters` plus one and the `place` that these give it.
-
-    `choice` is what renting it says about the shelf: one choice, split evenly among its categories.
-    """
-    names = F.expr("array_distinct(filter(transform(categories, name -> lower(trim(name))), name -> name <> ''))")
-    shelved = materialize(
-        films.select("film_id", F.coalesce(names, F.array()).alias("names"))
-        .join(history.groupBy("film_id").count(), "film_id", "left")
-        .withColumn("shelf", F.explode(F.array_append("names", WHOLE_CATALOG)))
-        .withColumn("choice", F.when(F.col("shelf") != WHOLE_CATALOG, 1 / F.size("names")))
-        .select("shelf", "film_id", "choice", (or_zero("count") + 1).alias("renters"))
-    )
-    ranked = ranked_lists(shelved.withColumn("obscurity", -F.col("renters")), "shelf", ["obscurity", "film_id"])
-    return materialize(ranked.drop("obscurity"))
-
-
-def _tastes(history: DataFrame, shelves: DataFrame) -> DataFrame:
-    """Per customer and shelf: the films `seen` there, and the `pull` that turns a film's renters into its score."""
-    traffic = shelves.groupBy("shelf").agg(F.sum("renters").alias("traffic"))
-    visits = (
-        history.join(shelves, "film_id")
-        .groupBy("customer_id", "shelf")
-        .agg(F.count("*").alias("seen"), F.sum(F.col("choice").cast("decimal(7,6)")).cast("double").alias("choices"))
-        .join(history.groupBy("customer_id").count(), "customer_id")
-    )
-    share = F.coalesce("choices", F.lit(CATALOG_CHOICES)) / (F.col("count") + CATALOG_CHOICES)
-    pull = (share / F.col("traffic")).alias("pull")
-    return skew_join(visits, traffic, ["shelf"]).select("customer_id", "shelf", "seen", pull)
+# Rentals credited in advance: to each customer for the whole catalog, and to each film on each shelf.
+CUSTOMER_PRIOR = 2.0
+FILM_PRIOR = 0.1
+REFINEMENTS = 1
+
+
+def _listings(films: DataFrame) -> DataFrame:
+    """Each film on each of its shelves, with the `credit` for one rental split evenly among them."""
+    names = F.transform(F.array_compact("categories"), lambda name: F.lower(F.trim(name)))
+    shelves = F.array_union(F.coalesce(names, F.array()), F.array(F.lit(WHOLE_CATALOG)))
+    return films.select("film_id", F.explode(shelves).alias("shelf"), (1 / F.size(shelves)).alias("credit"))
+
+
+def _estimate(credits: DataFrame, listings: DataFrame) -> list[DataFrame]:
+    """Tastes and appeals, from rentals that are credited to shelves. Decimal sums make them reproducible."""
+    total = F.sum(F.col("credit").cast("decimal(7,6)"))
+    prior = F.when(F.col("shelf") == WHOLE_CATALOG, CUSTOMER_PRIOR).otherwise(0.0)
+    tastes = credits.groupBy("customer_id", "shelf").agg(F.count("*").alias("seen"), (total + prior).alias("taste"))
+    draws = stack([credits, listings.withColumn("credit", F.lit(FILM_PRIOR))])
+    draws = draws.groupBy("shelf", "film_id").agg(total.alias("draw"))
+    traffic = draws.groupBy("shelf").agg(F.sum("draw").cast("double").alias("traffic"))
+    appeals = skew_join(draws, traffic, ["shelf"]).selectExpr("shelf", "film_id", "draw / traffic AS appeal")
+    return run_together(credits.sparkSession, [partial(materialize, tastes), partial(materialize, appeals)])
+
+
+def learn(history: DataFrame, films: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From distinct (`customer_id`, `film_id`) rows: each customer's `taste` and each film's `appeal` per shelf."""
+    listings = materialize(_listings(films))
+    tastes, appeals = _estimate(skew_join(history, listings, ["film_id"]), listings)
+    for _ in range(REFINEMENTS):
+        ways = skew_join(skew_join(history, appeals, ["film_id"]), tastes, ["customer_id", "shelf"])
+        chance = F.col("taste") * F.col("appeal")
+        # The window holds one film's few shelves.
+        credit = chance / F.sum(chance).over(Window.partitionBy("customer_id", "film_id"))
+        credits = materialize(ways.select("customer_id", "film_id", "shelf", credit.alias("credit")))
+        tastes, appeals = _estimate(credits, listings)
+    return tastes, appeals
 
 
-def recommend(history: DataFrame, films: DataFrame, k: int) -> DataFrame:
-    """The `k` best `films` outside each customer's `history` of distinct (`customer_id`, `film_id`) rows."""
-    shelves = _shelves(history, films)
-    score = F.col("pull") * F.col("renters")
-    requests = _tastes(history, shelves).withColumn("wanted", F.col("seen") + k)
+def recommend(history: DataFrame, tastes: DataFrame, appeals: DataFrame, k: int) -> DataFrame:
+    """The `k` films with the highest `score` outside each customer's `history`, with their `rank_no`."""
+    shelves = ranked_lists(appeals.withColumn("dullness", -F.col("appeal")), "shelf", ["dullness", "film_id"])
+    shelves = materialize(shelves.drop("dullness"))
+    score = F.col("taste") * F.col("appeal")
+    requests = tastes.withColumn("wanted", F.col("seen") + k)
     # Any one shelf offers `k` unseen films down to its last wanted place, so lower scores cannot matter.
-    last_places = shelves.select("shelf", F.col("place").alias("wanted"), "renters")
-    requests = materialize(requests.join(last_places, ["shelf", "wanted"], "left"))
-    bars = requests.groupBy("customer_id").agg(or_zero(F.max(score)).alias("bar"))
+    last_wanted = requests.join(shelves.withColumnRenamed("place", "wanted"), ["shelf", "wanted"], "left")
+    bars = last_wanted.groupBy("customer_id").agg(or_zero(F.max(score)).alias("bar"))
     candidates = (
-        leading_entries(requests.drop("renters").join(bars, "customer_id"), shelves, "shelf")
+        leading_entries(requests.join(bars, "customer_id"), shelves, "shelf")
         .where(score >= F.col("bar"))
         .groupBy("customer_id", "film_id")
         .agg(F.max(score).alias("score"))
@@ -79,5 +87,5 @@ def recommend_films(spark: SparkSession, input_dir: str, k: int = 10) -> DataFra
     tables = Tables(spark, input_dir)
     history = materialize(views.rented_films(tables).select("customer_id", "film_id").distinct())
     stocked = tables["film"].join(views.copies(tables).select("film_id").distinct(), "film_id", "left_semi")
-    best = recommend(history, stocked, k).join(tables["film"].select("film_id", "title"), "film_id")
+    best = recommend(history, *learn(history, stocked), k).join(tables["film"].select("film_id", "title"), "film_id")
     return best.select("customer_id", "rank_no", "film_id", "title", "score")

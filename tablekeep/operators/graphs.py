@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablekeep.operators.joins import skew_join
 from tablekeep.session import shuffle_partitions
-from tablekeep.sources.parquet import read_folders
+from tablekeep.sources.parquet import Written, read_folders
 from tablekeep.sources.scratch import materialize, snapshot
 
 LEADER_HOPS = 2
@@ -75,6 +75,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_chunk
         .withColumn("id", F.monotonically_increasing_id())
     )
     nodes, size = counted.rows, max(counted.count, 1)
+    # A cached partitioning is never coalesced, so a small graph must not get a large one's tasks.
     tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism + stored.count // EDGES_PER_CHUNK)
     links = _weighted_links(stored.rows, nodes).repartition(tasks, "id", "chunk").sortWithinPartitions("id", "chunk")
     links.persist()
@@ -106,13 +107,13 @@ def steps_from(memberships: DataFrame, member: str, group: str, start: DataFrame
     """The `distance` of each member that shared groups connect to those in `start`.
 
     A breadth-first search that goes from members to groups and back, so no group is ever expanded
-    into pairs. Members already reached are dropped from the search each time half are.
+    into pairs. Whenever half of the members have been reached, they are dropped from the search.
     """
     links = memberships.select(member, group)
     levels = [snapshot(start.select(member, F.lit(0).alias("distance")))]
     members, reached = links.select(member).distinct().count(), 0
 
-    def found(parts) -> DataFrame:
+    def found(parts: list[Written]) -> DataFrame:
         return read_folders(links.sparkSession, levels[0].rows.schema, [part.folder for part in parts])
 
     while levels[-1].count:

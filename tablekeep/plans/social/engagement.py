@@ -14,8 +14,6 @@ from tablekeep.sources.tables import Tables
 
 # Counters for each hashtag that can be frequent; they keep the error below a twentieth of the bar.
 COUNTERS_PER_TAG = 54
-# The tasks' sketches are merged in two steps, so that no single task has to read them all.
-SKETCHES_PER_MERGE = 128
 
 
 def post_engagement(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -95,10 +93,7 @@ def approx_frequent_hashtags(spark: SparkSession, input_dir: str, min_share: flo
         posts.select("post_id", tags.alias("tags"))
         .distinct()
         .select(F.explode("tags").alias("tag"))
-        .groupBy(F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
-        .agg(F.expr(f"approx_top_k_accumulate(tag, {counters}) AS sketch"), F.count("*").alias("uses"))
-        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(uses) AS total_uses")
-        .selectExpr(f"approx_top_k_estimate(sketch, {most}) AS top", "total_uses")
+        .selectExpr(f"approx_top_k(tag, {most}, {counters}) AS top", "count(*) AS total_uses")
         .select(F.inline("top").alias("tag", "uses_estimate"), "total_uses")
         .where(F.col("uses_estimate") >= bar * F.col("total_uses"))
     )

@@ -28,13 +28,13 @@ class Tables:
         self.folder = str(folder).rstrip("/")
         self.manifest = load_manifest(spark, self.folder)
         # Listing a large table's files is slow, so each set of folders is opened only once.
-        self._open_input = cache(lambda name: spark.read.schema(INPUT_SCHEMAS[name]).parquet(*self.paths(name)))
+        self._open_input = cache(lambda name, path: spark.read.schema(INPUT_SCHEMAS[name]).parquet(path))
         self._open_folders = lru_cache(FOLDER_SETS_KEPT_OPEN)(partial(read_folders, spark))
 
     def __getitem__(self, name: str) -> DataFrame:
         if self.stores(name):
             return self.read(name, self.paths(name))
-        return self.source[name] if self.source else self._open_input(name)
+        return self.source[name] if self.source else self._open_input(name, *self.paths(name))
 
     def __contains__(self, name: str) -> bool:
         if self.stores(name):

@@ -17,6 +17,8 @@ from tablekeep.specs import TableSpec
 from tablekeep.warehouse import Warehouse
 
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+# By default Spark ignores a new file whose modification time is a week behind the newest it has seen.
+ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ def arriving(tables: Tables, name: str, pace: Pace) -> DataFrame:
         limit = {"maxFilesPerTrigger": pace.files_per_batch}
     # A stream cannot be pointed at a single file, but a pattern may match either that or a folder.
     pattern = f"{tables.folder}/{{{name}.parquet}}"
-    return tables.spark.readStream.schema(INPUT_SCHEMAS[name]).options(**limit).parquet(pattern)
+    return tables.spark.readStream.schema(INPUT_SCHEMAS[name]).options(maxFileAge=ANY_AGE, **limit).parquet(pattern)
 
 
 def open_outputs(spark: SparkSession, output_dir: str | None, **columns: str) -> Warehouse:

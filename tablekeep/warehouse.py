@@ -50,10 +50,12 @@ class Warehouse(Tables):
         self._in_transaction = False
 
     @contextmanager
-    def transaction(self) -> Iterator[None]:
+    def transaction(self, verify: bool = True) -> Iterator[None]:
         """Publish the changes made inside the block if it ends well and all keys and links hold.
 
-        Reads inside the block see its earlier changes. A block inside another is part of that one.
+        Reads inside the block see its earlier changes. A block inside another is part of that one
+        and is not undone on its own. A change that cannot break a key or a link, such as rewriting the
+        same rows, may spare their shuffles by turning `verify` off.
         """
         if self._in_transaction:
             yield
@@ -63,8 +65,8 @@ class Warehouse(Tables):
         try:
             yield
             if self.manifest != before.manifest:
-                violations = [found for spec in self.declared() for found in self._violations(spec, before)]
-                if violations:
+                specs = self.declared() if verify else []
+                if violations := [found for spec in specs for found in self._violations(spec, before)]:
                     enforce(stack(violations), "the change breaks a key or a foreign key")
                 self.manifest = publish_manifest(self.spark, self.folder, self.manifest)
         except BaseException:
@@ -84,11 +86,14 @@ class Warehouse(Tables):
 
     def drop(self, name: str, cascade: bool = False) -> None:
         """Forget a stored table, if there is one. `cascade` drops the foreign keys to it, never rows."""
-        for child in [spec for spec in self.declared() if spec.name != name]:
+        if self.source and name in self.source:
+            raise ValueError(f"{name} would still be read from {self.source.folder}; truncate it instead")
+        for child in self.declared():
             parents = {link.parent for link in child.foreign_keys}
-            if name in parents and not cascade:
-                raise IntegrityError(f"cannot drop {name} while {child.name} has a foreign key to it")
-            self.alter(child.linked_only_to(parents - {name}))
+            if name in parents and child.name != name:
+                if not cascade:
+                    raise IntegrityError(f"cannot drop {name} while {child.name} has a foreign key to it")
+                self.alter(child.linked_only_to(parents - {name}))
         self._draft.specs.pop(name, None)
         self._draft.folders.pop(name, None)
 

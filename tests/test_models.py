@@ -1,14 +1,16 @@
 """Models are measured on rows that they did not learn from, or by the properties they promise."""
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tablekeep.models.lateness import predict_late_returns
-from tablekeep.models.recommendations import recommend_films
+from tablekeep.models.recommendations import learn, recommend, recommend_films
 from tablekeep.models.segments import segment_customers
+from tablekeep.plans.rental.views import rented_films
 from tablekeep.sources.tables import Tables
 from tablekeep.warehouse import Warehouse
 from tests.awkward import AWKWARD_ROWS
@@ -100,6 +102,22 @@ def test_recommendations_foresee_more_rentals_than_the_bestseller_list(spark, la
     assert hits(recommended) > 1.5 * hits(listed)
 
 
+def test_recommendations_are_the_best_of_all_films_although_few_are_scored(spark, sample):
+    tables = Tables(spark, sample)
+    history = rented_films(tables).select("customer_id", "film_id").distinct()
+    tastes, appeals = learn(history, tables["film"])
+    seen, scores = set(tuples(history)), defaultdict(dict)
+    for (customer, shelf, _, taste), (its_shelf, film_id, appeal) in product(tuples(tastes), tuples(appeals)):
+        if shelf == its_shelf and (customer, film_id) not in seen:
+            scores[customer][film_id] = max(scores[customer].get(film_id, 0), taste * appeal)
+    expected = [
+        (customer, *best)
+        for customer, films in scores.items()
+        for best in sorted(films.items(), key=lambda item: (-item[1], item[0]))[:4]
+    ]
+    assert sorted_tuples(recommend(history, tastes, appeals, 4).drop("rank_no")) == sorted(expected)
+
+
 def test_a_customer_who_has_rented_nearly_everything_gets_the_rest(spark, make_input):
     films = [film(number, categories=[["Drama"], [" drama", None], None][number % 3]) for number in range(40)]
     rentals = [rental(number, number) for number in range(37)] + [rental(100, 0, customer_id=2)]

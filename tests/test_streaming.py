@@ -1,5 +1,8 @@
 """Streams give the same tables whatever the order of arrival, the batch size and the stops in between."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,6 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from tablekeep import warehouse
 from tablekeep.equivalent_sql import equivalent_sql
+from tablekeep.sources import files
+from tablekeep.sources.scratch import new_folder
 from tablekeep.sources.tables import Tables
 from tablekeep.streaming import payments, social
 from tablekeep.streaming.arrivals import Pace
@@ -68,3 +73,30 @@ def test_a_loaded_payment_is_never_replaced_and_a_replay_adds_nothing(spark, mak
     add_file(folder, "payment", first)
     assert column(payments.stream_payment_load(spark, folder, output, FILE_BY_FILE), "payment_id") == [2, 3, 5]
     assert column(Tables(spark, output)["loaded_payment_refused"], "payment_id") == [4, 7]
+
+
+def test_a_running_stream_takes_in_a_file_of_any_age_and_leaves_no_scratch_behind(spark, make_input, output):
+    def wait_for(payment_count: int) -> None:
+        deadline = time.monotonic() + 120
+        while "staff_standing" not in (tables := Tables(spark, output)) or (
+            column(tables["staff_standing"], "payments") != [payment_count]
+        ):
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    folder, scratch = make_input(payment=[payment(1)]), new_folder(spark, "scratch").rpartition("/")[0]
+    scratch_before = files.subfolders(spark, scratch)
+    ancient = next(Path(make_input(payment=[payment(2)]), "payment.parquet").iterdir())
+    os.utime(ancient, (1, 1))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(payments.stream_staff_standing, spark, folder, output, Pace(interval="1 second"))
+        try:
+            wait_for(1)
+            Path(folder, "payment.parquet", "ancient.parquet").hardlink_to(ancient)
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert column(running.result(), "payments") == [2]
+    assert files.subfolders(spark, scratch) == scratch_before

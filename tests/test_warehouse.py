@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablekeep import maintenance
 from tablekeep.operators.integrity import IntegrityError
+from tablekeep.sources.catalog import create_namespace, register_table
 from tablekeep.sources.literals import literal_rows
 from tablekeep.sources.scratch import shared_folder
 from tablekeep.sources.tables import Tables
@@ -124,6 +125,8 @@ def test_a_changed_table_no_longer_needs_its_source_and_the_others_come_from_the
     assert column(reopened["store"], "store_id") == [1, 2]
     assert all(path.startswith(output) for path in reopened.paths("store"))
     assert reopened["film"].isEmpty()
+    with pytest.raises(ValueError, match="truncate it instead"), db.transaction():
+        db.drop("store")
     assert sorted(Path(source).rglob("*")) == files_before
 
 
@@ -162,3 +165,13 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
+def test_registering_replaces_an_external_table_but_never_a_managed_one(spark, db, tmp_path):
+    create_namespace(spark, "league", str(tmp_path / "league"))
+    spark.range(3).write.saveAsTable("league.player")
+    for _ in range(2):
+        register_table(db, "team", "league")
+    with pytest.raises(ValueError, match="not an external table"):
+        register_table(db, "player", "league")
+    assert (spark.table("league.team").count(), spark.table("league.player").count()) == (1, 3)
