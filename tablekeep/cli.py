@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
@@ -48,6 +49,8 @@ def build_parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tablekeep").setLevel(logging.INFO)
     job, save_to = arguments.pop("job"), arguments.pop("save")
     result = job(start_session(), **arguments)
     if save_to:

@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablekeep.functions.values import first_that_holds
-from tablekeep.operators.integrity import row_rules
+from tablekeep.operators.integrity import first_broken, row_rules
 from tablekeep.operators.joins import flag_matching, skew_join
 from tablekeep.specs import TableSpec
 from tablekeep.warehouse import Warehouse
@@ -18,7 +17,7 @@ from tablekeep.warehouse import Warehouse
 
 def screen(offered: DataFrame, spec: TableSpec) -> DataFrame:
     """Add `reason`: the first rule on required columns, lengths or checks that the row breaks."""
-    return offered.withColumn("reason", first_that_holds(row_rules(spec, offered.columns)))
+    return offered.withColumn("reason", first_broken(row_rules(spec, offered.columns)))
 
 
 def refuse(rows: DataFrame, condition: Column, reason: str) -> DataFrame:

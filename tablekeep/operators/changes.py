@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablekeep.functions.times import instant
 from tablekeep.functions.values import is_true
 from tablekeep.operators.integrity import has_null
 from tablekeep.operators.joins import matching, not_matching
@@ -61,14 +60,14 @@ def with_new_ids(rows: DataFrame, in_use: DataFrame, column: str, order: Sequenc
     return placed.withColumn(column, F.coalesce(column, F.col("_place_no") + after)).drop("_place_no")
 
 
-def _default(field: Field, run_time: datetime) -> Column:
-    return instant(run_time) if field.default == LOAD_TIME else F.expr(field.default or "NULL")
+def _default_sql(field: Field, run_time: datetime) -> str:
+    return f"TIMESTAMP_NTZ '{run_time.isoformat()}'" if field.default == LOAD_TIME else field.default or "NULL"
 
 
 def fill_defaults(rows: DataFrame, spec: TableSpec, run_time: datetime) -> DataFrame:
     """Put each column's default in place of null, for sources in which null means 'left out'."""
-    defaulted = [field for field in spec.fields if field.default and field.name in rows.columns]
-    return rows.withColumns({field.name: F.coalesce(field.name, _default(field, run_time)) for field in defaulted})
+    defaults = {field.name: F.expr(_default_sql(field, run_time)) for field in spec.fields if field.default}
+    return rows.withColumns({name: F.coalesce(name, value) for name, value in defaults.items() if name in rows.columns})
 
 
 def conform(rows: DataFrame, spec: TableSpec, run_time: datetime) -> DataFrame:
@@ -80,11 +79,12 @@ def conform(rows: DataFrame, spec: TableSpec, run_time: datetime) -> DataFrame:
     present = set(rows.columns)
     columns = []
     for field in spec.fields:
-        value = (F.col(field.name) if field.name in present else _default(field, run_time)).cast(field.type)
+        given = f"`{field.name}`" if field.name in present else _default_sql(field, run_time)
+        value = f"CAST({given} AS {field.type})"
         if field.padded:
-            value = F.rpad(value, F.greatest(F.length(value), F.lit(field.max_length)), " ")
-        columns.append(value.alias(field.name))
-    return rows.select(*columns)
+            value = f"rpad({value}, greatest(length({value}), {field.max_length}))"
+        columns.append(f"{value} AS `{field.name}`")
+    return rows.selectExpr(*columns)
 
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> Update:

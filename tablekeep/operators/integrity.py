@@ -4,7 +4,7 @@ Null is treated as a relational database treats it: it breaks only a required co
 key, and passes checks, unique keys and foreign keys.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,20 +31,31 @@ def breaks(check: Check) -> Column:
     return F.expr(f"NOT ({check.condition})")
 
 
-def row_rules(spec: TableSpec, columns: Collection[str] | None = None) -> dict[str, Column]:
-    """The table's rules on single rows, each as its name and a condition that is true when it is broken.
+def row_rules(spec: TableSpec, columns: Collection[str] | None = None) -> list[Check]:
+    """All of a table's rules on single rows as checks: required columns, lengths, and its declared checks.
 
     `columns` leaves out the rules of other fields, such as an id that is yet to be generated.
     """
-    rules = {}
+    rules = []
     for field in spec.fields:
         if columns is not None and field.name not in columns:
             continue
         if field.required or field.name in spec.primary_key:
-            rules[f"{field.name}_missing"] = F.isnull(field.name)
+            rules.append(Check(f"{field.name}_missing", f"`{field.name}` IS NOT NULL"))
         if field.max_length is not None:
-            rules[f"{field.name}_too_long"] = F.length(field.name) > field.max_length
-    return rules | {check.name: breaks(check) for check in spec.checks}
+            rules.append(Check(f"{field.name}_too_long", f"length(`{field.name}`) <= {field.max_length}"))
+    return [*rules, *spec.checks]
+
+
+def breaches(checks: Iterable[Check]) -> dict[str, Column]:
+    """Each check's name with a condition that is true for the rows that break it."""
+    return {check.name: breaks(check) for check in checks}
+
+
+def first_broken(checks: Iterable[Check]) -> Column:
+    """The name of the first check that a row breaks, null if it passes them all."""
+    cases = [f"WHEN NOT ({check.condition}) THEN {check.name!r}" for check in checks]
+    return F.expr(f"CASE {' '.join(cases)} END" if cases else "CAST(NULL AS string)")
 
 
 def broken_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
@@ -61,7 +72,7 @@ def has_null(columns: Sequence[str]) -> Column:
 def repeated_keys(rows: DataFrame, key: Sequence[str], *summaries: Column) -> DataFrame:
     """The null-free key values that several rows hold, with the number of `holders`."""
     counted = rows.where(~has_null(key)).groupBy(*key).agg(F.count("*").alias("holders"), *summaries)
-    return counted.where(F.col("holders") > 1)
+    return counted.where("holders > 1")
 
 
 def unique_key_violations(rows: DataFrame, key: Sequence[str], *summaries: Column) -> DataFrame:

@@ -23,6 +23,7 @@ PLACE_BITS = 33
 SLICES_PER_PARTITION = 4
 PROBES_PER_SLICE = 16
 PLACES_PER_PAGE = 16
+PAGES_PER_RUN = 4_096
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], column: str, after: int = 0) -> DataFrame:
@@ -143,6 +144,8 @@ def leading_entries(requests: DataFrame, lists: DataFrame, key: str) -> DataFram
     wanted and not the length of the lists.
     """
     paged = lists.withColumn("_page", F.ceil(F.col("place") / PLACES_PER_PAGE))
-    pages = F.sequence(F.lit(1), F.ceil(F.col("wanted") / PLACES_PER_PAGE))
-    served = skew_join(requests.withColumn("_page", F.explode(pages)), paged, [key, "_page"])
-    return served.where("place <= wanted").drop("_page")
+    last, first = F.ceil(F.col("wanted") / PLACES_PER_PAGE), F.col("_page")
+    # Page numbers unfold in two steps, so that no row has to hold all those of a huge request.
+    runs = requests.withColumn("_page", F.explode(F.sequence(F.lit(1), last, F.lit(PAGES_PER_RUN))))
+    pages = runs.withColumn("_page", F.explode(F.sequence(first, F.least(first + PAGES_PER_RUN - 1, last))))
+    return skew_join(pages, paged, [key, "_page"]).where("place <= wanted").drop("_page")

@@ -134,9 +134,10 @@ def offers_with_language(spark: SparkSession, input_dir: str, language: str = CA
 
 
 def films_behind_offers(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each offer with every stored film of the same title, ignoring case. Offers of new titles drop out."""
+    """Each spelling of an offered title with every stored film it names, ignoring case. New titles drop out."""
     tables = Tables(spark, input_dir)
-    return resolve_ids(tables["film_feed"].select("feed_id", "title").distinct(), tables["film"], ["title"], "film_id")
+    spellings = tables["film_feed"].select("title").distinct().withColumn("offered_as", F.col("title"))
+    return resolve_ids(spellings, tables["film"], ["title"], "film_id")
 
 
 def offer_rating_levels(spark: SparkSession, input_dir: str) -> DataFrame:

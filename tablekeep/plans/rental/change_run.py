@@ -82,13 +82,13 @@ def run_catalog_changes(
     """Load films, actors, cast and copies, name a test customer, book trial rentals and purge them.
 
     Each step is read back and then published together with its outcome, so it happens wholly or not
-    at all. Starting again with the same output folder and `run_time` skips the finished steps.
+    at all. Starting again with the same folders and `run_time` skips the finished steps.
     Returns the rows changed and the rows held, per step and table.
     """
     db = Warehouse(spark, output_dir, input_dir, run_time)
     summary = []
     for number, step in enumerate(STEPS, start=1):
-        mark = f"catalog changes of {run_time.isoformat()}, step {number}"
+        mark = f"catalog changes from {db.manifest.source} at {run_time.isoformat()}, step {number}"
         if db.noted(mark) is None:
             with db.transaction():
                 db.note(mark, _run_step(db, step))

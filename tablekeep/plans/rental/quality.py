@@ -40,7 +40,7 @@ def rental_rule_violations(spark: SparkSession, input_dir: str) -> DataFrame:
     tables = Tables(spark, input_dir)
     found = []
     for spec in filter(lambda spec: spec.checks, RENTAL_TABLES):
-        offenders = integrity.broken_rules(tables[spec.name], integrity.row_rules(spec))
+        offenders = integrity.broken_rules(tables[spec.name], integrity.breaches(spec.checks))
         row_id = F.col(spec.primary_key[0]).alias("row_id")
         found.append(offenders.select(F.lit(spec.name).alias("table_name"), row_id, "rule_name"))
     return stack(found)

@@ -95,7 +95,8 @@ def close_idle_stores(
 ) -> DataFrame:
     """Delete the stores without a rental since a date, with their copies, rentals and payments; count each."""
     db = Warehouse(spark, output_dir, input_dir)
-    recent = db["rental"].where(F.col("rental_date") >= instant(idle_since)).join(views.copies(db), "inventory_id")
+    rented = db["rental"].where(F.col("rental_date") >= instant(idle_since)).select("inventory_id").distinct()
+    recent = rented.join(views.copies(db), "inventory_id")
     tables = {spec.name: db[spec.name] for spec in rules.RENTAL_TABLES}
     tables["store"] = materialize(flag_matching(db["store"], recent, ["store_id"], "trading"))
     cascade = delete_cascade(tables, rules.RENTAL_TABLES, "store", ~F.col("trading"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeep.operators import integrity
-from tablekeep.operators.integrity import breaks, broken_rules, enforce
+from tablekeep.operators.integrity import breaches, breaks, broken_rules, enforce
 from tablekeep.operators.joins import stack
 from tablekeep.plans.rental.rules import RENTAL_TABLES
 from tablekeep.plans.social import schema
@@ -75,19 +75,15 @@ def check_not_null(spark: SparkSession, input_dir: str, strict: bool = False) ->
 def check_row_rules(spark: SparkSession, input_dir: str, strict: bool = False) -> DataFrame:
     """Every raw row and check that it breaks: earliest dates, allowed values, media sizes and blank text."""
     raw = Tables(spark, input_dir)
-
-    def rules(spec: TableSpec) -> dict[str, Column]:
-        return {check.name: breaks(check) for check in spec.checks}
-
     # Actions give a reaction by name, where the stored table has its id.
     by_kind = {spec.name: spec.checks for spec in (schema.COMMENT_REACTION, schema.FOLLOW, schema.SHARE)}
     by_kind["post_reaction"] = (Check.one_of("reaction_type", "reaction", schema.REACTION_TYPES),)
     action_rules = {check.name: is_kind(kind) & breaks(check) for kind, checks in by_kind.items() for check in checks}
     found = stack(
         [
-            _offenders(raw["post"], "post", rules(schema.POST)),
-            _offenders(media_entries(raw["post"]), "post", rules(schema.POST_MEDIA)),
-            _offenders(raw["post_comment"], "post_comment", rules(schema.COMMENT)),
+            _offenders(raw["post"], "post", breaches(schema.POST.checks)),
+            _offenders(media_entries(raw["post"]), "post", breaches(schema.POST_MEDIA.checks)),
+            _offenders(raw["post_comment"], "post_comment", breaches(schema.COMMENT.checks)),
             _offenders(raw["user_action"], "user_action", action_rules),
         ]
     )

@@ -1,6 +1,7 @@
 """Changing the tables of an output folder: checked against their rules, and together or not at all."""
 
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+import logging
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from copy import copy, deepcopy
 from datetime import datetime
@@ -11,9 +12,15 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekeep.functions.values import first_that_holds
 from tablekeep.operators.changes import conform
-from tablekeep.operators.integrity import IntegrityError, enforce, missing_parents, repeated_keys, row_rules
+from tablekeep.operators.integrity import (
+    IntegrityError,
+    enforce,
+    first_broken,
+    missing_parents,
+    repeated_keys,
+    row_rules,
+)
 from tablekeep.operators.joins import stack
 from tablekeep.session import run_together
 from tablekeep.sources import files
@@ -23,6 +30,8 @@ from tablekeep.sources.scratch import new_folder
 from tablekeep.sources.tables import Tables
 from tablekeep.specs import TableSpec
 
+log = logging.getLogger(__name__)
+
 # Folder levels by name, outermost first. The outermost gives the table's partitions.
 Layout = Mapping[str, Column]
 
@@ -69,6 +78,7 @@ class Warehouse(Tables):
                 if violations := [found for spec in specs for found in self._violations(spec, before)]:
                     enforce(stack(violations), "the change breaks a key or a foreign key")
                 self.manifest = publish_manifest(self.spark, self.folder, self.manifest)
+                log.info("published version %d of %s", self.manifest.version, self.folder)
         except BaseException:
             self.manifest = before.manifest
             raise
@@ -175,9 +185,10 @@ class Warehouse(Tables):
         part, levels = f"{spec.name}/{self._draft.version + 1}-{uuid4().hex}", dict(layout or {})
         if set(levels) & set(spec.columns):
             raise ValueError(f"folder levels must not be named after columns of {spec.name}: {list(levels)}")
-        broken = first_that_holds(row_rules(spec))
+        broken = first_broken(row_rules(spec))
         laid_out = conform(rows, spec, self.run_time).withColumns(levels)
         written = write_folder(laid_out, f"{self.folder}/{part}", list(levels), offenders=F.count(broken))
+        log.info("wrote %d rows for %s", written.count, spec.name)
         if written.figures["offenders"]:
             per_rule = written.rows.groupBy(broken.alias("rule")).count().dropna()
             enforce(per_rule, f"rows written to {spec.name} break its rules")
@@ -191,20 +202,20 @@ class Warehouse(Tables):
         def paths(tables: Tables, name: str) -> set[str]:
             return set(tables.paths(name)) if name in tables else set()
 
-        def described(rows: DataFrame, rule: str, columns: Sequence[str]) -> DataFrame:
-            return rows.select(F.lit(rule).alias("rule"), F.to_json(F.struct(*columns)).alias("value"))
+        def described(rows: DataFrame, rule: str) -> DataFrame:
+            return rows.selectExpr(f"{rule!r} AS rule", "to_json(struct(*)) AS value")
 
         present = paths(self, spec.name)
         added = present - paths(before, spec.name)
         for key in spec.keys if added else []:
             new = self.read(spec.name, added)
-            yield described(repeated_keys(new, key), f"key of {spec.name}", key)
+            yield described(repeated_keys(new, key), f"key of {spec.name}")
             if present - added:
                 taken = self.read(spec.name, present - added).join(new, list(key), "left_semi")
-                yield described(taken, f"key of {spec.name}", key)
+                yield described(taken, f"key of {spec.name}")
         for link in spec.foreign_keys:
             exposed = present if paths(before, link.parent) - paths(self, link.parent) else added
             if exposed:
                 children = self.read(spec.name, exposed)
                 lost = missing_parents(children, link.column, self[link.parent], link.parent_column)
-                yield described(lost, f"link from {spec.name} to {link.parent}", [link.column])
+                yield described(lost, f"link from {spec.name} to {link.parent}")

@@ -62,7 +62,7 @@ def test_next_values_continue_across_slices(frame, entries):
 
 
 def test_each_request_gets_exactly_the_entries_it_wants(spark, frame, entries):
-    wishes = [("one", 0, 1), ("page", 0, 16), ("many", 0, 1_201), ("too many", 1, 5_000), ("unknown", -1, 3)]
+    wishes = [("one", 0, 1), ("page", 0, 16), ("many", 0, 1_201), ("too many", 1, 200_000), ("unknown", -1, 3)]
     requests = literal_rows(spark, wishes, "name string, key int, wanted int")
     served = sequences.leading_entries(requests, sequences.ranked_lists(frame, "key", ["time", "id"]), "key")
     lists = {key: sorted(entry for entry in entries if entry[0] == key) for _, key, _ in wishes}
