@@ -57,31 +57,39 @@ def fingerprint(rows: DataFrame) -> tuple:
 
 
 def compact(db: Warehouse, name: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite each partition of a table as files of about `target_bytes`.
+    """Merge the small files of each partition of a table into files of about `target_bytes`.
 
-    Neighbouring files are merged without a shuffle, and a partition that already has few enough is
-    left alone. The new files replace the old only after they were read back with the same content.
+    This needs no shuffle, and folders whose files average half that size are left alone, so the work
+    follows what was added since the last time. The new files replace the old only after they were
+    read back with the same content.
     """
-
-    def rewrite(partition: tuple[str, str] | None, paths: list[str]) -> None:
-        file_count, size = file_sizes(db.spark, paths).agg(F.count("*"), F.sum("length")).first()
-        wanted = max(1, round(size / target_bytes))
-        if file_count <= wanted:
-            return
-        rows = db.read(name, paths)
-        layout = {partition[0]: F.lit(partition[1])} if partition else None
-
-        def rewritten() -> tuple:
-            return fingerprint(db.replace_folders(name, paths, rows.coalesce(wanted), layout).rows)
-
-        before, after = run_together(db.spark, [partial(fingerprint, rows), rewritten])
-        if before != after:
-            raise IntegrityError(f"compacting {name} would change its rows")
-
     with db.transaction(verify=False):
         if not db.stores(name):
             db.replace(name, db[name])
-        run_together(db.spark, [partial(rewrite, *entry) for entry in db.partitions(name).items()])
+        partitions = db.partitions(name).items()
+        run_together(db.spark, [partial(_compact_partition, db, name, *entry, target_bytes) for entry in partitions])
+
+
+def _compact_partition(
+    db: Warehouse, name: str, partition: tuple[str, str] | None, paths: list[str], target_bytes: int
+) -> None:
+    # The folders of one partition all lie at the same depth.
+    folder = F.substring_index("path", "/", paths[0].count("/") + 1).alias("folder")
+    sizes = file_sizes(db.spark, paths).groupBy(folder).agg(F.count("*").alias("files"), F.sum("length").alias("size"))
+    small = sizes.where(F.col("size") / F.col("files") < target_bytes / 2).collect()
+    wanted = max(1, round(sum(row.size for row in small) / target_bytes))
+    if sum(row.files for row in small) <= wanted:
+        return
+    folders = [row.folder for row in small]
+    rows = db.read(name, folders)
+    layout = {partition[0]: F.lit(partition[1])} if partition else None
+
+    def rewritten() -> tuple:
+        return fingerprint(db.replace_folders(name, folders, rows.coalesce(wanted), layout).rows)
+
+    before, after = run_together(db.spark, [partial(fingerprint, rows), rewritten])
+    if before != after:
+        raise IntegrityError(f"compacting {name} would change its rows")
 
 
 def obsolete_folders(tables: Tables) -> list[str]:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablekeep.maintenance import compact
 from tablekeep.operators.joins import within_range
 from tablekeep.sources import files
 from tablekeep.sources.schemas import INPUT_SCHEMAS
@@ -27,10 +28,12 @@ class Pace:
 
     Without an `interval` (such as '1 minute') it works off what has arrived and ends; with one it
     runs until stopped. A micro-batch takes `files_per_batch` files, or else what suits the cluster.
+    The small files that batches leave behind are merged after every `compact_every` of them.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    compact_every: int = 50
 
 
 CATCH_UP = Pace()
@@ -70,6 +73,9 @@ def apply_stream(db: Warehouse, name: str, stream: DataFrame, apply: Callable[[D
             with db.transaction():
                 apply(batch)
                 db.note(mark, number)
+        if (number + 1) % pace.compact_every == 0:
+            for table in list(db.manifest.folders):
+                compact(db, table)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)

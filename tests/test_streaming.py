@@ -71,8 +71,10 @@ def test_a_loaded_payment_is_never_replaced_and_a_replay_adds_nothing(spark, mak
     payments.stream_payment_load(spark, folder, output)
     add_file(folder, "payment", [payment(1), payment(2, time="2016-01-01"), payment(3, 2), payment(4, None)])
     add_file(folder, "payment", first)
-    assert column(payments.stream_payment_load(spark, folder, output, FILE_BY_FILE), "payment_id") == [2, 3, 5]
+    loaded = payments.stream_payment_load(spark, folder, output, Pace(files_per_batch=1, compact_every=3))
+    assert column(loaded, "payment_id") == [2, 3, 5]
     assert column(Tables(spark, output)["loaded_payment_refused"], "payment_id") == [4, 7]
+    assert len(loaded.inputFiles()) == 1
 
 
 def test_a_running_stream_takes_in_a_file_of_any_age_and_leaves_no_scratch_behind(spark, make_input, output):

@@ -154,6 +154,17 @@ def test_compaction_reaches_the_target_size_and_leaves_compact_partitions_alone(
     assert maintenance.obsolete_folders(db) == before["kind", "the: rest"]
 
 
+def test_compaction_merges_small_appends_without_rewriting_the_large_files(spark, tmp_path):
+    db = Warehouse(spark, str(tmp_path / "with space é"))
+    for first, last in [(0, 50_000), (50_000, 50_001), (50_001, 50_002)]:
+        db.append_all({"numbers": spark.range(first, last, numPartitions=1)})
+    large, *small = db.paths("numbers")
+    maintenance.compact(db, "numbers", target_bytes=100_000)
+    assert db.paths("numbers")[:-1] == [large]
+    assert maintenance.obsolete_folders(db) == small
+    assert maintenance.fingerprint(db["numbers"]) == maintenance.fingerprint(spark.range(50_002))
+
+
 def test_a_fingerprint_notices_a_value_that_moved_to_another_column(spark):
     one, other = (literal_rows(spark, [row], "a int, b int") for row in ((1, None), (None, 1)))
     assert maintenance.fingerprint(one) != maintenance.fingerprint(other)
