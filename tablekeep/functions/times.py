@@ -5,8 +5,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_DAY = 86_400
-
 
 def instant(moment: date) -> Column:
     """A literal timestamp without a zone; a date means its midnight."""

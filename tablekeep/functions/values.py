@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
 
 

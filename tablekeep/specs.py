@@ -110,9 +110,6 @@ class TableSpec:
         """The primary key, if there is one, and the unique keys."""
         return [key for key in (self.primary_key, *self.unique_keys) if key]
 
-    def field(self, name: str) -> Field:
-        return self.fields[self.columns.index(name)]
-
     def with_field(self, field: Field) -> TableSpec:
         """This table with one more column, unless it has a column of that name."""
         return self if field.name in self.columns else replace(self, fields=(*self.fields, field))

@@ -110,6 +110,11 @@ def test_a_writer_that_was_overtaken_publishes_nothing(spark, db, output):
     assert Warehouse(spark, output).noted("turn") == 4
 
 
+def test_a_cascading_delete_needs_a_declared_key(spark, awkward, output):
+    with pytest.raises(ValueError, match="store is not declared"):
+        maintenance.delete_rows(Warehouse(spark, output, awkward), "store", F.lit(True))
+
+
 def test_changes_need_a_transaction(db):
     with pytest.raises(RuntimeError, match="inside transaction"):
         db.truncate("player")
