@@ -12,10 +12,11 @@ is routed by its own hash.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from tablekeep.llm import ragged
 from tablekeep.llm.documents import KEY, attach, key_columns, whole_text
@@ -57,6 +59,11 @@ SUPER_KMERS = pa.schema(
         "packed": pa.string(),
     }
 )
+# A parcel holds super-k-mers for one bucket: a label for each, and their packed strings end to end.
+PARCELS_DDL = "bucket int, labels binary, strings binary"
+LABEL = np.dtype([*((field.name, field.type.to_pandas_dtype()) for field in list(SUPER_KMERS)[:-1]), ("size", "i4")])
+
+T = TypeVar("T")
 
 
 def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -84,7 +91,7 @@ def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataF
     buckets, phrase_words = tasks * math.ceil(text_bytes / BUCKET_BYTES / tasks), min(MINIMISER_WORDS, window_words)
     common = _common_phrases(texts, phrase_words, text_bytes // buckets)
     routing = spark.sparkContext.broadcast(_Routing(window_words, phrase_words, common))
-    parcels = map_partitions(texts, lambda batches: _send(batches, routing.value, buckets), "bucket int, parcel binary")
+    parcels = map_partitions(texts, lambda batches: _send(batches, routing.value, buckets), PARCELS_DDL)
     arrived = parcels.repartitionById(tasks, F.col("bucket") % tasks).sortWithinPartitions("bucket")
     return map_partitions(arrived, lambda batches: _receive(batches, window_words), REPEATS_DDL)
 
@@ -172,41 +179,48 @@ def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[first:stop]
 
 
-def _loads(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
-    """Small tables put together into as much as a task holds at a time."""
+def _loads(parts: Iterable[T], size_of: Callable[[T], int]) -> Iterator[list[T]]:
+    """Small parts gathered into as much as a task holds at a time."""
     held, size = [], 0
-    for table in tables:
-        held.append(table)
-        size += table.get_total_buffer_size()
+    for part in parts:
+        held.append(part)
+        size += size_of(part)
         if size >= HELD_BYTES:
-            yield pa.concat_tables(held)
+            yield held
             held, size = [], 0
     if held:
-        yield pa.concat_tables(held)
+        yield held
 
 
 def _send(batches: Iterator[pa.RecordBatch], routing: _Routing, buckets: int) -> Iterator[Columns]:
     """A partition's super-k-mers, as one compressed parcel per bucket and load."""
-    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
-    for load in _loads(table for step in _steps(batches) for table in routing.super_kmers(step)):
-        load = pa.concat_tables(_settle_copies(load))
+    compress = ZstdCompressor().compress
+    tables = (table for step in _steps(batches) for table in routing.super_kmers(step))
+    for held in _loads(tables, pa.Table.get_total_buffer_size):
+        load = pa.concat_tables(_settle_copies(pa.concat_tables(held)))
         targets = load["minimiser"].to_numpy() % buckets
         order = np.argsort(targets, kind="stable")
-        load, bounds, parcels = load.take(order), ragged.run_offsets(ragged.run_starts(targets[order])), []
-        for first, stop in zip(bounds[:-1], bounds[1:], strict=True):
-            with pa.ipc.new_stream(sink := pa.BufferOutputStream(), SUPER_KMERS, options=options) as writer:
-                writer.write_table(load[first:stop])
-            parcels.append(sink.getvalue().to_pybytes())
-        yield targets[order[bounds[:-1]]], parcels
+        load, firsts = load.take(order), np.flatnonzero(ragged.run_starts(targets[order]))
+        strings, offsets = ragged.utf8_bytes(load["packed"].combine_chunks())
+        labels = np.rec.fromarrays([*(column.to_numpy() for column in load.columns[:-1]), np.diff(offsets)], LABEL)
+        contents = np.split(labels.view(np.uint8), firsts[1:] * LABEL.itemsize), np.split(strings, offsets[firsts[1:]])
+        yield targets[order[firsts]], *(list(map(compress, parts)) for parts in contents)
+
+
+def _unpacked(parcels: list[tuple[bytes, bytes]]) -> pa.Table:
+    labels, strings = map(b"".join, zip(*parcels, strict=True))
+    *columns, sizes = (np.frombuffer(labels, LABEL)[name].copy() for name in LABEL.names)
+    return pa.table([*columns, ragged.to_strings(strings, ragged.offsets_of(sizes))], schema=SUPER_KMERS)
 
 
 def _receive(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[Columns]:
     """The repeated windows of each bucket. Only its distinct super-k-mers are ever held together."""
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["parcel"], strict=True))
-    for _, parcels in groupby(rows, itemgetter(0)):
+    decompress = ZstdDecompressor().decompress
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    for _, arrived in groupby(rows, itemgetter(0)):
+        parcels = ((decompress(labels), decompress(strings)) for _, labels, strings in arrived)
         originals = SUPER_KMERS.empty_table()
-        for load in _loads(pa.ipc.open_stream(parcel.as_buffer(), options=options).read_all() for _, parcel in parcels):
+        for load in map(_unpacked, _loads(parcels, lambda parcel: sum(map(len, parcel)))):
             known = pc.equal(load["packed"], "")
             originals, copies = _settle_copies(pa.concat_tables([originals, load.filter(pc.invert(known))]))
             repeats = pa.concat_tables([load.filter(known), copies])
