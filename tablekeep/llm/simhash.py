@@ -10,15 +10,17 @@ dealt again on the bits in which it still varies, so every cell is bounded and n
 """
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tablekeep.llm import ragged
-from tablekeep.llm.documents import KEY, ascii_lower, attach, key_columns, positions, whole_text, words
-from tablekeep.llm.tasks import Columns, map_partitions, private_name, with_computed
+from tablekeep.llm.documents import KEY, key_columns, whole_text
+from tablekeep.llm.tasks import Columns, map_partitions, with_computed
 from tablekeep.operators.graphs import connected_components
 from tablekeep.operators.joins import skew_join, stack
 from tablekeep.sources.scratch import materialize, snapshot
@@ -27,6 +29,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 MAX_CELL_SIZE = 2048
 BITS = 64
+HASH_SEED = 42
 PIVOTS = np.random.default_rng(0).integers(0, 2**BITS, 32, np.uint64)
 # With this mask, one 64-bit sum counts the votes for two bits that lie 32 places apart.
 TWO_COUNTERS = np.uint64(1 << 32 | 1)
@@ -55,21 +58,22 @@ def drop_near_duplicates(
     prints = _stored_fingerprints(docs, shingle_words)
     labelled = _with_group(prints.groupBy("simhash").agg(F.min(F.struct(*KEY)).alias("first")), max_distance)
     firsts = materialize(labelled.groupBy("group").agg(F.min("first").alias("first")).select("first.*"))
-    copy, content = private_name(), F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
-    numbered = docs.withColumn(copy, F.row_number().over(Window.partitionBy(*key_columns()).orderBy(content)))
-    return attach(numbered.where(F.col(copy) == 1).drop(copy), firsts, "left_semi")
+    # Each task drops its own repeated rows first, and the join needs no second shuffle of the texts.
+    copies = Window.partitionBy(*KEY).orderBy(F.xxhash64(F.to_json(F.col("row").dropFields("text"))))
+    numbered = docs.select(*key_columns(), F.struct("*").alias("row")).withColumn("copy", F.row_number().over(copies))
+    return numbered.where("copy = 1").join(firsts, list(KEY), "left_semi").select("row.*")
 
 
 def with_simhash(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Add `simhash`: the bits that are set in more than half of the XXH64 hashes of the text's shingles."""
-    name = private_name()
-    split, count = F.col(name), F.size(name)
-    shingles = positions(F.greatest(count - shingle_words + 1, F.least(count, F.lit(1))))
-    hashes = F.transform(
-        shingles, lambda at: F.xxhash64(F.concat_ws(" ", *(F.get(split, at + k) for k in range(shingle_words))))
-    )
-    hashed = docs.withColumn(name, words(ascii_lower(whole_text()))).withColumn(name, hashes)
-    return with_computed(hashed, _majority_bits, "simhash bigint", F.col(name)).drop(name)
+    if shingle_words < 1:
+        raise ValueError("a shingle needs at least one word")
+
+    def fingerprints(texts: pa.Array) -> Columns:
+        hashes = [_shingle_hashes(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()]
+        return [_majority_bits(np.concatenate(hashes), ragged.offsets_of(list(map(len, hashes))))]
+
+    return with_computed(docs, fingerprints, "simhash bigint", whole_text())
 
 
 def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, max_cell_size: int = MAX_CELL_SIZE) -> DataFrame:
@@ -112,15 +116,21 @@ def _with_group(prints: DataFrame, max_distance: int) -> DataFrame:
     return prints.join(linked, "simhash", "left").withColumn("group", F.coalesce("component", "simhash"))
 
 
-def _majority_bits(hash_lists: pa.Array) -> Columns:
-    hashes, offsets = ragged.from_lists(hash_lists)
-    hashes, half = hashes.to_numpy().view(np.uint64), (np.diff(offsets) // 2).view(np.uint64)
+def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
+    """On bytes, `lower` changes only A to Z and `split` cuts only at ASCII white space."""
+    words = text.lower().split()
+    shingles = zip(*(words[first:] for first in range(min(shingle_words, len(words)))), strict=False)
+    return np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), np.uint64)
+
+
+def _majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    half = (np.diff(offsets) // 2).view(np.uint64)
     prints = np.zeros(len(half), np.uint64)
     for bit in range(BITS // 2):
         votes = ragged.reduce_lists(np.add, hashes >> bit & TWO_COUNTERS, offsets, np.uint64)
         low, high = ((count > half).astype(np.uint64) for count in (votes & 0xFFFFFFFF, votes >> 32))
         prints |= (high << 32 | low) << bit
-    return [prints.view(np.int64)]
+    return prints.view(np.int64)
 
 
 def _agreement_masks(sets: int) -> Column:
