@@ -9,6 +9,7 @@ A shelf ranks its films alike for everyone. So a customer's best films are among
 their shelves, and the exact best are found without scoring every film for every customer.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,14 +21,16 @@ from tablekeep.operators.ranking import top_k_per_key
 from tablekeep.operators.sequences import leading_entries, ranked_lists
 from tablekeep.plans.rental import views
 from tablekeep.session import run_together
-from tablekeep.sources.scratch import materialize
+from tablekeep.sources.parquet import Written
+from tablekeep.sources.scratch import materialize, release, short_lived, snapshot
 from tablekeep.sources.tables import Tables
 
 WHOLE_CATALOG = ""
 # Rentals credited in advance: to each customer for the whole catalog, and to each film on each shelf.
 CUSTOMER_PRIOR = 2.0
 FILM_PRIOR = 0.1
-REFINEMENTS = 1
+# Learning ends when a refinement raises the mean log-likelihood of a rental by less than this.
+TOLERANCE = 0.02
 
 
 def _listings(films: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def _listings(films: DataFrame) -> DataFrame:
     return films.select("film_id", F.explode(shelves).alias("shelf"), (1 / F.size(shelves)).alias("credit"))
 
 
-def _estimate(credits: DataFrame, listings: DataFrame) -> list[DataFrame]:
+def _estimate(credits: DataFrame, listings: DataFrame) -> list[Written]:
     """Tastes and appeals, from rentals that are credited to shelves. Decimal sums make them reproducible."""
     total = F.sum(F.col("credit").cast("decimal(7,6)"))
     prior = F.when(F.col("shelf") == WHOLE_CATALOG, CUSTOMER_PRIOR).otherwise(0.0)
@@ -46,21 +49,35 @@ def _estimate(credits: DataFrame, listings: DataFrame) -> list[DataFrame]:
     draws = draws.groupBy("shelf", "film_id").agg(total.alias("draw"))
     traffic = draws.groupBy("shelf").agg(F.sum("draw").cast("double").alias("traffic"))
     appeals = skew_join(draws, traffic, ["shelf"]).selectExpr("shelf", "film_id", "draw / traffic AS appeal")
-    return run_together(credits.sparkSession, [partial(materialize, tastes), partial(materialize, appeals)])
+    return run_together(credits.sparkSession, [partial(snapshot, tastes), partial(snapshot, appeals)])
 
 
-def learn(history: DataFrame, films: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From distinct (`customer_id`, `film_id`) rows: each customer's `taste` and each film's `appeal` per shelf."""
-    listings = materialize(_listings(films))
-    tastes, appeals = _estimate(skew_join(history, listings, ["film_id"]), listings)
-    for _ in range(REFINEMENTS):
-        ways = skew_join(skew_join(history, appeals, ["film_id"]), tastes, ["customer_id", "shelf"])
-        chance = F.col("taste") * F.col("appeal")
-        # The window holds one film's few shelves.
-        credit = chance / F.sum(chance).over(Window.partitionBy("customer_id", "film_id"))
-        credits = materialize(ways.select("customer_id", "film_id", "shelf", credit.alias("credit")))
-        tastes, appeals = _estimate(credits, listings)
-    return tastes, appeals
+def _credits(history: DataFrame, tastes: DataFrame, appeals: DataFrame) -> DataFrame:
+    """Each rental's `credit` to each shelf that leads to it, and its `likelihood` up to the customer's constant."""
+    ways = skew_join(skew_join(history, appeals, ["film_id"]), tastes, ["customer_id", "shelf"])
+    chance = F.col("taste") * F.col("appeal")
+    # The window holds one film's few shelves.
+    weighed = ways.withColumn("likelihood", F.sum(chance).over(Window.partitionBy("customer_id", "film_id")))
+    credit = (chance / F.col("likelihood")).alias("credit")
+    return weighed.select("customer_id", "film_id", "shelf", "likelihood", credit)
+
+
+def learn(history: DataFrame, films: DataFrame, tolerance: float = TOLERANCE) -> tuple[DataFrame, DataFrame]:
+    """From distinct (`customer_id`, `film_id`) rows: each customer's `taste` and each film's `appeal` per shelf.
+
+    Both are refined until the mean log-likelihood of these rows gains less than `tolerance`.
+    """
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be positive")
+    mean_fit = or_zero(F.try_divide(F.sum(F.col("credit") * F.log("likelihood")), F.sum("credit")))
+    with short_lived(_listings(films)) as listings:
+        (tastes, appeals), fit = _estimate(skew_join(history, listings.rows, ["film_id"]), listings.rows), -math.inf
+        while True:
+            with short_lived(_credits(history, tastes.rows, appeals.rows), fit=mean_fit) as credits:
+                if credits.figures["fit"] - fit < tolerance:
+                    return tastes.rows, appeals.rows
+                release(tastes, appeals)
+                (tastes, appeals), fit = _estimate(credits.rows, listings.rows), credits.figures["fit"]
 
 
 def recommend(history: DataFrame, tastes: DataFrame, appeals: DataFrame, k: int) -> DataFrame:
@@ -82,10 +99,10 @@ def recommend(history: DataFrame, tastes: DataFrame, appeals: DataFrame, k: int)
     return top_k_per_key(candidates, ["customer_id"], [F.desc("score"), "film_id"], k)
 
 
-def recommend_films(spark: SparkSession, input_dir: str, k: int = 10) -> DataFrame:
+def recommend_films(spark: SparkSession, input_dir: str, k: int = 10, tolerance: float = TOLERANCE) -> DataFrame:
     """For every customer who has rented, the `k` stocked films they are likeliest to rent next and have not yet."""
     tables = Tables(spark, input_dir)
     history = materialize(views.rented_films(tables).select("customer_id", "film_id").distinct())
     stocked = tables["film"].join(views.copies(tables).select("film_id").distinct(), "film_id", "left_semi")
-    best = recommend(history, *learn(history, stocked), k).join(tables["film"].select("film_id", "title"), "film_id")
-    return best.select("customer_id", "rank_no", "film_id", "title", "score")
+    best = recommend(history, *learn(history, stocked, tolerance), k)
+    return best.join(tables["film"], "film_id").select("customer_id", "rank_no", "film_id", "title", "score")

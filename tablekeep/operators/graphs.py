@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablekeep.operators.joins import skew_join
 from tablekeep.session import shuffle_partitions
 from tablekeep.sources.parquet import Written, read_folders
-from tablekeep.sources.scratch import materialize, snapshot
+from tablekeep.sources.scratch import materialize, release, snapshot
 
 LEADER_HOPS = 2
 EDGES_PER_CHUNK = 50_000
@@ -25,21 +25,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Randomised contraction (Boegeholz, Brand and Todor, 2020): nodes merge into the neighbour with the
     lowest hash, which leaves a fraction of the graph for the next pass whatever its shape.
     """
-    merges = []
+    merges, remaining = [], None
     for seed in count():
-        merges.append(materialize(_leaders(edges, seed)))
+        merges.append(snapshot(_leaders(edges, seed)))
         for end in ("src", "dst"):
-            renamed = skew_join(edges, merges[-1].withColumnRenamed("node", end), [end])
+            renamed = skew_join(edges, merges[-1].rows.withColumnRenamed("node", end), [end])
             edges = renamed.drop(end).withColumnRenamed("leader", end)
         undirected = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-        remaining = snapshot(undirected.where("src <> dst").distinct())
+        remaining = snapshot(undirected.where("src <> dst").distinct(), supersedes=remaining)
         if not remaining.count:
             break
         edges = remaining.rows
-    labels = merges.pop()
-    for merge in reversed(merges):
-        later = skew_join(merge, labels.selectExpr("node AS leader", "leader AS final"), ["leader"], "left")
+    labels = merges[-1].rows
+    for merge in reversed(merges[:-1]):
+        later = skew_join(merge.rows, labels.selectExpr("node AS leader", "leader AS final"), ["leader"], "left")
         labels = later.select("node", F.coalesce("final", "leader").alias("leader"))
+    labels = materialize(labels)
+    release(remaining, *merges)
     groups = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return skew_join(labels, groups, ["leader"]).drop("leader")
 
@@ -80,16 +82,17 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_chunk
     links = _weighted_links(stored.rows, nodes).repartition(tasks, "id", "chunk").sortWithinPartitions("id", "chunk")
     links.persist()
     # A score is `base`, which all nodes share, plus what flows in along edges.
-    base, inflow = 1 / size, nodes.select("id", "chunks", F.lit(0.0).alias("inflow"))
+    base, inflow, step = 1 / size, nodes.select("id", "chunks", F.lit(0.0).alias("inflow")), None
     try:
         for _ in range(iterations):
             scores = inflow.selectExpr("id", "explode(sequence(0, chunks - 1)) AS chunk", "inflow")
             flowing = damping * F.sum((F.col("inflow") + base) * F.col("weight"))
             flows = links.join(scores, ["id", "chunk"]).groupBy("to_id", "chunks").agg(flowing)
-            step = snapshot(flows.toDF(*inflow.columns), total=F.sum("inflow"))
+            step = snapshot(flows.toDF(*inflow.columns), supersedes=step, total=F.sum("inflow"))
             base, inflow = (1 - (step.figures["total"] or 0.0)) / size, step.rows
     finally:
         links.unpersist()
+    release(stored)
     return nodes.join(inflow, "id").select("node", (F.col("inflow") + base).alias("score"))
 
 

@@ -8,11 +8,11 @@ from tablekeep.operators.graphs import edge_ends
 from tablekeep.operators.joins import skew_join
 from tablekeep.operators.ranking import top_k_per_key
 from tablekeep.operators.sequences import leading_entries, ranked_lists
-from tablekeep.sources.scratch import materialize, snapshot
+from tablekeep.sources.scratch import materialize
 
 HUB_DEGREE = 256
-# Keeps a circle's list short. The paths through any further hub are simply walked.
-MAX_HUBS = 1_024
+# A set of hubs is known by so many 60-bit parts of a digest.
+DIGEST_PARTS = 3
 
 
 def best_two_step_targets(edges: DataFrame, excluded: DataFrame, k: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
@@ -25,42 +25,36 @@ def best_two_step_targets(edges: DataFrame, excluded: DataFrame, k: int, hub_deg
     and ranked once. Each member then needs only the head of that ranking, long enough to outlast
     its exclusions, and a lookup for the targets that it also reaches otherwise. The result is exact.
     """
-    hubs = snapshot(_hubs(edges, hub_degree))
-    first_steps = edges.selectExpr("src", "dst AS via")
-    second_steps = edges.selectExpr("src AS via", "dst")
-    plain_steps = first_steps.join(F.broadcast(hubs.rows), "via", "left_anti")
-    candidates = skew_join(plain_steps, second_steps, ["via"]).groupBy("src", "dst").agg(F.count("*").alias("paths"))
-    if hubs.count:
-        hub_steps = first_steps.join(F.broadcast(hubs.rows), "via", "left_semi")
-        candidates = _add_hub_paths(candidates, hub_steps, second_steps, excluded, k)
+    degrees = edge_ends(edges).groupBy(F.col("node").alias("via"))
+    lesser = degrees.agg(F.least(F.count_if("outward"), F.count_if(~F.col("outward"))).alias("degree"))
+    hubs = materialize(lesser.where(F.col("degree") > hub_degree).select("via"))
+    first_steps, second_steps = edges.selectExpr("src", "dst AS via"), edges.selectExpr("src AS via", "dst")
+    plain_steps, hub_steps = (skew_join(first_steps, hubs, ["via"], how) for how in ("left_anti", "left_semi"))
+    walked = skew_join(plain_steps, second_steps, ["via"]).groupBy("src", "dst").agg(F.count("*").alias("paths"))
+    candidates = _add_hub_paths(walked, hub_steps, second_steps, excluded, k)
     allowed = candidates.where("src <> dst").join(excluded, ["src", "dst"], "left_anti")
     return top_k_per_key(allowed, ["src"], [F.desc("paths"), "dst"], k)
 
 
-def _hubs(edges: DataFrame, hub_degree: int) -> DataFrame:
-    return (
-        edge_ends(edges)
-        .groupBy(F.col("node").alias("via"))
-        .agg(F.count_if("outward").alias("leaving"), F.count_if(~F.col("outward")).alias("entering"))
-        .where(F.least("leaving", "entering") > hub_degree)
-        .orderBy(F.desc(F.col("leaving").cast("double") * F.col("entering")), "via")
-        .limit(MAX_HUBS)
-        .select("via")
-    )
+def _circles(hub_steps: DataFrame) -> DataFrame:
+    """Each `src` with its `circle`, named after the smallest member.
+
+    Sets are compared by the XOR of their hubs' SHA-256, which has one size however many hubs there are.
+    """
+    digest = F.sha2(F.col("via").cast("string"), 256)
+    parts = (F.conv(F.substring(digest, 15 * part + 1, 15), 16, 10).cast("bigint") for part in range(DIGEST_PARTS))
+    hub_sets = hub_steps.groupBy("src").agg(F.array(*map(F.bit_xor, parts)).alias("hubs"))
+    return skew_join(hub_sets, hub_sets.groupBy("hubs").agg(F.min("src").alias("circle")), ["hubs"]).drop("hubs")
 
 
 def _add_hub_paths(
     walked: DataFrame, hub_steps: DataFrame, second_steps: DataFrame, excluded: DataFrame, k: int
 ) -> DataFrame:
     """Complete the counts of the `walked` pairs, and add the pairs that hubs alone can put among the best."""
-    hub_sets = materialize(hub_steps.groupBy("src").agg(F.sort_array(F.collect_list("via")).alias("hubs")))
-    # A circle goes by the name of its smallest member.
-    circles = hub_sets.groupBy("hubs").agg(F.min("src").alias("circle"))
-    members = skew_join(hub_sets, circles, ["hubs"]).drop("hubs")
+    members = materialize(_circles(hub_steps))
+    circle_steps = skew_join(hub_steps, members.where("src = circle"), ["src"])
     reached = materialize(
-        skew_join(circles.select("circle", F.explode("hubs").alias("via")), second_steps, ["via"])
-        .groupBy("circle", "dst")
-        .agg(F.count("*").alias("hub_paths"))
+        skew_join(circle_steps, second_steps, ["via"]).groupBy("circle", "dst").agg(F.count("*").alias("hub_paths"))
     )
     rankings = ranked_lists(reached.withColumn("rarity", -F.col("hub_paths")), "circle", ["rarity", "dst"])
     exclusions = excluded.groupBy("src").agg(F.count("*").alias("exclusions"))

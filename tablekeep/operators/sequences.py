@@ -145,7 +145,8 @@ def leading_entries(requests: DataFrame, lists: DataFrame, key: str) -> DataFram
     """
     paged = lists.withColumn("_page", F.ceil(F.col("place") / PLACES_PER_PAGE))
     last, first = F.ceil(F.col("wanted") / PLACES_PER_PAGE), F.col("_page")
-    # Page numbers unfold in two steps, so that no row has to hold all those of a huge request.
+    # Page numbers unfold in two steps with a shuffle between, so that no task gets all those of a huge request.
     runs = requests.withColumn("_page", F.explode(F.sequence(F.lit(1), last, F.lit(PAGES_PER_RUN))))
+    runs = runs.repartition(*runs.columns)
     pages = runs.withColumn("_page", F.explode(F.sequence(first, F.least(first + PAGES_PER_RUN - 1, last))))
     return skew_join(pages, paged, [key, "_page"]).where("place <= wanted").drop("_page")

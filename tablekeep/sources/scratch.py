@@ -17,6 +17,9 @@ from tablekeep.sources.parquet import Written, write_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that `snapshot` has made. No other can be released.
+_made: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -35,11 +38,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tablekeep/{purpose}/{uuid4().hex}"
 
 
-def snapshot(rows: DataFrame, **figures: Column) -> Written:
-    """Write an intermediate table to a folder of its own, which goes when the application ends."""
+def snapshot(rows: DataFrame, supersedes: Written | None = None, **figures: Column) -> Written:
+    """Write an intermediate table to a folder of its own, which goes when the application ends at the latest.
+
+    The table that it `supersedes`, such as the previous iteration's, is released as soon as it is written.
+    """
     written = write_folder(rows, new_folder(rows.sparkSession, "scratch"), **figures)
     system, path = files.locate(rows.sparkSession, written.folder)
     system.deleteOnExit(path)
+    _made.add(written.folder)
+    if supersedes:
+        release(supersedes)
     return written
 
 
@@ -48,13 +57,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return snapshot(rows).rows
 
 
+def release(*tables: Written) -> None:
+    """Delete intermediate tables of this application that nothing reads any more."""
+    for table in tables:
+        _made.remove(table.folder)
+        system, path = files.locate(table.rows.sparkSession, table.folder)
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
+
+
 @contextmanager
 def short_lived(rows: DataFrame, **figures: Column) -> Iterator[Written]:
-    """An intermediate table that goes when the block ends, for applications that run indefinitely."""
-    folder = new_folder(rows.sparkSession, "scratch")
-    written = write_folder(rows, folder, **figures)
+    """An intermediate table that goes when the block ends."""
+    written = snapshot(rows, **figures)
     try:
         yield written
     finally:
-        system, path = files.locate(rows.sparkSession, folder)
-        system.delete(path, True)
+        release(written)

@@ -1,10 +1,14 @@
 """Small tools that several test modules use."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablekeep.sources import files
+from tablekeep.sources.scratch import new_folder
 from tablekeep.sources.tables import Tables
 from tablekeep.warehouse import Warehouse
 from tests.comparison import sorted_tuples
@@ -50,6 +54,30 @@ def stored(spark: SparkSession, folder: str) -> dict[str, list[tuple]]:
     return {name: sorted_tuples(tables[name]) for name in tables.manifest.folders}
 
 
+def data_files(folder: str) -> set[Path]:
+    """Every Parquet file beneath a folder, in use or not."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
+def scratch_tables(spark: SparkSession) -> set[str]:
+    """The names of the session's intermediate tables."""
+    return set(files.subfolders(spark, new_folder(spark, "scratch").rpartition("/")[0]))
+
+
+@contextmanager
+def writing_plans(monkeypatch) -> Iterator[dict[str, list[str]]]:
+    """Gathers, by table, the physical plan of every write to a warehouse."""
+    write, plans = Warehouse._write, defaultdict(list)
+
+    def note_then_write(db, spec, rows, layout):
+        plans[spec.name].append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(db, spec, rows, layout)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "_write", note_then_write)
+        yield plans
+
+
 def column(rows: DataFrame, name: str) -> list:
     """A column's values in ascending order."""
     return [value for (value,) in sorted_tuples(rows.select(name))]

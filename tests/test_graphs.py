@@ -10,6 +10,7 @@ from tablekeep.plans.social.raw import follow_edges
 from tablekeep.sources.literals import literal_rows
 from tablekeep.sources.tables import Tables
 from tests.comparison import sorted_tuples
+from tests.helpers import scratch_tables
 
 EDGE = "src int, dst int"
 
@@ -63,8 +64,9 @@ def test_follow_components(spark, request, tables):
 @pytest.mark.parametrize("tables", ["sample", "empty"])
 def test_follow_influence(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    expected = scores_by_definition(edges_of(spark, folder), 20)
+    expected, scratch_before = scores_by_definition(edges_of(spark, folder), 20), scratch_tables(spark)
     assert dict(sorted_tuples(network.follow_influence(spark, folder))) == pytest.approx(expected, rel=1e-10)
+    assert len(scratch_tables(spark) - scratch_before) == 2
 
 
 def test_splitting_a_nodes_edges_into_chunks_changes_no_score(spark, with_hubs):
@@ -72,16 +74,28 @@ def test_splitting_a_nodes_edges_into_chunks_changes_no_score(spark, with_hubs):
     assert dict(sorted_tuples(scores)) == pytest.approx(scores_by_definition(with_hubs, 3), rel=1e-10)
 
 
-@pytest.mark.parametrize("hub_degree", [2, 20, 1_000])
-def test_best_targets_are_exact_whichever_nodes_count_as_hubs(spark, with_hubs, hub_degree):
-    excluded = with_hubs | {(src, dst) for src in range(5, 15) for dst in range(100)}
-    paths = defaultdict(Counter)
-    for src, via in with_hubs:
-        paths[src].update(dst for start, dst in with_hubs if start == via and dst != src and (src, dst) not in excluded)
+def assert_best_targets(spark, edges: set[tuple], excluded: set[tuple], hub_degree: int) -> None:
+    targets, paths = defaultdict(list), defaultdict(Counter)
+    for via, dst in edges:
+        targets[via].append(dst)
+    for src, via in edges:
+        paths[src].update(dst for dst in targets[via] if dst != src and (src, dst) not in excluded)
     expected = [
         (src, dst, count, rank)
         for src, counts in paths.items()
         for rank, (dst, count) in enumerate(sorted(counts.items(), key=lambda item: (-item[1], item[0]))[:3], start=1)
     ]
-    frames = (literal_rows(spark, pairs, EDGE) for pairs in (with_hubs, excluded))
+    frames = (literal_rows(spark, pairs, EDGE) for pairs in (edges, excluded))
     assert sorted_tuples(best_two_step_targets(*frames, 3, hub_degree)) == sorted(expected)
+
+
+@pytest.mark.parametrize("hub_degree", [2, 20, 1_000])
+def test_best_targets_are_exact_whichever_nodes_count_as_hubs(spark, with_hubs, hub_degree):
+    excluded = with_hubs | {(src, dst) for src in range(5, 15) for dst in range(100)}
+    assert_best_targets(spark, with_hubs, excluded, hub_degree)
+
+
+def test_best_targets_with_thousands_of_hubs_and_nodes_that_point_at_them_all(spark):
+    ring = {(node, (node + step) % 2_000) for node in range(2_000) for step in (1, 2, 5)}
+    edges = ring | {(fan, node) for fan in (-1, -2) for node in range(2_000)} | {(7, -3), (8, -3), (9, -4)}
+    assert_best_targets(spark, edges, edges, hub_degree=2)
