@@ -1,48 +1,42 @@
 """Inserting rows in order while skipping every clash on any of several unique keys.
 
 A skipped row blocks nobody, so removing repeats key by key gives a wrong answer: a row's fate can
-hang on a chain of earlier ones. The first pass accepts the rows that come first on all their keys,
-which settles nearly everything. What is left is cut into runs of consecutive rows that are worked
-through in parallel, so a long chain costs at most one pass per run and not one per link.
+hang on a chain of earlier ones. A row without an earlier rival gets in, and one with a single rival
+gets in exactly if that one does not. So along a chain the parity of a row's depth decides, and pointer
+jumping finds that in steps that grow with the logarithm of its length. Rows with several rivals wait
+for the next pass, by which those that lost have dropped out.
 """
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekeep.operators.integrity import has_null, repeated_keys
+from tablekeep.operators.hierarchy import Ending, walk_up
+from tablekeep.operators.integrity import has_null
 from tablekeep.operators.joins import not_matching, skew_join, stack
-from tablekeep.sources.scratch import materialize, snapshot
-
-ROWS_PER_RUN = 200_000
+from tablekeep.operators.ranking import top_k_per_key
+from tablekeep.sources.scratch import materialize, release, short_lived, snapshot
 
 Keys = Sequence[Sequence[str]]
 
 
-def accepted_in_order(
-    offered: DataFrame,
-    keys: Keys,
-    order: str,
-    stored: DataFrame | None = None,
-    rows_per_run: int = ROWS_PER_RUN,
-) -> DataFrame:
+def accepted_in_order(offered: DataFrame, keys: Keys, order: str, stored: DataFrame | None = None) -> DataFrame:
     """The `order` and key columns of the rows that get in when offered one by one to `stored`.
 
     `order` is a whole number that only exact copies share. A key with a null never clashes.
     """
-    pending = offered.select(order, *dict.fromkeys(column for key in keys for column in key)).distinct()
-    pending = materialize(pending if stored is None else _clear_of(pending, stored, keys))
-    leads = F.forall("_firsts", lambda first: first.isNull() | (first == F.col(order)))
-    accepted = [materialize(_with_first_holders(pending, keys, order).where(leads).drop("_firsts"))]
-    while True:
-        left = snapshot(_clear_of(pending.join(accepted[-1], order, "left_anti"), accepted[-1], keys))
-        if not left.count:
-            return stack(accepted)
-        pending = left.rows
-        certain = _accepted_within_runs(pending, keys, order, ceil(left.count / rows_per_run))
-        accepted.append(materialize(pending.join(certain, order, "left_semi")))
+    rows = offered.select(order, *dict.fromkeys(column for key in keys for column in key)).distinct()
+    pending, accepted = snapshot(rows if stored is None else _clear_of(rows, stored, keys)), [rows.limit(0)]
+    while pending.count:
+        with short_lived(_earlier_rivals(pending.rows, keys, order)) as rivals:
+            walks = walk_up(rivals.rows, order, "_rival", stop=F.col("_several"))
+            certain = walks.where((F.col("ending") == Ending.ROOTED) & (F.col("distance") % 2 == 0))
+            accepted.append(materialize(pending.rows.join(certain, order, "left_semi")))
+        undecided = _clear_of(pending.rows.join(accepted[-1], order, "left_anti"), accepted[-1], keys)
+        pending = snapshot(undecided, supersedes=pending)
+    release(pending)
+    return stack(accepted)
 
 
 def with_blockers(offered: DataFrame, accepted: DataFrame, keys: Keys, order: str) -> DataFrame:
@@ -61,35 +55,16 @@ def _clear_of(rows: DataFrame, holders: DataFrame, keys: Keys) -> DataFrame:
     return rows
 
 
-def _with_first_holders(rows: DataFrame, keys: Keys, order: str) -> DataFrame:
-    """Add `_firsts`: for each key, the first row with this row's value, or null if no other has it."""
-    names = [f"_first_{number}" for number in range(len(keys))]
+def _earlier_rivals(rows: DataFrame, keys: Keys, order: str) -> DataFrame:
+    """Each row's `order` with an earlier `_rival`, if it has one, and whether it has `_several`.
+
+    The first two holders of each key value tell that, however many there are.
+    """
+    names = [f"_holders_{number}" for number in range(len(keys))]
     marked = rows
     for key, name in zip(keys, names, strict=True):
-        contested = repeated_keys(rows, key, F.min(order).alias(name)).drop("holders")
-        marked = skew_join(marked, contested, key, "left")
-    return marked.withColumn("_firsts", F.array(*names)).drop(*names)
-
-
-def _accepted_within_runs(pending: DataFrame, keys: Keys, order: str, runs: int) -> DataFrame:
-    """The rows that get in whatever the earlier runs decide. The first run is always decided in full."""
-
-    def accept(batches):
-        # A key value goes by its key's number and its first holder. It is free from that holder on,
-        # until a row takes it or may have; one that is neither free nor taken is in doubt.
-        free, taken = set(), set()
-        for batch in batches:
-            verdicts = []
-            for place, firsts in zip(batch[order].to_pylist(), batch["_firsts"].to_pylist(), strict=True):
-                values = {value for value in enumerate(firsts) if value[1] is not None}
-                free.update(value for value in values if value[1] == place)
-                verdicts.append(values <= free)
-                if taken.isdisjoint(values):
-                    free -= values
-                if verdicts[-1]:
-                    taken |= values
-            yield batch.select([order]).filter(verdicts)
-
-    marked = _with_first_holders(pending, keys, order).select(order, "_firsts")
-    in_runs = marked.repartitionByRange(runs, order).sortWithinPartitions(order)
-    return in_runs.mapInArrow(accept, pending.select(order).schema)
+        first_two = top_k_per_key(rows.where(~has_null(key)).select(order, *key), key, [order], 2)
+        holders = first_two.groupBy(*key).agg(F.array(F.min(order), F.max(order)).alias(name))
+        marked = skew_join(marked, holders.where(F.col(name)[0] < F.col(name)[1]), key, "left")
+    earlier = F.array_distinct(F.filter(F.flatten(F.array_compact(F.array(*names))), lambda held: held < F.col(order)))
+    return marked.select(order, F.get(earlier, 0).alias("_rival"), (F.size(earlier) > 1).alias("_several"))

@@ -1,6 +1,7 @@
 """What happens around posts: comments, threads, reactions and hashtags."""
 
-from math import floor
+from decimal import Decimal
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,9 @@ from tablekeep.functions.values import or_zero
 from tablekeep.operators.hierarchy import Ending, walk_up
 from tablekeep.operators.joins import skew_join, stack
 from tablekeep.plans.social.raw import is_kind
-from tablekeep.sources.scratch import materialize
+from tablekeep.sources.scratch import materialize, snapshot
 from tablekeep.sources.tables import Tables
 
-# Counters for each hashtag that can be frequent; they keep the error below a twentieth of the bar.
-COUNTERS_PER_TAG = 54
-
 
 def post_engagement(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every post's comments, replies, commenters, reactors, sharers and reactions to its comments.
@@ -81,19 +79,12 @@ def comment_threads(spark: SparkSession, input_dir: str) -> DataFrame:
 def approx_frequent_hashtags(spark: SparkSession, input_dir: str, min_share: float = 0.005) -> DataFrame:
     """The hashtags, ignoring case, that make up at least a share of all uses; a post uses a tag once.
 
-    A frequent-items sketch counts them, so the long tail of rare tags is never shuffled. The bar is
-    lowered by a tenth, more than the sketch's error, so that no tag at the share is missed.
+    Each task sums its own tags before the shuffle, so a hot tag costs no more than a rare one, and the
+    `uses_estimate` comes out exact.
     """
-    bar = 0.9 * min_share
-    most = floor(1 / bar)
-    counters = most * COUNTERS_PER_TAG
     tags = F.array_distinct(F.transform(F.array_compact("hashtags"), lambda tag: F.lower(tag)))
     posts = Tables(spark, input_dir)["post"].where(F.array_size("hashtags") > 0)
-    return (
-        posts.select("post_id", tags.alias("tags"))
-        .distinct()
-        .select(F.explode("tags").alias("tag"))
-        .selectExpr(f"approx_top_k(tag, {most}, {counters}) AS top", "count(*) AS total_uses")
-        .select(F.inline("top").alias("tag", "uses_estimate"), "total_uses")
-        .where(F.col("uses_estimate") >= bar * F.col("total_uses"))
-    )
+    used = posts.select("post_id", tags.alias("tags")).distinct().select(F.explode("tags").alias("tag"))
+    uses = snapshot(used.groupBy("tag").agg(F.count("*").alias("uses_estimate")), all=or_zero(F.sum("uses_estimate")))
+    frequent = uses.rows.where(F.col("uses_estimate") >= ceil(Decimal(str(min_share)) * uses.figures["all"]))
+    return frequent.withColumn("total_uses", F.lit(uses.figures["all"]).cast("bigint"))

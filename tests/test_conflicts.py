@@ -1,7 +1,10 @@
+import math
 import random
+from unittest.mock import Mock
 
 import pytest
 
+from tablekeep.operators import hierarchy
 from tablekeep.operators.conflicts import accepted_in_order
 from tablekeep.plans.rental.feed import file_original_offers
 from tablekeep.plans.social.edits import insert_accounts_any_conflict
@@ -28,19 +31,20 @@ def inserted_one_by_one(rows: list[tuple]) -> list[int]:
     return [row_id for row_id, blocker in blockers_one_by_one(rows).items() if blocker is None]
 
 
-def test_random_clashes_across_many_runs(spark):
+def test_random_clashes_on_three_keys(spark):
     chance = random.Random(3)
     rows = [(row_id, *(chance.choice([None, *range(150)]) for _ in range(3))) for row_id in range(400)]
     keys = [["a"], ["b"], ["c"]]
-    accepted = accepted_in_order(literal_rows(spark, rows + rows[:9], COLUMNS), keys, "id", rows_per_run=10)
+    accepted = accepted_in_order(literal_rows(spark, rows + rows[:9], COLUMNS), keys, "id")
     assert column(accepted, "id") == inserted_one_by_one(rows)
 
 
-@pytest.mark.parametrize("rows_per_run", [1_200, 100_000])
-def test_a_long_chain_in_which_each_skipped_row_lets_the_next_in(spark, rows_per_run):
+def test_a_long_chain_in_which_each_skipped_row_lets_the_next_in_takes_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(hierarchy, "snapshot", passes := Mock(wraps=hierarchy.snapshot))
     rows = [(row_id, row_id // 2, (row_id + 1) // 2, None) for row_id in range(3_000)]
-    accepted = accepted_in_order(literal_rows(spark, rows, COLUMNS), [["a"], ["b"]], "id", rows_per_run=rows_per_run)
+    accepted = accepted_in_order(literal_rows(spark, rows, COLUMNS), [["a"], ["b"]], "id")
     assert column(accepted, "id") == list(range(0, 3_000, 2))
+    assert passes.call_count <= math.ceil(math.log(3_000, hierarchy.JUMPS_PER_PASS + 1))
 
 
 def test_stored_rows_block_first_and_a_composite_key_clashes_only_as_a_whole(spark):

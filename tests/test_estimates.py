@@ -51,7 +51,7 @@ def assert_frequent_hashtags(spark, folder: str) -> None:
     for tag, estimate, total_uses in reported:
         assert total_uses == total
         assert uses[tag] >= 0.004 * total
-        assert abs(estimate - uses[tag]) <= 0.0005 * total
+        assert estimate == uses[tag]
 
 
 @every_input
@@ -59,6 +59,6 @@ def test_frequent_hashtags(spark, request, tables):
     assert_frequent_hashtags(spark, request.getfixturevalue(tables))
 
 
-def test_a_tag_exactly_at_the_share_is_found_among_more_tags_than_the_sketch_holds(spark, make_input):
+def test_a_tag_exactly_at_the_share_is_found_among_many_rare_ones(spark, make_input):
     tags = ["#edge"] * 500 + ["#below"] * 399 + [f"#rare{number}" for number in range(99_101)]
     assert_frequent_hashtags(spark, make_input(post=[post(number, hashtags=[tag]) for number, tag in enumerate(tags)]))
