@@ -17,8 +17,8 @@ from tablekeep.plans.rental.catalog_loads import CATALOG_LANGUAGE, VALID_OFFER
 from tablekeep.sources.literals import literal_rows
 from tablekeep.sources.tables import Tables
 
-# The rental periods and prices at which premium films are offered.
-PREMIUM_TERMS = ((7, Decimal("4.99")), (14, Decimal("9.99")), (21, Decimal("19.99")))
+# The rental periods and prices of the bargain shelf.
+BARGAIN_TERMS = ((3, Decimal("0.99")), (5, Decimal("0.99")), (6, Decimal("2.99")))
 
 
 def price_list(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def films_with_rating(spark: SparkSession, input_dir: str, ratings: Sequence[str
 
 
 def films_on_terms(
-    spark: SparkSession, input_dir: str, terms: Sequence[tuple[int, Decimal]] = PREMIUM_TERMS
+    spark: SparkSession, input_dir: str, terms: Sequence[tuple[int, Decimal]] = BARGAIN_TERMS
 ) -> DataFrame:
     """The films whose rental period and price are one of some pairs."""
     wanted = literal_rows(spark, terms, "rental_duration int, rental_rate decimal(18,2)")

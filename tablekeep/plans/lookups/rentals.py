@@ -41,11 +41,11 @@ def films_in_stock(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def stock_by_rating(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every store with one column per rating that counts its copies, 0 where it has none."""
+    """Every store with one column per rating that counts its copies, in any capitalisation; 0 for none."""
     tables = Tables(spark, input_dir)
     ratings = list(views.AUDIENCE_AGES)
     stock = tables["inventory"].groupBy("store_id", "film_id").count().join(tables["film"], "film_id")
-    wide = stock.groupBy("store_id").pivot("rating", ratings).sum("count")
+    wide = stock.withColumn("rating", F.upper("rating")).groupBy("store_id").pivot("rating", ratings).sum("count")
     names = [f"copies_{rating.lower().replace('-', '_')}" for rating in ratings]
     return tables["store"].select("store_id").join(wide, "store_id", "left").toDF("store_id", *names).fillna(0)
 

@@ -31,7 +31,10 @@ def writing_log(spark: SparkSession, input_dir: str) -> DataFrame:
 def single_line_posts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every post's whole content with a space for each line break, for formats that have one record per line."""
     posts = Tables(spark, input_dir)["post"].select("post_id", "content").distinct()
-    return posts.withColumn("content", F.replace("content", F.lit("\n"), F.lit(" ")))
+    content = F.col("content")
+    for line_break in ("\r\n", "\r", "\n"):
+        content = F.replace(content, F.lit(line_break), F.lit(" "))
+    return posts.withColumn("content", content)
 
 
 def comment_lengths(spark: SparkSession, input_dir: str) -> DataFrame:

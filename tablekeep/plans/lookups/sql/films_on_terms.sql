@@ -1,3 +1,3 @@
 SELECT film_id, title, rental_duration, rental_rate
 FROM film
-WHERE (rental_duration, rental_rate) IN ((7, 4.99), (14, 9.99), (21, 19.99))
+WHERE (rental_duration, rental_rate) IN ((3, 0.99), (5, 0.99), (6, 2.99))

@@ -1 +1 @@
-SELECT DISTINCT post_id, translate(content, chr(10), ' ') AS content FROM post
+SELECT DISTINCT post_id, regexp_replace(content, '\r\n?|\n', ' ', 'g') AS content FROM post
