@@ -26,6 +26,13 @@ def _reader(parameter: inspect.Parameter) -> Callable[[str], object]:
     return json.loads
 
 
+def _default(parameter: inspect.Parameter) -> object:
+    """The run time is the present. A job that can do without one finds it itself, and so can resume a stopped run."""
+    if not parameter.name.endswith("run_time"):
+        return parameter.default
+    return None if parameter.annotation == datetime | None else datetime.now()
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tablekeep", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
@@ -37,7 +44,7 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--save", metavar="FOLDER", help="write the returned rows to a new Parquet folder")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             option = f"--{parameter.name.replace('_', '-')}"
-            default = datetime.now() if parameter.name == "run_time" else parameter.default
+            default = _default(parameter)
             if parameter.annotation is bool:
                 command.add_argument(option, action="store_true")
             else:

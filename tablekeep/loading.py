@@ -4,17 +4,61 @@ The steps share a column `reason`, which is null until one of them refuses the r
 are kept, with that reason, in a table of their own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekeep.operators.changes import conform, fill_defaults, with_new_ids
 from tablekeep.operators.integrity import first_broken, row_rules
-from tablekeep.operators.joins import flag_matching, skew_join
+from tablekeep.operators.joins import skew_join, stack
+from tablekeep.session import run_together
+from tablekeep.sources.scratch import materialize
 from tablekeep.specs import TableSpec
 from tablekeep.warehouse import Warehouse
 
 
+def insert(
+    db: Warehouse, name: str, offered: DataFrame, order: str, lookups: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """Insert rows that bring no id, as the table's declaration prescribes, skipping those that cannot get in.
+
+    `order` is a further column that numbers the offered rows. A column that is null or left out gets its
+    default. `lookups` has, for a foreign key that the rows give in the sender's terms, each such value once
+    with the `stored_id` it stands for. A row is refused if it breaks a rule or has no parent, and then, key by
+    key, if a stored or earlier row has its natural key or one of its unique keys. The others get ids above all
+    stored ones, in `order`. Returns every offered row with its `reason`, or with its id if it has none.
+    """
+    spec, stored = db.spec(name), db[name]
+    generated = [field.name for field in spec.fields if field.generated]
+    if len(generated) != 1 or generated[0] in offered.columns or order in spec.columns:
+        raise ValueError(f"{name} needs one generated column, which the rows must lack, and no column named {order}")
+    rows = conform(fill_defaults(offered, spec, db.run_time), spec, db.run_time, keep=[order]).drop(*generated)
+    rows = screen(rows, spec)
+    for link in spec.foreign_keys:
+        known = db[link.parent].select(link.parent_column, link.parent_column).toDF(link.column, "stored_id")
+        if link.column in offered.columns:
+            rows = skew_join(rows, (lookups or {}).get(link.column, known), [link.column], "left")
+            rows = refuse(rows, F.isnotnull(link.column) & F.isnull("stored_id"), f"{link.column}_unknown")
+            rows = rows.withColumn(link.column, F.col("stored_id")).drop("stored_id")
+    clashes = {spec.natural_key: "duplicate"} | {key: f"{'_'.join(key)}_taken" for key in spec.unique_keys}
+    for key in filter(None, clashes):
+        keyed = materialize(_keyed(rows, key))
+        rows = refuse_taken(keyed, _keyed(stored, key), ["_key"], order, clashes[key]).drop("_key")
+    rows = materialize(rows)
+    new = with_new_ids(passed(rows), stored, generated[0], [order])
+    with db.transaction():
+        run_together(db.spark, [partial(db.append, name, new), partial(set_aside, db, f"{name}_insert", rows, [order])])
+    return stack([new, rows.dropna(subset=["reason"])])
+
+
+def _keyed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add `_key`, a SHA-256 that stands for the key, so that long texts are not compared. Null if any part is."""
+    parts = (F.sha2(F.col(column).cast("string"), 256) for column in key)
+    return rows.withColumn("_key", F.unhex(F.sha2(F.concat(*parts), 256)))
+
+
 def screen(offered: DataFrame, spec: TableSpec) -> DataFrame:
     """Add `reason`: the first rule on required columns, lengths or checks that the row breaks."""
     return offered.withColumn("reason", first_broken(row_rules(spec, offered.columns)))
@@ -26,23 +70,24 @@ def refuse(rows: DataFrame, condition: Column, reason: str) -> DataFrame:
 
 
 def refuse_unknown(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:
-    """Refuse, as `<column>_unknown`, the rows whose `column` does not occur in `parents`."""
-    flagged = flag_matching(rows, parents, [column], "_known")
-    return refuse(flagged, ~F.col("_known"), f"{column}_unknown").drop("_known")
+    """Refuse, as `<column>_unknown`, the rows whose `column` is not in `parents`, which hold each value once."""
+    flagged = skew_join(rows, parents.select(column, F.lit(True).alias("_known")), [column], "left")
+    return refuse(flagged, F.isnull("_known"), f"{column}_unknown").drop("_known")
 
 
 def refuse_taken(rows: DataFrame, stored: DataFrame, key: Sequence[str], id_column: str, reason: str) -> DataFrame:
-    """Refuse the rows whose key belongs to another id: a stored one, or else the lowest not yet refused."""
-    claims = passed(rows).select(*key, id_column, F.lit(False).alias("_stored"))
-    claims = claims.unionByName(stored.select(*key, id_column, F.lit(True).alias("_stored")))
-    owner = F.coalesce(F.min(F.when(F.col("_stored"), F.col(id_column))), F.min(id_column))
-    contested = (
-        claims.groupBy(*key)
-        .agg(owner.alias("_owner"), (F.min(id_column) < F.max(id_column)).alias("_contested"))
-        .where("_contested")
-        .drop("_contested")
-    )
-    return refuse(skew_join(rows, contested, key, "left"), F.col("_owner") != F.col(id_column), reason).drop("_owner")
+    """Refuse the rows whose key belongs to another id: a stored one, or else the lowest not yet refused.
+
+    If the stored rows have no `id_column`, none of them is taken for an offered row that comes again.
+    """
+    stored_claims = stored.select(*key, *{id_column}.intersection(stored.columns), F.lit(True).alias("_stored"))
+    claims = stack([passed(rows).select(*key, id_column, F.lit(False).alias("_stored")), stored_claims])
+    is_stored, claimant = F.col("_stored"), F.col(id_column)
+    owner = F.when(F.bool_or(is_stored), F.min(F.when(is_stored, claimant))).otherwise(F.min(claimant))
+    rivals = (F.min(claimant) < F.max(claimant)) | F.count(claimant).between(1, F.count("*") - 1)
+    contested = claims.groupBy(*key).agg(owner.alias("_owner"), rivals.alias("_contested")).where("_contested")
+    taken = F.col("_contested") & ~F.col("_owner").eqNullSafe(claimant)
+    return refuse(skew_join(rows, contested, key, "left"), taken, reason).drop("_owner", "_contested")
 
 
 def passed(rows: DataFrame) -> DataFrame:

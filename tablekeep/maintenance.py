@@ -1,34 +1,30 @@
 """Looking after stored tables: measuring, compacting, deleting, and adding a rule or a column."""
 
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablekeep.functions.text import size_label
 from tablekeep.functions.values import or_zero
-from tablekeep.operators.cascade import delete_cascade
+from tablekeep.operators.cascade import Effect, delete_cascade
 from tablekeep.operators.integrity import IntegrityError, breaks, enforce
 from tablekeep.operators.joins import stack
 from tablekeep.session import run_together
 from tablekeep.sources import files
-from tablekeep.sources.parquet import read_folders
+from tablekeep.sources.parquet import Written, data_files
 from tablekeep.sources.tables import Tables
 from tablekeep.specs import LOAD_TIME, Check, Field
 from tablekeep.warehouse import Warehouse
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# A file is left alone if its size is within this factor of the target.
+SIZE_TOLERANCE = 2
 AUDIT_FIELD = Field("record_ts", "timestamp_ntz", required=True, default=LOAD_TIME)
 
 
-def file_sizes(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The `path` and `length` of each data file beneath `paths`. No file is opened."""
-    if not paths:
-        return read_folders(spark, "path string, length bigint", [])
-    return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).select("path", "length")
-
-
 def row_counts(tables: Tables, names: Iterable[str]) -> DataFrame:
     """One row per `table_name` with its `row_count`."""
     return stack(tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name in names)
@@ -36,7 +32,7 @@ def row_counts(tables: Tables, names: Iterable[str]) -> DataFrame:
 
 def footprint(tables: Tables, names: Sequence[str]) -> DataFrame:
     """One row per table with its rows, data files, bytes and a readable size."""
-    sizes = [file_sizes(tables.spark, tables.paths(name)).withColumn("table_name", F.lit(name)) for name in names]
+    sizes = [data_files(tables.spark, tables.paths(name)).withColumn("table_name", F.lit(name)) for name in names]
     return (
         stack([row_counts(tables, names), *sizes])
         .groupBy("table_name")
@@ -51,68 +47,86 @@ def footprint(tables: Tables, names: Sequence[str]) -> DataFrame:
 
 def fingerprint(rows: DataFrame) -> tuple:
     """The row count and a checksum of all values that does not depend on the order of the rows."""
+    return tuple(rows.agg(*_checksums(rows.columns)).first())
+
+
+def _checksums(columns: Sequence[str]) -> list[Column]:
     # Spark's hashes skip nulls, so which columns are null is hashed as well.
-    row_hash = F.xxhash64(*rows.columns, *(F.isnull(column) for column in rows.columns))
-    return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20,0)"))).first())
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    return [F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(20,0)")).alias("checksum")]
 
 
 def compact(db: Warehouse, name: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Merge the small files of each partition of a table into files of about `target_bytes`.
+    """Bring the files of each partition of a table to about `target_bytes`.
 
-    This needs no shuffle, and folders whose files average half that size are left alone, so the work
-    follows what was added since the last time. The new files replace the old only after they were
-    read back with the same content.
+    Small files are merged without a shuffle, and far too large ones are split in their order. All others
+    are left alone, so the work follows what was added since the last time. A table of the source is
+    written here once. The new files replace the old only after they were read back with the same content.
     """
-    with db.transaction(verify=False):
-        if not db.stores(name):
-            db.replace(name, db[name])
-        partitions = db.partitions(name).items()
-        run_together(db.spark, [partial(_compact_partition, db, name, *entry, target_bytes) for entry in partitions])
-
-
-def _compact_partition(
-    db: Warehouse, name: str, partition: tuple[str, str] | None, paths: list[str], target_bytes: int
-) -> None:
-    # The folders of one partition all lie at the same depth.
-    folder = F.substring_index("path", "/", paths[0].count("/") + 1).alias("folder")
-    sizes = file_sizes(db.spark, paths).groupBy(folder).agg(F.count("*").alias("files"), F.sum("length").alias("size"))
-    small = sizes.where(F.col("size") / F.col("files") < target_bytes / 2).collect()
-    wanted = max(1, round(sum(row.size for row in small) / target_bytes))
-    if sum(row.files for row in small) <= wanted:
-        return
-    folders = [row.folder for row in small]
-    rows = db.read(name, folders)
-    layout = {partition[0]: F.lit(partition[1])} if partition else None
-
-    def rewritten() -> tuple:
-        return fingerprint(db.replace_folders(name, folders, rows.coalesce(wanted), layout).rows)
+    sizes = data_files(db.spark, db.paths(name)).withColumn("large", F.col("length") > target_bytes * SIZE_TOLERANCE)
 
-    before, after = run_together(db.spark, [partial(fingerprint, rows), rewritten])
-    if before != after:
-        raise IntegrityError(f"compacting {name} would change its rows")
+    def file_count(total_bytes: int) -> int:
+        return max(1, round(total_bytes / target_bytes))
 
-
-def obsolete_folders(tables: Tables) -> list[str]:
-    """The folders of stored tables that their present version no longer uses, or never came to use.
+    with db.transaction(verify=False):
+        if not db.stores(name):
+            total, split = sizes.agg(or_zero(F.sum("length")), F.bool_or("large")).first()
+            _rewrite(db[name], file_count(total), split, partial(db.replace, name))
+            return
+        misfits, rewrites = defaultdict(dict), []
+        for file in sizes.where(F.col("large") | (F.col("length") < target_bytes / SIZE_TOLERANCE)).collect():
+            misfits[db.partition_of(file.path), file.large][file.path] = file.length
+        for (partition, split), lengths in misfits.items():
+            wanted = file_count(sum(lengths.values()))
+            if wanted != len(lengths):
+                layout = {partition[0]: F.lit(partition[1])} if partition else None
+                store = partial(db.replace_folders, name, lengths, layout=layout)
+                rewrites.append(partial(_rewrite, db.read(name, lengths), wanted, split, store))
+        run_together(db.spark, rewrites)
+
+
+def _rewrite(rows: DataFrame, file_count: int, split: bool, store: Callable[[DataFrame], Written]) -> None:
+    """Store the rows of some files as `file_count` new ones, and compare what went in with what reads back."""
+    if split:
+        placed = rows.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
+        dealt = placed.repartitionByRange(file_count, "_place").sortWithinPartitions("_place").drop("_place")
+    else:
+        dealt = rows.coalesce(file_count)
+    passing = Observation()
+    written = store(dealt.observe(passing, *_checksums(rows.columns)))
+    if fingerprint(written.rows) != (passing.get["rows"], passing.get["checksum"]):
+        raise IntegrityError(f"the files in {written.folder} do not read back as the rows that were written")
+
+
+def obsolete_files(tables: Tables) -> DataFrame:
+    """The `path` and `length` of the stored tables' files that are no longer used, or never came to be.
 
     Removing them frees their space. That is left to the operator, who knows whether a reader of an
     older version or a writer is still at work.
     """
-    obsolete = []
-    for name in tables.manifest.folders:
-        home, used = f"{tables.folder}/{name}", set(tables.paths(name))
-        partly_used = {path.rpartition("/")[0] for path in used}
-        for parent in {home, *partly_used}:
-            inside = {f"{parent}/{folder}" for folder in files.subfolders(tables.spark, parent)}
-            obsolete += inside - used - partly_used
-    return sorted(obsolete)
+    spark, names = tables.spark, list(tables.manifest.folders)
+    homes = [home for name in names if files.exists(spark, home := f"{tables.folder}/{name}")]
+    used = data_files(spark, [path for name in names for path in tables.paths(name)])
+    return data_files(spark, homes).select("path", "length").join(used, "path", "left_anti")
 
 
 def delete_rows(db: Warehouse, name: str, condition: Column) -> dict[str, DataFrame]:
     """Delete rows as the declared foreign keys prescribe, and return the removed keys by table."""
-    cascade = delete_cascade(db, db.declared(), name, condition)
-    db.replace_all(cascade.kept)
-    return cascade.removed
+    return store_effects(db, delete_cascade(db, db.declared(), name, condition))
+
+
+def store_effects(db: Warehouse, effects: Mapping[str, Effect]) -> dict[str, DataFrame]:
+    """Carry out a cascading delete in all its tables together, and return the removed keys by table.
+
+    Raises `IntegrityError` if a restricting key still points at a deleted row.
+    """
+    if blocking := [name for name, effect in effects.items() if effect.rows_blocking]:
+        raise IntegrityError(f"{' and '.join(blocking)} still points at the rows to delete")
+    # The cascade has followed every link, so none can dangle.
+    with db.transaction(verify=False):
+        for turn in range(max(len(effect.changes) for effect in effects.values())):
+            db.change_all({name: effect.changes[turn] for name, effect in effects.items() if effect.changes[turn:]})
+    return {name: effect.removed for name, effect in effects.items() if effect.removed is not None}
 
 
 def add_check(db: Warehouse, name: str, check: Check) -> None:

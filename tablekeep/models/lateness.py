@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablekeep.functions.times import add_days, instant
 from tablekeep.functions.values import or_zero
+from tablekeep.operators.joins import skew_join
 from tablekeep.plans.rental import views
 from tablekeep.sources.literals import literal_rows
 from tablekeep.sources.scratch import materialize, snapshot
@@ -43,7 +44,8 @@ def _training_cells(rated: DataFrame, customers: DataFrame) -> DataFrame:
     Each example is left out of its own customer's record, as a rental to be scored is.
     """
     habit = _habit(F.col("excess") - F.col("own_excess"), F.col("rentals") - 1)
-    return rated.join(customers, "customer_id").groupBy("late_share", habit.alias("habit"), "weekday", "late").count()
+    examples = skew_join(rated, customers, ["customer_id"])
+    return examples.groupBy("late_share", habit.alias("habit"), "weekday", "late").count()
 
 
 def train(db: Warehouse, examples: DataFrame) -> None:
@@ -71,9 +73,9 @@ def score(db: Warehouse, rentals: DataFrame) -> DataFrame:
     """Add the saved model's `probability`, from `customer_id`, `rental_date` and `rental_duration` alone."""
     saved = db.noted(MODEL_NOTE)
     model = LogisticRegressionModel.load(f"{db.folder}/{saved['path']}")
+    rated = rentals.join(db["lateness_by_period"], "rental_duration", "left")
     described = (
-        rentals.join(db["lateness_by_period"], "rental_duration", "left")
-        .join(db["lateness_by_customer"], "customer_id", "left")
+        skew_join(rated, db["lateness_by_customer"], ["customer_id"], "left")
         .fillna(saved["late_share"], ["late_share"])
         .withColumns({"habit": _habit(F.col("excess"), F.col("rentals")), "weekday": F.weekday("rental_date")})
         .withColumn("features", _features())

@@ -1,6 +1,6 @@
 """Inserts, updates and deletes as functions from rows to rows. Writing the outcome is a separate step."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablekeep.functions.values import is_true
 from tablekeep.operators.integrity import has_null
-from tablekeep.operators.joins import matching, not_matching
+from tablekeep.operators.joins import matching, not_matching, optional_join
 from tablekeep.operators.ranking import first_per_key, highest
 from tablekeep.operators.sequences import number_rows
 from tablekeep.specs import LOAD_TIME, Field, TableSpec
@@ -23,10 +23,15 @@ class Deletion(NamedTuple):
 
 
 class Update(NamedTuple):
-    """A whole table after an update, and the rows that it touched with their new values."""
+    """A whole table after an update, the rows that it touched with their new values, and the `columns` it set."""
 
     table: DataFrame
     changed: DataFrame
+    columns: Collection[str]
+
+
+# An update or delete that treats each row on its own, so that it can be applied to any part of a table.
+Change = Callable[[DataFrame], Update | Deletion]
 
 
 def absent_rows(
@@ -70,8 +75,8 @@ def fill_defaults(rows: DataFrame, spec: TableSpec, run_time: datetime) -> DataF
     return rows.withColumns({name: F.coalesce(name, value) for name, value in defaults.items() if name in rows.columns})
 
 
-def conform(rows: DataFrame, spec: TableSpec, run_time: datetime) -> DataFrame:
-    """Exactly the table's columns, in its order and types, with fixed-width text padded.
+def conform(rows: DataFrame, spec: TableSpec, run_time: datetime, keep: Sequence[str] = ()) -> DataFrame:
+    """The table's columns, in its order and types, with fixed-width text padded, and no others but `keep`.
 
     A column that `rows` omits gets its default or null; a null that is given stays null. Text is
     never cut short, so an overlong value still breaks its rule.
@@ -84,13 +89,20 @@ def conform(rows: DataFrame, spec: TableSpec, run_time: datetime) -> DataFrame:
         if field.padded:
             value = f"rpad({value}, greatest(length({value}), {field.max_length}))"
         columns.append(f"{value} AS `{field.name}`")
-    return rows.selectExpr(*columns)
+    return rows.selectExpr(*columns, *keep)
 
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> Update:
     """Set columns where `condition` is true. The condition and all values see the row as it was."""
     chosen = {column: F.when(condition, value).otherwise(F.col(column)) for column, value in values.items()}
-    return Update(rows.withColumns(chosen), rows.where(condition).withColumns(chosen))
+    return Update(rows.withColumns(chosen), rows.where(condition).withColumns(chosen), list(values))
+
+
+def update_matching(rows: DataFrame, news: DataFrame, key: Sequence[str], values: Mapping[str, Column]) -> Update:
+    """Set columns of the rows whose key is in `news`, which holds a key once and whose columns `values` may use."""
+    joined = optional_join(rows, news.withColumn("_matched", F.lit(True)), key)
+    table, changed, columns = update_where(joined, F.col("_matched"), values)
+    return Update(table.select(*rows.columns), changed.select(*rows.columns), columns)
 
 
 def delete_where(rows: DataFrame, condition: Column) -> Deletion:
@@ -102,12 +114,15 @@ def delete_matching(
     rows: DataFrame, doomed: DataFrame, key: Sequence[str], condition: Column | None = None
 ) -> Deletion:
     """Remove the rows whose key is in `doomed` and that meet `condition`. The others bypass the join."""
-    if condition is None:
-        return Deletion(not_matching(rows, doomed, key), matching(rows, doomed, key))
-    safe, exposed = delete_where(rows, condition)
+    safe, exposed = delete_where(rows, ~has_null(key) if condition is None else ~has_null(key) & condition)
     return Deletion(safe.unionByName(not_matching(exposed, doomed, key)), matching(exposed, doomed, key))
 
 
+def delete_ids(rows: DataFrame, doomed: DataFrame, key: Sequence[str]) -> Deletion:
+    """Remove the rows whose `key`, which few rows share and none lacks, is in `doomed`."""
+    return Deletion(*(rows.join(doomed, list(key), how).select(*rows.columns) for how in ("left_anti", "left_semi")))
+
+
 def merge(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Lay a batch over a table; each holds a null-free key at most once.
 

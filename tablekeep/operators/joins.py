@@ -2,12 +2,18 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekeep.functions.values import is_true
 
+# A batch's ids are summed up in cells on a logarithmic scale, about 22,000 for all 64-bit numbers,
+# and those in a few ranges.
+CELLS_PER_LOG_UNIT = 256
+ID_RANGES = 16
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats kept. Columns are matched by name and null where a frame lacks them."""
@@ -39,6 +45,15 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     return _forget_partitioning(joined, dict.fromkeys(rows.columns + joined.columns), keys)
 
 
+def optional_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `skew_join` on keys that are often null. Such rows go around the join and are not shuffled.
+
+    `rows` is read twice, so it should come straight from files.
+    """
+    is_null = reduce(or_, map(F.isnull, keys))
+    return stack([skew_join(rows.where(~is_null), other, keys, "left"), rows.where(is_null)])
+
+
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in `other`, each once. Null matches nothing."""
     return skew_join(rows, other.select(*keys).distinct(), keys, "left_semi")
@@ -56,12 +71,22 @@ def flag_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag:
 
 
 def within_range(table: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
-    """The part of a table between a batch's lowest and highest id, which is all that the batch can match.
+    """The part of a table in a few ranges that cover a batch's ids, which is all that the batch can match.
 
     Where ids follow arrival, the scan then skips most of a long history by the files' own statistics.
     """
-    low, high = batch.agg(F.min(id_column), F.max(id_column)).first()
-    return table.where(F.col(id_column).between(F.lit(low), F.lit(high)))
+    return table.where(id_ranges(batch, id_column))
+
+
+def id_ranges(batch: DataFrame, id_column: str) -> Column:
+    """A condition that all of a batch's ids meet. It leaves out the widest gaps, so stray ids cost little."""
+    ids = F.col(id_column)
+    cell = F.floor(F.asinh(ids) * CELLS_PER_LOG_UNIT)
+    cells = sorted(row[1:] for row in batch.where(ids.isNotNull()).groupBy(cell).agg(F.min(ids), F.max(ids)).collect())
+    by_gap = sorted(range(1, len(cells)), key=lambda at: cells[at - 1][1] - cells[at][0])
+    cuts = sorted({0, *by_gap[: ID_RANGES - 1], len(cells)})
+    ranges = (ids.between(cells[first][0], cells[stop - 1][1]) for first, stop in zip(cuts, cuts[1:], strict=False))
+    return reduce(or_, ranges, F.lit(False))
 
 
 def fold_case(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

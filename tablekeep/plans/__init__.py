@@ -8,3 +8,5 @@ from datetime import datetime
 
 # The moment that jobs take as "now" unless told otherwise; fixed, so that a run can be reproduced.
 RUN_TIME = datetime(2021, 6, 1)
+# The same for the jobs that follow on a first load.
+NEXT_RUN_TIME = datetime(2021, 6, 2)

@@ -1,50 +1,63 @@
-"""What it costs to create a table, delete from it, compact it and empty it."""
+"""The space that a table holds as it is created, deleted from, compacted and emptied."""
 
+from collections.abc import Callable
 from datetime import date
-from time import perf_counter
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekeep.functions.text import size_label
 from tablekeep.functions.times import instant
+from tablekeep.functions.values import or_zero
 from tablekeep.maintenance import compact, footprint
 from tablekeep.operators.changes import delete_where
-from tablekeep.operators.joins import stack
+from tablekeep.sources.literals import literal_rows
+from tablekeep.sources.parquet import data_files
 from tablekeep.sources.tables import Tables
 from tablekeep.warehouse import Warehouse
 
 TRIAL_TABLE = "lifecycle_trial"
 PAID_BEFORE = date(2017, 9, 1)
+SIZE_DDL = "row_count bigint, file_count bigint, total_bytes bigint, disk_bytes bigint"
 
 
-def measure_lifecycle(db: Warehouse, rows: DataFrame, doomed: Column) -> DataFrame:
-    """Take a trial table of `rows` through each stage; return its seconds and the table's size after it."""
+def lifecycle_stages(db: Warehouse, rows: DataFrame, doomed: Column) -> dict[str, Callable[[], object]]:
+    """The stages of a trial table of `rows`, in their order. All but the delete free the space of replaced files."""
 
     def create() -> None:
         db.drop(TRIAL_TABLE)
         db.create_as(TRIAL_TABLE, rows)
 
-    stages = {
-        "create": create,
-        "delete": lambda: db.replace(TRIAL_TABLE, delete_where(db[TRIAL_TABLE], doomed).kept),
-        "compact": lambda: compact(db, TRIAL_TABLE),
-        "recreate": create,
-        "truncate": lambda: db.truncate(TRIAL_TABLE),
-    }
-    measured = []
-    for number, (stage, change) in enumerate(stages.items(), start=1):
-        started = perf_counter()
+    def reclaiming(change: Callable[[], object]) -> None:
         with db.transaction():
             change()
-        labels = {"stage_no": number, "stage": stage, "seconds": perf_counter() - started}
-        size = footprint(db, [TRIAL_TABLE]).drop("table_name")
-        measured.append(size.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*"))
-    return stack(measured)
+        db.reclaim()
+
+    return {
+        "create": partial(reclaiming, create),
+        "delete": partial(db.change, TRIAL_TABLE, partial(delete_where, condition=doomed)),
+        "compact": partial(reclaiming, partial(compact, db, TRIAL_TABLE)),
+        "recreate": partial(reclaiming, create),
+        "truncate": partial(reclaiming, partial(db.truncate, TRIAL_TABLE)),
+    }
+
+
+def trial_size(db: Warehouse) -> dict[str, int]:
+    """The trial table's rows, files and bytes, and the `disk_bytes` of its folder, replaced files included."""
+    on_disk = data_files(db.spark, [f"{db.folder}/{TRIAL_TABLE}"]).agg(or_zero(F.sum("length"))).scalar()
+    size = footprint(db, [TRIAL_TABLE]).select("row_count", "file_count", "total_bytes", on_disk.alias("disk_bytes"))
+    return size.first().asDict()
 
 
 def bulk_delete_lifecycle(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, paid_before: date = PAID_BEFORE
 ) -> DataFrame:
     """On a copy of the payments, compare deleting the old ones and compacting the rest with emptying it."""
-    payments = Tables(spark, input_dir)["payment"]
-    return measure_lifecycle(Warehouse(spark, output_dir), payments, F.col("payment_date") < instant(paid_before))
+    db, doomed = Warehouse(spark, output_dir), F.col("payment_date") < instant(paid_before)
+    sizes = []
+    for stage, change in lifecycle_stages(db, Tables(spark, input_dir)["payment"], doomed).items():
+        change()
+        sizes.append((len(sizes) + 1, stage, *trial_size(db).values()))
+    measured = literal_rows(spark, sizes, f"stage_no int, stage string, {SIZE_DDL}")
+    return measured.withColumn("size_label", size_label(F.col("disk_bytes")))

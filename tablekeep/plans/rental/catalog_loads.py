@@ -6,6 +6,7 @@ at, so that no new row adopts a dangling link.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tablekeep.functions.times import instant
 from tablekeep.functions.values import or_zero
 from tablekeep.loading import passed, screen, set_aside
-from tablekeep.operators.changes import absent_rows, update_where, with_new_ids
+from tablekeep.operators.changes import absent_rows, update_matching, with_new_ids
 from tablekeep.operators.joins import flag_matching, fold_case, matching, resolve_ids, skew_join, stack
 from tablekeep.operators.ranking import latest_per_key, lowest
 from tablekeep.plans import RUN_TIME
@@ -183,8 +184,7 @@ def update_film_terms(
         "rental_duration": F.col("new_duration"),
         "last_update": instant(run_time),
     }
-    with db.transaction():
-        db.replace("film", update_where(films.join(changes, "film_id", "left"), F.isnotnull("feed_id"), values).table)
+    db.change("film", partial(update_matching, news=changes, key=["film_id"], values=values))
     return stamped(db, changes)
 
 

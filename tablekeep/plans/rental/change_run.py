@@ -18,6 +18,7 @@ from tablekeep.plans.rental.trial_bookings import (
     remove_trial_rentals,
     rename_most_active,
 )
+from tablekeep.runs import Run
 from tablekeep.session import run_together
 from tablekeep.sources.literals import literal_rows
 from tablekeep.warehouse import Warehouse
@@ -73,24 +74,21 @@ def _read_back(db: Warehouse, name: str, effect: Effect, before: DataFrame, chan
 def _run_step(db: Warehouse, step: Step) -> list[tuple[str, int, int]]:
     before = {name: db[name] for name in ROW_KEYS}
     checks = [partial(_read_back, db, name, step.effect, before[name], rows) for name, rows in step.apply(db).items()]
-    return run_together(db.spark, checks)
+    return run_together(db.spark, [db.verify, *checks])[1:]
 
 
 def run_catalog_changes(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = RUN_TIME
 ) -> DataFrame:
     """Load films, actors, cast and copies, name a test customer, book trial rentals and purge them.
 
     Each step is read back and then published together with its outcome, so it happens wholly or not
-    at all. Starting again with the same folders and `run_time` skips the finished steps.
-    Returns the rows changed and the rows held, per step and table.
+    at all. Starting again with the same folders skips the finished steps if `run_time` is the same, or
+    is None and the last run is unfinished. Returns the rows changed and the rows held, per step and table.
     """
-    db = Warehouse(spark, output_dir, input_dir, run_time)
-    summary = []
+    db = Warehouse(spark, output_dir, input_dir)
+    run, summary = Run(db, f"catalog changes from {db.manifest.source}", run_time), []
     for number, step in enumerate(STEPS, start=1):
-        mark = f"catalog changes from {db.manifest.source} at {run_time.isoformat()}, step {number}"
-        if db.noted(mark) is None:
-            with db.transaction():
-                db.note(mark, _run_step(db, step))
-        summary += [(number, *line) for line in db.noted(mark)]
+        lines = run.step(f"step {number}", partial(_run_step, db, step), last=number == len(STEPS))
+        summary += [(number, *line) for line in lines]
     return literal_rows(spark, summary, "step_no int, table_name string, rows_changed bigint, rows_after bigint")

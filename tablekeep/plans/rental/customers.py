@@ -8,6 +8,7 @@ from tablekeep.functions.values import MONEY_TOTAL, or_zero
 from tablekeep.operators.ranking import latest_per_key
 from tablekeep.operators.sequences import plan_slices, running_totals, successive_values
 from tablekeep.plans.rental import views
+from tablekeep.sources.scratch import materialize
 from tablekeep.sources.tables import Tables
 
 
@@ -44,15 +45,12 @@ def customer_ledger(spark: SparkSession, input_dir: str) -> DataFrame:
     """One statement per customer: rentals as charges and payments as credits, numbered, with the balance."""
     tables = Tables(spark, input_dir)
     place = ["entry_time", "is_payment", "entry_id"]
-
-    def entries(rentals: DataFrame, price: str) -> DataFrame:
-        charges = rentals.selectExpr("customer_id", "rental_date", "false", "rental_id", price)
-        credits = tables["payment"].selectExpr("customer_id", "payment_date", "true", "payment_id", "-amount")
-        return charges.union(credits).toDF("customer_id", *place, "amount")
-
-    # Where to cut a long statement does not depend on prices, so that pass skips their joins.
-    slicing = plan_slices(entries(tables["rental"], "0"), ["customer_id"], place)
-    priced = entries(views.rented_films(tables, "rental_rate", how="left"), "coalesce(rental_rate, 0)")
+    rentals = views.rented_films(tables, "rental_rate", how="left")
+    charges = rentals.selectExpr("customer_id", "rental_date", "false", "rental_id", "coalesce(rental_rate, 0)")
+    credits = tables["payment"].selectExpr("customer_id", "payment_date", "true", "payment_id", "-amount")
+    columns = ["customer_id", *place, "amount"]
+    priced = materialize(charges.toDF(*columns)).union(credits)
+    slicing = plan_slices(priced, ["customer_id"], place)
     return running_totals(priced, slicing, {"line_no": F.lit(1), "balance": F.col("amount")}).select(
         F.when(F.col("is_payment"), "payment").otherwise("rental").alias("entry_kind"),
         "entry_id",

@@ -56,7 +56,10 @@ def offered_films_cast(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def clear_film_feed(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Empty the feed once it is loaded, keeping its columns; return its number of rows before and after."""
+    """Empty the feed once it is loaded, keeping its columns; return its number of rows before and after.
+
+    Only the offers delivered so far go. A later delivery, in the same input folder or another, is seen.
+    """
     db = Warehouse(spark, output_dir, input_dir)
     before = db["film_feed"].agg(F.count("*").alias("rows_before"))
     with db.transaction():

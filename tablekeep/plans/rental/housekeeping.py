@@ -1,25 +1,31 @@
 """Keeping the rental tables in shape: removing doubles and old rows, building facts, compacting, measuring."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeep.functions.times import instant, month_start
 from tablekeep.functions.values import ascending, descending, is_true, money_total, or_zero
-from tablekeep.maintenance import TARGET_FILE_BYTES, compact, file_sizes, footprint
-from tablekeep.operators.changes import delete_matching, delete_where
+from tablekeep.maintenance import TARGET_FILE_BYTES, compact, footprint
+from tablekeep.operators.changes import delete_ids, delete_matching, delete_where
 from tablekeep.operators.integrity import unique_key_violations
-from tablekeep.operators.joins import stack, within_range
+from tablekeep.operators.joins import optional_join, stack, within_range
 from tablekeep.operators.sequences import number_rows
 from tablekeep.plans.rental import views
-from tablekeep.sources.schemas import INPUT_SCHEMAS
+from tablekeep.sources.parquet import data_files
 from tablekeep.sources.scratch import materialize
 from tablekeep.sources.tables import Tables
 from tablekeep.warehouse import Layout, Warehouse
 
 RETURNED_BEFORE = date(2017, 1, 1)
 NEWEST_PAYMENTS_FROM = date(2020, 1, 1)
+MAIN_TABLES = (
+    *("film", "person", "film_actor", "store", "inventory", "rental", "payment", "film_feed"),
+    *("user_account", "post", "post_comment", "user_action"),
+)
 
 
 def delete_double_payments(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,8 +37,7 @@ def delete_double_payments(spark: SparkSession, input_dir: str, output_dir: str
         .where("payment_id <> kept_payment_id")
         .select("payment_id", "rental_id", "amount", "payment_date", "kept_payment_id")
     )
-    with db.transaction():
-        db.replace("payment", payments.join(doubles, "payment_id", "left_anti"))
+    db.change("payment", partial(delete_ids, doomed=doubles, key=["payment_id"]))
     return doubles
 
 
@@ -42,10 +47,15 @@ def delete_old_rentals(
     """Delete the rentals returned before a date with all their payments, and account for them by month."""
     db = Warehouse(spark, output_dir, input_dir)
     rentals, payments = db["rental"], db["payment"]
-    is_old = is_true(F.col("return_date") < instant(returned_before))
-    kept, removed = delete_where(rentals, is_old)
-    db.replace_all({"rental": kept, "payment": delete_matching(payments, removed, ["rental_id"]).kept})
-    rental_rows = rentals.select("rental_date", is_old.alias("deleted"))
+    is_old = F.col("return_date") < instant(returned_before)
+    removed = rentals.where(is_old)
+    db.change_all(
+        {
+            "rental": partial(delete_where, condition=is_old),
+            "payment": partial(delete_matching, doomed=removed, key=["rental_id"]),
+        }
+    )
+    rental_rows = rentals.select("rental_date", is_true(is_old).alias("deleted"))
     payment_rows = views.paid_per_rental(payments).join(removed, "rental_id").select("rental_date", "payments", "paid")
     return (
         stack([rental_rows, payment_rows])
@@ -68,11 +78,8 @@ def _payment_facts(tables: Tables, payments: DataFrame) -> DataFrame:
     rentals = within_range(tables["rental"], payments, "rental_id").select("rental_id", "rental_date", "inventory_id")
     copies = views.copies(tables).join(tables["film"].select("film_id", "title"), "film_id", "left")
     own_columns = ["payment_id", "customer_id", "amount", "payment_date", F.year("payment_date").alias("payment_year")]
-    return (
-        payments.join(rentals, "rental_id", "left")
-        .join(copies, "inventory_id", "left")
-        .select(*own_columns, "rental_date", "film_id", "store_id", "title")
-    )
+    facts = optional_join(payments, rentals.join(copies, "inventory_id", "left"), ["rental_id"])
+    return facts.select(*own_columns, "rental_date", "film_id", "store_id", "title")
 
 
 def append_payment_facts(db: Warehouse, since: date) -> int:
@@ -106,7 +113,7 @@ def compact_payments(
 
     def files_by_year(size: str) -> DataFrame:
         year = F.regexp_extract("path", r".*/year=(-?\d+)/", 1).cast("int")
-        return file_sizes(spark, db.paths("payment")).select(year.alias("payment_year"), F.col("length").alias(size))
+        return data_files(spark, db.paths("payment")).select(year.alias("payment_year"), F.col("length").alias(size))
 
     small_files = files_by_year("size_before")
     compact(db, "payment", target_bytes)
@@ -139,9 +146,9 @@ def compact_table(
     return footprint(db, [table])
 
 
-def table_footprint(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The rows, data files and bytes of every input table, with a readable size."""
-    return footprint(Tables(spark, input_dir), list(INPUT_SCHEMAS))
+def table_footprint(spark: SparkSession, input_dir: str, tables: Sequence[str] = MAIN_TABLES) -> DataFrame:
+    """The rows, data files and bytes of each table, with a readable size."""
+    return footprint(Tables(spark, input_dir), tables)
 
 
 def sorted_film_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,22 +1,25 @@
 """The rental data as thirteen normalized tables, for SQL that expects a table per entity and per link."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeep.maintenance import row_counts
-from tablekeep.operators.ranking import first_per_key
 from tablekeep.operators.sequences import number_rows
 from tablekeep.plans.rental import views
 from tablekeep.plans.rental.views import NAME
-from tablekeep.sources.catalog import create_namespace, register_table
+from tablekeep.sources.catalog import use_namespace
+from tablekeep.sources.schemas import REQUIRED_COLUMNS, loose_links
 from tablekeep.sources.tables import Tables
+from tablekeep.specs import TableSpec
 from tablekeep.warehouse import Warehouse
 
 
 def normalized_tables(tables: Tables) -> dict[str, DataFrame]:
-    """Languages, categories, addresses and the three kinds of person split off into tables of their own."""
-    films = tables["film"]
-    listings = films.select("film_id", F.explode(F.array_compact("categories")).alias("name"))
+    """Languages, categories and the three kinds of person split off into tables of their own; each link once."""
+    films, casts = tables["film"], tables["film_actor"].groupBy("actor_id", "film_id")
+    listings = films.select("film_id", F.explode(F.array_distinct(F.array_compact("categories"))).alias("name"))
     categories = number_rows(listings.select("name").distinct(), ["name"], "category_id")
     return {
         "language": films.groupBy("language_id").agg(F.min("language_name").alias("name")),
@@ -24,23 +27,34 @@ def normalized_tables(tables: Tables) -> dict[str, DataFrame]:
         "film": films.drop("language_name", "categories"),
         "film_category": listings.join(categories, "name").select("film_id", "category_id"),
         "actor": views.people(tables, "actor").select("actor_id", *NAME, "last_update"),
-        "address": first_per_key(tables["store"], ["address_id"], ["store_id"]).drop("store_id"),
+        "film_actor": casts.agg(F.max("last_update").alias("last_update")),
         "store": tables["store"].select("store_id", "address_id"),
         "staff": views.people(tables, "staff").select("staff_id", *NAME, "store_id"),
         "customer": views.people(tables, "customer").select("customer_id", *NAME, "email", "address_id", "last_update"),
-        **{name: tables[name] for name in ("film_actor", "inventory", "rental", "payment")},
+        **{name: tables[name] for name in ("address", "inventory", "rental", "payment")},
     }
 
 
+def _declaration(name: str, rows: DataFrame) -> TableSpec:
+    """A column `<table>_id` is that table's key and elsewhere a link to it. A table of links has them as its key."""
+    ids = [column for column in rows.columns if column.endswith("_id")]
+    links = {column: column.removesuffix("_id") for column in ids if column != f"{name}_id"}
+    key = tuple(column for column in ids if column not in links) or tuple(links)
+    spec = TableSpec.from_schema(name, rows.schema).requiring(REQUIRED_COLUMNS.get(name, ("name", *NAME)))
+    return replace(spec, primary_key=key, foreign_keys=loose_links(links))
+
+
 def create_rental_schema(
     spark: SparkSession, input_dir: str, namespace: str = "rental", output_dir: str | None = None
 ) -> DataFrame:
-    """Store the normalized tables, register them in a namespace for `spark.sql`, and count their rows."""
-    db = Warehouse(spark, create_namespace(spark, namespace, output_dir))
+    """Store the normalized tables with their keys, select a namespace that shows them to SQL, and count their rows."""
+    db = Warehouse(spark, use_namespace(spark, namespace, output_dir))
     contents = normalized_tables(Tables(spark, input_dir))
-    db.create_all(contents)
-    for name in contents:
-        register_table(db, name, namespace)
+    with db.transaction():
+        for name, rows in contents.items():
+            db.alter(_declaration(name, rows))
+        db.replace_all(contents)
+        db.expose(namespace, contents)
     return row_counts(db, contents)
 
 

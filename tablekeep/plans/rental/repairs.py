@@ -1,19 +1,22 @@
 """One-off corrections and retirements in the rental tables."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeep.functions.times import instant
+from tablekeep.maintenance import store_effects
 from tablekeep.operators.cascade import clear_links, delete_cascade, dependants
-from tablekeep.operators.changes import delete_where, update_where
+from tablekeep.operators.changes import delete_ids, delete_where, update_matching, update_where
 from tablekeep.operators.integrity import breaks, enforce
-from tablekeep.operators.joins import flag_matching, skew_join, stack
+from tablekeep.operators.joins import flag_matching
 from tablekeep.plans import RUN_TIME
 from tablekeep.plans.rental import rules, views
 from tablekeep.plans.rental.quality import double_entries
 from tablekeep.plans.rental.reports import REVENUE_SINCE
+from tablekeep.sources.literals import literal_rows
 from tablekeep.sources.scratch import materialize
 from tablekeep.warehouse import Warehouse
 
@@ -24,10 +27,8 @@ def swap_reversed_rental_dates(
     """Exchange the two times of each rental that came back before it began; return those rentals as corrected."""
     db = Warehouse(spark, output_dir, input_dir)
     swapped = {"rental_date": F.col("return_date"), "return_date": F.col("rental_date")}
-    update = update_where(db["rental"], breaks(rules.RETURN_AFTER_START), {**swapped, "last_update": instant(run_time)})
-    with db.transaction():
-        db.replace("rental", update.table)
-    return update.changed
+    values = swapped | {"last_update": instant(run_time)}
+    return db.change("rental", partial(update_where, condition=breaks(rules.RETURN_AFTER_START), values=values))
 
 
 def normalise_ratings(
@@ -36,10 +37,9 @@ def normalise_ratings(
     """Put known ratings that are in the wrong case into upper case, and count the corrected films per rating."""
     db = Warehouse(spark, output_dir, input_dir)
     miscased = breaks(rules.KNOWN_RATING) & F.upper("rating").isin(*views.AUDIENCE_AGES)
-    update = update_where(db["film"], miscased, {"rating": F.upper("rating"), "last_update": instant(run_time)})
-    with db.transaction():
-        db.replace("film", update.table)
-    return update.changed.groupBy("rating").agg(F.count("*").alias("films_corrected"))
+    values = {"rating": F.upper("rating"), "last_update": instant(run_time)}
+    corrected = db.change("film", partial(update_where, condition=miscased, values=values))
+    return corrected.groupBy("rating").agg(F.count("*").alias("films_corrected"))
 
 
 def backfill_person_updates(
@@ -47,9 +47,9 @@ def backfill_person_updates(
 ) -> DataFrame:
     """Give the run time to every person without a `last_update`, and return the table."""
     db = Warehouse(spark, output_dir, input_dir)
-    filled = db["person"].withColumn("last_update", F.coalesce("last_update", instant(run_time)))
-    with db.transaction():
-        return db.replace("person", filled).rows
+    stamp = {"last_update": instant(run_time)}
+    db.change("person", partial(update_where, condition=F.isnull("last_update"), values=stamp))
+    return db["person"]
 
 
 def merge_double_rentals(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,19 +60,20 @@ def merge_double_rentals(spark: SparkSession, input_dir: str, output_dir: str |
     db = Warehouse(spark, output_dir, input_dir)
     doubles = double_entries(db["rental"]).where("rental_id <> first_rental_id")
     doubles = materialize(doubles.select("rental_id", "first_rental_id"))
-    payments = skew_join(db["payment"], doubles, ["rental_id"], "left")
+    moved = {"rental_id": F.col("first_rental_id")}
     with db.transaction():
-        db.replace("payment", payments.withColumn("rental_id", F.coalesce("first_rental_id", "rental_id")))
+        db.change("payment", partial(update_matching, news=doubles, key=["rental_id"], values=moved))
         enforce(dependants(db["payment"], rules.RENTAL_OF_PAYMENT, doubles), "payments still point at double entries")
-        db.replace("rental", db["rental"].join(doubles, "rental_id", "left_anti"))
+        db.change("rental", partial(delete_ids, doomed=doubles, key=["rental_id"]))
     return doubles
 
 
 def void_impossible_rentals(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the rentals that came back before they began but keep their payments, unlinked; return all payments."""
     db = Warehouse(spark, output_dir, input_dir)
-    kept, removed = delete_where(db["rental"], breaks(rules.RETURN_AFTER_START))
-    db.replace_all({"rental": kept, "payment": clear_links(db["payment"], rules.RENTAL_OF_PAYMENT, removed)})
+    with db.transaction():
+        removed = db.change("rental", partial(delete_where, condition=breaks(rules.RETURN_AFTER_START)))
+        db.change("payment", partial(clear_links, link=rules.RENTAL_OF_PAYMENT, gone=materialize(removed)))
     return db["payment"]
 
 
@@ -86,7 +87,7 @@ def retire_old_films(
     outcome = old.join(blocking, "film_id", "left").withColumn("deleted", F.isnull("blocking_copies"))
     outcome = materialize(outcome.fillna(0, ["blocking_copies"]))
     retired = outcome.where("deleted")
-    db.replace_all({name: db[name].join(retired, "film_id", "left_anti") for name in ("film", "film_actor")})
+    db.change_all(dict.fromkeys(("film", "film_actor"), partial(delete_ids, doomed=retired, key=["film_id"])))
     return outcome
 
 
@@ -99,9 +100,6 @@ def close_idle_stores(
     recent = rented.join(views.copies(db), "inventory_id")
     tables = {spec.name: db[spec.name] for spec in rules.RENTAL_TABLES}
     tables["store"] = materialize(flag_matching(db["store"], recent, ["store_id"], "trading"))
-    cascade = delete_cascade(tables, rules.RENTAL_TABLES, "store", ~F.col("trading"))
-    db.replace_all(cascade.kept)
-    return stack(
-        removed.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_removed"))
-        for name, removed in cascade.removed.items()
-    )
+    effects = delete_cascade(tables, rules.RENTAL_TABLES, "store", ~F.col("trading"))
+    counts = [(name, effects[name].rows_deleted) for name in store_effects(db, effects)]
+    return literal_rows(spark, counts, "table_name string, rows_removed bigint")

@@ -18,10 +18,10 @@ from tablekeep.functions.values import descending, money_total, or_zero
 from tablekeep.operators.ranking import latest_per_key, top_k
 from tablekeep.plans import RUN_TIME
 from tablekeep.plans.rental import views
-from tablekeep.session import run_together
 from tablekeep.sources.literals import literal_rows
+from tablekeep.sources.results import publish_results
+from tablekeep.sources.scratch import new_folder
 from tablekeep.sources.tables import Tables
-from tablekeep.warehouse import Warehouse
 
 REVENUE_SINCE = date(2017, 4, 1)
 
@@ -175,21 +175,15 @@ def run_rental_reports(
     output_dir: str | None = None,
     parameters: Mapping[str, Mapping[str, Any]] | None = None,
 ) -> DataFrame:
-    """Compute all reports side by side and publish them together, each as a table in its own folder.
+    """Compute all reports side by side and publish each as plain Parquet in `<output_dir>/<report>`.
 
-    `parameters` holds keyword arguments by report name. A run replaces the earlier results, and one
-    that stops midway leaves them in place. Returns each report's number of rows.
+    `parameters` holds keyword arguments by report name. A run replaces the earlier results, and one that
+    stops before all are computed leaves them in place. Returns each report's number of rows.
     """
     parameters = parameters or {}
-    names = [report.__name__ for report in REPORTS]
-    if unknown := parameters.keys() - names:
+    if unknown := parameters.keys() - {report.__name__ for report in REPORTS}:
         raise ValueError(f"parameters for unknown reports: {sorted(unknown)}")
-    db = Warehouse(spark, output_dir)
-
-    def publish(number: int, report) -> tuple[int, str, int]:
-        name = report.__name__
-        return number, name, db.create_as(name, report(spark, input_dir, **parameters.get(name, {}))).count
-
-    with db.transaction():
-        summary = run_together(spark, [partial(publish, *entry) for entry in enumerate(REPORTS, start=1)])
+    jobs = {job.__name__: partial(job, spark, input_dir, **parameters.get(job.__name__, {})) for job in REPORTS}
+    counts = publish_results(spark, output_dir or new_folder(spark, "output"), jobs)
+    summary = [(number, *line) for number, line in enumerate(counts.items(), start=1)]
     return literal_rows(spark, summary, "report_no int, report string, row_count bigint")

@@ -130,7 +130,8 @@ def staff_last_payments(spark: SparkSession, input_dir: str) -> DataFrame:
     last = payments.groupBy("staff_id", "payment_year").agg(F.max("payment_date").alias("payment_date"))
     tied = materialize(skew_join(payments, last, last.columns, "left_semi"))
     winners = tied.groupBy("staff_id", "payment_year").agg(F.max("payment_id").alias("last_payment_id"))
-    located = views.with_rented_copy(skew_join(tied, winners, ["staff_id", "payment_year"]), tables, "left")
+    last_payments = materialize(skew_join(tied, winners, ["staff_id", "payment_year"]))
+    located = views.with_rented_copy(last_payments, tables, "left")
     is_last = F.expr("payment_id = last_payment_id AS is_last")
     return located.select("payment_id", "staff_id", "payment_year", "payment_date", "amount", is_last, "store_id")
 

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tablekeep.functions.times import add_days, instant
 from tablekeep.functions.values import or_zero
 from tablekeep.operators.changes import absent_rows, delete_matching, delete_where, update_where, with_new_ids
 from tablekeep.operators.integrity import enforce
-from tablekeep.operators.joins import count_each
+from tablekeep.operators.joins import count_each, matching, stack
 from tablekeep.operators.ranking import lowest
 from tablekeep.plans import RUN_TIME
 from tablekeep.plans.rental import views
@@ -69,11 +70,10 @@ def rename_most_active(
         "address_id": F.lit(lowest(db["store"], "address_id")),
         "last_update": instant(db.run_time),
     }
-    update = update_where(db["person"], F.col("person_id").isin([row.customer_id for row in chosen]), values)
-    with db.transaction():
-        persons = db.replace("person", update.table).rows
+    is_chosen = F.col("person_id").isin([row.customer_id for row in chosen])
+    renamed = db.change("person", partial(update_where, condition=is_chosen, values=values))
     counts = literal_rows(db.spark, chosen, "person_id bigint, rentals bigint, payments bigint")
-    return persons.join(counts, "person_id")
+    return renamed.join(counts, "person_id")
 
 
 def add_trial_rentals(
@@ -123,13 +123,15 @@ def remove_trial_rentals(
 ) -> dict[str, DataFrame]:
     """Delete everyone's rentals at one instant and their payments at another; return both kinds of row."""
     is_trial = F.col("rental_date") == instant(rented_at)
-    rentals = delete_where(db["rental"], is_trial)
-    trials = materialize(rentals.removed)
-    payments = delete_matching(db["payment"], trials, ["rental_id"], F.col("payment_date") == instant(paid_at))
+    trials, paid_then = materialize(db["rental"].where(is_trial)), F.col("payment_date") == instant(paid_at)
+    purges = {
+        "rental": partial(delete_where, condition=is_trial),
+        "payment": partial(delete_matching, doomed=trials, key=["rental_id"], condition=paid_then),
+    }
     with db.transaction():
-        db.replace_all({"rental": rentals.kept, "payment": payments.kept})
+        removed = db.change_all(purges)
         enforce(db["rental"].where(is_trial).select("rental_id"), "trial rentals remain after the purge")
-    return {"rental": trials, "payment": payments.removed}
+    return removed | {"rental": trials}
 
 
 def update_most_active_customer(
@@ -195,3 +197,33 @@ def purge_rentals_and_payments(
     stranded = of_trials.agg(or_zero(F.sum("count"))).scalar().alias("payments_stranded")
     *totals, left_at_instant = counted
     return count_each(counted).select(*totals, stranded, left_at_instant)
+
+
+def verify_trial_bookings(
+    spark: SparkSession,
+    input_dir: str,
+    customer: Customer = WALK_IN,
+    rented_at: datetime = TRIAL_RENTED_AT,
+    paid_at: datetime = TRIAL_PAID_AT,
+) -> DataFrame:
+    """Read back a renaming and a booking: the customers of a name, their trial rentals and all trial payments.
+
+    Each row shows its own table's values as stored, and in `rows_found` how many rows that table gave.
+    """
+    tables = Tables(spark, input_dir)
+    named = views.people(tables, "customer").where(customer.has_name())
+    rentals = matching(tables["rental"].where(F.col("rental_date") == instant(rented_at)), named, ["customer_id"])
+    payments = tables["payment"].where(F.col("payment_date") == instant(paid_at))
+
+    def shown(name: str, rows: DataFrame, id_column: str, *columns: str) -> DataFrame:
+        labels = F.lit(name).alias("table_name"), F.col(id_column).alias("row_id")
+        return rows.select(*labels, "customer_id", *columns, rows.agg(F.count("*")).scalar().alias("rows_found"))
+
+    found = stack(
+        [
+            shown("person", named, "customer_id", *views.NAME, "email", "address_id"),
+            shown("rental", rentals, "rental_id", "rental_id", "inventory_id", "rental_date", "return_date"),
+            shown("payment", payments, "payment_id", "rental_id", "amount", "payment_date"),
+        ]
+    )
+    return found.select(*found.drop("rows_found").columns, "rows_found")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablekeep.operators.joins import skew_join
+from tablekeep.operators.joins import skew_join, stack
 from tablekeep.sources.tables import Tables
 
 # The film ratings, each with the audience age that it implies.
@@ -30,14 +30,20 @@ def copies(tables: Tables) -> DataFrame:
 def rented_films(tables: Tables, *film_columns: str, how: str = "inner") -> DataFrame:
     """Rentals with the `film_id` and `store_id` of their copy, and the given columns of that film."""
     # Copies meet their film first, so that the far more numerous rentals are shuffled only once.
-    described = copies(tables).join(tables["film"].select("film_id", *film_columns), "film_id", how)
+    described = skew_join(copies(tables), tables["film"].select("film_id", *film_columns), ["film_id"], how)
     return tables["rental"].join(described, "inventory_id", how)
 
 
-def with_rented_copy(payments: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
-    """Follow `rental_id` to the rental and its copy. A payment belongs to the store that owns the copy."""
+def with_rented_copy(payments: DataFrame, tables: Tables, how: str = "inner", among: Column | None = None) -> DataFrame:
+    """Follow `rental_id` to the rental and its copy. A payment belongs to the store that owns the copy.
+
+    Payments that name no rental go around the joins. `among` narrows the rentals that are read.
+    """
     rentals = tables["rental"].select("rental_id", "rental_date", "inventory_id")
-    return payments.join(rentals, "rental_id", how).join(copies(tables), "inventory_id", how)
+    rentals = rentals if among is None else rentals.where(among)
+    followed = payments.dropna(subset=["rental_id"]).join(rentals, "rental_id", how)
+    followed = followed.join(copies(tables), "inventory_id", how)
+    return followed if how == "inner" else stack([followed, payments.where(F.isnull("rental_id"))])
 
 
 def paid_per_rental(payments: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
 """Deletes on the raw social tables, one for each thing a foreign key can do: cascade, set null or refuse."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeep.functions.text import is_blank
 from tablekeep.functions.values import is_true, or_zero
+from tablekeep.maintenance import store_effects
 from tablekeep.operators.cascade import delete_cascade
-from tablekeep.operators.changes import delete_matching, update_where
+from tablekeep.operators.changes import delete_ids, delete_matching, update_where
 from tablekeep.operators.hierarchy import Ending, walk_up
-from tablekeep.operators.joins import skew_join, stack
+from tablekeep.operators.joins import stack
 from tablekeep.plans.social import schema
 from tablekeep.plans.social.raw import RAW_TABLES, ROW_IDS, is_kind
 from tablekeep.sources.literals import literal_rows
@@ -26,11 +28,10 @@ def delete_users_cascade(
 ) -> DataFrame:
     """Delete the accounts with a status and all that depends on them; return each deleted id and its rows."""
     db = Warehouse(spark, output_dir, input_dir)
-    cascade = delete_cascade(db, RAW_TABLES, "user_account", F.col("status") == status)
-    db.replace_all(cascade.kept)
+    removed_keys = store_effects(db, delete_cascade(db, RAW_TABLES, "user_account", F.col("status") == status))
     return stack(
         removed.select(F.lit(table).alias("table_name"), F.col(ROW_IDS[table]).alias("row_id"), "rows_removed")
-        for table, removed in cascade.removed.items()
+        for table, removed in removed_keys.items()
     )
 
 
@@ -45,10 +46,14 @@ def delete_comment_subtrees(spark: SparkSession, input_dir: str, output_dir: str
     nodes = materialize(comments.select("comment_id", "post_id", "parent_comment_id", blank.alias("blank")).distinct())
     walks = walk_up(nodes, "comment_id", "parent_comment_id", stop=F.col("blank"))
     doomed = materialize(walks.where(F.col("ending") == Ending.STOP).join(nodes, "comment_id"))
-    actions = delete_matching(db["user_action"], doomed, ["comment_id"], is_kind("comment_reaction"))
-    kept = skew_join(comments, doomed, ["comment_id"], "left_anti")
-    db.replace_all({"post_comment": kept, "user_action": actions.kept})
-    reactions = actions.removed.groupBy("comment_id").agg(F.count_distinct("action_id").alias("reactions"))
+    of_doomed = {"doomed": doomed, "key": ["comment_id"]}
+    removed = db.change_all(
+        {
+            "post_comment": partial(delete_ids, **of_doomed),
+            "user_action": partial(delete_matching, **of_doomed, condition=is_kind("comment_reaction")),
+        }
+    )
+    reactions = removed["user_action"].groupBy("comment_id").agg(F.count_distinct("action_id").alias("reactions"))
     return doomed.join(reactions, "comment_id", "left").select(
         "comment_id",
         "post_id",
@@ -63,10 +68,10 @@ def delete_locations_set_null(
 ) -> DataFrame:
     """Remove one country's places from the posts made there; return every post and whether it was cleared."""
     db = Warehouse(spark, output_dir, input_dir)
-    marked = db["post"].withColumn("cleared", is_true(F.col("place.country") == country))
-    posts = update_where(marked, F.col("cleared"), {"place": F.lit(None)}).table
-    with db.transaction():
-        db.replace("post", posts)
+    made_there = F.col("place.country") == country
+    clear = partial(update_where, condition=made_there, values={"place": F.lit(None)})
+    posts = clear(db["post"].withColumn("cleared", is_true(made_there))).table
+    db.change("post", clear)
     return posts.select("post_id", "user_id", "place.city", "place.country", "cleared")
 
 

@@ -1,6 +1,7 @@
 """Inserts, merges and whole-table updates on the raw social tables."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,13 @@ from tablekeep.functions.times import instant
 from tablekeep.functions.values import or_zero
 from tablekeep.loading import refuse_unknown, screen
 from tablekeep.maintenance import AUDIT_FIELD, add_column
-from tablekeep.operators.changes import fill_defaults, merge, update_where
+from tablekeep.operators.changes import delete_ids, fill_defaults, merge, update_where
 from tablekeep.operators.conflicts import accepted_in_order, with_blockers
 from tablekeep.operators.joins import stack
 from tablekeep.operators.ranking import first_per_key, latest_per_key
 from tablekeep.plans import RUN_TIME
 from tablekeep.plans.social import schema
-from tablekeep.plans.social.raw import ROW_IDS, hashtag_entries, is_kind, media_entries
+from tablekeep.plans.social.raw import ROW_IDS, hashtag_entries, is_kind, known_ids, media_entries
 from tablekeep.sources.scratch import materialize
 from tablekeep.sources.tables import Tables
 from tablekeep.warehouse import Warehouse
@@ -33,7 +34,7 @@ def publish_posts_all_or_nothing(
     db, raw = Warehouse(spark, output_dir, run_time=run_time), Tables(spark, input_dir)
     posts = fill_defaults(raw["post"], schema.POST, run_time)
     steps = {
-        "post": refuse_unknown(screen(posts, schema.POST), raw["user_account"], "user_id"),
+        "post": refuse_unknown(screen(posts, schema.POST), known_ids(raw, "user_account"), "user_id"),
         "media": screen(media_entries(posts), schema.POST_MEDIA),
         "hashtag": screen(hashtag_entries(posts), schema.HASHTAG),
     }
@@ -97,7 +98,8 @@ def upsert_follow_status(
             db.create_as("follow_status", latest_status(follows.where(~in_batch)))
     merged = materialize(merge(db["follow_status"], latest_status(follows.where(in_batch)), pair))
     with db.transaction():
-        db.replace("follow_status", merged)
+        db.change("follow_status", partial(delete_ids, doomed=merged.where("change = 'updated'"), key=pair))
+        db.append("follow_status", merged.where("change <> 'unchanged'"))
     return merged
 
 
@@ -106,10 +108,9 @@ def backfill_created_at(
 ) -> DataFrame:
     """Give the run time to every action that lacks a creation time; return all actions, marking those."""
     db = Warehouse(spark, output_dir, input_dir, run_time)
-    marked = db["user_action"].withColumn("filled", F.isnull("created_at"))
-    actions = update_where(marked, F.col("filled"), {"created_at": instant(run_time)}).table
-    with db.transaction():
-        db.replace("user_action", actions)
+    fill = partial(update_where, condition=F.isnull("created_at"), values={"created_at": instant(run_time)})
+    actions = fill(db["user_action"].withColumn("filled", F.isnull("created_at"))).table
+    db.change("user_action", fill)
     return actions.select("action_id", "kind", "created_at", "filled")
 
 

@@ -1,7 +1,7 @@
 """From raw rows to the constrained tables: one step per table, each safe to repeat.
 
 A step runs inside a transaction in which its tables exist. It is handed the parents that its rows
-may point at, adds what is missing, and sets refused rows aside with their reason.
+may point at, each once, adds what is missing, and sets refused rows aside with their reason.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tablekeep.functions.text import map_value
 from tablekeep.loading import passed, refuse, refuse_taken, refuse_unknown, screen, set_aside
-from tablekeep.operators.changes import fill_defaults, first_absent_rows, with_new_ids
+from tablekeep.operators.changes import fill_defaults, first_absent_rows, update_matching, with_new_ids
 from tablekeep.operators.hierarchy import Ending, walk_up
-from tablekeep.operators.joins import flag_matching, skew_join
+from tablekeep.operators.joins import optional_join, skew_join
 from tablekeep.plans.social import schema
 from tablekeep.plans.social.raw import hashtag_entries, is_kind, media_entries
 from tablekeep.session import run_together
@@ -67,8 +67,8 @@ def add_posts(db: Warehouse, posts: DataFrame, accounts: DataFrame) -> DataFrame
     verdicts = _with_town(verdicts.select("post_id", *key, "created_at", "place.city", "place.country", "reason"))
     verdicts = refuse_unknown(verdicts, accounts, "user_id")
     verdicts = refuse_taken(verdicts, _with_digest(db["post"]), key, "post_id", "duplicate")
-    located = skew_join(verdicts, _with_town(db["location"]).select("town", "location_id"), ["town"], "left")
-    verdicts = materialize(located.select("post_id", "created_at", "reason", "location_id").distinct())
+    verdicts = materialize(verdicts.select("post_id", "created_at", "reason", "town").distinct())
+    verdicts = optional_join(verdicts, _with_town(db["location"]).select("town", "location_id"), ["town"]).drop("town")
     _store_by_verdict(db, schema.POST, posts, verdicts.drop("created_at"))
     return verdicts
 
@@ -83,7 +83,8 @@ def add_hashtags(db: Warehouse, posts: DataFrame) -> None:
     """Load each valid hashtag once, and link every post to its hashtags."""
     entries = screen(hashtag_entries(posts), schema.HASHTAG)
     _store_firsts(db, schema.HASHTAG, entries, key=["tag_text"], origin=["post_id", "position"])
-    links = passed(entries).join(db["hashtag"], "tag_text").select("post_id", "hashtag_id").distinct()
+    tags = db["hashtag"].select("tag_text", "hashtag_id")
+    links = skew_join(passed(entries), tags, ["tag_text"]).select("post_id", "hashtag_id").distinct()
     db.append("post_hashtag", links.join(db["post_hashtag"], links.columns, "left_anti"))
 
 
@@ -97,11 +98,11 @@ def add_comments(db: Warehouse, comments: DataFrame, posts: DataFrame, accounts:
     verdicts = verdicts.select("comment_id", "parent_comment_id", *key, "reason")
     verdicts = materialize(refuse_unknown(refuse_unknown(verdicts, posts, "post_id"), accounts, "user_id"))
     verdicts = refuse_taken(verdicts, _with_digest(stored), key, "comment_id", "duplicate")
-    # A reply to a stored comment is as safe as a comment without a parent.
-    stored_parents = stored.select(F.col("comment_id").alias("parent_comment_id"))
-    verdicts = flag_matching(verdicts, stored_parents, ["parent_comment_id"], "anchored")
-    parent = F.when(~F.col("anchored"), F.col("parent_comment_id")).alias("parent")
-    verdicts = materialize(verdicts.select("comment_id", parent, "reason").distinct())
+    verdicts = materialize(verdicts.selectExpr("comment_id", "parent_comment_id AS parent", "reason").distinct())
+    if db.paths("comment"):
+        # A reply to a stored comment is as safe as a comment without a parent.
+        anchors = stored.select(F.col("comment_id").alias("parent"))
+        verdicts = materialize(update_matching(verdicts, anchors, ["parent"], {"parent": F.lit(None)}).table)
     walks = walk_up(verdicts, "comment_id", "parent", stop=F.isnotnull("reason"))
     lost = F.col("ending").isin(Ending.STOP, Ending.BROKEN)
     verdicts = refuse(verdicts.join(walks, "comment_id"), lost, "parent_lost")
@@ -147,8 +148,8 @@ def _with_digest(rows: DataFrame) -> DataFrame:
 
 
 def _with_town(rows: DataFrame) -> DataFrame:
-    """City and country as one key. Inside a struct, a missing country equals a missing country."""
-    return rows.withColumn("town", F.struct("city", "country"))
+    """City and country as one key, null without a city. Inside it, a missing country equals a missing country."""
+    return rows.withColumn("town", F.when(F.isnotnull("city"), F.struct("city", "country")))
 
 
 def _with_user_id(actions: DataFrame, accounts: DataFrame, name: str, id_column: str) -> DataFrame:
@@ -188,4 +189,4 @@ def _store_by_verdict(db: Warehouse, spec: TableSpec, offered: DataFrame, verdic
         new = passed(verdicts).join(db[spec.name], key, "left_anti")
         return fill_defaults(offered.dropDuplicates(key).join(new, key), spec, db.run_time)
 
-    _store(db, spec.name, new_rows, skew_join(offered, verdicts.dropna(subset=["reason"]), key), key)
+    _store(db, spec.name, new_rows, offered.join(verdicts.dropna(subset=["reason"]), key), key)

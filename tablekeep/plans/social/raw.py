@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekeep.sources.tables import Tables
 from tablekeep.specs import ForeignKey, OnDelete, TableSpec
 
 RAW_TABLES = (
@@ -36,6 +37,28 @@ RAW_TABLES = (
 ROW_IDS = {spec.name: spec.primary_key[0] for spec in RAW_TABLES}
 
 
+def first_delivery(tables: Tables) -> dict[str, DataFrame]:
+    return {name: tables[name] for name in ROW_IDS}
+
+
+def next_delivery(tables: Tables) -> dict[str, DataFrame]:
+    """The later delivery in the shape of the first, with its comments and actions set apart."""
+    activity = tables["next_activity"]
+    comments = activity.where(is_kind("comment")).withColumn("comment_id", F.col("activity_id"))
+    actions = activity.where(~is_kind("comment")).withColumn("action_id", F.col("activity_id"))
+    return {
+        "user_account": tables["next_user_account"],
+        "post": tables["next_post"],
+        "post_comment": comments.select(*tables.spec("post_comment").columns),
+        "user_action": actions.select(*tables.spec("user_action").columns),
+    }
+
+
+def known_ids(tables: Tables, name: str, *more: str) -> DataFrame:
+    """Each id of a raw table once, with `more` of its columns."""
+    return tables[name].select(ROW_IDS[name], *more).distinct()
+
+
 def is_kind(*kinds: str) -> Column:
     """Whether an action is of one of the kinds, each of which is named after the table it goes to."""
     return F.col("kind").isin(*kinds)

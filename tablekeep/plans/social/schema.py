@@ -19,6 +19,10 @@ def _id(name: str, type: str = "bigint") -> Field:
     return Field(name, type, required=True)
 
 
+def _own_id(name: str, type: str = "bigint") -> Field:
+    return Field(name, type, required=True, generated=True)
+
+
 def _text(name: str, max_length: int | None = None, required: bool = True) -> Field:
     return Field(name, "string", required, max_length)
 
@@ -33,7 +37,7 @@ _REACTION_LINK = ForeignKey("reaction_type_id", "reaction_type", "reaction_type_
 USER_ACCOUNT = TableSpec(
     "user_account",
     (
-        _id("user_id"),
+        _own_id("user_id"),
         _text("username", 30),
         _text("email", 255),
         _text("password_hash", 255),
@@ -61,7 +65,7 @@ USER_SETTINGS = TableSpec(
 
 REACTION_TYPE = TableSpec(
     "reaction_type",
-    (_id("reaction_type_id", "smallint"), _text("name", 20)),
+    (_own_id("reaction_type_id", "smallint"), _text("name", 20)),
     primary_key=("reaction_type_id",),
     unique_keys=(("name",),),
 )
@@ -69,7 +73,7 @@ REACTION_TYPE = TableSpec(
 LOCATION = TableSpec(
     "location",
     (
-        _id("location_id"),
+        _own_id("location_id"),
         _text("city", 100, required=False),
         _text("country", 100, required=False),
         Field("latitude", "decimal(9,6)"),
@@ -81,7 +85,7 @@ LOCATION = TableSpec(
 POST = TableSpec(
     "post",
     (
-        _id("post_id"),
+        _own_id("post_id"),
         _id("user_id"),
         _text("content"),
         _text("visibility", 15),
@@ -91,12 +95,13 @@ POST = TableSpec(
     primary_key=("post_id",),
     foreign_keys=(_user_link(), ForeignKey("location_id", "location", "location_id", OnDelete.SET_NULL)),
     checks=(date_check("post"), Check.one_of("post_visibility", "visibility", VISIBILITIES)),
+    natural_key=("user_id", "content"),
 )
 
 POST_MEDIA = TableSpec(
     "post_media",
     (
-        _id("media_id"),
+        _own_id("media_id"),
         _id("post_id"),
         _text("media_url", 500),
         _text("media_type", 20),
@@ -106,11 +111,12 @@ POST_MEDIA = TableSpec(
     primary_key=("media_id",),
     foreign_keys=(_POST_LINK,),
     checks=(Check("media_size", "least(width, height) >= 0"),),
+    natural_key=("post_id", "media_url"),
 )
 
 HASHTAG = TableSpec(
     "hashtag",
-    (_id("hashtag_id"), _text("tag_text", 100)),
+    (_own_id("hashtag_id"), _text("tag_text", 100)),
     primary_key=("hashtag_id",),
     unique_keys=(("tag_text",),),
 )
@@ -125,7 +131,7 @@ POST_HASHTAG = TableSpec(
 COMMENT = TableSpec(
     "comment",
     (
-        _id("comment_id"),
+        _own_id("comment_id"),
         _id("post_id"),
         _id("user_id"),
         _text("content"),
@@ -135,6 +141,7 @@ COMMENT = TableSpec(
     primary_key=("comment_id",),
     foreign_keys=(_POST_LINK, _user_link(), ForeignKey("parent_comment_id", "comment", "comment_id", OnDelete.CASCADE)),
     checks=(Check("comment_blank", "trim(content) <> ''"), date_check("comment")),
+    natural_key=("post_id", "user_id", "content"),
 )
 
 POST_REACTION = TableSpec(
@@ -163,7 +170,7 @@ FOLLOW = TableSpec(
 
 SHARE = TableSpec(
     "share",
-    (_id("share_id"), _id("post_id"), _id("user_id"), _text("message", 280, required=False), CREATED_AT),
+    (_own_id("share_id"), _id("post_id"), _id("user_id"), _text("message", 280, required=False), CREATED_AT),
     primary_key=("share_id",),
     unique_keys=(("post_id", "user_id"),),
     foreign_keys=(_POST_LINK, _user_link()),

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeep.functions.text import map_value
-from tablekeep.operators.joins import stack
+from tablekeep.operators.joins import skew_join, stack
 from tablekeep.plans import RUN_TIME
 from tablekeep.plans.social import loaders, schema
+from tablekeep.plans.social.raw import known_ids
 from tablekeep.session import run_together
 from tablekeep.sources.tables import Tables
 from tablekeep.specs import TableSpec
@@ -28,7 +29,8 @@ OUTCOMES = {
 }
 
 
-def _outcome() -> Column:
+def outcome() -> Column:
+    """What a row's `reason`, or its lack of one, is reported as."""
     refusal = F.coalesce(map_value(F.col("reason"), OUTCOMES), F.lit("invalid"))
     return F.when(F.isnull("reason"), "loaded").otherwise(refusal).alias("outcome")
 
@@ -49,7 +51,7 @@ def seed_user_accounts(
     """Load sign-ups, and tell of each whether it was loaded, invalid, skipped for its username or an email clash."""
     with _loading(spark, output_dir, run_time, schema.USER_ACCOUNT) as db:
         verdicts = loaders.add_accounts(db, Tables(spark, input_dir)["user_account"])
-    return verdicts.select("user_id", "username", _outcome(), "created_at")
+    return verdicts.select("user_id", "username", outcome(), "created_at")
 
 
 def seed_user_settings(
@@ -77,10 +79,10 @@ def seed_posts(
     raw = Tables(spark, input_dir)
     with _loading(spark, output_dir, run_time, schema.LOCATION, schema.POST) as db:
         loaders.add_locations(db, raw["post"])
-        verdicts = loaders.add_posts(db, raw["post"], raw["user_account"])
+        verdicts = loaders.add_posts(db, raw["post"], known_ids(raw, "user_account"))
     verdicts = verdicts.withColumn("location_id", F.when(F.isnull("reason"), F.col("location_id")))
     has_location = F.isnotnull("location_id").alias("has_location")
-    return verdicts.select("post_id", _outcome(), "created_at", has_location, "location_id")
+    return verdicts.select("post_id", outcome(), "created_at", has_location, "location_id")
 
 
 def seed_post_media(
@@ -98,7 +100,7 @@ def seed_post_hashtags(
     """Load the hashtags, with generated ids, and their links to posts; return the links with their text."""
     with _loading(spark, output_dir, run_time, schema.HASHTAG, schema.POST_HASHTAG) as db:
         loaders.add_hashtags(db, Tables(spark, input_dir)["post"])
-    return db["post_hashtag"].join(db["hashtag"], "hashtag_id").select("post_id", "tag_text", "hashtag_id")
+    return skew_join(db["post_hashtag"], db["hashtag"], ["hashtag_id"]).select("post_id", "tag_text", "hashtag_id")
 
 
 def seed_comments(
@@ -107,8 +109,8 @@ def seed_comments(
     """Load comments, and tell of each whether it was loaded, invalid, an orphan, a duplicate or lost its parent."""
     raw = Tables(spark, input_dir)
     with _loading(spark, output_dir, run_time, schema.COMMENT) as db:
-        verdicts = loaders.add_comments(db, raw["post_comment"], raw["post"], raw["user_account"])
-    return verdicts.select("comment_id", _outcome())
+        verdicts = loaders.add_comments(db, raw["post_comment"], known_ids(raw, "post"), known_ids(raw, "user_account"))
+    return verdicts.select("comment_id", outcome())
 
 
 def seed_reactions(
@@ -116,7 +118,7 @@ def seed_reactions(
 ) -> DataFrame:
     """Load the reaction types and one reaction per user and post or comment; return both kinds together."""
     raw = Tables(spark, input_dir)
-    targets = {schema.POST_REACTION: raw["post"], schema.COMMENT_REACTION: raw["post_comment"]}
+    targets = {schema.POST_REACTION: known_ids(raw, "post"), schema.COMMENT_REACTION: known_ids(raw, "post_comment")}
     with _loading(spark, output_dir, run_time, schema.REACTION_TYPE, *targets) as db:
         loads = [
             partial(loaders.add_reactions, db, spec, raw["user_action"], rows, raw["user_account"])
@@ -145,5 +147,5 @@ def seed_shares(
     """Load one share per post and user, with generated ids; return the table."""
     raw = Tables(spark, input_dir)
     with _loading(spark, output_dir, run_time, schema.SHARE) as db:
-        loaders.add_shares(db, raw["user_action"], raw["post"], raw["user_account"])
+        loaders.add_shares(db, raw["user_action"], known_ids(raw, "post"), raw["user_account"])
     return db["share"]

@@ -1,11 +1,12 @@
 """Routine upkeep of the raw social tables."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekeep.maintenance import AUDIT_FIELD
+from tablekeep.maintenance import AUDIT_FIELD, store_effects
 from tablekeep.operators.cascade import delete_cascade
 from tablekeep.operators.changes import absent_rows, conform, delete_matching, delete_where
 from tablekeep.operators.integrity import breaks
@@ -53,18 +54,14 @@ def default_settings(spark: SparkSession, input_dir: str, run_time: datetime = R
 def delete_misdated_actions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the actions dated before the earliest allowed day, and return them. Undated ones stay."""
     db = Warehouse(spark, output_dir, input_dir)
-    kept, removed = delete_where(db["user_action"], breaks(schema.date_check("action")))
-    with db.transaction():
-        db.replace("user_action", kept)
-    return removed
+    return db.change("user_action", partial(delete_where, condition=breaks(schema.date_check("action"))))
 
 
 def delete_misdated_threads(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the comments dated too early with all replies and reactions beneath them; return the comments' ids."""
     db = Warehouse(spark, output_dir, input_dir)
-    cascade = delete_cascade(db, RAW_TABLES, "post_comment", breaks(schema.date_check("comment")))
-    db.replace_all(cascade.kept)
-    return cascade.removed["post_comment"]
+    effects = delete_cascade(db, RAW_TABLES, "post_comment", breaks(schema.date_check("comment")))
+    return store_effects(db, effects)["post_comment"]
 
 
 def withdraw_follow_requests(
@@ -74,7 +71,4 @@ def withdraw_follow_requests(
     db = Warehouse(spark, output_dir, input_dir)
     inactive = db["user_account"].where(F.col("status") != kept_status)
     pending = is_kind("follow") & (F.col("status") == "pending")
-    kept, removed = delete_matching(db["user_action"], inactive, ["username"], pending)
-    with db.transaction():
-        db.replace("user_action", kept)
-    return removed
+    return db.change("user_action", partial(delete_matching, doomed=inactive, key=["username"], condition=pending))

@@ -1,4 +1,4 @@
-"""Making stored tables available to SQL under a namespace of the session's catalog."""
+"""Showing stored tables to SQL, as read-only views in a namespace of the session's catalog."""
 
 import json
 
@@ -11,8 +11,8 @@ from tablekeep.sources.tables import Tables
 RULES_PROPERTY = "tablekeep.rules"
 
 
-def create_namespace(spark: SparkSession, namespace: str, folder: str | None = None) -> str:
-    """Create the namespace unless it exists, and return the folder for its tables.
+def use_namespace(spark: SparkSession, namespace: str, folder: str | None = None) -> str:
+    """Create the namespace unless it exists, select it, and return the folder for its tables.
 
     That is `folder` if given, else the namespace's own. A new namespace gets one in the shared folder.
     """
@@ -20,25 +20,32 @@ def create_namespace(spark: SparkSession, namespace: str, folder: str | None = N
         "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace) LOCATION :location",
         {"namespace": namespace, "location": files.qualified(spark, str(folder or new_folder(spark, "output")))},
     )
+    spark.catalog.setCurrentDatabase(namespace)
     return folder or spark.catalog.getDatabase(namespace).locationUri
 
 
-def register_table(tables: Tables, name: str, namespace: str) -> None:
-    """Drop and recreate `namespace.name` over a stored table that lies in one folder.
+def refresh_view(tables: Tables, name: str, namespace: str) -> None:
+    """Make `namespace.name` show a table's present files, or drop it if the table is no longer stored.
 
-    The catalog table is external and keeps the rules in a property. A managed table of that name is
-    never replaced, because dropping it would delete its files.
+    Nothing can be written through a view, so no statement gets past the rules, which it keeps in a property.
+    A catalog table of that name is never replaced: Spark refuses that.
     """
-    spark, spec, table = tables.spark, tables.spec(name), f"{namespace}.`{name}`"
-    paths = tables.paths(name) or [f"{tables.folder}/{name}/empty"]
-    if len(paths) > 1:
-        raise ValueError(f"{name} lies in {len(paths)} folders; rewrite it as one before registering it")
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not an external table")
-        spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER(:table) ({spec.ddl}) USING parquet LOCATION :location "
-        f"TBLPROPERTIES ('{RULES_PROPERTY}' = :rules)",
-        {"table": table, "location": paths[0], "rules": json.dumps(spec.to_json())},
+    view = f"{namespace}.{_quoted(name)}"
+    if not tables.stores(name):
+        tables.spark.sql("DROP VIEW IF EXISTS IDENTIFIER(:view)", {"view": view})
+        return
+    spec, parts = tables.spec(name), tables.manifest.folders[name]
+    if parts:
+        pattern = _quoted(f"{tables.folder}/{{{','.join(parts)}}}")
+        query = f"SELECT * FROM parquet.{pattern} WITH ('recursiveFileLookup' = 'true')"
+    else:
+        nulls = (f"CAST(NULL AS {field.type}) AS {_quoted(field.name)}" for field in spec.fields)
+        query = f"SELECT {', '.join(nulls)} WHERE false"
+    tables.spark.sql(
+        f"CREATE OR REPLACE VIEW IDENTIFIER(:view) TBLPROPERTIES ('{RULES_PROPERTY}' = :rules) AS {query}",
+        {"view": view, "rules": json.dumps(spec.to_json())},
     )
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"

@@ -29,6 +29,14 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder another path. Raises `FileExistsError` rather than replace anything."""
+    (system, old), (_, new) = locate(spark, path), locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise FileExistsError(target)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, hadoop_path = locate(spark, path)
     stream = system.open(hadoop_path)

@@ -21,7 +21,9 @@ from tablekeep.specs import TableSpec
 class Manifest:
     """`folders` lists each table's folders relative to the output folder; other tables come from `source`.
 
-    A folder that holds one partition ends in `<level>=<value>`.
+    A folder that holds one partition ends in `<level>=<value>`. Once some of a folder's files were rewritten,
+    the others are listed in its place. `consumed` has the source's files that no longer count, by table, and
+    `views` the namespace in which a table is shown.
     """
 
     version: int = 0
@@ -29,6 +31,8 @@ class Manifest:
     specs: dict[str, TableSpec] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    consumed: dict[str, list[str]] = field(default_factory=dict)
+    views: dict[str, str] = field(default_factory=dict)
 
 
 def _path(folder: str, version: int) -> str:
@@ -54,16 +58,12 @@ def load_manifest(spark: SparkSession, folder: str) -> Manifest:
         return Manifest()
     saved = json.loads(files.read_text(spark, _path(folder, version)))
     specs = {spec["name"]: TableSpec.from_json(spec) for spec in saved["specs"]}
-    return Manifest(version, saved["source"], specs, saved["folders"], saved["notes"])
+    return Manifest(**saved | {"version": version, "specs": specs})
 
 
 def publish_manifest(spark: SparkSession, folder: str, manifest: Manifest) -> Manifest:
     """Save `manifest` as the next version. Raises `FileExistsError` if another writer got there first."""
-    saved = {
-        "source": manifest.source,
-        "specs": [spec.to_json() for spec in manifest.specs.values()],
-        "folders": manifest.folders,
-        "notes": manifest.notes,
-    }
-    files.write_new_text(spark, _path(folder, manifest.version + 1), json.dumps(saved, indent=1))
-    return replace(manifest, version=manifest.version + 1)
+    published = replace(manifest, version=manifest.version + 1)
+    saved = vars(published) | {"specs": [spec.to_json() for spec in manifest.specs.values()]}
+    files.write_new_text(spark, _path(folder, published.version), json.dumps(saved, indent=1))
+    return published

@@ -26,6 +26,13 @@ def read_folders(spark: SparkSession, schema: StructType | str, folders: Sequenc
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
+def data_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `path`, `length` and `modificationTime` of each data file beneath `paths`. No file is opened."""
+    if not paths:
+        return read_folders(spark, "path string, modificationTime timestamp, length bigint", [])
+    return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).drop("content")
+
+
 def write_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **figures: Column) -> Written:
     """Write to a folder that must not exist yet.
 

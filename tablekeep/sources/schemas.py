@@ -1,4 +1,10 @@
-"""Declared schemas of the input tables, so that no job infers one from files."""
+"""The declared columns and rules of the input tables, so that no job infers a schema from files."""
+
+from dataclasses import replace
+
+from pyspark.sql.types import StructType
+
+from tablekeep.specs import ForeignKey, OnDelete, TableSpec
 
 # The terms of a film, as both the catalog and the distributors' feed state them.
 FILM_TERMS = (
@@ -17,6 +23,7 @@ INPUT_SCHEMAS = {
     ),
     "film_actor": "actor_id bigint, film_id bigint, last_update timestamp_ntz",
     "store": "store_id bigint, address_id bigint, address string, address2 string",
+    "address": "address_id bigint, address string, address2 string",
     "inventory": "inventory_id bigint, film_id bigint, store_id bigint, last_update timestamp_ntz",
     "rental": (
         "rental_id bigint, rental_date timestamp_ntz, inventory_id bigint, customer_id bigint, "
@@ -50,3 +57,46 @@ INPUT_SCHEMAS = {
         "followed_username string, reaction string, status string, message string, created_at timestamp_ntz"
     ),
 }
+# A later social delivery. Its comments and actions come in one table and are told apart by `kind`.
+INPUT_SCHEMAS |= {
+    "next_user_account": INPUT_SCHEMAS["user_account"],
+    "next_post": INPUT_SCHEMAS["post"],
+    "next_activity": (
+        f"{INPUT_SCHEMAS['user_action'].replace('action_id', 'activity_id')}, "
+        "user_id bigint, content string, parent_comment_id bigint"
+    ),
+}
+
+# The rental tables' columns that are never null, besides the primary key `<table>_id` where there is one.
+REQUIRED_COLUMNS = {
+    "film": ("title", "language_id", "language_name", "rental_duration", "rental_rate", "last_update"),
+    "person": ("role", "first_name", "last_name"),
+    "film_actor": ("actor_id", "film_id", "last_update"),
+    "store": ("address_id", "address"),
+    "address": ("address",),
+    "inventory": ("film_id", "store_id", "last_update"),
+    "rental": ("rental_date", "inventory_id", "customer_id", "staff_id", "last_update"),
+    "payment": ("customer_id", "staff_id", "amount", "payment_date"),
+}
+# The rental tables' columns that point at another table, with that table.
+LINKS = {
+    "film_actor": {"film_id": "film", "actor_id": "person"},
+    "inventory": {"film_id": "film", "store_id": "store"},
+    "rental": {"inventory_id": "inventory", "customer_id": "person", "staff_id": "person"},
+    "payment": {"rental_id": "rental", "customer_id": "person", "staff_id": "person"},
+}
+
+
+def input_spec(name: str) -> TableSpec:
+    """An input table's declaration. The feed and the social tables are raw rows and have no rules."""
+    spec = TableSpec.from_schema(name, StructType.fromDDL(INPUT_SCHEMAS[name]))
+    if name not in REQUIRED_COLUMNS:
+        return spec
+    key = tuple(column for column in spec.columns if column == f"{name}_id")
+    links = loose_links(LINKS.get(name, {}))
+    return replace(spec.requiring(REQUIRED_COLUMNS[name]), primary_key=key, foreign_keys=links)
+
+
+def loose_links(parents: dict[str, str]) -> tuple[ForeignKey, ...]:
+    """Foreign keys, from columns to their parents' ids, that bind new rows although stored ones may dangle."""
+    return tuple(ForeignKey(column, parent, f"{parent}_id", OnDelete.DANGLE) for column, parent in parents.items())

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablekeep.sources import files
 from tablekeep.sources.manifest import load_manifest
-from tablekeep.sources.parquet import read_folders
-from tablekeep.sources.schemas import INPUT_SCHEMAS
+from tablekeep.sources.parquet import data_files, read_folders
+from tablekeep.sources.schemas import INPUT_SCHEMAS, input_spec
 from tablekeep.specs import TableSpec
 
 FOLDER_SETS_KEPT_OPEN = 64
 
+Partition = tuple[str, str] | None
+
 
 class Tables:
     """The tables of an input folder (`<name>.parquet`) or of another job's output folder.
@@ -32,7 +34,7 @@ class Tables:
         self._open_folders = lru_cache(FOLDER_SETS_KEPT_OPEN)(partial(read_folders, spark))
 
     def __getitem__(self, name: str) -> DataFrame:
-        if self.stores(name):
+        if self.stores(name) or name in self.manifest.consumed:
             return self.read(name, self.paths(name))
         return self.source[name] if self.source else self._open_input(name, *self.paths(name))
 
@@ -53,10 +55,10 @@ class Tables:
         return name in self.manifest.folders
 
     def spec(self, name: str) -> TableSpec:
-        """The table's declaration. An input table has columns but no rules."""
+        """The table's columns and rules."""
         if name in self.manifest.specs:
             return self.manifest.specs[name]
-        return self.source.spec(name) if self.source else TableSpec.from_schema(name, self[name].schema)
+        return self.source.spec(name) if self.source else input_spec(name)
 
     def declared(self) -> list[TableSpec]:
         """The declarations that jobs have made here or in the source."""
@@ -67,14 +69,26 @@ class Tables:
         """The files or folders that hold the table's rows."""
         if self.stores(name):
             return [f"{self.folder}/{part}" for part in self.manifest.folders[name]]
+        if name in self.manifest.consumed:
+            consumed = set(self.manifest.consumed[name])
+            return [path for mark, path in self.source.file_marks(name).items() if mark not in consumed]
         return self.source.paths(name) if self.source else [f"{self.folder}/{name}.parquet"]
 
-    def partitions(self, name: str) -> dict[tuple[str, str] | None, list[str]]:
-        """A stored table's folders by partition level and value; None has those written without a layout."""
-        grouped: dict[tuple[str, str] | None, list[str]] = {}
+    def file_marks(self, name: str) -> dict[str, str]:
+        """The paths of a table's files, each under a mark that changes if the file is delivered anew."""
+        mark = "concat_ws(' ', path, length, unix_millis(modificationTime))"
+        return dict(data_files(self.spark, self.paths(name)).selectExpr(mark, "path").collect())
+
+    def partition_of(self, path: str) -> Partition:
+        """The level and value of the partition that a stored file or folder lies in; None if it has no layout."""
+        level, is_partition, value = "".join(path.removeprefix(f"{self.folder}/").split("/")[2:3]).partition("=")
+        return (level, unquote(value)) if is_partition else None
+
+    def partitions(self, name: str) -> dict[Partition, list[str]]:
+        """A stored table's folders by partition."""
+        grouped: dict[Partition, list[str]] = {}
         for path in self.paths(name):
-            level, is_partition, value = path.rpartition("/")[2].partition("=")
-            grouped.setdefault((level, unquote(value)) if is_partition else None, []).append(path)
+            grouped.setdefault(self.partition_of(path), []).append(path)
         return grouped
 
     def partition_paths(self, name: str, wanted: Callable[[str], bool]) -> list[str]:

@@ -6,7 +6,7 @@ Spark jobs.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
 from enum import StrEnum
 from graphlib import TopologicalSorter
@@ -18,11 +18,15 @@ LOAD_TIME = "load time"
 
 
 class OnDelete(StrEnum):
-    """What happens to a row when the row it points at is deleted."""
+    """What happens to a row when the row it points at is deleted.
+
+    With `DANGLE` nothing does. Stored rows may then point nowhere, and only appended ones are tested.
+    """
 
     CASCADE = "cascade"
     SET_NULL = "set null"
     RESTRICT = "restrict"
+    DANGLE = "dangle"
 
 
 @dataclass(frozen=True)
@@ -30,7 +34,8 @@ class Field:
     """A column.
 
     `type` is a Spark SQL type and `default` a SQL expression or `LOAD_TIME`. `max_length` counts
-    code points, and `padded` text is filled up to that length with spaces.
+    code points, and `padded` text is filled up to that length with spaces. A `generated` column is
+    an id that `loading.insert` gives to rows which come without it.
     """
 
     name: str
@@ -39,6 +44,7 @@ class Field:
     max_length: int | None = None
     padded: bool = False
     default: str | None = None
+    generated: bool = False
 
 
 @dataclass(frozen=True)
@@ -66,7 +72,10 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns and the rules that its rows obey."""
+    """A table's columns and the rules that its rows obey.
+
+    The `natural_key` is no rule: it is how an insert without ids recognises a row that is there already.
+    """
 
     name: str
     fields: tuple[Field, ...] = ()
@@ -74,6 +83,7 @@ class TableSpec:
     unique_keys: tuple[tuple[str, ...], ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     checks: tuple[Check, ...] = ()
+    natural_key: tuple[str, ...] = ()
 
     @classmethod
     def from_schema(cls, name: str, schema: StructType) -> TableSpec:
@@ -92,6 +102,7 @@ class TableSpec:
                 for link in saved["foreign_keys"]
             ),
             tuple(Check(**check) for check in saved["checks"]),
+            tuple(saved.get("natural_key", ())),
         )
 
     def to_json(self) -> dict:
@@ -110,6 +121,11 @@ class TableSpec:
         """The primary key, if there is one, and the unique keys."""
         return [key for key in (self.primary_key, *self.unique_keys) if key]
 
+    def requiring(self, columns: Collection[str]) -> TableSpec:
+        """This table with those of `columns` that it has made required."""
+        fields = (replace(field, required=field.required or field.name in columns) for field in self.fields)
+        return replace(self, fields=tuple(fields))
+
     def with_field(self, field: Field) -> TableSpec:
         """This table with one more column, unless it has a column of that name."""
         return self if field.name in self.columns else replace(self, fields=(*self.fields, field))
@@ -123,11 +139,13 @@ class TableSpec:
         return replace(self, foreign_keys=tuple(link for link in self.foreign_keys if link.parent in parents))
 
 
-def parents_first(specs: Iterable[TableSpec]) -> list[TableSpec]:
-    """Order tables so that each follows those it points at. Only a table pointing at itself may loop."""
+def generations(specs: Iterable[TableSpec]) -> Iterator[list[TableSpec]]:
+    """Groups of tables that point only at earlier groups. Only a table pointing at itself may loop."""
     by_name = {spec.name: spec for spec in specs}
-    parents = {
-        name: [link.parent for link in spec.foreign_keys if link.parent != name]
-        for name, spec in by_name.items()
-    }
-    return [by_name[name] for name in TopologicalSorter(parents).static_order()]
+    order = TopologicalSorter(
+        {name: [link.parent for link in spec.foreign_keys if link.parent != name] for name, spec in by_name.items()}
+    )
+    order.prepare()
+    while ready := order.get_ready():
+        yield [by_name[name] for name in ready]
+        order.done(*ready)

@@ -1,18 +1,21 @@
 """Changing the tables of an output folder: checked against their rules, and together or not at all."""
 
 import logging
-from collections.abc import Callable, Collection, Iterator, Mapping
+import re
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from copy import copy, deepcopy
+from copy import deepcopy
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
-from typing import Any
+from typing import Any, TypeVar
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekeep.operators.changes import conform
+from tablekeep.operators.changes import Change, Deletion, Update, conform
 from tablekeep.operators.integrity import (
     IntegrityError,
     enforce,
@@ -24,16 +27,29 @@ from tablekeep.operators.integrity import (
 from tablekeep.operators.joins import stack
 from tablekeep.session import run_together
 from tablekeep.sources import files
+from tablekeep.sources.catalog import refresh_view, use_namespace
 from tablekeep.sources.manifest import Manifest, publish_manifest
 from tablekeep.sources.parquet import Written, write_folder
 from tablekeep.sources.scratch import new_folder
 from tablekeep.sources.tables import Tables
-from tablekeep.specs import TableSpec
+from tablekeep.specs import OnDelete, TableSpec
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
 # Folder levels by name, outermost first. The outermost gives the table's partitions.
 Layout = Mapping[str, Column]
+# A data file's path from the output folder on: its table, the write that made it, and the rest.
+STORED_FILE = re.compile(r".*/([^/]+/\d+-[0-9a-f]{32}/.+)")
+
+
+@dataclass
+class _Untested:
+    """What a transaction can have broken: its `writes` by folder, the `appends` among them, and `shrunk` tables."""
+
+    writes: set[str] = field(default_factory=set)
+    appends: set[str] = field(default_factory=set)
+    shrunk: set[str] = field(default_factory=set)
 
 
 class Warehouse(Tables):
@@ -41,8 +57,8 @@ class Warehouse(Tables):
 
     Without a `folder`, a new one is taken in the shared folder. Tables that were never changed are
     read from `source`, which stays untouched. `run_time` is the one moment that every default and
-    stamp of this run uses. Nothing is overwritten or deleted, so a DataFrame that was read before a
-    change keeps giving the old rows.
+    stamp of this run uses. Nothing is overwritten, so a DataFrame that was read before a change keeps
+    giving the old rows.
     """
 
     def __init__(
@@ -56,7 +72,8 @@ class Warehouse(Tables):
         if source and files.qualified(spark, str(source)) != self.folder:
             self.manifest.source = files.qualified(spark, str(source))
         self.run_time = run_time or datetime.now()
-        self._in_transaction = False
+        self._in_transaction, self._untested = False, _Untested()
+        self._own_writes: set[str] = set()
 
     @contextmanager
     def transaction(self, verify: bool = True) -> Iterator[None]:
@@ -69,21 +86,27 @@ class Warehouse(Tables):
         if self._in_transaction:
             yield
             return
-        before = copy(self)
-        self.manifest, self._in_transaction = deepcopy(before.manifest), True
+        before = self.manifest
+        self.manifest, self._in_transaction, self._untested = deepcopy(before), True, _Untested()
         try:
             yield
-            if self.manifest != before.manifest:
-                specs = self.declared() if verify else []
-                if violations := [found for spec in specs for found in self._violations(spec, before)]:
-                    enforce(stack(violations), "the change breaks a key or a foreign key")
+            if self.manifest != before:
+                if verify:
+                    self.verify()
                 self.manifest = publish_manifest(self.spark, self.folder, self.manifest)
                 log.info("published version %d of %s", self.manifest.version, self.folder)
         except BaseException:
-            self.manifest = before.manifest
+            self.manifest = before
             raise
         finally:
             self._in_transaction = False
+        self._refresh_views(since=before)
+
+    def verify(self) -> None:
+        """Raise `IntegrityError` if the transaction's changes so far break a key or a foreign key."""
+        if violations := [found for spec in self.declared() for found in self._violations(spec)]:
+            enforce(stack(violations), "the change breaks a key or a foreign key")
+        self._untested = _Untested()
 
     def create(self, spec: TableSpec) -> None:
         """Add an empty table, unless one of that name is stored."""
@@ -108,8 +131,15 @@ class Warehouse(Tables):
         self._draft.folders.pop(name, None)
 
     def truncate(self, name: str) -> None:
-        """Empty a table without reading it; its columns and rules stay."""
-        self._set(self.spec(name), [])
+        """Empty a table without reading it; its columns and rules stay.
+
+        Of a table that comes from the source, only the files delivered so far are put aside. Later ones show.
+        """
+        self._untested.shrunk.add(name)
+        if self.source and not self.stores(name):
+            self._draft.consumed[name] = sorted(self.source.file_marks(name))
+        else:
+            self._set(self.spec(name), [])
 
     def create_as(self, name: str, rows: DataFrame, layout: Layout | None = None) -> Written:
         """Store a query's result under its own columns, in place of any table of that name."""
@@ -118,9 +148,18 @@ class Warehouse(Tables):
 
     def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> Written:
         """Make `rows` the whole content of a table. They may be derived from its present content."""
-        spec = self.spec(name)
-        written, parts = self._write(spec, rows, layout)
-        self._set(spec, parts)
+        written = self._put(name, None, rows, layout)
+        self._untested.writes.add(written.folder)
+        self._untested.shrunk.add(name)
+        return written
+
+    def replace_folders(
+        self, name: str, paths: Collection[str], rows: DataFrame, layout: Layout | None = None
+    ) -> Written:
+        """Put `rows` in place of some of a stored table's folders or files and leave the others as they are."""
+        written = self._put(name, paths, rows, layout)
+        self._untested.writes.add(written.folder)
+        self._untested.shrunk.add(name)
         return written
 
     def append(self, name: str, rows: DataFrame, layout: Layout | None = None) -> Written:
@@ -132,20 +171,25 @@ class Warehouse(Tables):
             return self.create_as(name, rows, layout)
         jobs = [partial(self._write, self.spec(name), rows, layout)]
         if not self.stores(name):
-            jobs.append(partial(self.replace, name, self[name], layout))
+            jobs.append(partial(self._put, name, None, self[name], layout))
         written, parts = run_together(self.spark, jobs)[0]
         self._draft.folders[name].extend(parts)
+        self._untested.writes.add(written.folder)
+        self._untested.appends.add(written.folder)
         return written
 
-    def replace_folders(
-        self, name: str, paths: Collection[str], rows: DataFrame, layout: Layout | None = None
-    ) -> Written:
-        """Put `rows` in place of some of a stored table's folders and leave the others as they are."""
-        written, parts = self._write(self.spec(name), rows, layout)
-        for path in paths:
-            self._draft.folders[name].remove(path.removeprefix(f"{self.folder}/"))
-        self._draft.folders[name].extend(parts)
-        return written
+    def change(self, name: str, change: Change) -> DataFrame:
+        """Apply an update or a delete, and return the updated or deleted rows.
+
+        Only the files that hold such a row are rewritten, so a change that finds none writes nothing. The
+        first change to a table of the source copies it here, with the change applied on the way.
+        """
+        with self.transaction():
+            hit = self._files_hit(name, change) if self.stores(name) else None
+            outcome = change(self[name] if hit is None else self.read(name, hit))
+            if hit != []:
+                self._account_for(name, outcome, hit or [], self._put(name, hit, outcome[0]))
+        return outcome[1]
 
     def create_all(self, contents: Mapping[str, DataFrame]) -> dict[str, Written]:
         """`create_as` for several tables, written side by side in one transaction."""
@@ -159,6 +203,35 @@ class Warehouse(Tables):
         """`append` for several tables, written side by side in one transaction."""
         return self._side_by_side(self.append, contents)
 
+    def change_all(self, changes: Mapping[str, Change]) -> dict[str, DataFrame]:
+        """`change` for several tables, written side by side in one transaction."""
+        return self._side_by_side(self.change, changes)
+
+    def expose(self, namespace: str, names: Iterable[str]) -> None:
+        """Select a namespace and show these tables in it, as they are now and after every later change.
+
+        The views of tables that were exposed before and are not named now stay as they are.
+        """
+        use_namespace(self.spark, namespace, self.folder)
+        views = dict.fromkeys(names, namespace)
+        if views == self.manifest.views and not self._in_transaction:
+            self._refresh_views(since=Manifest())
+        with self.transaction():
+            self._draft.views = views
+
+    def reclaim(self) -> None:
+        """Delete the folders that this very object wrote and that no table uses any more.
+
+        DataFrames that were read from them fail afterwards. What other runs wrote is never deleted.
+        """
+        if self._in_transaction:
+            raise RuntimeError("space can only be reclaimed once the transaction is published")
+        used = {self._write_of(path) for name in self.manifest.folders for path in self.paths(name)}
+        for folder in self._own_writes - used:
+            system, path = files.locate(self.spark, folder)
+            system.delete(path, True)
+        self._own_writes &= used
+
     def note(self, key: str, value: Any) -> None:
         """Publish a small JSON value with the changes, such as the mark that a step is finished."""
         self._draft.notes[key] = value
@@ -175,7 +248,7 @@ class Warehouse(Tables):
     def _set(self, spec: TableSpec, parts: list[str]) -> None:
         self._draft.specs[spec.name], self._draft.folders[spec.name] = spec, parts
 
-    def _side_by_side(self, write: Callable[..., Written], contents: Mapping[str, DataFrame]) -> dict[str, Written]:
+    def _side_by_side(self, write: Callable[[str, Any], T], contents: Mapping[str, Any]) -> dict[str, T]:
         with self.transaction():
             written = run_together(self.spark, [partial(write, name, rows) for name, rows in contents.items()])
         return dict(zip(contents, written, strict=True))
@@ -188,6 +261,7 @@ class Warehouse(Tables):
         broken = first_broken(row_rules(spec))
         laid_out = conform(rows, spec, self.run_time).withColumns(levels)
         written = write_folder(laid_out, f"{self.folder}/{part}", list(levels), offenders=F.count(broken))
+        self._own_writes.add(written.folder)
         log.info("wrote %d rows for %s", written.count, spec.name)
         if written.figures["offenders"]:
             per_rule = written.rows.groupBy(broken.alias("rule")).count().dropna()
@@ -196,26 +270,76 @@ class Warehouse(Tables):
             return written, [part] if written.count else []
         return written, [f"{part}/{leaf}" for leaf in files.subfolders(self.spark, written.folder)]
 
-    def _violations(self, spec: TableSpec, before: Tables) -> Iterator[DataFrame]:
-        """Test what the transaction can have broken: new rows, and all rows whose parent table lost some."""
+    def _put(self, name: str, paths: Collection[str] | None, rows: DataFrame, layout: Layout | None = None) -> Written:
+        """Write `rows` in place of the folders and files in `paths`, or of the whole table if that is None."""
+        spec = self.spec(name)
+        written, parts = self._write(spec, rows, layout)
+        staying = [] if paths is None else self._paths_without(name, set(paths))
+        self._set(spec, [path.removeprefix(f"{self.folder}/") for path in staying] + parts)
+        return written
+
+    def _paths_without(self, name: str, gone: set[str]) -> list[str]:
+        """A table's other paths. A folder that loses some of its files gives way to the remaining ones."""
+        above = {path[:cut] for path in gone for cut in range(len(self.folder), len(path)) if path[cut] == "/"}
+        whole = [path for path in self.paths(name) if path not in above]
+        opened = self.read(name, above.intersection(self.paths(name))).inputFiles()
+        return [path for path in (*whole, *sorted(map(self._path_of, opened))) if path not in gone]
+
+    def _files_hit(self, name: str, change: Change) -> list[str]:
+        """The files in which a change finds rows. Only the columns that decide that are read."""
+        found = change(self[name].withColumn("_file", F.col("_metadata.file_path")))[1] if self.paths(name) else None
+        return [] if found is None else [self._path_of(uri) for (uri,) in found.select("_file").distinct().collect()]
+
+    def _path_of(self, uri: str) -> str:
+        return f"{self.folder}/{STORED_FILE.fullmatch(unquote(uri))[1]}"
+
+    def _write_of(self, path: str) -> str:
+        """The folder of the write that made a stored file or folder."""
+        return "/".join([self.folder, *path.removeprefix(f"{self.folder}/").split("/")[:2]])
 
-        def paths(tables: Tables, name: str) -> set[str]:
-            return set(tables.paths(name)) if name in tables else set()
+    def _account_for(self, name: str, outcome: Update | Deletion, hit: list[str], written: Written) -> None:
+        """Rewritten rows need no test again, unless they still awaited one or a key or link was assigned."""
+        spec = self.spec(name)
+        assigned = set(outcome.columns if isinstance(outcome, Update) else ())
+        ruled = {*(column for key in spec.keys for column in key), *(link.column for link in spec.foreign_keys)}
+        if assigned & ruled or self._untested.writes.intersection(map(self._write_of, hit)):
+            self._untested.writes.add(written.folder)
+        if self._untested.appends.intersection(map(self._write_of, hit)):
+            self._untested.appends.add(written.folder)
+        links = (link for child in self.declared() for link in child.foreign_keys if link.parent == name)
+        if isinstance(outcome, Deletion) or any(link.parent_column in assigned for link in links):
+            self._untested.shrunk.add(name)
+
+    def _violations(self, spec: TableSpec) -> Iterator[DataFrame]:
+        """Test what the transaction can have broken: new rows, and all rows whose parent table lost some."""
 
         def described(rows: DataFrame, rule: str) -> DataFrame:
             return rows.selectExpr(f"{rule!r} AS rule", "to_json(struct(*)) AS value")
 
-        present = paths(self, spec.name)
-        added = present - paths(before, spec.name)
+        present = set(self.paths(spec.name))
+        added = {path for path in present if self._write_of(path) in self._untested.writes}
+        appended = {path for path in added if self._write_of(path) in self._untested.appends}
         for key in spec.keys if added else []:
             new = self.read(spec.name, added)
             yield described(repeated_keys(new, key), f"key of {spec.name}")
             if present - added:
-                taken = self.read(spec.name, present - added).join(new, list(key), "left_semi")
+                taken = self.read(spec.name, present - added).select(*key).join(new, list(key), "left_semi")
                 yield described(taken, f"key of {spec.name}")
         for link in spec.foreign_keys:
-            exposed = present if paths(before, link.parent) - paths(self, link.parent) else added
-            if exposed:
+            exposed = present if link.parent in self._untested.shrunk else added
+            if exposed := appended if link.on_delete == OnDelete.DANGLE else exposed:
                 children = self.read(spec.name, exposed)
                 lost = missing_parents(children, link.column, self[link.parent], link.parent_column)
                 yield described(lost, f"link from {spec.name} to {link.parent}")
+
+    def _refresh_views(self, since: Manifest) -> None:
+        """Bring the views of changed tables up to date, in the namespaces that this session's catalog has."""
+
+        def state(manifest: Manifest, name: str) -> tuple:
+            return manifest.views.get(name), manifest.specs.get(name), manifest.folders.get(name)
+
+        views = self.manifest.views
+        stale = [name for name in views if state(self.manifest, name) != state(since, name)]
+        known = set(filter(self.spark.catalog.databaseExists, {views[name] for name in stale}))
+        refreshes = [partial(refresh_view, self, name, views[name]) for name in stale if views[name] in known]
+        run_together(self.spark, refreshes)

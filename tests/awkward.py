@@ -144,7 +144,7 @@ POSTS = [
     post(4, 2, created_at="2000-01-01", place=_place("Arn", None, "2.5"), hashtags=["#" * 101], media=[]),
     post(5, content="again", created_at="1999-12-31 23:59:59.999999", place=_place(None, "Velmoria")),
     post(6, content="again", place=_place("x" * 101, "velmoria"), media=[("u", "a", -1, None), ("u", "b", 2, 2), None]),
-    post(7, 404, content="two\nlines"),
+    post(7, 404, content="one\r\ntwo\rthree\n\nlines"),
     post(8, None, visibility="Public"),
     post(9, 11, content=None, visibility=None, media=[("v" * 501, None, None, -1)]),
     post(10, 6),
@@ -199,6 +199,45 @@ ACTIONS = [
     follow(22, "User1", "user2", "pending"),
 ]
 
+NEXT_ACCOUNTS = [
+    account(0, username="user2"),
+    account(2, username="renamed", email="renamed@mail.example", settings={"is_private": True}),
+    account(9),
+    account(20, username="renamed", created_at=None, settings={"is_private": True}),
+    account(20, username="renamed", created_at=None, settings={"is_private": True}),
+    account(21, email="user1@mail.example"),
+    account(22, status=None),
+]
+
+NEXT_POSTS = [
+    post(0, content="post 1"),
+    post(1, content="edited", hashtags=["#edit"], place=_place("Bel", "Ostia")),
+    post(20, 20, hashtags=["#a", "#New"], place=_place("Bel", "Ostia"), media=[("m", "image", 1, 1)]),
+    post(21, 21),
+    post(22, None),
+    post(23, 4, created_at=None),
+]
+
+
+def _activity(row: dict) -> dict:
+    """A comment or an action as the second delivery has it."""
+    own_id = "action_id" if "kind" in row else "comment_id"
+    return {"activity_id": row[own_id], "kind": "comment"} | {name: row[name] for name in row.keys() - {own_id}}
+
+
+NEXT_ACTIVITY = [
+    comment(1, content="edited"),
+    comment(40, 1, user_id=20),
+    comment(41, 40, post_id=20, user_id=9),
+    comment(42, post_id=2, content="comment 1"),
+    comment(43, post_id=23, content=" "),
+    comment(44, 41, post_id=23, user_id=11),
+    action(50, "post_reaction", post_id=1, reaction="laugh"),
+    action(51, "post_reaction", "renamed", post_id=1, reaction="laugh"),
+    follow(52, "renamed", "renamed"),
+    follow(53, "user1", "user2", "blocked"),
+]
+
 AWKWARD_ROWS = {
     "film": FILMS,
     "person": PEOPLE,
@@ -212,4 +251,8 @@ AWKWARD_ROWS = {
     "post": POSTS,
     "post_comment": COMMENTS,
     "user_action": ACTIONS,
+    "address": [{"address_id": 101, "address": "1 Quay"}, {"address_id": 7, "address": "7 Home Lane"}],
+    "next_user_account": NEXT_ACCOUNTS,
+    "next_post": NEXT_POSTS,
+    "next_activity": list(map(_activity, NEXT_ACTIVITY)),
 }

@@ -61,3 +61,15 @@ def test_top_k_per_key_limits_each_task_before_the_shuffle(spark):
     best = ranking.top_k_per_key(spark.range(100).selectExpr("id < 90 AS key", "id"), ["key"], [F.desc("id")], 2)
     assert sorted_tuples(best) == [(False, 98, 2), (False, 99, 1), (True, 88, 2), (True, 89, 1)]
     assert "row_number(), 2, Partial" in final_plan(best)
+
+
+def test_stray_ids_do_not_widen_the_part_of_a_table_that_a_batch_reads(spark):
+    ids = [None, -(2**63), 3, *range(90_000, 90_100), 2**63 - 1]
+    batch = literal_rows(spark, [(value,) for value in ids], "id bigint")
+    assert sorted_tuples(joins.within_range(spark.range(100_000), batch, "id")) == [(value,) for value in ids[2:-1]]
+    assert joins.within_range(spark.range(5), batch.limit(0), "id").isEmpty()
+
+
+def test_rows_with_a_null_key_go_around_a_join(spark):
+    rows, other = literal_rows(spark, [(1,), (2,), (None,)], "id bigint"), spark.range(2).withColumn("found", F.lit(1))
+    assert sorted_tuples(joins.optional_join(rows, other, ["id"])) == [(None, None), (1, 1), (2, None)]

@@ -1,19 +1,22 @@
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from tablekeep import maintenance
+from tablekeep.loading import insert
+from tablekeep.operators.changes import delete_where, update_where
 from tablekeep.operators.integrity import IntegrityError
-from tablekeep.sources.catalog import create_namespace, register_table
 from tablekeep.sources.literals import literal_rows
 from tablekeep.sources.scratch import shared_folder
 from tablekeep.sources.tables import Tables
 from tablekeep.specs import Check, Field, ForeignKey, TableSpec
 from tablekeep.warehouse import Warehouse
-from tests.helpers import column, stored
+from tests.comparison import sorted_tuples
+from tests.helpers import column, data_files, stored
 from tests.inputs import store
 
 TEAM = TableSpec(
@@ -26,6 +29,10 @@ TEAM = TableSpec(
 PLAYER = TableSpec("player", (Field("team_id", "smallint"),), foreign_keys=(ForeignKey("team_id", "team", "team_id"),))
 
 
+def obsolete_folders(db: Warehouse) -> list[str]:
+    return sorted({path.rpartition("/")[0] for path in column(maintenance.obsolete_files(db), "path")})
+
+
 @pytest.fixture
 def teams(spark):
     return lambda *rows: literal_rows(spark, rows, "team_id bigint, code string")
@@ -125,7 +132,7 @@ def test_a_changed_table_no_longer_needs_its_source_and_the_others_come_from_the
     files_before = sorted(Path(source).rglob("*"))
     db = Warehouse(spark, output, source)
     with db.transaction():
-        db.append("store", spark.range(2, 3).toDF("store_id"))
+        db.append("store", Tables(spark, make_input(store=[store(2)]))["store"])
     reopened = Tables(spark, output)
     assert column(reopened["store"], "store_id") == [1, 2]
     assert all(path.startswith(output) for path in reopened.paths("store"))
@@ -156,7 +163,7 @@ def test_compaction_reaches_the_target_size_and_leaves_compact_partitions_alone(
     assert db.partitions("numbers").keys() == before.keys()
     assert db.partitions("numbers")["kind", "a few"] == before["kind", "a few"]
     assert maintenance.fingerprint(db["numbers"]) == maintenance.fingerprint(rows)
-    assert maintenance.obsolete_folders(db) == before["kind", "the: rest"]
+    assert obsolete_folders(db) == before["kind", "the: rest"]
 
 
 def test_compaction_merges_small_appends_without_rewriting_the_large_files(spark, tmp_path):
@@ -164,9 +171,9 @@ def test_compaction_merges_small_appends_without_rewriting_the_large_files(spark
     for first, last in [(0, 50_000), (50_000, 50_001), (50_001, 50_002)]:
         db.append_all({"numbers": spark.range(first, last, numPartitions=1)})
     large, *small = db.paths("numbers")
-    maintenance.compact(db, "numbers", target_bytes=100_000)
+    maintenance.compact(db, "numbers", target_bytes=200_000)
     assert db.paths("numbers")[:-1] == [large]
-    assert maintenance.obsolete_folders(db) == small
+    assert obsolete_folders(db) == small
     assert maintenance.fingerprint(db["numbers"]) == maintenance.fingerprint(spark.range(50_002))
 
 
@@ -183,11 +190,120 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
 
 
-def test_registering_replaces_an_external_table_but_never_a_managed_one(spark, db, tmp_path):
-    create_namespace(spark, "league", str(tmp_path / "league"))
-    spark.range(3).write.saveAsTable("league.player")
-    for _ in range(2):
-        register_table(db, "team", "league")
-    with pytest.raises(ValueError, match="not an external table"):
-        register_table(db, "player", "league")
-    assert (spark.table("league.team").count(), spark.table("league.player").count()) == (1, 3)
+def test_one_large_file_does_not_hide_the_tiny_ones_beside_it(spark, output):
+    db = Warehouse(spark, output)
+    db.create_all({"numbers": spark.range(20, 50_000, 1, 1).union(spark.range(0, 20, 1, 20))})
+    large = max(data_files(output), key=lambda path: path.stat().st_size)
+    maintenance.compact(db, "numbers", target_bytes=large.stat().st_size)
+    assert sorted(path.endswith(large.name) for path in db["numbers"].inputFiles()) == [False, True]
+    assert maintenance.fingerprint(Tables(spark, output)["numbers"]) == maintenance.fingerprint(spark.range(50_000))
+
+
+def test_a_far_too_large_file_is_split_in_its_order(spark, output):
+    db = Warehouse(spark, output)
+    db.create_all({"numbers": spark.range(0, 50_000, 1, 1)})
+    maintenance.compact(db, "numbers", target_bytes=data_files(output).pop().stat().st_size // 4)
+    spans = db["numbers"].groupBy(F.input_file_name()).agg(F.count("*"), F.max("id") - F.min("id") + 1).collect()
+    assert [rows == width for _, rows, width in spans] == [True] * 4
+
+
+def test_a_change_rewrites_only_the_files_that_it_hits(spark, tmp_path):
+    folder = str(tmp_path / "with space é%")
+    db = Warehouse(spark, folder)
+    with db.transaction():
+        db.create_as("numbers", spark.range(0, 40, 1, 4).withColumn("mark", F.lit(0)), {"kind": F.lit("a: b")})
+    at_first = set(db["numbers"].inputFiles())
+    assert column(db.change("numbers", partial(delete_where, condition=F.expr("id IN (3, 4)"))), "id") == [3, 4]
+    mark = partial(update_where, condition=F.expr("id = 39"), values={"mark": F.lit(1)})
+    assert sorted_tuples(db.change("numbers", mark)) == [(39, 1)]
+    assert len(at_first.intersection(db["numbers"].inputFiles())) == 2
+    assert stored(spark, folder)["numbers"] == [(n, int(n == 39)) for n in range(40) if n not in (3, 4)]
+    on_disk, version = data_files(folder), db.manifest.version
+    assert db.change("numbers", partial(delete_where, condition=F.expr("id = 3"))).isEmpty()
+    assert (data_files(folder), db.manifest.version) == (on_disk, version)
+
+
+@pytest.mark.parametrize(
+    ("table", "values", "complaint"),
+    [
+        ("team", None, "link from player"),
+        ("team", {"team_id": 7}, "link from player"),
+        ("team", {"code": "two"}, "key of team"),
+        ("player", {"team_id": 7}, "link from player"),
+    ],
+)
+def test_a_change_cannot_break_a_key_or_a_link(db, teams, table, values, complaint):
+    db.append_all({"team": teams((2, "two"))})
+    change = partial(update_where, values={name: F.lit(values[name]) for name in values}) if values else delete_where
+    with pytest.raises(IntegrityError, match=complaint):
+        db.change(table, partial(change, condition=F.col("team_id") == 1))
+
+
+def test_a_row_cannot_escape_its_test_by_being_rewritten(db, teams):
+    with pytest.raises(IntegrityError, match="key of team"), db.transaction():
+        db.append("team", teams((1, "dup"), (3, "x")).coalesce(1))
+        db.change("team", partial(delete_where, condition=F.col("team_id") == 3))
+
+
+def test_only_what_a_writer_made_itself_is_reclaimed(spark, db, teams, output):
+    earlier, later = data_files(output), Warehouse(spark, output)
+    for code in ("two", "ten"):
+        later.replace_all({"team": teams((1, code))})
+    later.reclaim()
+    assert len(data_files(output) - earlier) == 1
+    assert data_files(output) > earlier
+    assert stored(spark, output)["team"] == [(1, "ten")]
+
+
+def test_an_insert_takes_ids_defaults_and_keys_from_the_declaration(spark, db):
+    fields = (
+        Field("coach_id", "bigint", generated=True),
+        Field("team_id", "smallint"),
+        Field("name", "string", max_length=5),
+        Field("badge", "int"),
+        Field("level", "int", required=True, default="1"),
+    )
+    coach = TableSpec("coach", fields, ("coach_id",), (("badge",),), PLAYER.foreign_keys, (), ("team_id", "name"))
+    with db.transaction():
+        db.create(coach)
+        db.append("coach", literal_rows(spark, [(70, 1, "Ada", 5, 3)], coach.ddl))
+    rows = [(1, 1, "Ada", 6), (2, 1, "Bo", 5), (3, 9, "Cy", 7), (4, 1, "Overlong", 7), (5, 1, "Di", 7), (6, 1, "Ed", 7)]
+    rows += [(7, None, "Flo", None), (8, None, "Flo", None)]
+    offered = literal_rows(spark, rows, "line int, team_id int, name string, badge int")
+    assert sorted_tuples(insert(db, "coach", offered, "line").select("line", "reason", "coach_id")) == [
+        (1, "duplicate", None),
+        (2, "badge_taken", None),
+        (3, "team_id_unknown", None),
+        (4, "name_too_long", None),
+        (5, None, 71),
+        (6, "badge_taken", None),
+        (7, None, 72),
+        (8, None, 73),
+    ]
+    assert sorted_tuples(db["coach"].select("coach_id", "level")) == [(70, 3), (71, 1), (72, 1), (73, 1)]
+    assert column(db["coach_insert_refused"], "line") == [1, 2, 3, 4, 6]
+
+
+def test_a_namespace_follows_every_writer_and_takes_no_writes(spark, db, teams, output):
+    db.expose("league", ["team", "player"])
+    later = Warehouse(spark, output)
+    later.append_all({"team": teams((2, "two"), (3, "six"))})
+    later.change("team", partial(delete_where, condition=F.col("team_id") == 2))
+    with later.transaction():
+        later.truncate("player")
+    assert sorted_tuples(spark.sql("SELECT * FROM team")) == [(1, "one"), (3, "six")]
+    assert (spark.table("player").dtypes, spark.table("player").count()) == ([("team_id", "smallint")], 0)
+    for statement in ("INSERT INTO team VALUES (1, 'dup')", "TRUNCATE TABLE team"):
+        with pytest.raises(AnalysisException):
+            spark.sql(statement)
+    with later.transaction():
+        later.drop("player")
+    assert not spark.catalog.tableExists("league.player")
+
+
+def test_a_catalog_table_is_never_replaced_by_a_view(spark, db):
+    spark.sql("CREATE NAMESPACE occupied")
+    spark.range(3).write.saveAsTable("occupied.player")
+    with pytest.raises(AnalysisException):
+        db.expose("occupied", ["player"])
+    assert spark.table("occupied.player").count() == 3
