@@ -1,5 +1,6 @@
 """Reading a table as a stream, and applying each micro-batch to stored tables exactly once."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -39,6 +40,10 @@ class Pace:
 CATCH_UP = Pace()
 
 
+class CheckpointLost(RuntimeError):
+    """A stream's checkpoint is not the one with which its tables were written."""
+
+
 def arriving(tables: Tables, name: str, pace: Pace) -> DataFrame:
     """An input table as a stream of the files that are, or will be, stored as `<name>.parquet`."""
     if not files.exists(tables.spark, f"{tables.folder}/{name}.parquet"):
@@ -60,26 +65,34 @@ def open_outputs(spark: SparkSession, output_dir: str | None, **columns: str) ->
     return db
 
 
-def apply_stream(db: Warehouse, name: str, stream: DataFrame, apply: Callable[[DataFrame], object], pace: Pace) -> None:
+def apply_stream(
+    db: Warehouse, name: str, stream: DataFrame, apply: Callable[[DataFrame], object], pace: Pace, replays: bool = False
+) -> None:
     """Run `apply` on each micro-batch inside a transaction, resuming where an earlier run stopped.
 
-    The batch's number is published with its changes, so one that Spark delivers again is skipped.
+    The checkpoint's id and the batch's number are published with its changes, so a batch that Spark delivers
+    again is skipped. A new or set-back checkpoint brings old files again under other numbers. A stream that
+    `replays` knows its rows and takes them all; any other fails, as it cannot tell what it has counted.
     """
-    mark = f"last batch of {name}"
+    mark, checkpoint = f"progress of {name}", f"{db.folder}/_checkpoints/{name}"
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        if number > db.noted(mark, -1):
+        checkpoint_id = json.loads(files.read_text(db.spark, f"{checkpoint}/metadata"))["id"]
+        last_id, last_number = db.noted(mark, [checkpoint_id, -1])
+        if (last_id, last_number) != (checkpoint_id, number):
+            expected = last_number + 1 if last_id == checkpoint_id else 0
+            if number > expected or not (replays or (last_id, expected) == (checkpoint_id, number)):
+                raise CheckpointLost(f"{checkpoint} does not fit the stored tables; restore it or use a new folder")
             db.run_time = datetime.now()
             with db.transaction():
                 apply(batch)
-                db.note(mark, number)
+                db.note(mark, [checkpoint_id, number])
         if (number + 1) % pace.compact_every == 0:
             for table in list(db.manifest.folders):
                 compact(db, table)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
-    query = writer.start(checkpointLocation=f"{db.folder}/_checkpoints/{name}")
+    query = stream.writeStream.foreachBatch(apply_once).trigger(**trigger).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:

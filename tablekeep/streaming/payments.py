@@ -1,6 +1,7 @@
 """Streams of payments and rentals. Each job returns its stored table as it stands when the stream ends."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from tablekeep.functions.times import add_days, instant, seconds_between
 from tablekeep.functions.values import money_total
 from tablekeep.loading import set_aside
-from tablekeep.operators.joins import stack, within_range
+from tablekeep.operators.changes import delete_matching
+from tablekeep.operators.joins import id_ranges, skew_join, stack, within_range
 from tablekeep.operators.ranking import first_per_key
 from tablekeep.plans.rental import views
 from tablekeep.plans.rental.reports import REVENUE_SINCE
@@ -19,8 +21,7 @@ from tablekeep.streaming.arrivals import CATCH_UP, Pace, add_to_totals, apply_st
 
 def _with_store(payments: DataFrame, tables: Tables, how: str) -> DataFrame:
     """A batch of payments with the `store_id` of the rented copy."""
-    rentals = within_range(tables["rental"], payments, "rental_id").select("rental_id", "inventory_id")
-    return payments.join(rentals, "rental_id", how).join(views.copies(tables), "inventory_id", how)
+    return views.with_rented_copy(payments, tables, how, among=id_ranges(payments, "rental_id"))
 
 
 def stream_store_revenue(
@@ -93,7 +94,7 @@ def stream_payment_load(
         unmatched = batch.withColumn("reason", F.when(F.isnull("rental_id"), "rental_id_missing"))
         set_aside(db, "loaded_payment", unmatched, ["payment_id"])
 
-    apply_stream(db, "loaded_payment", arriving(Tables(spark, input_dir), "payment", pace), apply, pace)
+    apply_stream(db, "loaded_payment", arriving(Tables(spark, input_dir), "payment", pace), apply, pace, replays=True)
     return db["loaded_payment"]
 
 
@@ -103,7 +104,7 @@ def stream_rental_payment_match(
     """Match each payment to its rental if it was made within a day of it, whichever arrives first.
 
     A payment is settled as soon as its rental is known. Only those that come first are kept
-    waiting, and they are tried against newly arrived rentals only, so none can match twice.
+    waiting, and they leave that table when their rental arrives, so none can match twice.
     """
     tables = Tables(spark, input_dir)
     db = open_outputs(
@@ -121,10 +122,11 @@ def stream_rental_payment_match(
         rentals = db.append("arrived_rental", batch.where(F.isnull("payment_id"))).rows
         payments = batch.where(F.isnotnull("payment_id")).select(*payment_columns)
         known = within_range(db["arrived_rental"], payments, "rental_id")
-        waiting = within_range(db["early_payment"], rentals, "rental_id").join(rentals, "rental_id")
-        with short_lived(payments.join(known, "rental_id", "left")) as tried:
+        settle = partial(delete_matching, doomed=rentals, key=["rental_id"], condition=id_ranges(rentals, "rental_id"))
+        waited = skew_join(db.change("early_payment", settle), rentals, ["rental_id"])
+        with short_lived(skew_join(payments, known, ["rental_id"], "left")) as tried:
             matches = (
-                tried.rows.unionByName(waiting)
+                tried.rows.unionByName(waited)
                 .where(paid.between(rented, add_days(rented, F.lit(within_days))))
                 .withColumn("wait_seconds", seconds_between(rented, paid))
             )

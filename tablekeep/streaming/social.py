@@ -1,14 +1,17 @@
 """Streams of comments and actions. Each job returns its stored result as it stands when the stream ends."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeep.functions.text import map_value
-from tablekeep.functions.times import month_start
 from tablekeep.loading import passed, refuse_unknown, screen
 from tablekeep.operators.changes import fill_defaults
+from tablekeep.operators.joins import within_range
 from tablekeep.plans.social import schema
-from tablekeep.plans.social.raw import is_kind
+from tablekeep.plans.social.raw import ROW_IDS, is_kind, known_ids
+from tablekeep.sources.parquet import Written
 from tablekeep.sources.schemas import INPUT_SCHEMAS
 from tablekeep.sources.scratch import short_lived
 from tablekeep.sources.tables import Tables
@@ -23,6 +26,11 @@ VERDICTS = {
 }
 
 
+def _sorted_ids(tables: Tables, name: str) -> AbstractContextManager[Written]:
+    """A standing table's ids, stored once and in order, so that a batch reads only the files it can match."""
+    return short_lived(known_ids(tables, name).orderBy(ROW_IDS[name]))
+
+
 def stream_checked_comments(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -39,12 +47,13 @@ def stream_checked_comments(
     def apply(batch: DataFrame) -> None:
         comments = unseen(db, list(outputs), batch.dropDuplicates(["comment_id"]), ["comment_id"])
         comments = screen(fill_defaults(comments, schema.COMMENT, db.run_time), schema.COMMENT)
-        comments = refuse_unknown(comments, tables["post"], "post_id")
-        with short_lived(refuse_unknown(comments, tables["user_account"], "user_id")) as checked:
+        comments = refuse_unknown(comments, within_range(posts.rows, batch, "post_id"), "post_id")
+        with short_lived(refuse_unknown(comments, within_range(users.rows, batch, "user_id"), "user_id")) as checked:
             refused = checked.rows.dropna(subset=["reason"]).withColumn("verdict", verdict)
             db.append_all({"accepted_comment": passed(checked.rows), "quarantined_comment": refused})
 
-    apply_stream(db, "checked_comments", arriving(tables, "post_comment", pace), apply, pace)
+    with _sorted_ids(tables, "post") as posts, _sorted_ids(tables, "user_account") as users:
+        apply_stream(db, "checked_comments", arriving(tables, "post_comment", pace), apply, pace, replays=True)
     accepted = db["accepted_comment"].withColumn("verdict", F.lit("accepted"))
     return accepted.unionByName(db["quarantined_comment"]).select("comment_id", "post_id", "verdict")
 
@@ -69,8 +78,8 @@ def stream_weekly_reactions(
         # Days are summed first, so that it is their totals and not the reactions that go into each window.
         daily = new.groupBy("post_id", "day").agg(*(F.sum(counter).alias(name) for name, counter in counters.items()))
         windows = daily.withColumn("window_start", F.explode(F.sequence(F.date_sub("day", window_days - 1), "day")))
-        totals, month = dict.fromkeys(counters, F.sum), month_start(F.col("window_start"))
-        add_to_totals(db, "weekly_reactions", windows, ["post_id", "window_start"], totals, month)
+        totals = dict.fromkeys(counters, F.sum)
+        add_to_totals(db, "weekly_reactions", windows, ["post_id", "window_start"], totals, F.col("window_start"))
 
     reactions = (
         arriving(Tables(spark, input_dir), "user_action", pace)
@@ -78,5 +87,5 @@ def stream_weekly_reactions(
         .selectExpr("action_id", "post_id", "reaction", "date(created_at) AS day")
         .dropna()
     )
-    apply_stream(db, "weekly_reactions", reactions, apply, pace)
+    apply_stream(db, "weekly_reactions", reactions, apply, pace, replays=True)
     return db["weekly_reactions"]

@@ -1,6 +1,7 @@
 """Streams give the same tables whatever the order of arrival, the batch size and the stops in between."""
 
 import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -10,15 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from tablekeep import warehouse
 from tablekeep.equivalent_sql import equivalent_sql
-from tablekeep.sources import files
-from tablekeep.sources.scratch import new_folder
 from tablekeep.sources.tables import Tables
 from tablekeep.streaming import payments, social
 from tablekeep.streaming.arrivals import Pace
 from tests.awkward import AWKWARD_ROWS
 from tests.comparison import assert_same, run_sql
-from tests.helpers import Stopped, column, stop_at_write
-from tests.inputs import add_file, payment
+from tests.helpers import Stopped, column, scratch_tables, stop_at_write
+from tests.inputs import action, add_file, payment, rental
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -48,6 +47,49 @@ def test_scattered_arrivals_and_a_stop_in_a_batch(spark, make_input, output, mon
     assert_same(job(spark, folder, output, pace=FILE_BY_FILE), run_sql(equivalent_sql(job), folder))
 
 
+@pytest.mark.parametrize(
+    ("job", "streamed", "replays"),
+    [
+        (payments.stream_store_revenue, "payment", False),
+        (payments.stream_staff_standing, "payment", False),
+        (payments.stream_rental_payment_match, "payment", False),
+        (payments.stream_payment_load, "payment", True),
+        (social.stream_checked_comments, "post_comment", True),
+        (social.stream_weekly_reactions, "user_action", True),
+    ],
+)
+def test_without_its_checkpoint_a_stream_gives_all_rows_or_fails(spark, make_input, output, job, streamed, replays):
+    folder = make_input(**AWKWARD_ROWS | {streamed: AWKWARD_ROWS[streamed][:2]})
+    job(spark, folder, output)
+    restored = shutil.copytree(output, f"{output}-restored", ignore=shutil.ignore_patterns("_checkpoints"))
+    add_file(folder, streamed, AWKWARD_ROWS[streamed][2:])
+    for _ in range(2):
+        if replays:
+            assert_same(job(spark, folder, restored), run_sql(equivalent_sql(job), folder))
+        else:
+            with pytest.raises(StreamingQueryException, match="does not fit the stored tables"):
+                job(spark, folder, restored)
+
+
+def test_a_payment_stops_waiting_when_its_rental_arrives(spark, make_input, output):
+    folder = make_input(payment=[payment(1, 1), payment(2, 2), payment(3, 1, time="2019-01-01")])
+    assert payments.stream_rental_payment_match(spark, folder, output).isEmpty()
+    add_file(folder, "rental", [rental(1)])
+    assert column(payments.stream_rental_payment_match(spark, folder, output), "payment_id") == [1]
+    assert column(Tables(spark, output)["early_payment"], "payment_id") == [2]
+
+
+def test_one_reaction_rewrites_only_the_seven_days_that_count_it(spark, make_input, output):
+    def like(action_id: int, day: int) -> dict:
+        return action(action_id, "post_reaction", post_id=1, reaction="like", created_at=f"2019-03-{day}")
+
+    folder = make_input(user_action=[like(1, 10), like(2, 20)])
+    before = set(social.stream_weekly_reactions(spark, folder, output).inputFiles())
+    add_file(folder, "user_action", [like(3, 20)])
+    after = set(social.stream_weekly_reactions(spark, folder, output).inputFiles())
+    assert (len(before & after), len(after - before)) == (7, 7)
+
+
 def test_a_batch_that_was_published_but_not_acknowledged_is_not_applied_again(spark, awkward, output, monkeypatch):
     publish = warehouse.publish_manifest
 
@@ -86,8 +128,7 @@ def test_a_running_stream_takes_in_a_file_of_any_age_and_leaves_no_scratch_behin
             assert time.monotonic() < deadline
             time.sleep(0.2)
 
-    folder, scratch = make_input(payment=[payment(1)]), new_folder(spark, "scratch").rpartition("/")[0]
-    scratch_before = files.subfolders(spark, scratch)
+    folder, scratch_before = make_input(payment=[payment(1)]), scratch_tables(spark)
     ancient = next(Path(make_input(payment=[payment(2)]), "payment.parquet").iterdir())
     os.utime(ancient, (1, 1))
     with ThreadPoolExecutor(1) as pool:
@@ -101,4 +142,4 @@ def test_a_running_stream_takes_in_a_file_of_any_age_and_leaves_no_scratch_behin
                 query.processAllAvailable()
                 query.stop()
     assert column(running.result(), "payments") == [2]
-    assert files.subfolders(spark, scratch) == scratch_before
+    assert scratch_tables(spark) == scratch_before
