@@ -15,7 +15,7 @@ from tablekeep.llm.language import keep_identified, train_language_model
 from tablekeep.llm.queries import WORD_TOKENIZER
 from tablekeep.llm.simhash import drop_near_duplicates
 from tablekeep.llm.substrings import remove_repeats
-from tablekeep.sources.scratch import materialize
+from tablekeep.sources.scratch import snapshot
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +66,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`. Each result is written as Parquet and read back for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, written = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        written = snapshot(stage(spark, docs, sf_dir), supersedes=written)
+        docs = written.rows
     return docs
