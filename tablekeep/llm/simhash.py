@@ -20,14 +20,16 @@ from xxhash import xxh64_intdigest
 
 from tablekeep.llm import ragged
 from tablekeep.llm.documents import KEY, key_columns, whole_text
-from tablekeep.llm.tasks import Columns, map_partitions, with_computed
+from tablekeep.llm.tasks import Columns, bounded_loads, map_partitions, with_computed
 from tablekeep.operators.graphs import connected_components
 from tablekeep.operators.joins import skew_join, stack
-from tablekeep.sources.scratch import materialize, snapshot
+from tablekeep.sources.scratch import materialize, release, short_lived, snapshot
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 MAX_CELL_SIZE = 2048
+LINKS_PER_TASK = 1 << 21
+LINKS_DDL = "src bigint, dst bigint"
 BITS = 64
 HASH_SEED = 42
 PIVOTS = np.random.default_rng(0).integers(0, 2**BITS, 32, np.uint64)
@@ -83,7 +85,7 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, max_cell_siz
     """
     if not 0 <= max_distance < BITS or max_cell_size < 2**max_distance:
         raise ValueError("a cell must have room for 2**max_distance fingerprints, and the distance be from 0 to 63")
-    members, settled = prints.select("simhash", F.lit(-1).cast("bigint").alias("varying")), []
+    members, levels, settled = prints.select("simhash", F.lit(-1).cast("bigint").alias("varying")), [], []
     while True:
         dealt = members.select("simhash", F.explode(_agreement_masks(max_distance + 1)).alias("mask"))
         placed = dealt.withColumn("bits", F.col("simhash").bitwiseAND(F.col("mask")))
@@ -93,6 +95,7 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, max_cell_siz
         cells = placed.groupBy("mask", "bits").agg(F.count("*").alias("size"), varying.alias("varying"))
         too_large = F.col("size") > max_cell_size
         level = snapshot(skew_join(placed, cells.where("size > 1"), ["mask", "bits"]), large=F.count_if(too_large))
+        levels.append(level)
         small = level.rows.where(~too_large).groupBy("mask", "bits")
         settled.append(small.agg(F.collect_list("simhash").alias("cell")))
         if not level.figures["large"]:
@@ -102,7 +105,10 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, max_cell_siz
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (_link_cells(batch["cell"], max_distance) for batch in batches)
 
-    return materialize(map_partitions(stack(settled).select("cell"), links, "src bigint, dst bigint").distinct())
+    with short_lived(map_partitions(stack(settled).select("cell"), links, LINKS_DDL)) as found:
+        release(*levels)
+        bundles = found.rows.coalesce(1 + found.count // LINKS_PER_TASK)
+        return materialize(map_partitions(bundles, _as_stars, LINKS_DDL))
 
 
 def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -161,6 +167,17 @@ def _link_cells(cells: pa.Array, max_distance: int) -> Columns:
         left, right = left[survives], right[survives]
         near = np.bitwise_count(unsigned[left] ^ unsigned[right]) <= max_distance
         roots = _unite(roots, left[near], right[near])
+    return _stars(prints, roots)
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Join up a task's links, which several cells have found, so that fewer passes over all of them are needed."""
+    for held in bounded_loads(batches, len, 2 * LINKS_PER_TASK):
+        prints, ends = np.unique(pa.Table.from_batches(held).columns, return_inverse=True)
+        yield _stars(prints, _unite(np.arange(len(prints)), *ends))
+
+
+def _stars(prints: np.ndarray, roots: np.ndarray) -> Columns:
     linked = np.flatnonzero(roots != np.arange(len(roots)))
     return prints[linked], prints[roots[linked]]
 

@@ -12,11 +12,10 @@ is routed by its own hash.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from zstandard import ZstdCompressor, ZstdDecompressor
 
 from tablekeep.llm import ragged
 from tablekeep.llm.documents import KEY, attach, key_columns, whole_text
-from tablekeep.llm.tasks import Columns, map_partitions, private_name, with_computed
+from tablekeep.llm.tasks import Columns, bounded_loads, map_partitions, private_name, with_computed
 from tablekeep.session import shuffle_partitions
 from tablekeep.sources.scratch import materialize
 
@@ -63,8 +62,6 @@ SUPER_KMERS = pa.schema(
 PARCELS_DDL = "bucket int, labels binary, strings binary"
 LABEL = np.dtype([*((field.name, field.type.to_pandas_dtype()) for field in list(SUPER_KMERS)[:-1]), ("size", "i4")])
 
-T = TypeVar("T")
-
 
 def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Cut from `text` each word covered by a window whose words also start earlier in the input.
@@ -179,24 +176,11 @@ def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[first:stop]
 
 
-def _loads(parts: Iterable[T], size_of: Callable[[T], int]) -> Iterator[list[T]]:
-    """Small parts gathered into as much as a task holds at a time."""
-    held, size = [], 0
-    for part in parts:
-        held.append(part)
-        size += size_of(part)
-        if size >= HELD_BYTES:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
-
-
 def _send(batches: Iterator[pa.RecordBatch], routing: _Routing, buckets: int) -> Iterator[Columns]:
     """A partition's super-k-mers, as one compressed parcel per bucket and load."""
     compress = ZstdCompressor().compress
     tables = (table for step in _steps(batches) for table in routing.super_kmers(step))
-    for held in _loads(tables, pa.Table.get_total_buffer_size):
+    for held in bounded_loads(tables, pa.Table.get_total_buffer_size, HELD_BYTES):
         load = pa.concat_tables(_settle_copies(pa.concat_tables(held)))
         targets = load["minimiser"].to_numpy() % buckets
         order = np.argsort(targets, kind="stable")
@@ -220,7 +204,7 @@ def _receive(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[C
     for _, arrived in groupby(rows, itemgetter(0)):
         parcels = ((decompress(labels), decompress(strings)) for _, labels, strings in arrived)
         originals = SUPER_KMERS.empty_table()
-        for load in map(_unpacked, _loads(parcels, lambda parcel: sum(map(len, parcel)))):
+        for load in map(_unpacked, bounded_loads(parcels, lambda parcel: sum(map(len, parcel)), HELD_BYTES)):
             known = pc.equal(load["packed"], "")
             originals, copies = _settle_copies(pa.concat_tables([originals, load.filter(pc.invert(known))]))
             repeats = pa.concat_tables([load.filter(known), copies])

@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from pathlib import Path
+from typing import TypeVar
 from uuid import uuid4
 
 import numpy as np
@@ -20,6 +21,7 @@ from tablekeep.sources.scratch import new_folder
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 
+T = TypeVar("T")
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 
@@ -54,6 +56,19 @@ def map_partitions(
     return rows.mapInArrow(lambda batches: (_record_batch(columns, schema) for columns in compute(batches)), struct)
 
 
+def bounded_loads(parts: Iterable[T], size_of: Callable[[T], int], limit: int) -> Iterator[list[T]]:
+    """Consecutive parts, gathered until their sizes reach `limit`."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += size_of(part)
+        if size >= limit:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     typed = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
