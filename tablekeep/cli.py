@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
 from datetime import date, datetime
 
-from tablekeep.jobs import all_jobs
+from tablekeep.jobs import Jobs, all_jobs
 from tablekeep.session import start_session
 
 ROWS_SHOWN = 50
@@ -33,10 +33,10 @@ def _default(parameter: inspect.Parameter) -> object:
     return None if parameter.annotation == datetime | None else datetime.now()
 
 
-def build_parser() -> ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> ArgumentParser:
     parser = ArgumentParser(prog="tablekeep", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -54,8 +54,8 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    arguments = vars(build_parser(jobs).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tablekeep").setLevel(logging.INFO)
     job, save_to = arguments.pop("job"), arguments.pop("save")

@@ -9,5 +9,6 @@ def equivalent_sql(job: Callable) -> str | None:
 
     It reads the input tables by name and holds for the job's default parameters.
     """
-    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    return statement.read_text(encoding="utf-8") if statement.is_file() else None
+    package = job.__module__.rpartition(".")[0]
+    statement = files(package) / "sql" / f"{job.__name__}.sql" if package else None
+    return statement.read_text(encoding="utf-8") if statement and statement.is_file() else None

@@ -4,19 +4,28 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tablekeep import models, plans, streaming
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that starts with the parameters `spark` and `input_dir`, by name."""
+
+def jobs_in(module: ModuleType) -> Jobs:
+    """Every public function of a module that starts with the parameters `spark` and `input_dir`, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"] and not name.startswith("_")
+    }
+
+
+def all_jobs() -> Jobs:
+    """The jobs on the rental and social tables, by name."""
     jobs = {}
     for package in (plans, streaming, models):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                is_job = list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
-                if is_job and not name.startswith("_"):
-                    jobs[name] = function
+            jobs |= jobs_in(import_module(module.name))
     return dict(sorted(jobs.items()))

@@ -104,8 +104,12 @@ class Warehouse(Tables):
 
     def verify(self) -> None:
         """Raise `IntegrityError` if the transaction's changes so far break a key or a foreign key."""
-        if violations := [found for spec in self.declared() for found in self._violations(spec)]:
-            enforce(stack(violations), "the change breaks a key or a foreign key")
+
+        def test(spec: TableSpec) -> None:
+            if violations := list(self._violations(spec)):
+                enforce(stack(violations), "the change breaks a key or a foreign key")
+
+        run_together(self.spark, [partial(test, spec) for spec in self.declared() if spec.keys or spec.foreign_keys])
         self._untested = _Untested()
 
     def create(self, spec: TableSpec) -> None:
