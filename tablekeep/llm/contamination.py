@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekeep.functions.values import or_zero
-from tablekeep.llm.documents import KEY, ascii_lower, attach, key_columns, positions, whole_text, words
+from tablekeep.llm.documents import KEY, ascii_lower, attach, key_columns, positions, whole_text, without, words
 from tablekeep.operators.joins import skew_join
 from tablekeep.sources.parquet import Written
 from tablekeep.sources.scratch import materialize, snapshot
@@ -51,7 +51,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, in which `mark_contamination` would find no hit. An empty benchmark drops none."""
     hits = _hits(docs, _item_windows(benchmark, window_words), broadcast_bytes)
-    return attach(docs, materialize(hits.select(*KEY).distinct()), "left_anti")
+    return without(docs, materialize(hits.select(*KEY)))
 
 
 def _words() -> Column:

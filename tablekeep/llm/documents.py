@@ -11,6 +11,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
 # The columns that identify and order documents, even where ids are null or repeated.
 KEY = ("doc_order", "text_hash")
+# The most 64-bit words in a broadcast bitmap of keys.
+SIEVE_WORDS = 1 << 20
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -53,9 +55,36 @@ def key_columns() -> list[Column]:
 
 
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join `docs` to `findings`, which has one row per `KEY`, and add its other columns."""
+    """Join `docs` to `findings`, which has one row per `KEY`, and add its other columns.
+
+    The keys are derived before the join, so a text is only shuffled if it is read afterwards.
+    """
     hidden = {name: private_name() for name in findings.columns}
-    same = [part == F.col(hidden[name]) for part, name in zip(key_columns(), KEY, strict=True)]
-    joined = docs.join(findings.withColumnsRenamed(hidden), same, how)
+    keys = dict(zip(map(hidden.get, KEY), key_columns(), strict=True))
+    joined = docs.withColumns(keys).join(findings.withColumnsRenamed(hidden), list(keys), how)
     added = {name: F.col(private) for name, private in hidden.items() if name not in KEY}
     return joined.withColumns(added).drop(*hidden.values())
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose `KEY` is not among `keys`, which may repeat."""
+    cleared, suspects = sift(docs, keys)
+    return cleared.union(attach(suspects, keys.select(*KEY).distinct(), "left_anti"))
+
+
+def sift(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose `KEY` is certainly not among `keys`, and the others.
+
+    A bitmap of fixed size tells them apart in the task that reads them, so that only the latter need a shuffle.
+    """
+
+    def slot(*key: Column | str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(*key)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+        return F.shiftrightunsigned(hashed, 6) % SIEVE_WORDS, bit
+
+    number, bits = private_name(), private_name()
+    (word, bit), (own_word, own_bit) = slot(*KEY), slot(*key_columns())
+    sieve = keys.groupBy(word.alias(number)).agg(F.bit_or(bit).alias(bits))
+    marked = (own_word == F.col(number)) & (own_bit.bitwiseAND(F.col(bits)) != 0)
+    return docs.join(F.broadcast(sieve), marked, "left_anti"), docs.join(F.broadcast(sieve), marked, "left_semi")
