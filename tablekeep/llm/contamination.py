@@ -6,18 +6,22 @@ every shared window with about two probes per seven words. Each hit is then exte
 whole window and compared word by word. Everything here is built from Spark's own functions.
 """
 
+from collections.abc import Callable, Iterable
+from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekeep.functions.values import or_zero
-from tablekeep.llm.documents import KEY, ascii_lower, attach, key_columns, positions, whole_text, without, words
+from tablekeep.llm.documents import KEY, attach, key_columns, positions, whole_text, without, words
 from tablekeep.operators.joins import skew_join
 from tablekeep.sources.parquet import Written
 from tablekeep.sources.scratch import materialize, snapshot
 
 WINDOW_WORDS = 10
-# Runs of lower-case ASCII letters, digits and anything outside ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Runs of ASCII letters, digits and anything outside ASCII.
+WORD_PATTERN = r"[\p{Alnum}\P{ASCII}]+"
 # A fingerprint holds its k-gram's position in these low bits, so that of equal hashes the leftmost wins.
 POSITION_MASK = 2**31 - 1
 BROADCAST_BYTES = 32 << 20
@@ -40,7 +44,7 @@ def mark_contamination(
     sources = items.rows.select("passage", F.col("item_id").cast("string")).distinct()
     named = _join(hits.select(*KEY, "passage").distinct(), sources, ["passage"], items, broadcast_bytes)
     ids = named.groupBy(*KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    counted = docs.withColumn("n_words", F.size(_words()).cast("bigint"))
+    counted = docs.withColumn("n_words", F.size(words(whole_text(), WORD_PATTERN)).cast("bigint"))
     found = attach(counted, materialize(spans.join(ids, list(KEY))))
     filled = found.withColumns({name: F.coalesce(name, F.array()) for name in ("hit_spans", "item_ids")})
     return filled.withColumn("n_hit", _covered_words(F.col("hit_spans")))
@@ -55,20 +59,27 @@ def drop_contaminated(
 
 
 def _words() -> Column:
-    return words(ascii_lower(whole_text()), WORD_PATTERN)
+    """The words with A to Z in lower case. The faster `lower` does just that to a text that is all ASCII."""
+    text = whole_text()
+    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text))
+    return words(lowered.otherwise(F.translate(text, ascii_uppercase, ascii_lowercase)), WORD_PATTERN)
 
 
-def _winnowed(rows: DataFrame) -> DataFrame:
+def _winnowed(rows: DataFrame, guarantees: Iterable[int]) -> DataFrame:
     """Add `minima`: the fingerprint of each sliding window of `guarantee` words, whose k-grams are half as long."""
-    gram_words, split, marks = F.shiftright(F.col("guarantee") + 1, 1), F.col("words"), F.col("marks")
-    grams_per_window = F.col("guarantee") - gram_words + 1
-    marked = F.transform(
-        positions(F.size(split) - gram_words + 1),
-        lambda at: F.xxhash64(F.slice(split, at + 1, gram_words)).bitwiseAND(~POSITION_MASK).bitwiseOR(at),
-    )
-    windows = positions(F.size(marks) - grams_per_window + 1)
-    minima = F.transform(windows, lambda at: F.array_min(F.slice(marks, at + 1, grams_per_window)))
-    return rows.withColumn("marks", marked).withColumn("minima", minima)
+    marks = minima = F.lit(None).cast("array<bigint>")
+    for guarantee in guarantees:
+        gram_words, applies = (guarantee + 1) // 2, F.col("guarantee") == guarantee
+        marked = _sliding("words", gram_words, lambda at, gram: F.xxhash64(*gram).bitwiseAND(~POSITION_MASK) + at)
+        lowest = _sliding("marks", guarantee - gram_words + 1, lambda _, grams: reduce(F.least, grams))
+        marks, minima = F.when(applies, marked).otherwise(marks), F.when(applies, lowest).otherwise(minima)
+    return rows.withColumn("marks", marks).withColumn("minima", minima)
+
+
+def _sliding(array: str, width: int, combine: Callable[[Column, list[Column]], Column]) -> Column:
+    """What `combine` makes of each position and the `width` values from there on. No window is copied."""
+    starts = positions(F.size(array) - width + 1)
+    return F.transform(starts, lambda at: combine(at, [F.col(array)[at + step] for step in range(width)]))
 
 
 def _fingerprint(mark: str) -> tuple[Column, Column]:
@@ -86,9 +97,10 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> Written:
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     length = F.least(F.size("words"), F.lit(window_words))
-    steps = F.lit([window_words, *(2**power for power in range(window_words.bit_length()))])
+    steps = sorted({window_words, *(2**power for power in range(window_words.bit_length()))})
+    guarantee = F.array_max(F.filter(F.lit(steps), lambda step: step <= length))
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
-    winnowed = _winnowed(items.withColumn("guarantee", F.array_max(F.filter(steps, lambda step: step <= length))))
+    winnowed = _winnowed(items.withColumn("guarantee", guarantee), steps)
     windows = winnowed.select("*", F.posexplode(F.slice("minima", 1, F.size("words") - length + 1)).alias("at", "mark"))
     fingerprint, position = _fingerprint("mark")
     passage = F.array_join(F.slice("words", F.col("at") + 1, length), " ").alias("passage")
@@ -103,9 +115,10 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> Written:
 
 def _hits(docs: DataFrame, items: Written, broadcast_bytes: int) -> DataFrame:
     """Each occurrence of an item's window: the document's key, `start`, `stop` and the `passage`."""
-    guarantees, reach = F.lit(sorted(items.figures["guarantees"])).cast("array<int>"), items.figures["longest"]
-    split = docs.select(*key_columns(), _words().alias("words")).withColumn("guarantee", F.explode(guarantees))
-    selected = _winnowed(split).withColumn("minima", F.array_distinct("minima"))
+    guarantees, reach = sorted(items.figures["guarantees"]), items.figures["longest"]
+    split = docs.select(*key_columns(), _words().alias("words"))
+    split = split.withColumn("guarantee", F.explode(F.lit(guarantees).cast("array<int>")))
+    selected = _winnowed(split, guarantees).withColumn("minima", F.array_distinct("minima"))
     fingerprint, position = _fingerprint("mark")
     before = F.least(position, F.lit(reach))
     around = F.slice("words", position - before + 1, before + reach)

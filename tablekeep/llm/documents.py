@@ -33,11 +33,6 @@ def words(text: Column, pattern: str = WORD_PATTERN) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and leave every other letter as it is."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
 def positions(count: Column, step: Column | int = 1) -> Column:
     """The integers from 0 to below `count`; none if that is not positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(step))).otherwise(F.array().cast("array<int>"))
