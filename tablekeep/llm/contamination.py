@@ -125,12 +125,14 @@ def _hits(docs: DataFrame, items: Written, broadcast_bytes: int) -> DataFrame:
     probes = selected.withColumn("mark", F.explode_outer("minima")).select(
         *KEY, fingerprint, position.alias("position"), before.alias("before"), around.alias("around")
     )
-    index = items.rows.select("fingerprint", "lead", "length", "passage").distinct()
-    joined = _join(probes, index, ["fingerprint"], items, broadcast_bytes)
-    skipped, start = F.col("before") - F.col("lead"), F.col("position") - F.col("lead")
-    extended = F.when(skipped >= 0, F.array_join(F.slice("around", skipped + 1, F.col("length")), " "))
-    matched = joined.where(extended == F.col("passage"))
-    return matched.select(*KEY, start.alias("start"), (start + F.col("length")).alias("stop"), "passage")
+    # However many windows share a fingerprint, there are only a few ways to extend it, so no join fans out.
+    ways = items.rows.select("fingerprint", "lead", "length").distinct()
+    skipped, start, length = F.col("before") - F.col("lead"), F.col("position") - F.col("lead"), F.col("length")
+    passage = F.when(skipped.between(0, F.size("around") - length), F.slice("around", skipped + 1, length))
+    extended = _join(probes, ways, ["fingerprint"], items, broadcast_bytes).select(
+        *KEY, start.alias("start"), (start + length).alias("stop"), F.array_join(passage, " ").alias("passage")
+    )
+    return _join(extended, items.rows.select("passage").distinct(), ["passage"], items, broadcast_bytes)
 
 
 def _join(rows: DataFrame, index: DataFrame, keys: list[str], items: Written, broadcast_bytes: int) -> DataFrame:
