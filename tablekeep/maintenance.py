@@ -71,7 +71,7 @@ def compact(db: Warehouse, name: str, target_bytes: int = TARGET_FILE_BYTES) ->
     with db.transaction(verify=False):
         if not db.stores(name):
             total, split = sizes.agg(or_zero(F.sum("length")), F.bool_or("large")).first()
-            _rewrite(db[name], file_count(total), split, partial(db.replace, name))
+            _rewrite(db[name], file_count(total), split, partial(db.replace, name, layout={}))
             return
         misfits, rewrites = defaultdict(dict), []
         for file in sizes.where(F.col("large") | (F.col("length") < target_bytes / SIZE_TOLERANCE)).collect():
@@ -79,7 +79,7 @@ def compact(db: Warehouse, name: str, target_bytes: int = TARGET_FILE_BYTES) ->
         for (partition, split), lengths in misfits.items():
             wanted = file_count(sum(lengths.values()))
             if wanted != len(lengths):
-                layout = {partition[0]: F.lit(partition[1])} if partition else None
+                layout = {partition[0]: F.lit(partition[1])} if partition else {}
                 store = partial(db.replace_folders, name, lengths, layout=layout)
                 rewrites.append(partial(_rewrite, db.read(name, lengths), wanted, split, store))
         run_together(db.spark, rewrites)

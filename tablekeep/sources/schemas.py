@@ -85,6 +85,12 @@ LINKS = {
     "rental": {"inventory_id": "inventory", "customer_id": "person", "staff_id": "person"},
     "payment": {"rental_id": "rental", "customer_id": "person", "staff_id": "person"},
 }
+# How the tables that changes reach most often are divided, so that the rows of one change lie close together.
+PARTITIONING = {
+    "person": ("kind", "role"),
+    "rental": ("year", "year(rental_date)"),
+    "payment": ("year", "year(payment_date)"),
+}
 
 
 def input_spec(name: str) -> TableSpec:
@@ -93,8 +99,8 @@ def input_spec(name: str) -> TableSpec:
     if name not in REQUIRED_COLUMNS:
         return spec
     key = tuple(column for column in spec.columns if column == f"{name}_id")
-    links = loose_links(LINKS.get(name, {}))
-    return replace(spec.requiring(REQUIRED_COLUMNS[name]), primary_key=key, foreign_keys=links)
+    ruled = replace(spec, primary_key=key, foreign_keys=loose_links(LINKS.get(name, {})))
+    return replace(ruled.requiring(REQUIRED_COLUMNS[name]), partitioning=PARTITIONING.get(name))
 
 
 def loose_links(parents: dict[str, str]) -> tuple[ForeignKey, ...]:

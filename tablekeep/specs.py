@@ -75,6 +75,7 @@ class TableSpec:
     """A table's columns and the rules that its rows obey.
 
     The `natural_key` is no rule: it is how an insert without ids recognises a row that is there already.
+    `partitioning` names a folder level and its SQL expression, for writes that bring no layout of their own.
     """
 
     name: str
@@ -84,6 +85,7 @@ class TableSpec:
     foreign_keys: tuple[ForeignKey, ...] = ()
     checks: tuple[Check, ...] = ()
     natural_key: tuple[str, ...] = ()
+    partitioning: tuple[str, str] | None = None
 
     @classmethod
     def from_schema(cls, name: str, schema: StructType) -> TableSpec:
@@ -103,6 +105,7 @@ class TableSpec:
             ),
             tuple(Check(**check) for check in saved["checks"]),
             tuple(saved.get("natural_key", ())),
+            tuple(saved.get("partitioning") or ()) or None,
         )
 
     def to_json(self) -> dict:

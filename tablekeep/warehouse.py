@@ -8,6 +8,7 @@ from copy import deepcopy
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
+from threading import Lock
 from typing import Any, TypeVar
 from urllib.parse import unquote
 from uuid import uuid4
@@ -37,7 +38,7 @@ from tablekeep.specs import OnDelete, TableSpec
 log = logging.getLogger(__name__)
 
 T = TypeVar("T")
-# Folder levels by name, outermost first. The outermost gives the table's partitions.
+# Folder levels by name, outermost first. The outermost gives the table's partitions. None is the declared one.
 Layout = Mapping[str, Column]
 # A data file's path from the output folder on: its table, the write that made it, and the rest.
 STORED_FILE = re.compile(r".*/([^/]+/\d+-[0-9a-f]{32}/.+)")
@@ -74,6 +75,8 @@ class Warehouse(Tables):
         self.run_time = run_time or datetime.now()
         self._in_transaction, self._untested = False, _Untested()
         self._own_writes: set[str] = set()
+        # Threads that write to one table side by side take turns to update its list of folders.
+        self._turn = Lock()
 
     @contextmanager
     def transaction(self, verify: bool = True) -> Iterator[None]:
@@ -104,14 +107,14 @@ class Warehouse(Tables):
 
     def verify(self) -> None:
         """Raise `IntegrityError` if the transaction's changes so far break a key or a foreign key."""
-
-        def test(spec: TableSpec) -> None:
-            if violations := list(self._violations(spec)):
-                enforce(stack(violations), "the change breaks a key or a foreign key")
-
-        run_together(self.spark, [partial(test, spec) for spec in self.declared() if spec.keys or spec.foreign_keys])
+        self._test(self.declared(), self._untested)
         self._untested = _Untested()
 
+    def verify_tables(self, names: Collection[str]) -> None:
+        """Raise `IntegrityError` if any row of these stored tables breaks a key or a foreign key."""
+        writes = {self._write_of(path) for name in names for path in self.paths(name)}
+        self._test(map(self.spec, names), _Untested(writes))
+
     def create(self, spec: TableSpec) -> None:
         """Add an empty table, unless one of that name is stored."""
         if not self.stores(spec.name):
@@ -177,7 +180,8 @@ class Warehouse(Tables):
         if not self.stores(name):
             jobs.append(partial(self._put, name, None, self[name], layout))
         written, parts = run_together(self.spark, jobs)[0]
-        self._draft.folders[name].extend(parts)
+        with self._turn:
+            self._draft.folders[name].extend(parts)
         self._untested.writes.add(written.folder)
         self._untested.appends.add(written.folder)
         return written
@@ -259,6 +263,8 @@ class Warehouse(Tables):
 
     def _write(self, spec: TableSpec, rows: DataFrame, layout: Layout | None) -> tuple[Written, list[str]]:
         """Write rows to a new folder, testing each on the way, and return its manifest entries."""
+        if layout is None and spec.partitioning:
+            layout = {spec.partitioning[0]: F.expr(spec.partitioning[1])}
         part, levels = f"{spec.name}/{self._draft.version + 1}-{uuid4().hex}", dict(layout or {})
         if set(levels) & set(spec.columns):
             raise ValueError(f"folder levels must not be named after columns of {spec.name}: {list(levels)}")
@@ -278,8 +284,9 @@ class Warehouse(Tables):
         """Write `rows` in place of the folders and files in `paths`, or of the whole table if that is None."""
         spec = self.spec(name)
         written, parts = self._write(spec, rows, layout)
-        staying = [] if paths is None else self._paths_without(name, set(paths))
-        self._set(spec, [path.removeprefix(f"{self.folder}/") for path in staying] + parts)
+        with self._turn:
+            staying = [] if paths is None else self._paths_without(name, set(paths))
+            self._set(spec, [path.removeprefix(f"{self.folder}/") for path in staying] + parts)
         return written
 
     def _paths_without(self, name: str, gone: set[str]) -> list[str]:
@@ -291,8 +298,10 @@ class Warehouse(Tables):
 
     def _files_hit(self, name: str, change: Change) -> list[str]:
         """The files in which a change finds rows. Only the columns that decide that are read."""
-        found = change(self[name].withColumn("_file", F.col("_metadata.file_path")))[1] if self.paths(name) else None
-        return [] if found is None else [self._path_of(uri) for (uri,) in found.select("_file").distinct().collect()]
+        if not self.paths(name):
+            return []
+        found = change(self[name].withColumn("_file", F.col("_metadata.file_path")))[1]
+        return [self._path_of(uri) for (uri,) in found.select("_file").distinct().collect()]
 
     def _path_of(self, uri: str) -> str:
         return f"{self.folder}/{STORED_FILE.fullmatch(unquote(uri))[1]}"
@@ -314,15 +323,22 @@ class Warehouse(Tables):
         if isinstance(outcome, Deletion) or any(link.parent_column in assigned for link in links):
             self._untested.shrunk.add(name)
 
-    def _violations(self, spec: TableSpec) -> Iterator[DataFrame]:
-        """Test what the transaction can have broken: new rows, and all rows whose parent table lost some."""
+    def _test(self, specs: Iterable[TableSpec], untested: _Untested) -> None:
+        def test(spec: TableSpec) -> None:
+            if violations := list(self._violations(spec, untested)):
+                enforce(stack(violations), "the change breaks a key or a foreign key")
+
+        run_together(self.spark, [partial(test, spec) for spec in specs if spec.keys or spec.foreign_keys])
+
+    def _violations(self, spec: TableSpec, untested: _Untested) -> Iterator[DataFrame]:
+        """Test what can be broken: new rows, and all rows whose parent table lost some."""
 
         def described(rows: DataFrame, rule: str) -> DataFrame:
             return rows.selectExpr(f"{rule!r} AS rule", "to_json(struct(*)) AS value")
 
         present = set(self.paths(spec.name))
-        added = {path for path in present if self._write_of(path) in self._untested.writes}
-        appended = {path for path in added if self._write_of(path) in self._untested.appends}
+        added = {path for path in present if self._write_of(path) in untested.writes}
+        appended = {path for path in added if self._write_of(path) in untested.appends}
         for key in spec.keys if added else []:
             new = self.read(spec.name, added)
             yield described(repeated_keys(new, key), f"key of {spec.name}")
@@ -330,8 +346,11 @@ class Warehouse(Tables):
                 taken = self.read(spec.name, present - added).select(*key).join(new, list(key), "left_semi")
                 yield described(taken, f"key of {spec.name}")
         for link in spec.foreign_keys:
-            exposed = present if link.parent in self._untested.shrunk else added
-            if exposed := appended if link.on_delete == OnDelete.DANGLE else exposed:
+            if link.on_delete == OnDelete.DANGLE:
+                exposed = appended
+            else:
+                exposed = present if link.parent in untested.shrunk else added
+            if exposed:
                 children = self.read(spec.name, exposed)
                 lost = missing_parents(children, link.column, self[link.parent], link.parent_column)
                 yield described(lost, f"link from {spec.name} to {link.parent}")

@@ -4,6 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tablekeep.equivalent_sql import equivalent_sql
 from tablekeep.jobs import all_jobs
@@ -12,22 +13,42 @@ from tests.comparison import assert_same, run_sql
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 # Plan nodes that pair every row with every other, or that send rows to Python one by one.
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+INSPECT_WRITES = "tests.inspectWrites"
 
 
-def compare(spark, name: str, folder: str) -> None:
+def assert_scalable(rows: DataFrame) -> None:
+    assert not UNSCALABLE.search(rows._jdf.queryExecution().sparkPlan().toString())
+
+
+def compare(spark, name: str, folder: str, inspect_writes: bool) -> None:
+    # The threads and streams that a job starts inherit this property.
+    spark.sparkContext.setLocalProperty(INSPECT_WRITES, "yes" if inspect_writes else "")
     sql, result = equivalent_sql(JOBS[name]), JOBS[name](spark, folder)
-    assert not UNSCALABLE.search(result._jdf.queryExecution().sparkPlan().toString())
+    assert_scalable(result)
     assert_same(result, run_sql(sql, folder), ordered=sql.splitlines()[-1].startswith("ORDER BY"))
 
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
-    """The selected comparisons, several running at a time: on so few rows a job mostly waits for Spark."""
+    """The selected comparisons, several running at a time: on so few rows a job mostly waits for Spark.
+
+    On the awkward rows, the plan of everything that a job writes is inspected as well.
+    """
+
+    def inspect_then_write(writer, *arguments, write=DataFrameWriter.parquet):
+        if spark.sparkContext.getLocalProperty(INSPECT_WRITES):
+            assert_scalable(writer._df)
+        write(writer, *arguments)
+
+    def start(tables: str, name: str):
+        return pool.submit(compare, spark, name, request.getfixturevalue(tables), tables == "awkward")
+
     chosen = [item.callspec.params for item in request.session.items if item.module is request.module]
-    cases = [(params["tables"], params["name"]) for params in chosen]
     pool = ThreadPoolExecutor(6)
-    yield {(tables, name): pool.submit(compare, spark, name, request.getfixturevalue(tables)) for tables, name in cases}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", inspect_then_write)
+        yield {(params["tables"], params["name"]): start(**params) for params in chosen}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)

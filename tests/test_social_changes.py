@@ -1,18 +1,21 @@
 """What the social jobs store, and what repeating or stopping them does."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from tablekeep.operators import cascade
 from tablekeep.operators.integrity import IntegrityError
 from tablekeep.plans import RUN_TIME
 from tablekeep.plans.social import checks, deletes, edits, seeds
-from tablekeep.plans.social.raw import ROW_IDS
+from tablekeep.plans.social.raw import RAW_TABLES, ROW_IDS
+from tablekeep.sources.scratch import snapshot
 from tablekeep.sources.tables import Tables
 from tablekeep.warehouse import Warehouse
 from tests.comparison import sorted_tuples, tuples
-from tests.helpers import Stopped, column, stop_at_write, stored
+from tests.helpers import Stopped, column, settings, stop_at_write, stored, writing_plans
 from tests.inputs import account, action, at, comment, follow, post
 
 LATER = at("2022-02-02")
@@ -90,6 +93,25 @@ def test_a_cascade_changes_all_tables_or_none_and_removes_just_what_it_reports(s
     assert deletes.delete_users_cascade(spark, awkward, output).isEmpty()
 
 
+def test_a_cascade_scans_a_table_once_for_all_its_links_and_not_at_all_without_a_hit(spark, awkward, monkeypatch):
+    def scans_of_actions(status: str) -> int:
+        monkeypatch.setattr(cascade, "snapshot", writes := Mock(wraps=snapshot))
+        cascade.delete_cascade(Tables(spark, awkward), RAW_TABLES, "user_account", F.col("status") == status)
+        plans = (call.args[0]._jdf.queryExecution().sparkPlan().toString() for call in writes.call_args_list)
+        return sum(plan.count("FileScan parquet [action_id") for plan in plans)
+
+    assert (scans_of_actions("closed"), scans_of_actions("unheard of")) == (1, 0)
+
+
+def test_accounts_are_written_with_one_shuffle_per_side(spark, awkward, monkeypatch):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), writing_plans(monkeypatch) as plans:
+        seeds.seed_user_accounts(spark, awkward)
+    assert {name: (plan.count("FileScan"), plan.count("Exchange")) for name, [plan] in plans.items()} == {
+        "user_account": (2, 2),
+        "user_account_refused": (2, 2),
+    }
+
+
 def test_deleted_subtrees_take_only_comment_reactions_with_them(spark, awkward, output):
     deletes.delete_comment_subtrees(spark, awkward, output)
     before, after = Tables(spark, awkward), Tables(spark, output)

@@ -199,6 +199,14 @@ def test_one_large_file_does_not_hide_the_tiny_ones_beside_it(spark, output):
     assert maintenance.fingerprint(Tables(spark, output)["numbers"]) == maintenance.fingerprint(spark.range(50_000))
 
 
+def test_partitions_that_are_compacted_side_by_side_keep_each_others_files(spark, output):
+    db = Warehouse(spark, output)
+    with db.transaction():
+        db.create_as("numbers", spark.range(0, 160, 1, 2), {"kind": F.col("id") % 16})
+    maintenance.compact(db, "numbers")
+    assert (len(db["numbers"].inputFiles()), column(db["numbers"], "id")) == (16, list(range(160)))
+
+
 def test_a_far_too_large_file_is_split_in_its_order(spark, output):
     db = Warehouse(spark, output)
     db.create_all({"numbers": spark.range(0, 50_000, 1, 1)})
