@@ -73,12 +73,13 @@ class Grammar:
 
     def to_bytes(self) -> bytes:
         """`MAGIC`; the numbers of terminals, rules and symbols and the rules' lengths in 32 bits; then the rules
-        and the sequence in the fewest of 8, 16 or 32 bits that hold every symbol. All are little-endian.
+        and the sequence in as many bit planes as a symbol needs, the lowest first. All is little-endian.
         """
-        width = _symbol_type(self.terminals + len(self.rules))
         header = np.array([self.terminals, len(self.rules), len(self.sequence)], "<u4")
-        parts = header, self.rule_lengths.astype("<u4"), self.rules.astype(width), self.sequence.astype(width)
-        return MAGIC + b"".join(part.tobytes() for part in parts)
+        symbols = np.concatenate([self.rules.ravel(), self.sequence])
+        width = (self.terminals + len(self.rules) - 1).bit_length()
+        planes = (np.packbits((symbols >> bit & 1).astype(bool), bitorder="little") for bit in range(width))
+        return MAGIC + b"".join(part.tobytes() for part in (header, self.rule_lengths.astype("<u4"), *planes))
 
     @classmethod
     def from_bytes(cls, content: bytes) -> Grammar:
@@ -87,15 +88,13 @@ class Grammar:
         header = np.frombuffer(content, "<u4", 3, len(MAGIC))
         terminals, rules, length = header.tolist()
         rule_lengths = np.frombuffer(content, "<u4", rules, len(MAGIC) + header.nbytes)
-        at = len(MAGIC) + header.nbytes + rule_lengths.nbytes
-        symbols = np.frombuffer(content, _symbol_type(terminals + rules), 2 * rules + length, at).astype(np.uint32)
+        planes = np.frombuffer(content, np.uint8)[len(MAGIC) + header.nbytes + rule_lengths.nbytes :]
+        symbols = np.zeros(2 * rules + length, np.uint32)
+        for bit, plane in enumerate(planes.reshape((terminals + rules - 1).bit_length(), (len(symbols) + 7) // 8)):
+            symbols |= np.unpackbits(plane, count=len(symbols), bitorder="little").astype(np.uint32) << bit
         return cls(terminals, symbols[: 2 * rules].reshape(-1, 2), rule_lengths, symbols[2 * rules :])
 
 
-def _symbol_type(symbols: int) -> np.dtype:
-    return np.min_scalar_type(symbols - 1).newbyteorder("<")
-
-
 def _choose_replacements(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One pass's rules, the places at which they apply, and the number of the rule for each place."""
     pairs = sequence[:-1].astype(np.uint64) << 32 | sequence[1:]

@@ -68,3 +68,7 @@ def test_rules_nest_so_that_repetition_compresses_well():
     grammar = Grammar.compress(np.tile([5, 6, 7, 8, 9], 4096))
     assert len(grammar.sequence) + 2 * len(grammar.rules) < 100
     assert grammar.rule_lengths.max() > 1000
+
+
+def test_a_symbol_takes_no_more_bits_than_it_needs():
+    assert len(Grammar.compress(np.arange(80_000)).to_bytes()) == 16 + 80_000 * 17 // 8
