@@ -29,7 +29,9 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add `token_ids`: the whole text in the ids of a byte-level BPE file of the `tokenizers` library.
 
     Special tokens that are spelled out in a text get their ids, and none is added. A null or empty text
-    has no ids.
+    has no ids. Of two places for one merge, the left is taken first.
+    Texts of any length are read whole, repeated rows get equal results, and an empty table stays empty.
+    Other columns pass through, nulls included, unless they bear a result's name.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
     return with_computed(docs, lambda texts: [encoder.value.encode(texts)], "token_ids array<int>", whole_text())

@@ -36,7 +36,9 @@ def mark_contamination(
     A word is hit if it lies in a run that equals `window_words` consecutive words of an item, or the whole of
     a shorter item. Case in A to Z and ASCII punctuation are ignored. `hit_spans` are the matched ranges of word
     numbers, and `item_ids` the distinct ids as sorted strings; an item with a null id hits but is not listed.
-    Null and empty texts have no words, on either side.
+    Null and empty texts have no words, on either side, and a repeated item counts once.
+    Texts of any length are read whole, repeated rows get equal results, and an empty table stays empty.
+    Other columns pass through, nulls included, unless they bear a result's name.
     """
     items = _item_windows(benchmark, window_words)
     hits = materialize(_hits(docs, items, broadcast_bytes))

@@ -33,6 +33,8 @@ def with_likeness(docs: DataFrame, others: Mapping[str, str]) -> DataFrame:
 
     Each adds `<name>_fingerprint` and `near_<name>`: the share of the longer text that the common beginning
     and the common end make up. It is 1 for equal texts, also if both are empty or null.
+    Texts of any length are read whole, repeated rows get equal results, and an empty table stays empty.
+    Other columns pass through, nulls included, unless they bear a result's name.
     """
 
     def compare(*columns: pa.Array) -> Columns:

@@ -108,6 +108,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the winner's probability times the share of words of which the model knows any part, so a
     text in an unknown script scores 0. A tie goes to the language with more labelled rows. A text that is
     null or has no letter is `und` with score 0, and so is every text if the model has learned no language.
+    Texts of any length are read whole, repeated rows get equal results, and an empty table stays empty.
+    Other columns pass through, nulls included, unless they bear a result's name.
     """
     return _predicted(docs, model, "lang_pred", "score")
 

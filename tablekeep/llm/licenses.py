@@ -75,6 +75,8 @@ def scan_licenses(
     window, ignoring case and punctuation. Such a place is retrieved with probability `recall` or more. Of a
     family, only the best matches are listed, all of them on a tie. The list is sorted by falling containment,
     then by name; it is empty for a text without a notice, also a null or empty one.
+    Texts of any length are read whole, repeated rows get equal results, and an empty table stays empty.
+    Other columns pass through, nulls included, unless they bear a result's name.
     """
     if not 0.6 < min_containment <= 1 or not 0 < recall < 1:
         raise ValueError("min_containment must be above 0.6 and at most 1, and recall between 0 and 1")

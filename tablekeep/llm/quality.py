@@ -60,7 +60,11 @@ def train_quality_model(
 
 
 def score_quality(docs: DataFrame, model: Forest) -> DataFrame:
-    """Add `score`, the probability of label 1, from the text alone. A null text scores as an empty one."""
+    """Add `score`, the probability of label 1, from the text alone. A null text scores as an empty one.
+
+    Texts of any length are read whole, repeated rows get equal results, and an empty table stays empty.
+    Other columns pass through, nulls included, unless they bear a result's name.
+    """
     return with_computed(docs, lambda texts: [model.predict(text_statistics(texts))], "score double", whole_text())
 
 

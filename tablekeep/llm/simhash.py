@@ -44,7 +44,8 @@ def near_duplicate_groups(
 
     Fingerprints are linked if they differ in at most `max_distance` bits. A text with fewer words than a
     shingle is one shingle; one without words, or null, has the fingerprint 0. A group in which every id is
-    null has a null `component_id`. Other columns are not returned.
+    null has a null `component_id`. A tied vote leaves a bit 0. Texts of any length are read whole, repeated
+    rows each get a row, and an empty table stays empty. Other columns are ignored, whatever their names.
     """
     prints = _stored_fingerprints(docs, shingle_words)
     labelled = _with_group(prints.groupBy("simhash").agg(F.min("doc_id").alias("first")), max_distance)
@@ -56,7 +57,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row of each group, unchanged: that of the smallest id. Of repeated rows, too, only one stays."""
+    """One row of each group, unchanged: that of the smallest id. Of repeated rows, too, only one stays.
+
+    A null id comes last, and under one id the text of the lowest hash comes first. Null, empty and blank
+    texts form one group. An empty table stays empty, and all columns pass through, whatever their names.
+    """
     prints = _stored_fingerprints(docs, shingle_words)
     labelled = _with_group(prints.groupBy("simhash").agg(F.min(F.struct(*KEY)).alias("first")), max_distance)
     firsts = materialize(labelled.groupBy("group").agg(F.min("first").alias("first")).select("first.*"))

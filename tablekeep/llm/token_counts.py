@@ -47,6 +47,8 @@ def with_token_counts(docs: DataFrame, model_path: str) -> DataFrame:
     """Add `n_tokens`: how many ids the model gives the whole text, without begin and end. Null or empty has 0.
 
     The model must be BPE with byte fallback and must leave texts as they are; any other raises `ValueError`.
+    Texts of any length are read whole, repeated rows get equal results, and an empty table stays empty.
+    Other columns pass through, nulls included, unless they bear a result's name.
     """
     counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(model_path))
     return with_computed(docs, lambda texts: [counter.value.count(texts)], "n_tokens bigint", whole_text())
