@@ -61,8 +61,11 @@ class Slicing:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`, the number of cuts at or before the row, by binary search, and the key's `_cuts`."""
-        sliced = rows.join(F.broadcast(self.cuts), list(self.keys), "left").withColumn("_slice", F.lit(0))
-        position, found = F.struct(*self.order), F.col("_slice")
+        if self.keys:
+            sliced = rows.join(F.broadcast(self.cuts), list(self.keys), "left")
+        else:
+            sliced = rows.withColumn("_cuts", self.cuts.scalar())
+        sliced, position, found = sliced.withColumn("_slice", F.lit(0)), F.struct(*self.order), F.col("_slice")
         for bit in reversed(range(self.cut_count.bit_length())):
             passed = F.get("_cuts", found + (2**bit - 1)) <= position
             sliced = sliced.withColumn("_slice", F.when(passed, found + 2**bit).otherwise(found))
@@ -77,7 +80,8 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     """Cut each non-null key that would fill much of a shuffle partition, along ascending `order`.
 
     As in Spark's range partitioning, random probes choose the cuts. They decide how evenly the work
-    is spread and have no effect on any result. `rows` needs only the key and order columns.
+    is spread and have no effect on any result. `rows` needs only the key and order columns. Without
+    keys, the whole table is one sequence.
     """
     wanted = PROBES_PER_SLICE * SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     probes = rows.select(*keys, F.struct(*order).alias("_position"))
