@@ -117,14 +117,14 @@ class Encoder:
         self._memo = WordMemo(self._encode_words)
         library.no_padding()
         library.no_truncation()
-        self._memo.require_agreement(lambda text: library.encode(text, add_special_tokens=False).ids)
+        self._memo.require_agreement(lambda text: library.encode(text, add_special_tokens=False).ids, self._special_ids)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._memo.encode(texts)
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         pieces, word_offsets, specials = [], [0], {}
-        for word in words:
+        for word in words.to_pylist():
             for number, part in enumerate(self._specials.split(word)):
                 if number % 2:
                     # A piece of one symbol is never merged, so it can stand in for the special token.

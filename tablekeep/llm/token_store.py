@@ -8,7 +8,7 @@ so a folder without it is unfinished.
 
 import json
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
@@ -17,16 +17,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.decoders import ByteLevel
 
 from tablekeep.llm import ragged
 from tablekeep.llm.documents import key_columns, whole_text
 from tablekeep.llm.grammar import Grammar
 from tablekeep.llm.tasks import Columns, map_partitions
-from tablekeep.llm.word_memo import WordMemo
+from tablekeep.llm.word_memo import WordMemo, word_cuts
 from tablekeep.sources import files
 
 SHARD_TEXT_BYTES = 8 << 20
-WORDS_PER_CALL = 2048
+WORDS_PER_CALL = 128
 PARTS_FILE = "_parts.json"
 SHARDS_DDL = "part int, offset bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<int>, grammar binary"
 # A row is megabytes large, so the writer must look at the size of its row group after each one.
@@ -103,16 +104,31 @@ def _shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class _LibraryEncoder:
-    """The `tokenizers` library, asked once for each word that a worker has not met before."""
+    """The `tokenizers` library, asked only for the words that a worker does not remember."""
 
     def __init__(self, tokenizer_path: str):
-        self._tokenizer = Tokenizer.from_str(Path(tokenizer_path).read_text(encoding="utf-8"))
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
+        self._tokenizer = library = Tokenizer.from_str(Path(tokenizer_path).read_text(encoding="utf-8"))
+        library.no_padding()
+        library.no_truncation()
+        added = {token.content for token in library.get_added_tokens_decoder().values()}
+        self._is_lossless = library.normalizer is None and isinstance(library.decoder, ByteLevel)
+        self._token_bytes = np.zeros(max(library.get_vocab().values()) + 1, np.int64)
+        for token, number in library.get_vocab().items():
+            self._token_bytes[number] = len(token.encode() if token in added else token)
         self.memo = WordMemo(self._encode_words)
-        self.memo.require_agreement(lambda text: self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        calls = (words[first : first + WORDS_PER_CALL] for first in range(0, len(words), WORDS_PER_CALL))
-        encoded = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
-        return pa.array([word.ids for call in encoded for word in call], pa.list_(pa.int32()))
+        self.memo.require_agreement(self._encode_text, added)
+
+    def _encode_text(self, text: str) -> list[int]:
+        """A batch of one needs no offsets and starts no threads beside Spark's tasks."""
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """If tokens spell their text byte for byte, many words go in as one text and are told apart by length."""
+        if not self._is_lossless:
+            return pa.array(map(self._encode_text, words.to_pylist()), pa.list_(pa.int32()))
+        data, offsets = ragged.utf8_bytes(words)
+        apart = ~word_cuts(data)[offsets]
+        apart[::WORDS_PER_CALL] = True
+        texts = ragged.to_strings(data, offsets[apart]).to_pylist()
+        ids = np.fromiter(chain.from_iterable(map(self._encode_text, texts)), np.int32)
+        return ragged.to_lists(ids, np.searchsorted(ragged.offsets_of(self._token_bytes[ids]), offsets))

@@ -1,56 +1,106 @@
-"""Tokenizing each distinct word once, for tokenizers whose tokens never reach across a word's end."""
+"""Tokenizing a recurring word only once, for tokenizers whose tokens never reach across a word's end."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tablekeep.llm import ragged
 
-REMEMBERED_WORDS = 1 << 19
-LONGEST_REMEMBERED_BYTES = 32
+# The table has so many bits of slots. A slot holds a word's bytes and length in two 64-bit numbers, and its ids.
+SLOT_BITS = 20
+LONGEST_REMEMBERED_BYTES = 15
+IDS_PER_SLOT = 8
+WORDS_PER_STEP = 1 << 16
+BYTE_MASKS = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 # The first bytes of the white space characters of two and of three bytes in UTF-8.
 TWO_BYTE_SPACES = 0xC2
 THREE_BYTE_SPACES = (0xE1, 0xE2, 0xE3)
 # Texts on which a tokenizer must give the same ids whole and word by word.
-PROBES = ("It's  one of the\n\nbest, isn't it? ", " In 2024:\tÉté \u00a0 naïve 漢字 🙂\r\n x", "")
+PROBES = ("It's  one of the\n\nbest, isn't it? ", " In 2024:\tÉté \u00a0 naïve 漢字 🙂\r\n x", "So... a.b,c.", "")
 
 
 class WordMemo:
-    """The ids of the first words that a worker has met, which include the frequent ones."""
+    """The ids of the words that a worker has met lately, in a table of fixed size where the newest wins a slot."""
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray]):
+    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]):
         self._encode_words = encode_words
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+
+    @cached_property
+    def _table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each slot's key, number of ids, and ids."""
+        slots = 1 << SLOT_BITS
+        return np.zeros((2, slots), np.uint64), np.zeros(slots, np.uint8), np.zeros(slots * IDS_PER_SLOT, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each non-null text."""
-        words, offsets = _cut_after_words(texts)
-        known = len(self._words)
-        vocabulary, numbers = ragged.distinct(pa.concat_arrays([self._words, words]))
-        ids = pa.concat_arrays([self._ids, self._encode_words(vocabulary[known:].to_pylist())])
-        if known < REMEMBERED_WORDS:
-            short = pc.less_equal(pc.binary_length(vocabulary), LONGEST_REMEMBERED_BYTES)
-            self._words, self._ids = (column.filter(short)[:REMEMBERED_WORDS] for column in (vocabulary, ids))
-        per_word = ids.take(numbers[known:])
-        return ragged.to_lists(per_word.values, per_word.offsets.to_numpy()[offsets])
-
-    def require_agreement(self, encode_text: Callable[[str], list[int]]) -> None:
-        """Raise unless cutting the probe texts into words leaves their ids as `encode_text` gives them."""
-        if self.encode(pa.array(PROBES)).to_pylist() != [encode_text(text) for text in PROBES]:
+        words, text_offsets = _cut_into_words(texts)
+        steps = range(0, len(words) + 1, WORDS_PER_STEP)
+        per_word = pa.concat_arrays([self._look_up(words[first : first + WORDS_PER_STEP]) for first in steps])
+        return ragged.to_lists(per_word.values, per_word.offsets.to_numpy()[text_offsets])
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word, from the table or else encoded and put there."""
+        held_keys, held_counts, held_ids = self._table
+        low, high, short = _keys(words)
+        mixed = low * HASH_FACTOR
+        slots = ((mixed ^ mixed >> 32 ^ high) * HASH_FACTOR >> 64 - SLOT_BITS).view(np.int64)
+        missed = np.flatnonzero((held_keys[0][slots] != low) | (held_keys[1][slots] != high))
+        unknown, numbers = ragged.distinct(words.take(missed))
+        new_ids, new_offsets = ragged.from_lists(self._encode_words(unknown).take(numbers))
+
+        counts = held_counts[slots].astype(np.int64)
+        counts[missed] = np.diff(new_offsets)
+        offsets = ragged.offsets_of(counts)
+        ids = held_ids.take(ragged.ranges(slots * IDS_PER_SLOT, counts), mode="clip")
+        ids[ragged.ranges(offsets[missed], counts[missed])] = new_ids.to_numpy()
+
+        fitting = missed[short[missed] & (counts[missed] <= IDS_PER_SLOT)]
+        taken, first = np.unique(slots[fitting], return_index=True)
+        kept = fitting[first]
+        held_keys[:, taken], held_counts[taken] = (low[kept], high[kept]), counts[kept]
+        held_ids[ragged.ranges(taken * IDS_PER_SLOT, counts[kept])] = ids[ragged.ranges(offsets[kept], counts[kept])]
+        return ragged.to_lists(ids, offsets)
+
+    def require_agreement(self, encode_text: Callable[[str], list[int]], special_tokens: Iterable[str]) -> None:
+        """Raise unless cutting the probes and special tokens into words leaves their ids as `encode_text` has them."""
+        probes = [*PROBES, *(f"Some {token}" for token in special_tokens)]
+        if WordMemo(self._encode_words).encode(pa.array(probes)).to_pylist() != list(map(encode_text, probes)):
             raise ValueError("this tokenizer cannot be applied word by word")
 
 
-def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where white space certainly begins, so that each word takes along all that precedes it."""
-    data, offsets = ragged.utf8_bytes(texts)
-    spaces = np.flatnonzero(ragged.is_space(data[3:])) + 3
-    follows_space = (data[spaces - 1] <= 0x20) | (data[spaces - 2] == TWO_BYTE_SPACES)
-    follows_space |= np.isin(data[spaces - 3], THREE_BYTE_SPACES, kind="sort")
+def _keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The two halves of each word's key, and whether the word is short enough for them to spell it out."""
+    data, offsets = ragged.utf8_bytes(words)
+    padded, lengths = np.pad(data, (0, 16)), np.minimum(np.diff(offsets), LONGEST_REMEMBERED_BYTES + 1)
+    eight_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    low = eight_from[offsets[:-1]] & BYTE_MASKS[np.minimum(lengths, 8)]
+    high = eight_from[offsets[:-1] + 8] & BYTE_MASKS[np.clip(lengths - 8, 0, 7)] | lengths.view(np.uint64) << 56
+    return low, high, lengths <= LONGEST_REMEMBERED_BYTES
+
+
+def word_cuts(data: np.ndarray) -> np.ndarray:
+    """Marks the places where white space certainly begins, and those between an ASCII letter and a sentence mark.
+
+    Cut there, each word takes along all white space that precedes it.
+    """
+    spaces = np.flatnonzero(ragged.is_space(data[3:]) & (data[2:-1] > 0x20) & (data[1:-2] != TWO_BYTE_SPACES))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~follows_space]] = True
+    is_cut[1:-1] = _within(data[:-1] | 0x20, "a", "z") & (_within(data[1:], "!", "&") | _within(data[1:], "(", "/"))
+    is_cut[spaces + 3] = ~np.isin(data[spaces], THREE_BYTE_SPACES, kind="sort")
+    return is_cut
+
+
+def _within(data: np.ndarray, first: str, last: str) -> np.ndarray:
+    return (data >= ord(first)) & (data <= ord(last))
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    data, offsets = ragged.utf8_bytes(texts)
+    is_cut = word_cuts(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return ragged.to_strings(data, cuts), np.searchsorted(cuts, offsets)

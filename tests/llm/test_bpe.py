@@ -43,7 +43,7 @@ def test_odd_tables_match_the_library(spark, tmp_path, rows):
 
 @pytest.mark.parametrize("name", FILES)
 def test_random_mixes_match_the_library_also_once_the_memo_is_full(monkeypatch, name):
-    monkeypatch.setattr(word_memo, "REMEMBERED_WORDS", 500)
+    monkeypatch.setattr(word_memo, "SLOT_BITS", 9)
     path, draw = tokenizer_file(name), random.Random(1)
     library, encoder, decoder = Tokenizer.from_file(path), bpe.Encoder(path), bpe.Decoder(path)
     parts = [*sorted(set("".join(ODD_TEXTS[1:]))), *" \n'" * 15, "'s", "'ll", "<|endoftext|>", "the", "aaa"]

@@ -1,17 +1,19 @@
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablekeep.llm import queries
+from tablekeep.llm import queries, token_store, word_memo
 from tablekeep.llm.documents import tokenizer_file
 from tablekeep.llm.grammar import Grammar
 from tablekeep.llm.token_store import read_documents, read_range, write_tokens
 from tests.helpers import settings
-from tests.llm.corpus import bag, document_order, documents, odd_rows, prose, table_rows, write_tables
+from tests.llm.corpus import ODD_TEXTS, bag, document_order, documents, odd_rows, prose, table_rows, write_tables
 
 
 def stream(rows) -> list[tuple]:
@@ -36,6 +38,19 @@ def test_odd_tables_read_back(spark, tmp_path, rows):
     assert bag(queries.token_shards(spark, write_tables(spark, tmp_path, rows))) == bag(report(rows))
 
 
+@pytest.mark.parametrize("name", [queries.BYTE_TOKENIZER, queries.WORD_TOKENIZER])
+def test_remembered_and_jointly_encoded_words_get_the_ids_of_the_whole_text(monkeypatch, name):
+    monkeypatch.setattr(word_memo, "SLOT_BITS", 9)
+    monkeypatch.setattr(word_memo, "WORDS_PER_STEP", 700)
+    path, draw = tokenizer_file(name), random.Random(2)
+    library, memo = Tokenizer.from_file(path), token_store._LibraryEncoder(path).memo
+    parts = [*sorted(set("".join(ODD_TEXTS[1:]))), *" \n'.,a\0" * 15, "'s", "<|endoftext|>", " fourteenletter"]
+    for most in (1, 3, 30, 30):
+        texts = ["".join(draw.choices(parts, k=draw.randrange(most))) for _ in range(1500)]
+        ids = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert memo.encode(pa.array(texts)).to_pylist() == ids
+
+
 def test_any_range_can_be_read_across_shards_and_parts(spark, output):
     rows = [(number * 7 % 101, prose(number, 80)) for number in range(101)]
     path = tokenizer_file(queries.BYTE_TOKENIZER)
