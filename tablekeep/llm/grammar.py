@@ -14,6 +14,8 @@ MAGIC = b"RPG1"
 # A rule takes three numbers to store, so it pays from its fourth use on.
 LEAST_USES = 4
 RULES_PER_PASS = 4096
+# A prime, many times the rules of a pass.
+MARKS = 131_071
 # Compression ends with the first pass that shortens the sequence by less than this share.
 LEAST_GAIN = 0.03
 
@@ -31,19 +33,23 @@ class Grammar:
 
     @classmethod
     def compress(cls, ids: np.ndarray) -> Grammar:
-        """Replace the most frequent pairs by new symbols, many pairs in a pass, until that stops paying."""
-        sequence = ids.astype(np.uint32)
-        terminals = int(sequence.max(initial=0)) + 1
-        rules, lengths = np.zeros((0, 2), np.uint32), np.ones(terminals, np.uint32)
+        """Replace the most frequent pairs by new symbols, many pairs in a pass, until that stops paying.
+
+        Meanwhile only the ids that occur are numbered, so that a pair of symbols mostly fits in 32 bits.
+        """
+        occurs = np.bincount(ids, minlength=1) > 0
+        sequence, used = ragged.offsets_of(occurs).astype(np.uint32)[ids], np.flatnonzero(occurs)
+        rules, lengths = np.zeros((0, 2), np.uint32), np.ones(len(used), np.uint32)
         while len(sequence) > LEAST_USES:
-            new_rules, places, numbers = _choose_replacements(sequence)
+            new_rules, places, numbers = _choose_replacements(sequence, len(lengths))
             sequence[places] = len(lengths) + numbers
             sequence = np.delete(sequence, places + 1)
             rules = np.concatenate([rules, new_rules])
             lengths = np.concatenate([lengths, lengths[new_rules].sum(axis=1, dtype=np.uint32)])
             if len(places) < LEAST_GAIN * len(sequence):
                 break
-        return cls(terminals, rules, lengths[terminals:], sequence)
+        symbols = np.append(used, len(occurs) + np.arange(len(rules))).astype(np.uint32)
+        return cls(len(occurs), symbols[rules], lengths[len(used) :], symbols[sequence])
 
     def expand(self) -> np.ndarray:
         """All ids. Each rule is spelled out once and then copied to where it is used."""
@@ -95,15 +101,15 @@ class Grammar:
         return cls(terminals, symbols[: 2 * rules].reshape(-1, 2), rule_lengths, symbols[2 * rules :])
 
 
-def _choose_replacements(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _choose_replacements(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One pass's rules, the places at which they apply, and the number of the rule for each place."""
-    pairs = sequence[:-1].astype(np.uint64) << 32 | sequence[1:]
+    pairs = sequence[:-1] * (np.uint32 if symbols <= 2**16 else np.uint64)(symbols) + sequence[1:]
     ordered = np.sort(pairs)
-    bounds = ragged.run_offsets(ragged.run_starts(ordered))
-    counts = np.diff(bounds)
-    frequent = np.flatnonzero(counts >= LEAST_USES)
-    chosen = ordered[bounds[frequent[np.argsort(-counts[frequent], kind="stable")[:RULES_PER_PASS]]]]
-    ranks = pc.index_in(pairs, pa.array(chosen)).fill_null(len(chosen)).to_numpy()
+    # Dropping the first few uses of every pair leaves only the frequent ones, in the same order of frequency.
+    frequent = ordered[LEAST_USES - 1 :][ordered[LEAST_USES - 1 :] == ordered[: 1 - LEAST_USES]]
+    bounds = ragged.run_offsets(ragged.run_starts(frequent))
+    chosen = frequent[bounds[np.argsort(-np.diff(bounds), kind="stable")[:RULES_PER_PASS]]]
+    ranks = _ranks_among(pairs, chosen)
     # Of overlapping pairs the more frequent wins, and in a run of one symbol that at an even place.
     order = ranks * 2
     order[1::2] += 1
@@ -113,5 +119,14 @@ def _choose_replacements(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     places = np.flatnonzero(wins)
     pays = np.bincount(ranks[places], minlength=len(chosen)) >= LEAST_USES
     places = places[pays[ranks[places]]]
-    rules = np.stack([chosen[pays] >> 32, chosen[pays] & 0xFFFFFFFF], axis=1).astype(np.uint32)
+    rules = np.stack(np.divmod(chosen[pays], symbols), axis=1).astype(np.uint32)
     return rules, places, ragged.offsets_of(pays)[ranks[places]]
+
+
+def _ranks_among(pairs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Each pair's place in `chosen`, or the length of that. A sparse table of marks rules most pairs out first."""
+    marks, ranks = np.zeros(MARKS, bool), np.full(len(pairs), len(chosen), np.uint16)
+    marks[chosen % MARKS] = True
+    likely = np.flatnonzero(marks.take(pairs - pairs // MARKS * MARKS))
+    ranks[likely] = pc.index_in(pairs[likely], pa.array(chosen)).fill_null(len(chosen))
+    return ranks
