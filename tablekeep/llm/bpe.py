@@ -19,7 +19,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tablekeep.llm import ragged
 from tablekeep.llm.documents import whole_text
-from tablekeep.llm.tasks import with_computed
+from tablekeep.llm.tasks import Columns, with_computed
 from tablekeep.llm.word_memo import WordMemo
 
 NO_MERGE = np.iinfo(np.int32).max
@@ -46,6 +46,17 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     return with_computed(rows, lambda ids: [decoder.value.decode(ids)], "decoded_text string", F.col("token_ids"))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """`encode` and then `decode`, in one Python worker per task instead of two."""
+    coders = docs.sparkSession.sparkContext.broadcast((Encoder(tokenizer_path), Decoder(tokenizer_path)))
+
+    def there_and_back(texts: pa.Array) -> Columns:
+        encoder, decoder = coders.value
+        return (ids := encoder.encode(texts)), decoder.decode(ids)
+
+    return with_computed(docs, there_and_back, "token_ids array<int>, decoded_text string", whole_text())
+
+
 class MergeTable:
     """Merge rules, given in order of rank as rows of left, right and merged symbol."""
 

@@ -35,7 +35,7 @@ def substring_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
 def bpe_encode_decode(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The number of tokens of each document, with digests of its ids and of the text that they decode to."""
     path = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    return bpe.decode(bpe.encode(read_table(spark, input_dir, "documents"), path), path).select(
+    return bpe.round_trip(read_table(spark, input_dir, "documents"), path).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         _digest(F.col("token_ids"), " ").alias("ids_sha256"),

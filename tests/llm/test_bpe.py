@@ -80,3 +80,4 @@ def test_other_columns(spark):
     path = tokenizer_file(queries.WORD_TOKENIZER)
     results = ["token_ids", "decoded_text"]
     assert_other_columns_survive(spark, lambda docs: bpe.decode(bpe.encode(docs, path), path), results)
+    assert_other_columns_survive(spark, lambda docs: bpe.round_trip(docs, path), results)
