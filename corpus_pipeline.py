@@ -50,8 +50,7 @@ def drop_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace `text` by `token_ids`, their number `n_tokens` and their `decoded_text`. A null text has no ids."""
-    path = tokenizer_file(WORD_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(docs, path).drop("text"), path)
+    decoded = bpe.round_trip(docs, tokenizer_file(WORD_TOKENIZER)).drop("text")
     return decoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
