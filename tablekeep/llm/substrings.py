@@ -35,8 +35,8 @@ WINDOW_WORDS = 20
 MINIMISER_WORDS = 4
 # The text behind one bucket, the super-k-mers a task holds at a time, and the text worked on in one step.
 BUCKET_BYTES = 6 << 20
-HELD_BYTES = 24 << 20
-STEP_BYTES = 1 << 20
+HELD_BYTES = 12 << 20
+STEP_BYTES = 1 << 19
 # A phrase is common if it occurs once per so many bytes of a bucket's text, and this often at least.
 BYTES_PER_COMMON_PHRASE = 512
 LEAST_COMMON_COUNT = 512

@@ -74,6 +74,8 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
         for column, field in zip(columns, schema, strict=True)
     ]
+    # Workers are reused, and Arrow would otherwise keep the most memory that any of their batches ever took.
+    pa.default_memory_pool().release_unused()
     return pa.RecordBatch.from_arrays(typed, schema=schema)
 
 
