@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 from tablekeep.llm import ragged
-from tablekeep.llm.documents import KEY, attach, key_columns, whole_text
+from tablekeep.llm.documents import KEY, attach, key_columns, sift, whole_text
 from tablekeep.llm.tasks import Columns, bounded_loads, map_partitions, private_name, with_computed
 from tablekeep.session import shuffle_partitions
 from tablekeep.sources.scratch import materialize
@@ -75,7 +75,9 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     spans, kept = private_name(), private_name()
     per_document = materialize(repeated_windows(docs, window_words).groupBy(*KEY).agg(found.alias(spans)))
     ddl = f"{kept} string, n_words bigint, n_removed bigint, removed_spans array<struct<start: int, stop: int>>"
-    cut = with_computed(attach(docs, per_document), _cut_spans, ddl, whole_text(), F.col(spans))
+    untouched, suspects = sift(docs, per_document)
+    marked = attach(suspects, per_document).union(untouched.withColumn(spans, F.lit(None)))
+    cut = with_computed(marked, _cut_spans, ddl, whole_text(), F.col(spans))
     return cut.withColumn("text", F.coalesce(kept, "text")).drop(spans, kept)
 
 
