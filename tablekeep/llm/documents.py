@@ -1,6 +1,7 @@
 """Reading the corpus tables, and telling documents apart."""
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """A to Z in lower case. The faster `lower` does just that to a text that is all ASCII."""
+    plain = F.length(text) == F.octet_length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def words(text: Column, pattern: str = WORD_PATTERN) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 

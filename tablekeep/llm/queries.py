@@ -1,4 +1,4 @@
-"""Jobs that apply one corpus operator to the table `documents` of a folder and report on every row.
+"""Jobs that apply one corpus operator to a table of a folder, mostly `documents`, and report on every row.
 
 They return digests in place of texts and ids, so that two runs are cheap to store and to compare.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablekeep.llm import bpe, ragged, token_store
 from tablekeep.llm.contamination import mark_contamination
 from tablekeep.llm.documents import in_fold, read_table, tokenizer_file, whole_text, words
+from tablekeep.llm.embedding_dedup import near_duplicate_vectors
 from tablekeep.llm.language import ROWS_PER_LANGUAGE, identify_language, train_language_model
 from tablekeep.llm.licenses import scan_licenses
 from tablekeep.llm.quality import MAX_TRAINING_ROWS, score_quality, train_quality_model
@@ -117,6 +118,12 @@ def quality_scores(
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def embedding_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each vector's number of near copies under its label, its group, and whether it is the group's first."""
+    groups = near_duplicate_vectors(read_table(spark, input_dir, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
 def _digest(values: Column, separator: str) -> Column:
     """The SHA-256 of an array's values, joined as text."""
     return F.sha2(F.concat_ws(separator, values.cast("array<string>")), 256)

@@ -20,7 +20,8 @@ from xxhash import xxh64_intdigest
 
 from tablekeep.llm import ragged
 from tablekeep.llm.documents import KEY, key_columns, whole_text
-from tablekeep.llm.tasks import Columns, bounded_loads, map_partitions, with_computed
+from tablekeep.llm.links import LINKS_DDL, joined_up, stars, unite
+from tablekeep.llm.tasks import Columns, map_partitions, with_computed
 from tablekeep.operators.graphs import connected_components
 from tablekeep.operators.joins import skew_join, stack
 from tablekeep.sources.scratch import materialize, release, short_lived, snapshot
@@ -28,8 +29,6 @@ from tablekeep.sources.scratch import materialize, release, short_lived, snapsho
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 MAX_CELL_SIZE = 2048
-LINKS_PER_TASK = 1 << 21
-LINKS_DDL = "src bigint, dst bigint"
 BITS = 64
 HASH_SEED = 42
 PIVOTS = np.random.default_rng(0).integers(0, 2**BITS, 32, np.uint64)
@@ -112,8 +111,7 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, max_cell_siz
 
     with short_lived(map_partitions(stack(settled).select("cell"), links, LINKS_DDL)) as found:
         release(*levels)
-        bundles = found.rows.coalesce(1 + found.count // LINKS_PER_TASK)
-        return materialize(map_partitions(bundles, _as_stars, LINKS_DDL))
+        return joined_up(found.rows, found.count)
 
 
 def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -171,27 +169,5 @@ def _link_cells(cells: pa.Array, max_distance: int) -> Columns:
         survives = np.abs(table[left] - table[right]).max(axis=1) <= max_distance
         left, right = left[survives], right[survives]
         near = np.bitwise_count(unsigned[left] ^ unsigned[right]) <= max_distance
-        roots = _unite(roots, left[near], right[near])
-    return _stars(prints, roots)
-
-
-def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Join up a task's links, which several cells have found, so that fewer passes over all of them are needed."""
-    for held in bounded_loads(batches, len, 2 * LINKS_PER_TASK):
-        prints, ends = np.unique(pa.Table.from_batches(held).columns, return_inverse=True)
-        yield _stars(prints, _unite(np.arange(len(prints)), *ends))
-
-
-def _stars(prints: np.ndarray, roots: np.ndarray) -> Columns:
-    linked = np.flatnonzero(roots != np.arange(len(roots)))
-    return prints[linked], prints[roots[linked]]
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Each node's smallest connected node after the given links are added."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(above := roots[roots], roots):
-            roots = above
-    return roots
+        roots = unite(roots, left[near], right[near])
+    return stars(prints, roots)

@@ -4,6 +4,8 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 from typing import TypeVar
 from uuid import uuid4
@@ -15,11 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablekeep.llm import ragged
 from tablekeep.sources import files
 from tablekeep.sources.scratch import new_folder
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
+RESULT_BATCH_ROWS = 1 << 14
 
 T = TypeVar("T")
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -56,6 +60,34 @@ def map_partitions(
     return rows.mapInArrow(lambda batches: (_record_batch(columns, schema) for columns in compute(batches)), struct)
 
 
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    compute: Callable[[tuple, Iterator[pa.RecordBatch]], Iterable[Sequence[np.ndarray]]],
+    ddl: str,
+) -> DataFrame:
+    """The rows that `compute` yields from each null-free key and its rows.
+
+    These come in `order` and a batch at a time, so a group is only held whole if `compute` gathers it.
+    """
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            bounds = ragged.run_offsets(ragged.run_starts(*(ragged.distinct(batch[key])[1] for key in keys)))
+            values = zip(*(batch[key].take(bounds[:-1]).to_pylist() for key in keys), strict=True)
+            for key, first, stop in zip(values, bounds[:-1], bounds[1:], strict=True):
+                yield key, batch[first:stop]
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        groups = groupby(pieces(batches), itemgetter(0))
+        parts = (part for key, group in groups for part in compute(key, map(itemgetter(1), group)))
+        for load in bounded_loads(parts, lambda part: len(part[0]) + 1, RESULT_BATCH_ROWS):
+            yield [np.concatenate(column) for column in zip(*load, strict=True)]
+
+    return map_partitions(rows.repartition(*keys).sortWithinPartitions(*keys, *order), results, ddl)
+
+
 def bounded_loads(parts: Iterable[T], size_of: Callable[[T], int], limit: int) -> Iterator[list[T]]:
     """Consecutive parts, gathered until their sizes reach `limit`."""
     held, size = [], 0
