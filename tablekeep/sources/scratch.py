@@ -6,8 +6,9 @@ is what it checks before it broadcasts them.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The folders that `snapshot` has made. No other can be released.
 _made: set[str] = set()
+# The tables that go with the innermost open `scratch_scope` of this job.
+_in_scope: ContextVar[list[Written]] = ContextVar("intermediate tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +50,7 @@ def snapshot(rows: DataFrame, supersedes: Written | None = None, **figures: Colu
     system, path = files.locate(rows.sparkSession, written.folder)
     system.deleteOnExit(path)
     _made.add(written.folder)
+    _in_scope.get([]).append(written)
     if supersedes:
         release(supersedes)
     return written
@@ -66,6 +70,27 @@ def release(*tables: Written) -> None:
         system.cancelDeleteOnExit(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, when the block ends, the intermediate tables that it made. Those of other jobs are not touched."""
+    tables = []
+    outer = _in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _in_scope.reset(outer)
+        release(*(table for table in tables if table.folder in _made))
+
+
+def outcome_of(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and release all intermediate tables that it made on the way."""
+    with scratch_scope():
+        outcome = snapshot(compute())
+        _in_scope.get().pop()
+    _in_scope.get([]).append(outcome)
+    return outcome.rows
+
+
 @contextmanager
 def short_lived(rows: DataFrame, **figures: Column) -> Iterator[Written]:
     """An intermediate table that goes when the block ends."""

@@ -13,7 +13,7 @@ from tablekeep.maintenance import compact
 from tablekeep.operators.joins import within_range
 from tablekeep.sources import files
 from tablekeep.sources.schemas import INPUT_SCHEMAS
-from tablekeep.sources.scratch import short_lived
+from tablekeep.sources.scratch import scratch_scope, short_lived
 from tablekeep.sources.tables import Tables
 from tablekeep.specs import TableSpec
 from tablekeep.warehouse import Warehouse
@@ -84,7 +84,7 @@ def apply_stream(
             if number > expected or not (replays or (last_id, expected) == (checkpoint_id, number)):
                 raise CheckpointLost(f"{checkpoint} does not fit the stored tables; restore it or use a new folder")
             db.run_time = datetime.now()
-            with db.transaction():
+            with scratch_scope(), db.transaction():
                 apply(batch)
                 db.note(mark, [checkpoint_id, number])
         if (number + 1) % pace.compact_every == 0:
