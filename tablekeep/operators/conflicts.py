@@ -3,38 +3,48 @@
 A skipped row blocks nobody, so removing repeats key by key gives a wrong answer: a row's fate can
 hang on a chain of earlier ones. A row without an earlier rival gets in, and one with a single rival
 gets in exactly if that one does not. So along a chain the parity of a row's depth decides, and pointer
-jumping finds that in steps that grow with the logarithm of its length. Rows with several rivals wait
-for the next pass, by which those that lost have dropped out.
+jumping finds that in steps that grow with the logarithm of its length. That is cheap and settles most
+rows, however hot a key is. Whenever a pass fails to halve the rest, because they have several rivals
+each, the next one folds them in blocks: see `clash_blocks`.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablekeep.operators.clash_blocks import BLOCK_ROWS, accepted_in_blocks
 from tablekeep.operators.hierarchy import Ending, walk_up
 from tablekeep.operators.integrity import has_null
-from tablekeep.operators.joins import not_matching, skew_join, stack
+from tablekeep.operators.joins import keys_at_stake, not_matching, skew_join, stack
 from tablekeep.operators.ranking import top_k_per_key
-from tablekeep.sources.scratch import materialize, release, short_lived, snapshot
+from tablekeep.sources.scratch import materialize, outcome_of, release, snapshot
 
 Keys = Sequence[Sequence[str]]
 
 
-def accepted_in_order(offered: DataFrame, keys: Keys, order: str, stored: DataFrame | None = None) -> DataFrame:
+def accepted_in_order(
+    offered: DataFrame, keys: Keys, order: str, stored: DataFrame | None = None, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """The `order` and key columns of the rows that get in when offered one by one to `stored`.
 
     `order` is a whole number that only exact copies share. A key with a null never clashes.
     """
     rows = offered.select(order, *dict.fromkeys(column for key in keys for column in key)).distinct()
-    pending, accepted = snapshot(rows if stored is None else _clear_of(rows, stored, keys)), [rows.limit(0)]
+    for key in keys if stored is not None else []:
+        rows = skew_join(rows, keys_at_stake(stored, offered, key), key, "left_anti")
+    pending, accepted, tangled = snapshot(rows), [rows.limit(0)], False
+
+    def settle() -> DataFrame:
+        method = partial(accepted_in_blocks, block_rows=block_rows) if tangled else _accepted_along_chains
+        return pending.rows.join(method(pending.rows, keys, order), order, "left_semi")
+
     while pending.count:
-        with short_lived(_earlier_rivals(pending.rows, keys, order)) as rivals:
-            walks = walk_up(rivals.rows, order, "_rival", stop=F.col("_several"))
-            certain = walks.where((F.col("ending") == Ending.ROOTED) & (F.col("distance") % 2 == 0))
-            accepted.append(materialize(pending.rows.join(certain, order, "left_semi")))
+        accepted.append(outcome_of(settle))
         undecided = _clear_of(pending.rows.join(accepted[-1], order, "left_anti"), accepted[-1], keys)
-        pending = snapshot(undecided, supersedes=pending)
+        before, pending = pending.count, snapshot(undecided, supersedes=pending)
+        tangled = 2 * pending.count > before
     release(pending)
     return stack(accepted)
 
@@ -55,6 +65,12 @@ def _clear_of(rows: DataFrame, holders: DataFrame, keys: Keys) -> DataFrame:
     return rows
 
 
+def _accepted_along_chains(rows: DataFrame, keys: Keys, order: str) -> DataFrame:
+    """The `order` of the rows that are an even number of single rivals away from a row without any."""
+    walks = walk_up(materialize(_earlier_rivals(rows, keys, order)), order, "_rival", stop=F.col("_several"))
+    return walks.where((F.col("ending") == Ending.ROOTED) & (F.col("distance") % 2 == 0)).select(order)
+
+
 def _earlier_rivals(rows: DataFrame, keys: Keys, order: str) -> DataFrame:
     """Each row's `order` with an earlier `_rival`, if it has one, and whether it has `_several`.
 

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekeep.functions.values import is_true
+from tablekeep.operators.bloom import possibly_matching
+from tablekeep.session import fits_broadcast
 
 # A batch's ids are summed up in cells on a logarithmic scale, about 22,000 for all 64-bit numbers,
 # and those in a few ranges.
@@ -64,6 +66,28 @@ def not_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return skew_join(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table that are `matching` a batch. Hardly any of the others reach a shuffle."""
+    if fits_broadcast(wanted := batch.select(*keys)):
+        return skew_join(table, wanted, keys, "left_semi")
+    return matching(possibly_matching(table, wanted, keys), wanted, keys)
+
+
+def keys_at_stake(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Enough of a table's keys to tell exactly which rows of a batch it holds, for a semi or anti join.
+
+    Unless Spark can broadcast them all, they pass a Bloom filter of the batch's keys in the task that reads them.
+    What is shuffled then follows the size of the batch and not that of the table.
+    """
+    held = table.select(*keys)
+    return held if fits_broadcast(held) else possibly_matching(held, batch, keys).distinct()
+
+
+def not_stored(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a batch that are `not_matching` a table, which may be far larger."""
+    return skew_join(batch, keys_at_stake(table, batch, keys), keys, "left_anti")
+
+
 def flag_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """All rows, with a column `flag` that tells whether their keys occur in `other`."""
     found = other.select(*keys).distinct().withColumn(flag, F.lit(True))

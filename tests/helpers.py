@@ -1,6 +1,6 @@
 """Small tools that several test modules use."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -13,6 +13,8 @@ from tablekeep.sources.tables import Tables
 from tablekeep.warehouse import Warehouse
 from tests.comparison import sorted_tuples
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 class Stopped(Exception):
     """Stands for a run that is killed."""
@@ -87,3 +89,25 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was really run."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Afterwards tells how many rows were `read` from files and `shuffled` in the block, by the executor's counters."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    names = {"read": "recordsRead", "shuffled": "shuffleRecordsWritten"}
+
+    def totals() -> Counter:
+        return Counter({key: executor.metricRegistry().counter(name).getCount() for key, name in names.items()})
+
+    before, moved = totals(), Counter()
+    yield moved
+    moved.update(totals() - before)
+
+
+def files_opened(rows: DataFrame) -> int:
+    """How many files a query without shuffles reads."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    counts = (scans.apply(at).metrics().get("numFiles") for at in range(scans.size()))
+    return sum(count.get().value() for count in counts if count.isDefined())

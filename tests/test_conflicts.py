@@ -4,14 +4,14 @@ from unittest.mock import Mock
 
 import pytest
 
-from tablekeep.operators import hierarchy
+from tablekeep.operators import clash_blocks, conflicts, hierarchy
 from tablekeep.operators.conflicts import accepted_in_order
 from tablekeep.plans.rental.feed import file_original_offers
 from tablekeep.plans.social.edits import insert_accounts_any_conflict
 from tablekeep.sources.literals import literal_rows
 from tablekeep.sources.tables import Tables
 from tests.comparison import sorted_tuples
-from tests.helpers import column
+from tests.helpers import column, scratch_tables
 
 COLUMNS = "id bigint, a int, b int, c int"
 
@@ -47,6 +47,48 @@ def test_a_long_chain_in_which_each_skipped_row_lets_the_next_in_takes_few_passe
     assert passes.call_count <= math.ceil(math.log(3_000, hierarchy.JUMPS_PER_PASS + 1))
 
 
+@pytest.fixture
+def passes(monkeypatch) -> Mock:
+    monkeypatch.setattr(conflicts, "outcome_of", counted := Mock(wraps=conflicts.outcome_of))
+    return counted
+
+
+def test_a_chain_in_which_rows_have_several_rivals_takes_two_passes_and_leaves_no_scratch(spark, passes):
+    rows, before = [(n, n // 3, (n + 2) // 3, None) for n in range(3_000)], scratch_tables(spark)
+    accepted = accepted_in_order(literal_rows(spark, rows, COLUMNS), [["a"], ["b"]], "id")
+    assert column(accepted, "id") == inserted_one_by_one(rows)
+    assert passes.call_count == len(scratch_tables(spark) - before) == 2
+
+
+def test_interleaved_irregular_chains_are_settled_side_by_side_across_many_blocks(spark, passes):
+    chance, chains = random.Random(5), 7
+
+    def nearby(number: int, run: int) -> int:
+        return (number // chains + chance.randrange(2)) // run * chains + number % chains
+
+    rows = [(n * 2**33 - 2**40, nearby(n, 3), nearby(n + chains, 4), nearby(n, 5)) for n in range(7_000)]
+    accepted = accepted_in_order(literal_rows(spark, rows, COLUMNS), [["a"], ["b"], ["c"]], "id", block_rows=17)
+    assert column(accepted, "id") == inserted_one_by_one(rows)
+    assert passes.call_count == 2
+
+
+def test_a_pass_stops_at_a_wide_cut_or_its_last_block_and_carries_values_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(clash_blocks, "BLOCKS_PER_PASS", 3)
+    grid = [(n, n // 9, n % 9, None) for n in range(81)]
+    chain = [(n, n // 3, (n + 2) // 3, 1 if n in (300, 375) else None) for n in range(300, 500)]
+    rows = literal_rows(spark, [*grid, *chain, (999, None, None, None)], COLUMNS)
+    accepted = clash_blocks.accepted_in_blocks(rows, [["a"], ["b"], ["c"]], "id", block_rows=30)
+    assert column(accepted, "id") == [*inserted_one_by_one(grid[:30] + chain[:90]), 999]
+    assert 375 in set(inserted_one_by_one([row[:3] for row in chain])) - set(inserted_one_by_one(chain))
+
+
+def test_a_dense_grid_takes_a_pass_per_block_and_not_per_accepted_row(spark, passes):
+    rows = [(n, n // 40, n % 40, None) for n in range(1_600)]
+    accepted = accepted_in_order(literal_rows(spark, rows, COLUMNS), [["a"], ["b"]], "id")
+    assert column(accepted, "id") == inserted_one_by_one(rows)
+    assert passes.call_count <= 4
+
+
 def test_stored_rows_block_first_and_a_composite_key_clashes_only_as_a_whole(spark):
     offered = [(1, 1, 5, 5), (2, 2, 5, 5), (3, 3, 5, 6), (4, 4, 5, None), (5, 5, 5, None), (6, 6, 5, 6)]
     stored = literal_rows(spark, [(9, 1, 0, 0)], COLUMNS)
