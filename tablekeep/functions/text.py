@@ -40,3 +40,9 @@ def size_label(size: Column) -> Column:
         label = F.concat(amount.cast("string"), F.lit(f" {unit}"))
         labels.append(label if unit == SIZE_UNITS[-1] else F.when(amount < SIZE_UNIT_LIMIT, label))
     return F.coalesce(*labels)
+
+
+def sql_text(text: str) -> str:
+    """`text` as a SQL literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

@@ -1,6 +1,10 @@
 """Arithmetic on timestamps without a zone. No result depends on the session's time zone."""
 
-from datetime import date
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,9 +15,30 @@ def instant(moment: date) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+@dataclass(frozen=True)
+class Period:
+    """The instants from `first` to `last`, both included. None leaves that side open."""
+
+    first: date | None = None
+    last: date | None = None
+
+    @classmethod
+    def year(cls, year: int) -> Period:
+        return cls(date(year, 1, 1), datetime.max.replace(year=year))
+
+    @classmethod
+    def at(cls, moment: datetime) -> Period:
+        return cls(moment, moment)
+
+    def holds(self, time: Column, scale: Callable[[date], Column] = instant) -> Column:
+        """A range that a scan can use. `time` may be on another `scale` that keeps the order, such as years."""
+        after = time >= scale(self.first) if self.first else time.isNotNull()
+        return after & (time <= scale(self.last)) if self.last else after
+
+
 def in_year(time: Column, year: int) -> Column:
     """Whether `time` lies in a calendar year, as a range that a scan can use."""
-    return (time >= instant(date(year, 1, 1))) & (time < instant(date(year + 1, 1, 1)))
+    return Period.year(year).holds(time)
 
 
 def month_start(time: Column) -> Column:

@@ -10,14 +10,21 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablekeep.operators.changes import conform, fill_defaults, with_new_ids
-from tablekeep.operators.integrity import first_broken, row_rules
-from tablekeep.operators.joins import skew_join, stack
+from tablekeep.functions.numbers import fitted_sql
+from tablekeep.functions.times import instant
+from tablekeep.functions.values import first_that_holds
+from tablekeep.operators.bloom import possibly_matching
+from tablekeep.operators.changes import conform, fill_defaults, update_matching, with_new_ids
+from tablekeep.operators.integrity import breaks, enforce, first_broken, range_rules, row_rules
+from tablekeep.operators.joins import narrowed, not_stored, skew_join, stack
 from tablekeep.session import run_together
 from tablekeep.sources.scratch import materialize
 from tablekeep.specs import TableSpec
+from tablekeep.threads import current_labels
 from tablekeep.warehouse import Warehouse
 
+FIT_COLUMNS = ("bad_columns", "_fed")
+
 
 def insert(
     db: Warehouse, name: str, offered: DataFrame, order: str, lookups: Mapping[str, DataFrame] | None = None
@@ -26,31 +33,111 @@ def insert(
 
     `order` is a further column that numbers the offered rows. A column that is null or left out gets its
     default. `lookups` has, for a foreign key that the rows give in the sender's terms, each such value once
-    with the `stored_id` it stands for. A row is refused if it breaks a rule or has no parent, and then, key by
-    key, if a stored or earlier row has its natural key or one of its unique keys. The others get ids above all
-    stored ones, in `order`. Returns every offered row with its `reason`, or with its id if it has none.
+    with the `stored_id` it stands for. A row is refused if a number does not fit, it breaks a rule or has no parent,
+    and then, key by key, if a stored or earlier row has its natural key or one of its unique keys. The others get ids
+    above all stored ones, in `order`. Returns every offered row with its `reason`, or with its id if it has none.
+    Of the stored rows, only those that pass a Bloom filter of the offered keys are shuffled.
     """
     spec, stored = db.spec(name), db[name]
     generated = [field.name for field in spec.fields if field.generated]
     if len(generated) != 1 or generated[0] in offered.columns or order in spec.columns:
         raise ValueError(f"{name} needs one generated column, which the rows must lack, and no column named {order}")
-    rows = conform(fill_defaults(offered, spec, db.run_time), spec, db.run_time, keep=[order]).drop(*generated)
-    rows = screen(rows, spec)
-    for link in spec.foreign_keys:
+    fitted = fill_defaults(fit_numbers(offered, spec), spec, db.run_time)
+    rows = _screened(conform(fitted, spec, db.run_time, keep=[order, *FIT_COLUMNS]).drop(*generated), spec)
+    for link in (link for link in spec.foreign_keys if link.column in offered.columns):
         known = db[link.parent].select(link.parent_column, link.parent_column).toDF(link.column, "stored_id")
-        if link.column in offered.columns:
-            rows = skew_join(rows, (lookups or {}).get(link.column, known), [link.column], "left")
-            rows = refuse(rows, F.isnotnull(link.column) & F.isnull("stored_id"), f"{link.column}_unknown")
-            rows = rows.withColumn(link.column, F.col("stored_id")).drop("stored_id")
+        known = possibly_matching((lookups or {}).get(link.column, known), fitted, [link.column])
+        rows = skew_join(rows, known, [link.column], "left")
+        rows = refuse(rows, F.isnotnull(link.column) & F.isnull("stored_id"), f"{link.column}_unknown")
+        rows = rows.withColumn(link.column, F.col("stored_id")).drop("stored_id")
     clashes = {spec.natural_key: "duplicate"} | {key: f"{'_'.join(key)}_taken" for key in spec.unique_keys}
     for key in filter(None, clashes):
         keyed = materialize(_keyed(rows, key))
-        rows = refuse_taken(keyed, _keyed(stored, key), ["_key"], order, clashes[key]).drop("_key")
+        rivals = _keyed(possibly_matching(stored, keyed, key), key)
+        rows = refuse_taken(keyed, rivals, ["_key"], order, clashes[key]).drop("_key")
     rows = materialize(rows)
-    new = with_new_ids(passed(rows), stored, generated[0], [order])
+    new = with_new_ids(passed(rows).drop(*FIT_COLUMNS), stored, generated[0], [order])
+    with db.transaction():
+        writes = [partial(db.append, name, new), partial(set_aside, db, f"{name}_insert", _as_fed(rows), [order])]
+        run_together(db.spark, writes)
+        current_labels(db, [spec])
+    return stack([new, rows.dropna(subset=["reason"]).drop(*FIT_COLUMNS)])
+
+
+def load(db: Warehouse, name: str, offered: DataFrame, strict: bool = False) -> DataFrame:
+    """Add rows that bring their primary key, unless it is stored. Rows that share a key must be exact copies.
+
+    A row with a number that does not fit, or that breaks a rule on single rows, is set aside as it was fed, and the
+    others load. With `strict` such a row raises `IntegrityError` instead, and nothing is written. Returns each offered
+    row once, in the table's types, with its `reason` and the `bad_columns` that do not fit.
+    """
+    spec, key = db.spec(name), list(db.spec(name).primary_key)
+    if not key:
+        raise ValueError(f"{name} needs a primary key, by which a row that comes again is known")
+    fitted = fit_numbers(offered.dropDuplicates(key), spec)
+    rows = materialize(_screened(conform(fitted, spec, db.run_time, keep=FIT_COLUMNS), spec))
+    if strict:
+        enforce(_as_fed(rows).select(*key, "reason").dropna(subset=["reason"]), f"rows do not fit {name}")
+    new = not_stored(passed(rows), db[name], key)
     with db.transaction():
-        run_together(db.spark, [partial(db.append, name, new), partial(set_aside, db, f"{name}_insert", rows, [order])])
-    return stack([new, rows.dropna(subset=["reason"])])
+        run_together(db.spark, [partial(db.append, name, new), partial(set_aside, db, name, _as_fed(rows), key)])
+        current_labels(db, [spec])
+    return rows.drop("_fed")
+
+
+def update(db: Warehouse, name: str, edits: DataFrame, stamp: str | None = None) -> DataFrame:
+    """Give stored rows the values, nulls too, of the `edits` that have their primary key; other edits are ignored.
+
+    An edit is 'refused', and set aside with its `reason`, if a number does not fit, the row would then break a rule
+    on single rows, or another edit gives that row other values. It is 'unchanged' if the row has its values already.
+    Only the 'updated' rows change, and they get the run time in the column `stamp`. Returns each edited row as it is
+    now stored, with that `outcome`. An edit that breaks a key or a foreign key fails the whole transaction.
+    """
+    spec, key = db.spec(name), list(db.spec(name).primary_key)
+    assigned = [column for column in edits.columns if column not in key]
+    if not key or not assigned or not {*assigned, *filter(None, [stamp])} <= set(spec.columns):
+        raise ValueError(f"edits need the primary key of {name} and other columns of it, and nothing else")
+    wanted, old = F.struct(*assigned), F.col("_old")
+    distinct = edits.groupBy(*key).agg(F.min(wanted).alias("_edit"), (F.min(wanted) != F.max(wanted)).alias("_torn"))
+    joined = narrowed(db[name], edits, key).withColumn("_old", wanted).join(distinct, key)
+    edited = fit_numbers(joined.withColumns({column: F.col("_edit")[column] for column in assigned}), spec)
+    digest = "sha2(to_json(_edit), 256) AS edit_digest"
+    rows = _screened(conform(edited, spec, db.run_time, keep=[*FIT_COLUMNS, "_old", "_torn", digest]), spec)
+    outcome = first_that_holds({"refused": F.isnotnull("reason"), "unchanged": wanted == old, "updated": F.lit(True)})
+    rows = materialize(refuse(rows, F.col("_torn"), "edits_disagree").withColumn("outcome", outcome))
+    news = rows.where("outcome = 'updated'").select(*key, wanted.alias("_new"))
+    values = {column: F.col("_new")[column] for column in assigned} | ({stamp: instant(db.run_time)} if stamp else {})
+    writes = [
+        partial(db.change, name, partial(update_matching, news=news, key=key, values=values)),
+        partial(set_aside, db, f"{name}_update", _as_fed(rows).drop("_old", "_torn", "outcome"), [*key, "edit_digest"]),
+    ]
+    with db.transaction():
+        changed = run_together(db.spark, writes)[0]
+    others = rows.where("outcome <> 'updated'").withColumns({column: old[column] for column in assigned})
+    return stack([changed.withColumn("outcome", F.lit("updated")), others.select(*spec.columns, "outcome", "reason")])
+
+
+def fit_numbers(offered: DataFrame, spec: TableSpec) -> DataFrame:
+    """Round the integer and decimal columns into their declared types, so that no later step can overflow.
+
+    A value that does not fit becomes null and is named in `bad_columns`. `_fed` keeps all of them as they came.
+    """
+    rules, types = range_rules(spec, offered.columns), {field.name: field.type for field in spec.fields}
+    misfits = F.array_compact(F.array(*(F.when(breaks(rule), name) for name, rule in rules.items())))
+    as_fed = F.struct(F.lit(True).alias("_kept"), *(F.col(name).cast("string").alias(name) for name in rules))
+    fitted = {name: F.expr(fitted_sql(f"`{name}`", types[name])) for name in rules}
+    return offered.withColumns({"bad_columns": misfits.cast("array<string>"), "_fed": as_fed, **fitted})
+
+
+def _screened(fitted: DataFrame, spec: TableSpec) -> DataFrame:
+    """`screen`, with the first number that did not fit as the foremost reason."""
+    misfit = F.concat(F.get("bad_columns", 0), F.lit("_out_of_range"))
+    return screen(fitted, spec).withColumn("reason", F.coalesce(misfit, "reason"))
+
+
+def _as_fed(rows: DataFrame) -> DataFrame:
+    """The rows with their numbers as they came. These stay text, which holds whatever a later feed may bring."""
+    return rows.withColumns({name: F.col("_fed")[name] for name in rows.schema["_fed"].dataType.names[1:]}).drop("_fed")
 
 
 def _keyed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -102,5 +189,7 @@ def set_aside(db: Warehouse, name: str, rows: DataFrame, identity: Sequence[str]
     """Add the refused rows to `<name>_refused`, once per `identity` however often they are offered."""
     refused = rows.dropna(subset=["reason"]).dropDuplicates(list(identity))
     if refused_table(name) in db:
-        refused = refused.join(db[refused_table(name)], list(identity), "left_anti")
+        # Inside a struct null equals null, so a row without an identity is not set aside again either.
+        sides = (side.withColumn("_identity", F.struct(*identity)) for side in (refused, db[refused_table(name)]))
+        refused = not_stored(*sides, ["_identity"]).drop("_identity")
     db.append(refused_table(name), refused)

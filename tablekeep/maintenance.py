@@ -1,28 +1,41 @@
 """Looking after stored tables: measuring, compacting, deleting, and adding a rule or a column."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType
 
-from tablekeep.functions.text import size_label
+from tablekeep.functions.text import size_label, sql_text
 from tablekeep.functions.values import or_zero
 from tablekeep.operators.cascade import Effect, delete_cascade
-from tablekeep.operators.integrity import IntegrityError, breaks, enforce
+from tablekeep.operators.changes import conform, default_sql, delete_ids
+from tablekeep.operators.clustering import clustered
+from tablekeep.operators.integrity import IntegrityError, breaks, enforce, first_broken, row_rules
 from tablekeep.operators.joins import stack
 from tablekeep.session import run_together
 from tablekeep.sources import files
+from tablekeep.sources.literals import literal_rows
 from tablekeep.sources.parquet import Written, data_files
+from tablekeep.sources.scratch import materialize, scratch_scope, snapshot
 from tablekeep.sources.tables import Tables
-from tablekeep.specs import LOAD_TIME, Check, Field
-from tablekeep.warehouse import Warehouse
+from tablekeep.specs import LOAD_TIME, Check, Field, TableSpec
+from tablekeep.threads import adding_no_links, current_labels, label_table
+from tablekeep.warehouse import STORED_FILE, Warehouse
+
+log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # A file is left alone if its size is within this factor of the target.
 SIZE_TOLERANCE = 2
 AUDIT_FIELD = Field("record_ts", "timestamp_ntz", required=True, default=LOAD_TIME)
+# The types whose values come back unchanged from their text, in any session.
+EXACT_AS_TEXT = BooleanType | DateType | NumericType | StringType | TimestampNTZType
 
 
 def row_counts(tables: Tables, names: Iterable[str]) -> DataFrame:
@@ -56,48 +69,93 @@ def _checksums(columns: Sequence[str]) -> list[Column]:
     return [F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(20,0)")).alias("checksum")]
 
 
-def compact(db: Warehouse, name: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact(db: Warehouse, name: str, target_bytes: int = TARGET_FILE_BYTES, cluster_by: Sequence[str] = ()) -> None:
     """Bring the files of each partition of a table to about `target_bytes`.
 
-    Small files are merged without a shuffle, and far too large ones are split in their order. All others
-    are left alone, so the work follows what was added since the last time. A table of the source is
-    written here once. The new files replace the old only after they were read back with the same content.
+    Small files are merged and far too large ones split. All others are left alone, so the work follows what was
+    added since the last time. The rewritten rows are clustered by the declared columns, or else by the primary key,
+    so that a narrow range of any of them lies in few files; without either they keep their order. `cluster_by`
+    names other columns and has every file rewritten. A table of the source is written here once.
+    The new files replace the old only after they were read back with the same content.
     """
-    sizes = data_files(db.spark, db.paths(name)).withColumn("large", F.col("length") > target_bytes * SIZE_TOLERANCE)
+    columns = cluster_by or db.spec(name).clustering or db.spec(name).primary_key
+    large = F.lit(False) if columns else F.col("length") > target_bytes * SIZE_TOLERANCE
+    sizes = data_files(db.spark, db.paths(name)).withColumn("large", large)
+    fitting = F.col("length").between(target_bytes / SIZE_TOLERANCE, target_bytes * SIZE_TOLERANCE)
 
     def file_count(total_bytes: int) -> int:
         return max(1, round(total_bytes / target_bytes))
 
-    with db.transaction(verify=False):
+    with scratch_scope(), db.transaction(verify=False), adding_no_links(db, [name]):
         if not db.stores(name):
             total, split = sizes.agg(or_zero(F.sum("length")), F.bool_or("large")).first()
-            _rewrite(db[name], file_count(total), split, partial(db.replace, name, layout={}))
+            _rewrite(db[name], file_count(total), columns, split, partial(db.replace, name, layout={}))
             return
         misfits, rewrites = defaultdict(dict), []
-        for file in sizes.where(F.col("large") | (F.col("length") < target_bytes / SIZE_TOLERANCE)).collect():
+        for file in (sizes if cluster_by else sizes.where(~fitting)).collect():
             misfits[db.partition_of(file.path), file.large][file.path] = file.length
         for (partition, split), lengths in misfits.items():
             wanted = file_count(sum(lengths.values()))
-            if wanted != len(lengths):
+            if cluster_by or wanted != len(lengths):
                 layout = {partition[0]: F.lit(partition[1])} if partition else {}
                 store = partial(db.replace_folders, name, lengths, layout=layout)
-                rewrites.append(partial(_rewrite, db.read(name, lengths), wanted, split, store))
+                rewrites.append(partial(_rewrite, db.read(name, lengths), wanted, columns, split, store))
         run_together(db.spark, rewrites)
 
 
-def _rewrite(rows: DataFrame, file_count: int, split: bool, store: Callable[[DataFrame], Written]) -> None:
-    """Store the rows of some files as `file_count` new ones, and compare what went in with what reads back."""
-    if split:
+def _rewrite(
+    rows: DataFrame, file_count: int, columns: Sequence[str], split: bool, store: Callable[[DataFrame], Written]
+) -> None:
+    """Store the rows of some files as `file_count` new ones, and compare the old files with the new."""
+    if columns:
+        dealt = clustered(rows, columns, file_count)
+    elif split:
         placed = rows.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
         dealt = placed.repartitionByRange(file_count, "_place").sortWithinPartitions("_place").drop("_place")
     else:
         dealt = rows.coalesce(file_count)
-    passing = Observation()
-    written = store(dealt.observe(passing, *_checksums(rows.columns)))
-    if fingerprint(written.rows) != (passing.get["rows"], passing.get["checksum"]):
+    written, expected = run_together(rows.sparkSession, [partial(store, dealt), partial(fingerprint, rows)])
+    if fingerprint(written.rows) != expected:
         raise IntegrityError(f"the files in {written.folder} do not read back as the rows that were written")
 
 
+def disk_usage(tables: Tables, names: Sequence[str]) -> DataFrame:
+    """Per stored table: the data `files` and `bytes` in its folder, superseded ones included, and `bytes_in_use`."""
+
+    def sizes(paths: list[str], column: str) -> DataFrame:
+        table = F.substring_index(F.regexp_extract("path", STORED_FILE.pattern, 1), "/", 1)
+        return data_files(tables.spark, paths).select(table, "length").toDF("table_name", column)
+
+    listed = literal_rows(tables.spark, [(name,) for name in names], "table_name string")
+    used = sizes([path for name in names for path in tables.paths(name)], "used")
+    totals = F.count("held"), or_zero(F.sum("held")), or_zero(F.sum("used"))
+    usage = stack([listed, sizes(_homes(tables, names), "held"), used]).groupBy("table_name").agg(*totals)
+    return usage.toDF("table_name", "files", "bytes", "bytes_in_use")
+
+
+def reclaim_space(db: Warehouse, names: Sequence[str] = (), target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Compact stored tables, by default all, and then free the files that this run wrote and no table uses.
+
+    Nothing is freed before every table was read back unchanged and published, so a stop leaves all of them whole.
+    Returns each table's `row_count` and its files and bytes on disk before and after. Where `bytes_after` exceeds
+    `bytes_in_use`, the rest are superseded files of other runs, which `obsolete_files` lists for their owner.
+    """
+    names = list(names or db.manifest.folders)
+    before = materialize(disk_usage(db, names).drop("bytes_in_use").toDF("table_name", "files_before", "bytes_before"))
+    with db.transaction(verify=False):
+        run_together(db.spark, [partial(compact, db, name, target_bytes) for name in names])
+    db.reclaim()
+    after = snapshot(disk_usage(db, names), left=F.sum(F.col("bytes") - F.col("bytes_in_use")))
+    if after.figures["left"]:
+        log.warning("keeping %d superseded bytes in %s that other runs wrote", after.figures["left"], db.folder)
+    sizes = before.join(after.rows.toDF("table_name", "files_after", "bytes_after", "bytes_in_use"), "table_name")
+    return row_counts(db, names).join(sizes, "table_name")
+
+
+def _homes(tables: Tables, names: Iterable[str]) -> list[str]:
+    return [home for name in names if files.exists(tables.spark, home := f"{tables.folder}/{name}")]
+
+
 def obsolete_files(tables: Tables) -> DataFrame:
     """The `path` and `length` of the stored tables' files that are no longer used, or never came to be.
 
@@ -105,14 +163,21 @@ def obsolete_files(tables: Tables) -> DataFrame:
     older version or a writer is still at work.
     """
     spark, names = tables.spark, list(tables.manifest.folders)
-    homes = [home for name in names if files.exists(spark, home := f"{tables.folder}/{name}")]
     used = data_files(spark, [path for name in names for path in tables.paths(name)])
-    return data_files(spark, homes).select("path", "length").join(used, "path", "left_anti")
+    return data_files(spark, _homes(tables, names)).select("path", "length").join(used, "path", "left_anti")
 
 
 def delete_rows(db: Warehouse, name: str, condition: Column) -> dict[str, DataFrame]:
     """Delete rows as the declared foreign keys prescribe, and return the removed keys by table."""
-    return store_effects(db, delete_cascade(db, db.declared(), name, condition))
+    return store_effects(db, plan_delete(db, name, condition))
+
+
+def plan_delete(
+    db: Warehouse, name: str, condition: Column, specs: Sequence[TableSpec] | None = None
+) -> dict[str, Effect]:
+    """What a delete would do under `specs`, or else the declared keys. Labelled threads spare most of the walking."""
+    specs = specs or db.declared()
+    return delete_cascade(db, specs, name, condition, current_labels(db, specs))
 
 
 def store_effects(db: Warehouse, effects: Mapping[str, Effect]) -> dict[str, DataFrame]:
@@ -122,10 +187,14 @@ def store_effects(db: Warehouse, effects: Mapping[str, Effect]) -> dict[str, Dat
     """
     if blocking := [name for name, effect in effects.items() if effect.rows_blocking]:
         raise IntegrityError(f"{' and '.join(blocking)} still points at the rows to delete")
+    changes = {name: effect.changes for name, effect in effects.items()}
+    for name, effect in effects.items():
+        if effect.nodes is not None and label_table(name) in db:
+            changes[label_table(name)] = [partial(delete_ids, doomed=effect.nodes, key=["node"])]
     # The cascade has followed every link, so none can dangle.
-    with db.transaction(verify=False):
-        for turn in range(max(len(effect.changes) for effect in effects.values())):
-            db.change_all({name: effect.changes[turn] for name, effect in effects.items() if effect.changes[turn:]})
+    with db.transaction(verify=False), adding_no_links(db, effects):
+        for turn in range(max(map(len, changes.values()))):
+            db.change_all({name: steps[turn] for name, steps in changes.items() if steps[turn:]}, returning=False)
     return {name: effect.removed for name, effect in effects.items() if effect.removed is not None}
 
 
@@ -137,9 +206,31 @@ def add_check(db: Warehouse, name: str, check: Check) -> None:
 
 
 def add_column(db: Warehouse, name: str, field: Field) -> None:
-    """Add a last column and give its default to the stored rows. Does nothing if it was added before."""
-    rows = db[name]
-    if field.name not in rows.columns:
-        with db.transaction(verify=False):
-            db.alter(db.spec(name).with_field(field))
+    """Add a last column and give its default to the stored rows. Does nothing if it was added before.
+
+    No file is written if the table is stored and the default is one plain value for all its rows, such as the run
+    time. That value becomes part of the declaration, and Spark supplies it when it reads a file that lacks the column.
+    Raises `IntegrityError` if the stored rows would break the column's rules.
+    """
+    rows, spec = db[name], db.spec(name)
+    if field.name in rows.columns:
+        return
+    with db.transaction(verify=False), adding_no_links(db, [name]):
+        backfill = _backfill(db, field) if db.stores(name) else None
+        db.alter(spec.with_field(replace(field, backfill=backfill)))
+        if not backfill:
             db.replace(name, rows)
+
+
+def _backfill(db: Warehouse, field: Field) -> str | None:
+    """The default's present value as a SQL literal. None if it varies by row, breaks a rule or has no exact text."""
+    try:
+        db.spark.sql(f"VALUES ({default_sql(field, db.run_time)})")
+    except AnalysisException:
+        return None
+    alone, value = TableSpec(field.name, (field,)), F.col(field.name)
+    row = conform(db.spark.sql("VALUES (0)"), alone, db.run_time)
+    text, broken = row.select(value.cast("string"), first_broken(row_rules(alone))).first()
+    if broken or (text is not None and not isinstance(row.schema[0].dataType, EXACT_AS_TEXT)):
+        return None
+    return f"CAST({'NULL' if text is None else sql_text(text)} AS {field.type})"

@@ -1,34 +1,52 @@
 """Inserts, updates and deletes as functions from rows to rows. Writing the outcome is a separate step."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekeep.functions.numbers import assigned_sql
 from tablekeep.functions.values import is_true
 from tablekeep.operators.integrity import has_null
-from tablekeep.operators.joins import matching, not_matching, optional_join
+from tablekeep.operators.joins import flag_matching, keys_at_stake, narrowed, not_matching, not_stored, optional_join
 from tablekeep.operators.ranking import first_per_key, highest
 from tablekeep.operators.sequences import number_rows
 from tablekeep.specs import LOAD_TIME, Field, TableSpec
 
+# The columns that mark the rows which a change has met.
+REMOVED, CHANGED = "_removed", "_changed"
 
-class Deletion(NamedTuple):
-    """The two parts of a table; together they are exactly its rows."""
+
+@dataclass(frozen=True)
+class Deletion:
+    """The two parts of a table, which together are exactly its rows, and all rows `marked` in the column `REMOVED`."""
 
     kept: DataFrame
     removed: DataFrame
+    marked: DataFrame
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        return iter((self.kept, self.removed))
 
 
-class Update(NamedTuple):
-    """A whole table after an update, the rows that it touched with their new values, and the `columns` it set."""
+@dataclass(frozen=True)
+class Update:
+    """A whole table after an update, `marked` in the column `CHANGED`, and the `columns` that it set."""
 
-    table: DataFrame
-    changed: DataFrame
+    marked: DataFrame
     columns: Collection[str]
 
+    @property
+    def table(self) -> DataFrame:
+        return self.marked.drop(CHANGED)
+
+    @property
+    def changed(self) -> DataFrame:
+        """The rows that it touched, with their new values."""
+        return self.marked.where(CHANGED).drop(CHANGED)
+
 
 # An update or delete that treats each row on its own, so that it can be applied to any part of a table.
 Change = Callable[[DataFrame], Update | Deletion]
@@ -37,11 +55,14 @@ Change = Callable[[DataFrame], Update | Deletion]
 def absent_rows(
     offered: DataFrame, stored: DataFrame, key: Sequence[str], ignore_case: bool = False
 ) -> DataFrame:
-    """The offered rows whose key is not stored. Offered rows that share a key all pass."""
+    """The offered rows whose key is not stored. Offered rows that share a key all pass.
+
+    What is shuffled follows the offered rows, however many are stored.
+    """
     if not ignore_case:
-        return not_matching(offered, stored, key)
+        return not_stored(offered, stored, key)
     folded = {f"_folded_{column}": F.lower(column) for column in key}
-    return not_matching(offered.withColumns(folded), stored.withColumns(folded), list(folded)).drop(*folded)
+    return not_stored(offered.withColumns(folded), stored.withColumns(folded), list(folded)).drop(*folded)
 
 
 def first_absent_rows(
@@ -50,7 +71,8 @@ def first_absent_rows(
     """The rows that an insert in `order` adds if it skips every clash on `key`. Null never clashes."""
     firsts = first_per_key(offered.where(~has_null(key)), key, order)
     # Both sides hold a null-free key at most once, so a plain join cannot be skewed.
-    return firsts.join(stored.select(*key), list(key), "left_anti").unionByName(offered.where(has_null(key)))
+    new = firsts.join(keys_at_stake(stored, offered, key), list(key), "left_anti")
+    return new.unionByName(offered.where(has_null(key)))
 
 
 def with_new_ids(rows: DataFrame, in_use: DataFrame, column: str, order: Sequence[str]) -> DataFrame:
@@ -65,13 +87,14 @@ def with_new_ids(rows: DataFrame, in_use: DataFrame, column: str, order: Sequenc
     return placed.withColumn(column, F.coalesce(column, F.col("_place_no") + after)).drop("_place_no")
 
 
-def _default_sql(field: Field, run_time: datetime) -> str:
+def default_sql(field: Field, run_time: datetime) -> str:
+    """What a column gets if it is left out, as SQL."""
     return f"TIMESTAMP_NTZ '{run_time.isoformat()}'" if field.default == LOAD_TIME else field.default or "NULL"
 
 
 def fill_defaults(rows: DataFrame, spec: TableSpec, run_time: datetime) -> DataFrame:
     """Put each column's default in place of null, for sources in which null means 'left out'."""
-    defaults = {field.name: F.expr(_default_sql(field, run_time)) for field in spec.fields if field.default}
+    defaults = {field.name: F.expr(default_sql(field, run_time)) for field in spec.fields if field.default}
     return rows.withColumns({name: F.coalesce(name, value) for name, value in defaults.items() if name in rows.columns})
 
 
@@ -79,13 +102,13 @@ def conform(rows: DataFrame, spec: TableSpec, run_time: datetime, keep: Sequence
     """The table's columns, in its order and types, with fixed-width text padded, and no others but `keep`.
 
     A column that `rows` omits gets its default or null; a null that is given stays null. Text is
-    never cut short, so an overlong value still breaks its rule.
+    never cut short, so an overlong value still breaks its rule. Numbers are rounded, halves away from zero.
     """
-    present = set(rows.columns)
+    present = dict(rows.dtypes)
     columns = []
     for field in spec.fields:
-        given = f"`{field.name}`" if field.name in present else _default_sql(field, run_time)
-        value = f"CAST({given} AS {field.type})"
+        given = f"`{field.name}`" if field.name in present else default_sql(field, run_time)
+        value = assigned_sql(given, present.get(field.name, field.type), field.type)
         if field.padded:
             value = f"rpad({value}, greatest(length({value}), {field.max_length}))"
         columns.append(f"{value} AS `{field.name}`")
@@ -94,20 +117,20 @@ def conform(rows: DataFrame, spec: TableSpec, run_time: datetime, keep: Sequence
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> Update:
     """Set columns where `condition` is true. The condition and all values see the row as it was."""
-    chosen = {column: F.when(condition, value).otherwise(F.col(column)) for column, value in values.items()}
-    return Update(rows.withColumns(chosen), rows.where(condition).withColumns(chosen), list(values))
+    chosen = {column: F.when(F.col(CHANGED), value).otherwise(F.col(column)) for column, value in values.items()}
+    return Update(rows.withColumn(CHANGED, condition).withColumns(chosen), list(values))
 
 
 def update_matching(rows: DataFrame, news: DataFrame, key: Sequence[str], values: Mapping[str, Column]) -> Update:
     """Set columns of the rows whose key is in `news`, which holds a key once and whose columns `values` may use."""
     joined = optional_join(rows, news.withColumn("_matched", F.lit(True)), key)
-    table, changed, columns = update_where(joined, F.col("_matched"), values)
-    return Update(table.select(*rows.columns), changed.select(*rows.columns), columns)
+    return Update(update_where(joined, F.col("_matched"), values).marked.select(*rows.columns, CHANGED), list(values))
 
 
 def delete_where(rows: DataFrame, condition: Column) -> Deletion:
     """Remove the rows for which `condition` is true; those for which it is null stay."""
-    return Deletion(rows.where(~is_true(condition)), rows.where(condition))
+    doomed = is_true(condition)
+    return Deletion(rows.where(~doomed), rows.where(condition), rows.withColumn(REMOVED, doomed))
 
 
 def delete_matching(
@@ -115,12 +138,14 @@ def delete_matching(
 ) -> Deletion:
     """Remove the rows whose key is in `doomed` and that meet `condition`. The others bypass the join."""
     safe, exposed = delete_where(rows, ~has_null(key) if condition is None else ~has_null(key) & condition)
-    return Deletion(safe.unionByName(not_matching(exposed, doomed, key)), matching(exposed, doomed, key))
+    marked = safe.withColumn(REMOVED, F.lit(False)).unionByName(flag_matching(exposed, doomed, key, REMOVED))
+    return Deletion(safe.unionByName(not_matching(exposed, doomed, key)), narrowed(exposed, doomed, key), marked)
 
 
 def delete_ids(rows: DataFrame, doomed: DataFrame, key: Sequence[str]) -> Deletion:
     """Remove the rows whose `key`, which few rows share and none lacks, is in `doomed`."""
-    return Deletion(*(rows.join(doomed, list(key), how).select(*rows.columns) for how in ("left_anti", "left_semi")))
+    kept = rows.join(doomed, list(key), "left_anti").select(*rows.columns)
+    return Deletion(kept, narrowed(rows, doomed, key), flag_matching(rows, doomed, key, REMOVED))
 
 
 def merge(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekeep.functions.numbers import fitted_sql, is_bounded
 from tablekeep.operators.joins import skew_join
 from tablekeep.specs import Check, TableSpec
 
@@ -47,6 +48,13 @@ def row_rules(spec: TableSpec, columns: Collection[str] | None = None) -> list[C
     return [*rules, *spec.checks]
 
 
+def range_rules(spec: TableSpec, columns: Collection[str]) -> dict[str, Check]:
+    """For each of `columns` that is declared as an integer or decimal: the check that its offered value fits."""
+    bounded = (field for field in spec.fields if field.name in columns and is_bounded(field.type))
+    fits = {field.name: f"{fitted_sql(f'`{field.name}`', field.type)} IS NOT NULL" for field in bounded}
+    return {name: Check(f"{name}_out_of_range", f"`{name}` IS NULL OR {fits[name]}") for name in fits}
+
+
 def breaches(checks: Iterable[Check]) -> dict[str, Column]:
     """Each check's name with a condition that is true for the rows that break it."""
     return {check.name: breaks(check) for check in checks}

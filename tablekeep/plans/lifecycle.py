@@ -36,7 +36,7 @@ def lifecycle_stages(db: Warehouse, rows: DataFrame, doomed: Column) -> dict[str
 
     return {
         "create": partial(reclaiming, create),
-        "delete": partial(db.change, TRIAL_TABLE, partial(delete_where, condition=doomed)),
+        "delete": partial(db.change, TRIAL_TABLE, partial(delete_where, condition=doomed), returning=False),
         "compact": partial(reclaiming, partial(compact, db, TRIAL_TABLE)),
         "recreate": partial(reclaiming, create),
         "truncate": partial(reclaiming, partial(db.truncate, TRIAL_TABLE)),

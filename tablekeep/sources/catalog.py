@@ -1,12 +1,15 @@
 """Showing stored tables to SQL, as read-only views in a namespace of the session's catalog."""
 
 import json
+from itertools import starmap
 
 from pyspark.sql import SparkSession
 
+from tablekeep.functions.text import sql_text
 from tablekeep.sources import files
 from tablekeep.sources.scratch import new_folder
 from tablekeep.sources.tables import Tables
+from tablekeep.specs import Field
 
 RULES_PROPERTY = "tablekeep.rules"
 
@@ -28,23 +31,48 @@ def refresh_view(tables: Tables, name: str, namespace: str) -> None:
     """Make `namespace.name` show a table's present files, or drop it if the table is no longer stored.
 
     Nothing can be written through a view, so no statement gets past the rules, which it keeps in a property.
-    A catalog table of that name is never replaced: Spark refuses that.
+    A catalog table of that name is never replaced: Spark refuses that. A partitioned table also shows as
+    `<name>_partitioned`, with its folder level as a last column, by which Spark prunes partitions.
     """
-    view = f"{namespace}.{_quoted(name)}"
+    plain, partitioned = (f"{namespace}.{_quoted(view)}" for view in (name, f"{name}_partitioned"))
     if not tables.stores(name):
-        tables.spark.sql("DROP VIEW IF EXISTS IDENTIFIER(:view)", {"view": view})
+        for view in (plain, partitioned):
+            tables.spark.sql("DROP VIEW IF EXISTS IDENTIFIER(:view)", {"view": view})
         return
-    spec, parts = tables.spec(name), tables.manifest.folders[name]
-    if parts:
+    spec = tables.spec(name)
+    queries = {plain: _scans(tables, name, tables.paths(name))}
+    if spec.partitioning:
+        level, rule, by_levels = _quoted(spec.partitioning[0]), spec.partitioning[1], tables.by_levels(name)
+        others = f"SELECT *, {rule} AS {level} FROM ({_scans(tables, name, by_levels.pop((), []))})"
+        pruned = (_scans(tables, name, paths, level) for paths in by_levels.values())
+        queries[partitioned] = " UNION ALL ".join([others, *pruned])
+    for view, query in queries.items():
+        tables.spark.sql(
+            f"CREATE OR REPLACE VIEW IDENTIFIER(:view) TBLPROPERTIES ('{RULES_PROPERTY}' = :rules) AS {query}",
+            {"view": view, "rules": json.dumps(spec.to_json())},
+        )
+
+
+def _scans(tables: Tables, name: str, paths: list[str], *level: str) -> str:
+    """A query for the rows in `paths`, with one scan for each set of columns that their files lack."""
+    fields = tables.spec(name).fields
+    options = tables.discovery(name) if level else {"recursiveFileLookup": "true"}
+    by_lack: dict[tuple[str, ...], list[str]] = {}
+    for path in paths:
+        lacking = tuple(tables.manifest.lacking.get(tables.write_of(path), ()))
+        by_lack.setdefault(lacking, []).append(path.removeprefix(f"{tables.folder}/"))
+
+    def constant(field: Field) -> str:
+        return f"CAST({field.backfill or 'NULL'} AS {field.type}) AS {_quoted(field.name)}"
+
+    def scan(lacking: tuple[str, ...], parts: list[str]) -> str:
+        columns = [*(constant(field) if field.name in lacking else _quoted(field.name) for field in fields), *level]
         pattern = _quoted(f"{tables.folder}/{{{','.join(parts)}}}")
-        query = f"SELECT * FROM parquet.{pattern} WITH ('recursiveFileLookup' = 'true')"
-    else:
-        nulls = (f"CAST(NULL AS {field.type}) AS {_quoted(field.name)}" for field in spec.fields)
-        query = f"SELECT {', '.join(nulls)} WHERE false"
-    tables.spark.sql(
-        f"CREATE OR REPLACE VIEW IDENTIFIER(:view) TBLPROPERTIES ('{RULES_PROPERTY}' = :rules) AS {query}",
-        {"view": view, "rules": json.dumps(spec.to_json())},
-    )
+        given = ", ".join(f"{key} = {sql_text(value)}" for key, value in options.items())
+        return f"SELECT {', '.join(columns)} FROM parquet.{pattern} WITH ({given})"
+
+    no_rows = f"SELECT {', '.join(map(constant, fields))} WHERE false"
+    return " UNION ALL ".join(starmap(scan, by_lack.items())) or no_rows
 
 
 def _quoted(name: str) -> str:

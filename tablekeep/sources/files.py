@@ -29,6 +29,13 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def leaf_folders(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """The paths of the folders that lie `depth` levels beneath `path`."""
+    if not depth:
+        return [path]
+    return [leaf for name in subfolders(spark, path) for leaf in leaf_folders(spark, f"{path}/{name}", depth - 1)]
+
+
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Give a file or folder another path. Raises `FileExistsError` rather than replace anything."""
     (system, old), (_, new) = locate(spark, path), locate(spark, target)

@@ -23,7 +23,8 @@ class Manifest:
 
     A folder that holds one partition ends in `<level>=<value>`. Once some of a folder's files were rewritten,
     the others are listed in its place. `consumed` has the source's files that no longer count, by table, and
-    `views` the namespace in which a table is shown.
+    `copied` those whose rows were brought here, by source and table. `lacking` has the columns that were added
+    after a write, and `views` the namespace in which a table is shown.
     """
 
     version: int = 0
@@ -32,6 +33,8 @@ class Manifest:
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
     consumed: dict[str, list[str]] = field(default_factory=dict)
+    copied: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    lacking: dict[str, list[str]] = field(default_factory=dict)
     views: dict[str, str] = field(default_factory=dict)
 
 

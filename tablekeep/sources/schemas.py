@@ -91,6 +91,8 @@ PARTITIONING = {
     "rental": ("year", "year(rental_date)"),
     "payment": ("year", "year(payment_date)"),
 }
+# The tables that are looked up both by id and by time.
+CLUSTERING = {"rental": ("rental_id", "rental_date"), "payment": ("payment_id", "payment_date")}
 
 
 def input_spec(name: str) -> TableSpec:
@@ -100,7 +102,8 @@ def input_spec(name: str) -> TableSpec:
         return spec
     key = tuple(column for column in spec.columns if column == f"{name}_id")
     ruled = replace(spec, primary_key=key, foreign_keys=loose_links(LINKS.get(name, {})))
-    return replace(ruled.requiring(REQUIRED_COLUMNS[name]), partitioning=PARTITIONING.get(name))
+    laid_out = replace(ruled, partitioning=PARTITIONING.get(name), clustering=CLUSTERING.get(name, ()))
+    return laid_out.requiring(REQUIRED_COLUMNS[name])
 
 
 def loose_links(parents: dict[str, str]) -> tuple[ForeignKey, ...]:

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import cache, cached_property, lru_cache, partial
+from datetime import date
+from functools import cache, cached_property, lru_cache, reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tablekeep.functions.times import Period
 from tablekeep.sources import files
 from tablekeep.sources.manifest import load_manifest
 from tablekeep.sources.parquet import data_files, read_folders
@@ -15,6 +19,8 @@ from tablekeep.sources.schemas import INPUT_SCHEMAS, input_spec
 from tablekeep.specs import TableSpec
 
 FOLDER_SETS_KEPT_OPEN = 64
+# Where Spark's Parquet reader looks for the value of a column that a file lacks.
+BACKFILL_KEY = "EXISTS_DEFAULT"
 
 Partition = tuple[str, str] | None
 
@@ -31,7 +37,9 @@ class Tables:
         self.manifest = load_manifest(spark, self.folder)
         # Listing a large table's files is slow, so each set of folders is opened only once.
         self._open_input = cache(lambda name, path: spark.read.schema(INPUT_SCHEMAS[name]).parquet(path))
-        self._open_folders = lru_cache(FOLDER_SETS_KEPT_OPEN)(partial(read_folders, spark))
+        self._open_folders = lru_cache(FOLDER_SETS_KEPT_OPEN)(
+            lambda spec, paths: read_folders(spark, _read_schema(spec), paths)
+        )
 
     def __getitem__(self, name: str) -> DataFrame:
         if self.stores(name) or name in self.manifest.consumed:
@@ -50,6 +58,46 @@ class Tables:
         """The folder that supplies the tables which were never changed in this one."""
         return Tables(self.spark, self.manifest.source) if self.manifest.source else None
 
+    def during(self, name: str, column: str, period: Period) -> DataFrame:
+        """The rows whose `column` lies in a period. If that divides the table, no other partition is opened."""
+        if self.source and not self.stores(name) and name not in self.manifest.consumed:
+            return self.source.during(name, column, period)
+        spec, in_period = self.spec(name), period.holds(F.col(column))
+        if not self.stores(name) or spec.time_column != column:
+            return self[name].where(in_period)
+        level, rule = spec.partitioning
+
+        def partition_at(moment: date) -> Column:
+            return F.expr(rule.replace(f"({column}", f"(TIMESTAMP_NTZ '{moment}'"))
+
+        return self.with_partition(name).where(period.holds(F.col(level), partition_at) & in_period).drop(level)
+
+    def with_partition(self, name: str) -> DataFrame:
+        """A stored table with its declared folder level as one more column, by which Spark prunes partitions.
+
+        Rows that were written in another layout compute that column and are always scanned.
+        """
+        spec = self.spec(name)
+        level, rule = spec.partitioning
+        by_levels = self.by_levels(name)
+        scans = [self.read(name, by_levels.pop((), [])).withColumn(level, F.expr(rule))]
+        schema = _read_schema(spec).add(scans[0].schema[level])
+        for paths in by_levels.values():
+            scans.append(self.spark.read.schema(schema).options(**self.discovery(name)).parquet(*paths)[schema.names])
+        return reduce(DataFrame.union, scans)
+
+    def by_levels(self, name: str) -> dict[tuple[str, ...], list[str]]:
+        """A partitioned table's paths by their folder levels; under () if these do not start with the declared one."""
+        grouped: dict[tuple[str, ...], list[str]] = {}
+        for path in self.paths(name):
+            levels = tuple(step.partition("=")[0] for step in self._steps(path) if "=" in step)
+            grouped.setdefault(levels if levels[:1] == self.spec(name).partitioning[:1] else (), []).append(path)
+        return grouped
+
+    def discovery(self, name: str) -> dict[str, str]:
+        """The options with which Spark finds a table's partitions, although each write has its own set of them."""
+        return {"basePath": f"{self.folder}/{name}", "ignoreInvalidPartitionPaths": "true"}
+
     def stores(self, name: str) -> bool:
         """Whether a job has written the table to this folder."""
         return name in self.manifest.folders
@@ -79,10 +127,23 @@ class Tables:
         mark = "concat_ws(' ', path, length, unix_millis(modificationTime))"
         return dict(data_files(self.spark, self.paths(name)).selectExpr(mark, "path").collect())
 
+    def parts(self, name: str) -> dict[str, list[str]]:
+        """A table's paths under names that never gain a row: the write that stored them, or else a file's mark."""
+        if not self.stores(name):
+            return {mark: [path] for mark, path in self.file_marks(name).items()}
+        grouped: dict[str, list[str]] = {}
+        for path in self.paths(name):
+            grouped.setdefault(self.write_of(path), []).append(path)
+        return grouped
+
+    def write_of(self, path: str) -> str:
+        """The folder of the write that made a stored file or folder, from the output folder on."""
+        return "/".join(self._steps(path)[:2])
+
     def partition_of(self, path: str) -> Partition:
         """The level and value of the partition that a stored file or folder lies in; None if it has no layout."""
-        level, is_partition, value = "".join(path.removeprefix(f"{self.folder}/").split("/")[2:3]).partition("=")
-        return (level, unquote(value)) if is_partition else None
+        level, is_partition, value = "".join(self._steps(path)[2:3]).partition("=")
+        return (level, unquote(value)) if is_partition and not level.startswith("_") else None
 
     def partitions(self, name: str) -> dict[Partition, list[str]]:
         """A stored table's folders by partition."""
@@ -98,4 +159,15 @@ class Tables:
 
     def read(self, name: str, paths: Iterable[str]) -> DataFrame:
         """The rows in some of a stored table's folders."""
-        return self._open_folders(self.spec(name).ddl, tuple(sorted(paths)))
+        return self._open_folders(self.spec(name), tuple(sorted(paths)))
+
+    def _steps(self, path: str) -> list[str]:
+        return path.removeprefix(f"{self.folder}/").split("/")
+
+
+def _read_schema(spec: TableSpec) -> StructType:
+    schema = StructType.fromDDL(spec.ddl)
+    for field in spec.fields:
+        if field.backfill:
+            schema[field.name].metadata = {BACKFILL_KEY: field.backfill}
+    return schema

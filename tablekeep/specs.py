@@ -6,6 +6,7 @@ Spark jobs.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
 from enum import StrEnum
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 # As a default, this stands for the time of the run that writes the row.
 LOAD_TIME = "load time"
+# The partitionings whose value never falls as their column's time rises: by year, by day, or by a unit of `trunc`.
+BY_TIME = re.compile(r"(?:year|to_date)\((\w+)\)|trunc\((\w+), '\w+'\)")
 
 
 class OnDelete(StrEnum):
@@ -35,7 +38,8 @@ class Field:
 
     `type` is a Spark SQL type and `default` a SQL expression or `LOAD_TIME`. `max_length` counts
     code points, and `padded` text is filled up to that length with spaces. A `generated` column is
-    an id that `loading.insert` gives to rows which come without it.
+    an id that `loading.insert` gives to rows which come without it. `backfill` is the SQL literal that is
+    read from the files which were written before the column was added.
     """
 
     name: str
@@ -45,6 +49,7 @@ class Field:
     padded: bool = False
     default: str | None = None
     generated: bool = False
+    backfill: str | None = None
 
 
 @dataclass(frozen=True)
@@ -76,6 +81,7 @@ class TableSpec:
 
     The `natural_key` is no rule: it is how an insert without ids recognises a row that is there already.
     `partitioning` names a folder level and its SQL expression, for writes that bring no layout of their own.
+    Compaction keeps rows together that are close in the `clustering` columns, or else in the primary key.
     """
 
     name: str
@@ -86,6 +92,7 @@ class TableSpec:
     checks: tuple[Check, ...] = ()
     natural_key: tuple[str, ...] = ()
     partitioning: tuple[str, str] | None = None
+    clustering: tuple[str, ...] = ()
 
     @classmethod
     def from_schema(cls, name: str, schema: StructType) -> TableSpec:
@@ -106,6 +113,7 @@ class TableSpec:
             tuple(Check(**check) for check in saved["checks"]),
             tuple(saved.get("natural_key", ())),
             tuple(saved.get("partitioning") or ()) or None,
+            tuple(saved.get("clustering", ())),
         )
 
     def to_json(self) -> dict:
@@ -124,6 +132,17 @@ class TableSpec:
         """The primary key, if there is one, and the unique keys."""
         return [key for key in (self.primary_key, *self.unique_keys) if key]
 
+    @property
+    def own_links(self) -> list[ForeignKey]:
+        """The cascading foreign keys to this very table."""
+        return [link for link in self.foreign_keys if (link.parent, link.on_delete) == (self.name, OnDelete.CASCADE)]
+
+    @property
+    def time_column(self) -> str | None:
+        """The column by whose time the table is partitioned, if it is."""
+        by_time = self.partitioning and BY_TIME.fullmatch(self.partitioning[1])
+        return by_time[by_time.lastindex] if by_time else None
+
     def requiring(self, columns: Collection[str]) -> TableSpec:
         """This table with those of `columns` that it has made required."""
         fields = (replace(field, required=field.required or field.name in columns) for field in self.fields)

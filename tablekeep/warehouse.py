@@ -16,7 +16,9 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekeep.operators.changes import Change, Deletion, Update, conform
+from tablekeep.functions.numbers import is_integer
+from tablekeep.operators.bloom import USEFUL_KEYS
+from tablekeep.operators.changes import CHANGED, REMOVED, Change, Deletion, Update, conform
 from tablekeep.operators.integrity import (
     IntegrityError,
     enforce,
@@ -25,12 +27,12 @@ from tablekeep.operators.integrity import (
     repeated_keys,
     row_rules,
 )
-from tablekeep.operators.joins import stack
+from tablekeep.operators.joins import keys_at_stake, narrowed, stack
 from tablekeep.session import run_together
 from tablekeep.sources import files
 from tablekeep.sources.catalog import refresh_view, use_namespace
 from tablekeep.sources.manifest import Manifest, publish_manifest
-from tablekeep.sources.parquet import Written, write_folder
+from tablekeep.sources.parquet import Written, data_files, write_folder
 from tablekeep.sources.scratch import new_folder
 from tablekeep.sources.tables import Tables
 from tablekeep.specs import OnDelete, TableSpec
@@ -59,7 +61,8 @@ class Warehouse(Tables):
     Without a `folder`, a new one is taken in the shared folder. Tables that were never changed are
     read from `source`, which stays untouched. `run_time` is the one moment that every default and
     stamp of this run uses. Nothing is overwritten, so a DataFrame that was read before a change keeps
-    giving the old rows.
+    giving the old rows. Opening the folder with its `source` takes in the files that have arrived there for
+    tables which were already copied from it.
     """
 
     def __init__(
@@ -74,9 +77,11 @@ class Warehouse(Tables):
             self.manifest.source = files.qualified(spark, str(source))
         self.run_time = run_time or datetime.now()
         self._in_transaction, self._untested = False, _Untested()
-        self._own_writes: set[str] = set()
+        self._own_writes: dict[str, Written] = {}
         # Threads that write to one table side by side take turns to update its list of folders.
         self._turn = Lock()
+        if source:
+            self._take_in_late_files()
 
     @contextmanager
     def transaction(self, verify: bool = True) -> Iterator[None]:
@@ -112,8 +117,7 @@ class Warehouse(Tables):
 
     def verify_tables(self, names: Collection[str]) -> None:
         """Raise `IntegrityError` if any row of these stored tables breaks a key or a foreign key."""
-        writes = {self._write_of(path) for name in names for path in self.paths(name)}
-        self._test(map(self.spec, names), _Untested(writes))
+        self._test(map(self.spec, names), _Untested({write for name in names for write in self.parts(name)}))
 
     def create(self, spec: TableSpec) -> None:
         """Add an empty table, unless one of that name is stored."""
@@ -122,6 +126,10 @@ class Warehouse(Tables):
 
     def alter(self, spec: TableSpec) -> None:
         """Declare the columns and rules of later writes. The caller answers for the stored rows."""
+        if self.stores(spec.name):
+            added = [column for column in spec.columns if column not in self.spec(spec.name).columns]
+            for write in self.parts(spec.name) if added else []:
+                self._draft.lacking[write] = [*self._draft.lacking.get(write, []), *added]
         self._draft.specs[spec.name] = spec
 
     def drop(self, name: str, cascade: bool = False) -> None:
@@ -151,21 +159,20 @@ class Warehouse(Tables):
     def create_as(self, name: str, rows: DataFrame, layout: Layout | None = None) -> Written:
         """Store a query's result under its own columns, in place of any table of that name."""
         self.alter(TableSpec.from_schema(name, rows.schema))
+        self._draft.folders[name] = []
+        self._draft.copied.get(self.manifest.source, {}).pop(name, None)
         return self.replace(name, rows, layout)
 
     def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> Written:
         """Make `rows` the whole content of a table. They may be derived from its present content."""
-        written = self._put(name, None, rows, layout)
-        self._untested.writes.add(written.folder)
-        self._untested.shrunk.add(name)
-        return written
+        return self.replace_folders(name, None, rows, layout)
 
     def replace_folders(
-        self, name: str, paths: Collection[str], rows: DataFrame, layout: Layout | None = None
+        self, name: str, paths: Collection[str] | None, rows: DataFrame, layout: Layout | None = None
     ) -> Written:
         """Put `rows` in place of some of a stored table's folders or files and leave the others as they are."""
-        written = self._put(name, paths, rows, layout)
-        self._untested.writes.add(written.folder)
+        written = self._put(name, paths, rows, layout)[0]
+        self._untested.writes.add(self.write_of(written.folder))
         self._untested.shrunk.add(name)
         return written
 
@@ -179,25 +186,34 @@ class Warehouse(Tables):
         jobs = [partial(self._write, self.spec(name), rows, layout)]
         if not self.stores(name):
             jobs.append(partial(self._put, name, None, self[name], layout))
-        written, parts = run_together(self.spark, jobs)[0]
+        written, folders = run_together(self.spark, jobs)[0]
         with self._turn:
-            self._draft.folders[name].extend(parts)
-        self._untested.writes.add(written.folder)
-        self._untested.appends.add(written.folder)
+            self._set(self.spec(name), self.paths(name) + folders)
+        self._untested.writes.add(self.write_of(written.folder))
+        self._untested.appends.add(self.write_of(written.folder))
         return written
 
-    def change(self, name: str, change: Change) -> DataFrame:
-        """Apply an update or a delete, and return the updated or deleted rows.
+    def change(self, name: str, change: Change, returning: bool = True) -> DataFrame | None:
+        """Apply an update or a delete, and return the updated or deleted rows unless `returning` is off.
 
         Only the files that hold such a row are rewritten, so a change that finds none writes nothing. The
         first change to a table of the source copies it here, with the change applied on the way.
+
+        The one write that stores the outcome also captures the returned rows: updated ones by a mark in their files
+        that no reader of the table sees, deleted ones in a folder beside those. So they are exactly what was stored
+        or removed, even if the change reads the clock or draws random values, and the old files are not read again.
         """
         with self.transaction():
             hit = self._files_hit(name, change) if self.stores(name) else None
+            if hit == []:
+                return self.read(name, []) if returning else None
             outcome = change(self[name] if hit is None else self.read(name, hit))
-            if hit != []:
-                self._account_for(name, outcome, hit or [], self._put(name, hit, outcome[0]))
-        return outcome[1]
+            is_update = isinstance(outcome, Update)
+            written, removed = self._put(name, hit, outcome.marked if returning or is_update else outcome.kept)
+            self._account_for(name, outcome, hit or [], self.write_of(written.folder))
+        if not returning:
+            return None
+        return written.rows.where(CHANGED).drop(CHANGED) if is_update else self.read(name, removed)
 
     def create_all(self, contents: Mapping[str, DataFrame]) -> dict[str, Written]:
         """`create_as` for several tables, written side by side in one transaction."""
@@ -211,9 +227,9 @@ class Warehouse(Tables):
         """`append` for several tables, written side by side in one transaction."""
         return self._side_by_side(self.append, contents)
 
-    def change_all(self, changes: Mapping[str, Change]) -> dict[str, DataFrame]:
+    def change_all(self, changes: Mapping[str, Change], returning: bool = True) -> dict[str, DataFrame | None]:
         """`change` for several tables, written side by side in one transaction."""
-        return self._side_by_side(self.change, changes)
+        return self._side_by_side(partial(self.change, returning=returning), changes)
 
     def expose(self, namespace: str, names: Iterable[str]) -> None:
         """Select a namespace and show these tables in it, as they are now and after every later change.
@@ -228,17 +244,22 @@ class Warehouse(Tables):
             self._draft.views = views
 
     def reclaim(self) -> None:
-        """Delete the folders that this very object wrote and that no table uses any more.
+        """Delete the folders and files that this very object wrote and that no table uses any more.
 
         DataFrames that were read from them fail afterwards. What other runs wrote is never deleted.
         """
         if self._in_transaction:
             raise RuntimeError("space can only be reclaimed once the transaction is published")
-        used = {self._write_of(path) for name in self.manifest.folders for path in self.paths(name)}
-        for folder in self._own_writes - used:
-            system, path = files.locate(self.spark, folder)
-            system.delete(path, True)
-        self._own_writes &= used
+        used = {write: paths for name in self.manifest.folders for write, paths in self.parts(name).items()}
+        unused = [self._own_writes.pop(write).folder for write in self._own_writes.keys() - used]
+        opened = {write: own.folder for write, own in self._own_writes.items() if used[write] != [own.folder]}
+        if opened:
+            needed = data_files(self.spark, [path for write in opened for path in used[write]])
+            superseded = data_files(self.spark, list(opened.values())).join(needed, "path", "left_anti")
+            unused += [file.path for file in superseded.collect()]
+        for path in unused:
+            system, located = files.locate(self.spark, path)
+            system.delete(located, True)
 
     def note(self, key: str, value: Any) -> None:
         """Publish a small JSON value with the changes, such as the mark that a step is finished."""
@@ -253,8 +274,9 @@ class Warehouse(Tables):
             raise RuntimeError("tables can only be changed inside transaction()")
         return self.manifest
 
-    def _set(self, spec: TableSpec, parts: list[str]) -> None:
-        self._draft.specs[spec.name], self._draft.folders[spec.name] = spec, parts
+    def _set(self, spec: TableSpec, paths: list[str]) -> None:
+        self._draft.specs[spec.name] = spec
+        self._draft.folders[spec.name] = [path.removeprefix(f"{self.folder}/") for path in paths]
 
     def _side_by_side(self, write: Callable[[str, Any], T], contents: Mapping[str, Any]) -> dict[str, T]:
         with self.transaction():
@@ -262,32 +284,67 @@ class Warehouse(Tables):
         return dict(zip(contents, written, strict=True))
 
     def _write(self, spec: TableSpec, rows: DataFrame, layout: Layout | None) -> tuple[Written, list[str]]:
-        """Write rows to a new folder, testing each on the way, and return its manifest entries."""
+        """Write rows to a new folder, testing each on the way, and return the folders that hold any."""
         if layout is None and spec.partitioning:
             layout = {spec.partitioning[0]: F.expr(spec.partitioning[1])}
-        part, levels = f"{spec.name}/{self._draft.version + 1}-{uuid4().hex}", dict(layout or {})
+        write, levels = f"{spec.name}/{self._draft.version + 1}-{uuid4().hex}", dict(layout or {})
         if set(levels) & set(spec.columns):
             raise ValueError(f"folder levels must not be named after columns of {spec.name}: {list(levels)}")
-        broken = first_broken(row_rules(spec))
-        laid_out = conform(rows, spec, self.run_time).withColumns(levels)
-        written = write_folder(laid_out, f"{self.folder}/{part}", list(levels), offenders=F.count(broken))
-        self._own_writes.add(written.folder)
+        broken, marks = first_broken(row_rules(spec)), [mark for mark in (CHANGED, REMOVED) if mark in rows.columns]
+        figures = {"offenders": F.count(broken)} | _id_ranges(spec)
+        if REMOVED in marks:
+            levels[REMOVED], figures["offenders"] = F.col(REMOVED), F.count(F.when(~F.col(REMOVED), broken))
+        laid_out = conform(rows, spec, self.run_time, keep=marks).withColumns(levels)
+        self._own_writes[write] = written = write_folder(laid_out, f"{self.folder}/{write}", list(levels), **figures)
         log.info("wrote %d rows for %s", written.count, spec.name)
         if written.figures["offenders"]:
             per_rule = written.rows.groupBy(broken.alias("rule")).count().dropna()
             enforce(per_rule, f"rows written to {spec.name} break its rules")
-        if not levels:
-            return written, [part] if written.count else []
-        return written, [f"{part}/{leaf}" for leaf in files.subfolders(self.spark, written.folder)]
+        return written, files.leaf_folders(self.spark, written.folder, len(levels)) if written.count else []
+
+    def _put(
+        self, name: str, paths: Collection[str] | None, rows: DataFrame, layout: Layout | None = None
+    ) -> tuple[Written, list[str]]:
+        """Write `rows` in place of the folders and files in `paths`, or of the whole table if that is None.
 
-    def _put(self, name: str, paths: Collection[str] | None, rows: DataFrame, layout: Layout | None = None) -> Written:
-        """Write `rows` in place of the folders and files in `paths`, or of the whole table if that is None."""
+        Also returns the folders of the rows that are marked as removed, which do not become part of the table.
+        """
         spec = self.spec(name)
-        written, parts = self._write(spec, rows, layout)
+        jobs = [partial(self._write, spec, rows, layout)]
+        if self.source and not self.stores(name) and name in self.source:
+            jobs.append(partial(self._record_copy, name))
+        written, folders = run_together(self.spark, jobs)[0]
+        removed = {folder for folder in folders if folder.endswith(f"/{REMOVED}=true")}
         with self._turn:
             staying = [] if paths is None else self._paths_without(name, set(paths))
-            self._set(spec, [path.removeprefix(f"{self.folder}/") for path in staying] + parts)
-        return written
+            self._set(spec, staying + [folder for folder in folders if folder not in removed])
+        return written, sorted(removed)
+
+    def _record_copy(self, name: str) -> None:
+        """Remember the source's files as they were when the table was opened, which is what a copy has read."""
+        opened = {_without_scheme(unquote(uri)) for uri in self.source[name].inputFiles()}
+        marks = [mark for mark, path in self.source.file_marks(name).items() if _without_scheme(path) in opened]
+        self._draft.copied.setdefault(self.manifest.source, {})[name] = sorted(marks)
+
+    def _take_in_late_files(self) -> None:
+        """Add the source's new files to the tables that were copied from it, all together and under their rules."""
+        copies = self.manifest.copied.get(self.manifest.source, {})
+        names = [name for name in copies if self.stores(name) and name in self.source]
+
+        def take_in(name: str) -> None:
+            marks, copied = self.source.file_marks(name), set(copies[name])
+            if not (late := [path for mark, path in marks.items() if mark not in copied]):
+                return
+            if copied - marks.keys():
+                raise IntegrityError(f"files of {name} in {self.source.folder} were replaced after they were copied")
+            written = self.append(name, self.source.read(name, late))
+            # Like the rows of the first copy, these may point nowhere.
+            self._untested.appends.remove(self.write_of(written.folder))
+            self._draft.copied[self.manifest.source][name] = sorted(marks)
+            log.info("took in %d late files of %s", len(late), name)
+
+        with self.transaction():
+            run_together(self.spark, [partial(take_in, name) for name in names])
 
     def _paths_without(self, name: str, gone: set[str]) -> list[str]:
         """A table's other paths. A folder that loses some of its files gives way to the remaining ones."""
@@ -300,25 +357,20 @@ class Warehouse(Tables):
         """The files in which a change finds rows. Only the columns that decide that are read."""
         if not self.paths(name):
             return []
-        found = change(self[name].withColumn("_file", F.col("_metadata.file_path")))[1]
+        outcome = change(self[name].withColumn("_file", F.col("_metadata.file_path")))
+        found = outcome.changed if isinstance(outcome, Update) else outcome.removed
         return [self._path_of(uri) for (uri,) in found.select("_file").distinct().collect()]
 
     def _path_of(self, uri: str) -> str:
         return f"{self.folder}/{STORED_FILE.fullmatch(unquote(uri))[1]}"
 
-    def _write_of(self, path: str) -> str:
-        """The folder of the write that made a stored file or folder."""
-        return "/".join([self.folder, *path.removeprefix(f"{self.folder}/").split("/")[:2]])
-
-    def _account_for(self, name: str, outcome: Update | Deletion, hit: list[str], written: Written) -> None:
+    def _account_for(self, name: str, outcome: Update | Deletion, hit: list[str], write: str) -> None:
         """Rewritten rows need no test again, unless they still awaited one or a key or link was assigned."""
-        spec = self.spec(name)
         assigned = set(outcome.columns if isinstance(outcome, Update) else ())
-        ruled = {*(column for key in spec.keys for column in key), *(link.column for link in spec.foreign_keys)}
-        if assigned & ruled or self._untested.writes.intersection(map(self._write_of, hit)):
-            self._untested.writes.add(written.folder)
-        if self._untested.appends.intersection(map(self._write_of, hit)):
-            self._untested.appends.add(written.folder)
+        if assigned & _ruled_columns(self.spec(name)) or self._untested.writes.intersection(map(self.write_of, hit)):
+            self._untested.writes.add(write)
+        if self._untested.appends.intersection(map(self.write_of, hit)):
+            self._untested.appends.add(write)
         links = (link for child in self.declared() for link in child.foreign_keys if link.parent == name)
         if isinstance(outcome, Deletion) or any(link.parent_column in assigned for link in links):
             self._untested.shrunk.add(name)
@@ -337,14 +389,14 @@ class Warehouse(Tables):
             return rows.selectExpr(f"{rule!r} AS rule", "to_json(struct(*)) AS value")
 
         present = set(self.paths(spec.name))
-        added = {path for path in present if self._write_of(path) in untested.writes}
-        appended = {path for path in added if self._write_of(path) in untested.appends}
+        added = {path for path in present if self.write_of(path) in untested.writes}
+        appended = {path for path in added if self.write_of(path) in untested.appends}
         for key in spec.keys if added else []:
             new = self.read(spec.name, added)
             yield described(repeated_keys(new, key), f"key of {spec.name}")
             if present - added:
-                taken = self.read(spec.name, present - added).select(*key).join(new, list(key), "left_semi")
-                yield described(taken, f"key of {spec.name}")
+                others = self.read(spec.name, present - added).where(self._in_range(added, key[0], key[0]))
+                yield described(narrowed(others.select(*key), new, key), f"key of {spec.name}")
         for link in spec.foreign_keys:
             if link.on_delete == OnDelete.DANGLE:
                 exposed = appended
@@ -352,9 +404,23 @@ class Warehouse(Tables):
                 exposed = present if link.parent in untested.shrunk else added
             if exposed:
                 children = self.read(spec.name, exposed)
-                lost = missing_parents(children, link.column, self[link.parent], link.parent_column)
+                parents = self[link.parent].where(self._in_range(exposed, link.column, link.parent_column))
+                parents = parents.select(F.col(link.parent_column).alias(link.column))
+                if 0 < sum(own.count for own in self._own(exposed)) <= USEFUL_KEYS:
+                    parents = keys_at_stake(parents, children, [link.column])
+                lost = missing_parents(children, link.column, parents, link.column)
                 yield described(lost, f"link from {spec.name} to {link.parent}")
 
+    def _own(self, paths: Collection[str]) -> list[Written]:
+        """What this object noted while it wrote `paths`; nothing unless it wrote them all."""
+        writes = set(map(self.write_of, paths))
+        return [self._own_writes[write] for write in writes] if writes <= self._own_writes.keys() else []
+
+    def _in_range(self, paths: Collection[str], column: str, other: str) -> Column:
+        """A condition on `other` that all values of `column` in `paths` meet. New ids then skip the old files."""
+        ends = [end for own in self._own(paths) for end in own.figures.get(f"range of {column}", [None])]
+        return F.col(other).between(min(ends), max(ends)) if ends and None not in ends else F.lit(True)
+
     def _refresh_views(self, since: Manifest) -> None:
         """Bring the views of changed tables up to date, in the namespaces that this session's catalog has."""
 
@@ -366,3 +432,17 @@ class Warehouse(Tables):
         known = set(filter(self.spark.catalog.databaseExists, {views[name] for name in stale}))
         refreshes = [partial(refresh_view, self, name, views[name]) for name in stale if views[name] in known]
         run_together(self.spark, refreshes)
+
+
+def _ruled_columns(spec: TableSpec) -> set[str]:
+    return {*(column for key in spec.keys for column in key), *(link.column for link in spec.foreign_keys)}
+
+
+def _id_ranges(spec: TableSpec) -> dict[str, Column]:
+    """The lowest and highest value of each whole-numbered key or link column, to be noted during a write."""
+    ids = (field.name for field in spec.fields if field.name in _ruled_columns(spec) and is_integer(field.type))
+    return {f"range of {name}": F.expr(f"array(min(`{name}`), max(`{name}`))") for name in ids}
+
+
+def _without_scheme(path: str) -> str:
+    return path.partition(":")[2].lstrip("/")
