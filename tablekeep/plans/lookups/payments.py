@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekeep.functions.times import in_year, instant
+from tablekeep.functions.times import Period, instant
 from tablekeep.functions.values import money_total
 from tablekeep.operators.joins import matching
 from tablekeep.plans.rental import views
@@ -15,8 +15,8 @@ from tablekeep.sources.tables import Tables
 
 
 def payments_in_year(spark: SparkSession, input_dir: str, year: int = 2017) -> DataFrame:
-    """The payments of one calendar year."""
-    return Tables(spark, input_dir)["payment"].where(in_year(F.col("payment_date"), year))
+    """The payments of one calendar year. Of a stored table, only that year's partition is opened."""
+    return Tables(spark, input_dir).during("payment", "payment_date", Period.year(year))
 
 
 def payment_kinds(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def unassigned_payments(spark: SparkSession, input_dir: str, account: Customer =
 def payments_for_trials(spark: SparkSession, input_dir: str, rented_at: datetime = TRIAL_RENTED_AT) -> DataFrame:
     """All payments, of any time, for the rentals booked at the trial instant."""
     tables = Tables(spark, input_dir)
-    trials = tables["rental"].where(F.col("rental_date") == instant(rented_at))
+    trials = tables.during("rental", "rental_date", Period.at(rented_at))
     return matching(tables["payment"], trials, ["rental_id"])
 
 
@@ -87,8 +87,8 @@ def trial_leftovers(
 ) -> DataFrame:
     """One row with the two trial instants and the number of rentals and of payments still stored at them."""
     tables = Tables(spark, input_dir)
-    rentals = tables["rental"].where(F.col("rental_date") == instant(rented_at))
-    payments = tables["payment"].where(F.col("payment_date") == instant(paid_at))
+    rentals = tables.during("rental", "rental_date", Period.at(rented_at))
+    payments = tables.during("payment", "payment_date", Period.at(paid_at))
     return spark.range(1).select(
         instant(rented_at).alias("rented_at"),
         instant(paid_at).alias("paid_at"),

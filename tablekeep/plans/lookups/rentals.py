@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekeep.functions.times import add_days, in_year, instant
+from tablekeep.functions.times import Period, add_days, instant
 from tablekeep.functions.values import or_zero
 from tablekeep.operators.ranking import first_per_key, latest_per_key
 from tablekeep.operators.sequences import successive_values
@@ -101,7 +101,7 @@ def renters_per_film(spark: SparkSession, input_dir: str) -> DataFrame:
 def last_renter_per_copy(spark: SparkSession, input_dir: str, year: int = 2020) -> DataFrame:
     """Every copy with who rented it last in a year, if anyone did; the highest rental id wins a tie."""
     tables = Tables(spark, input_dir)
-    rentals = tables["rental"].where(in_year(F.col("rental_date"), year))
+    rentals = tables.during("rental", "rental_date", Period.year(year))
     rentals = rentals.select("inventory_id", "rental_id", "customer_id", "rental_date")
     latest = latest_per_key(rentals, ["inventory_id"], ["rental_date", "rental_id"])
     return tables["inventory"].select("inventory_id").join(latest, "inventory_id", "left")

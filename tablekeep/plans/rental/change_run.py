@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tablekeep.operators.integrity import IntegrityError
-from tablekeep.operators.joins import count_each
+from tablekeep.operators.joins import count_each, narrowed
 from tablekeep.plans import RUN_TIME
 from tablekeep.plans.rental.catalog_loads import add_actors, add_cast_links, add_copies, add_films
 from tablekeep.plans.rental.trial_bookings import (
@@ -60,9 +60,15 @@ STEPS = (
 )
 
 
-def _read_back(db: Warehouse, name: str, effect: Effect, before: DataFrame, changed: DataFrame) -> tuple[str, int, int]:
-    """Verify a table against a step's account of it; return its name and its numbers of changed and all rows."""
-    found = db[name].join(changed, ROW_KEYS[name], "left_semi")
+def _read_back(
+    db: Warehouse, name: str, effect: Effect, before: DataFrame, older: set[str], changed: DataFrame
+) -> tuple[str, int, int]:
+    """Verify a table against a step's account of it; return its name and its numbers of changed and all rows.
+
+    The changed rows are looked for only outside the `older` writes, which are just counted by their footers.
+    """
+    written = db.read(name, [path for path in db.paths(name) if db.write_of(path) not in older])
+    found = narrowed(written, changed, ROW_KEYS[name])
     counts = count_each({"before": before, "changed": changed, "after": db[name], "found": found})
     rows_before, rows_changed, rows_after, rows_found = counts.first()
     expected = (rows_before + effect * rows_changed, 0 if effect is Effect.DELETE else rows_changed)
@@ -73,7 +79,9 @@ def _read_back(db: Warehouse, name: str, effect: Effect, before: DataFrame, chan
 
 def _run_step(db: Warehouse, step: Step) -> list[tuple[str, int, int]]:
     before = {name: db[name] for name in ROW_KEYS}
-    checks = [partial(_read_back, db, name, step.effect, before[name], rows) for name, rows in step.apply(db).items()]
+    older = {write for name in db.manifest.folders for write in db.parts(name)}
+    changed = step.apply(db)
+    checks = [partial(_read_back, db, name, step.effect, before[name], older, changed[name]) for name in changed]
     return run_together(db.spark, [db.verify, *checks])[1:]
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekeep.functions.times import in_year, seconds_between
+from tablekeep.functions.times import Period, seconds_between
 from tablekeep.functions.values import MONEY_TOTAL, or_zero
 from tablekeep.operators.ranking import latest_per_key
 from tablekeep.operators.sequences import plan_slices, running_totals, successive_values
@@ -15,7 +15,7 @@ from tablekeep.sources.tables import Tables
 def customer_latest_rental(spark: SparkSession, input_dir: str, year: int = 2017) -> DataFrame:
     """Every customer with their latest rental of a year, if any, and its store and title."""
     tables = Tables(spark, input_dir)
-    rentals = tables["rental"].where(in_year(F.col("rental_date"), year)).drop("staff_id", "last_update")
+    rentals = tables.during("rental", "rental_date", Period.year(year)).drop("staff_id", "last_update")
     latest = (
         latest_per_key(rentals, ["customer_id"], ["rental_date", "rental_id"])
         .join(views.copies(tables), "inventory_id", "left")

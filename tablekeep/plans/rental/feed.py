@@ -1,10 +1,16 @@
-"""Work on the distributors' feed itself: shortlists of offers, a read-back of their casts, and clearing it."""
+"""Work on the distributors' feed itself: shortlists and typed copies of offers, a read-back, and clearing it."""
+
+from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekeep.functions.numbers import is_bounded
+from tablekeep.loading import load
 from tablekeep.operators.changes import first_absent_rows
 from tablekeep.operators.conflicts import accepted_in_order
+from tablekeep.operators.joins import not_stored
 from tablekeep.plans.rental import views
 from tablekeep.plans.rental.catalog_loads import offered_films
 from tablekeep.sources.tables import Tables
@@ -19,11 +25,19 @@ _OFFER_FIELDS = (
 )
 FIRST_OFFER = TableSpec("first_offer", _OFFER_FIELDS, ("feed_id",), unique_keys=(("title",),))
 ORIGINAL_OFFER = TableSpec("original_offer", _OFFER_FIELDS, ("feed_id",), unique_keys=(("title",), ("description",)))
+# The narrow types in which the numbers of an offer are kept.
+OFFER_NUMBER_TYPES = {
+    "release_year": "smallint",
+    "rental_duration": "smallint",
+    "rental_rate": "decimal(3,2)",
+    "length": "tinyint",
+    "replacement_cost": "smallint",
+}
 
 
 def _unfiled_offers(db: Warehouse, spec: TableSpec) -> DataFrame:
     db.create(spec)
-    return db["film_feed"].select(*spec.columns).distinct().join(db[spec.name], "feed_id", "left_anti")
+    return not_stored(db["film_feed"].select(*spec.columns), db[spec.name], ["feed_id"]).distinct()
 
 
 def file_first_offers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,6 +57,38 @@ def file_original_offers(spark: SparkSession, input_dir: str, output_dir: str |
         return db.append("original_offer", offers.join(accepted, "feed_id", "left_semi")).rows
 
 
+def load_within_numeric_bounds(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    types: Mapping[str, str] = OFFER_NUMBER_TYPES,
+    strict: bool = False,
+) -> DataFrame:
+    """Load the offers into the table `bounded_offer`, whose numbers have the given integer and decimal `types`.
+
+    A number is rounded to its type, halves away from zero. An offer with one that then does not fit is set aside, or
+    with `strict` fails the load. Returns each offer's outcome, the columns that do not fit, and the stored numbers.
+    """
+    db = Warehouse(spark, output_dir, input_dir)
+    fed = db.spec("film_feed")
+    if not all(name in fed.columns[1:] and is_bounded(kind) for name, kind in types.items()):
+        raise ValueError(f"give integer or decimal types for some of {fed.columns[1:]}")
+    fields = [*(field for field in fed.fields if field.name not in types), *(Field(*typed) for typed in types.items())]
+    spec = replace(fed, name="bounded_offer", fields=tuple(fields), primary_key=("feed_id",))
+    with db.transaction():
+        db.create(spec)
+        if db.spec(spec.name).fields != spec.fields:
+            raise ValueError(f"{spec.name} is already stored as {db.spec(spec.name).ddl}")
+        offers = load(db, spec.name, db["film_feed"], strict)
+    loaded = F.isnull("reason")
+    return offers.select(
+        "feed_id",
+        F.when(loaded, "loaded").otherwise("out_of_range").alias("outcome"),
+        F.when(~loaded, F.array_join("bad_columns", ",")).alias("bad_columns"),
+        *(F.when(loaded, F.col(name)).alias(name) for name in types),
+    )
+
+
 def offered_films_cast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Read back, by title and name, the cast links that the tables hold for the offered films."""
     tables = Tables(spark, input_dir)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekeep.functions.times import instant, month_start
+from tablekeep.functions.times import Period, instant, month_start
 from tablekeep.functions.values import ascending, descending, is_true, money_total, or_zero
 from tablekeep.maintenance import TARGET_FILE_BYTES, compact, footprint
 from tablekeep.operators.changes import delete_ids, delete_matching, delete_where
@@ -37,7 +37,7 @@ def delete_double_payments(spark: SparkSession, input_dir: str, output_dir: str
         .where("payment_id <> kept_payment_id")
         .select("payment_id", "rental_id", "amount", "payment_date", "kept_payment_id")
     )
-    db.change("payment", partial(delete_ids, doomed=doubles, key=["payment_id"]))
+    db.change("payment", partial(delete_ids, doomed=doubles, key=["payment_id"]), returning=False)
     return doubles
 
 
@@ -53,7 +53,8 @@ def delete_old_rentals(
         {
             "rental": partial(delete_where, condition=is_old),
             "payment": partial(delete_matching, doomed=removed, key=["rental_id"]),
-        }
+        },
+        returning=False,
     )
     rental_rows = rentals.select("rental_date", is_true(is_old).alias("deleted"))
     payment_rows = views.paid_per_rental(payments).join(removed, "rental_id").select("rental_date", "payments", "paid")
@@ -85,7 +86,7 @@ def _payment_facts(tables: Tables, payments: DataFrame) -> DataFrame:
 def append_payment_facts(db: Warehouse, since: date) -> int:
     """Add the facts of the payments since a date that the table lacks, and return their number."""
     stored = db.read("payment_facts", db.partition_paths("payment_facts", lambda year: int(year) >= since.year))
-    new = db["payment"].where(F.col("payment_date") >= instant(since)).join(stored, "payment_id", "left_anti")
+    new = db.during("payment", "payment_date", Period(first=since)).join(stored, "payment_id", "left_anti")
     with db.transaction():
         return db.append("payment_facts", _payment_facts(db, new), _by_year()).count
 
@@ -105,7 +106,10 @@ def create_payment_facts(
 def compact_payments(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Store the payments as monthly files in a folder per year, compact each folder, and describe the result."""
+    """Store the payments as monthly files in a folder per year, compact each folder, and describe the result.
+
+    The monthly files are freed once the compacted table is published.
+    """
     db = Warehouse(spark, output_dir, input_dir)
     monthly = {**_by_year(), "month": F.month("payment_date")}
     with db.transaction():
@@ -115,8 +119,9 @@ def compact_payments(
         year = F.regexp_extract("path", r".*/year=(-?\d+)/", 1).cast("int")
         return data_files(spark, db.paths("payment")).select(year.alias("payment_year"), F.col("length").alias(size))
 
-    small_files = files_by_year("size_before")
+    small_files = materialize(files_by_year("size_before"))
     compact(db, "payment", target_bytes)
+    db.reclaim()
     payments = db["payment"].select(F.year("payment_date").alias("payment_year"), "payment_id", "amount")
     return (
         stack([payments, small_files, files_by_year("size_after")])
@@ -139,10 +144,14 @@ def compact_table(
     output_dir: str | None = None,
     table: str = "rental",
     target_bytes: int = TARGET_FILE_BYTES,
+    cluster_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Store any one table as few large files, and report its size."""
+    """Store any one table as few large files, and report its size.
+
+    Each file covers a small range of all columns in `cluster_by`; by default of a rental's or payment's id and time.
+    """
     db = Warehouse(spark, output_dir, input_dir)
-    compact(db, table, target_bytes)
+    compact(db, table, target_bytes, cluster_by)
     return footprint(db, [table])
 
 

@@ -10,7 +10,7 @@ from tablekeep.operators.sequences import number_rows
 from tablekeep.plans.rental import views
 from tablekeep.plans.rental.views import NAME
 from tablekeep.sources.catalog import use_namespace
-from tablekeep.sources.schemas import REQUIRED_COLUMNS, loose_links
+from tablekeep.sources.schemas import CLUSTERING, PARTITIONING, REQUIRED_COLUMNS, loose_links
 from tablekeep.sources.tables import Tables
 from tablekeep.specs import TableSpec
 from tablekeep.warehouse import Warehouse
@@ -41,7 +41,8 @@ def _declaration(name: str, rows: DataFrame) -> TableSpec:
     links = {column: column.removesuffix("_id") for column in ids if column != f"{name}_id"}
     key = tuple(column for column in ids if column not in links) or tuple(links)
     spec = TableSpec.from_schema(name, rows.schema).requiring(REQUIRED_COLUMNS.get(name, ("name", *NAME)))
-    return replace(spec, primary_key=key, foreign_keys=loose_links(links))
+    laid_out = replace(spec, partitioning=PARTITIONING.get(name), clustering=CLUSTERING.get(name, ()))
+    return replace(laid_out, primary_key=key, foreign_keys=loose_links(links))
 
 
 def create_rental_schema(

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekeep.functions.times import instant
+from tablekeep.functions.times import Period, instant
 from tablekeep.maintenance import store_effects
 from tablekeep.operators.cascade import clear_links, delete_cascade, dependants
 from tablekeep.operators.changes import delete_ids, delete_where, update_matching, update_where
@@ -32,12 +32,15 @@ def swap_reversed_rental_dates(
 
 
 def normalise_ratings(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime | None = RUN_TIME
 ) -> DataFrame:
-    """Put known ratings that are in the wrong case into upper case, and count the corrected films per rating."""
+    """Put known ratings that are in the wrong case into upper case, and count the corrected films per rating.
+
+    The counts come from the rows as the update stored them. A `run_time` of None stamps them from the clock.
+    """
     db = Warehouse(spark, output_dir, input_dir)
     miscased = breaks(rules.KNOWN_RATING) & F.upper("rating").isin(*views.AUDIENCE_AGES)
-    values = {"rating": F.upper("rating"), "last_update": instant(run_time)}
+    values = {"rating": F.upper("rating"), "last_update": instant(run_time) if run_time else F.localtimestamp()}
     corrected = db.change("film", partial(update_where, condition=miscased, values=values))
     return corrected.groupBy("rating").agg(F.count("*").alias("films_corrected"))
 
@@ -64,7 +67,7 @@ def merge_double_rentals(spark: SparkSession, input_dir: str, output_dir: str |
     with db.transaction():
         db.change("payment", partial(update_matching, news=doubles, key=["rental_id"], values=moved))
         enforce(dependants(db["payment"], rules.RENTAL_OF_PAYMENT, doubles), "payments still point at double entries")
-        db.change("rental", partial(delete_ids, doomed=doubles, key=["rental_id"]))
+        db.change("rental", partial(delete_ids, doomed=doubles, key=["rental_id"]), returning=False)
     return doubles
 
 
@@ -73,7 +76,7 @@ def void_impossible_rentals(spark: SparkSession, input_dir: str, output_dir: str
     db = Warehouse(spark, output_dir, input_dir)
     with db.transaction():
         removed = db.change("rental", partial(delete_where, condition=breaks(rules.RETURN_AFTER_START)))
-        db.change("payment", partial(clear_links, link=rules.RENTAL_OF_PAYMENT, gone=materialize(removed)))
+        db.change("payment", partial(clear_links, link=rules.RENTAL_OF_PAYMENT, gone=removed))
     return db["payment"]
 
 
@@ -86,8 +89,8 @@ def retire_old_films(
     blocking = db["inventory"].groupBy("film_id").agg(F.count("*").alias("blocking_copies"))
     outcome = old.join(blocking, "film_id", "left").withColumn("deleted", F.isnull("blocking_copies"))
     outcome = materialize(outcome.fillna(0, ["blocking_copies"]))
-    retired = outcome.where("deleted")
-    db.change_all(dict.fromkeys(("film", "film_actor"), partial(delete_ids, doomed=retired, key=["film_id"])))
+    retire = partial(delete_ids, doomed=outcome.where("deleted"), key=["film_id"])
+    db.change_all(dict.fromkeys(("film", "film_actor"), retire), returning=False)
     return outcome
 
 
@@ -96,7 +99,7 @@ def close_idle_stores(
 ) -> DataFrame:
     """Delete the stores without a rental since a date, with their copies, rentals and payments; count each."""
     db = Warehouse(spark, output_dir, input_dir)
-    rented = db["rental"].where(F.col("rental_date") >= instant(idle_since)).select("inventory_id").distinct()
+    rented = db.during("rental", "rental_date", Period(first=idle_since)).select("inventory_id").distinct()
     recent = rented.join(views.copies(db), "inventory_id")
     tables = {spec.name: db[spec.name] for spec in rules.RENTAL_TABLES}
     tables["store"] = materialize(flag_matching(db["store"], recent, ["store_id"], "trading"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeep.functions.text import count_ignoring_case, map_value
-from tablekeep.functions.times import in_year, instant
+from tablekeep.functions.times import Period
 from tablekeep.functions.values import descending, money_total, or_zero
 from tablekeep.operators.ranking import latest_per_key, top_k
 from tablekeep.plans import RUN_TIME
@@ -53,7 +53,7 @@ def report_store_revenue(
 ) -> DataFrame:
     """Each store's address and the money taken for its copies since a date, highest first."""
     tables = Tables(spark, input_dir)
-    paid = views.paid_per_rental(tables["payment"].where(F.col("payment_date") >= instant(since)))
+    paid = views.paid_per_rental(tables.during("payment", "payment_date", Period(first=since)))
     revenue = views.with_rented_copy(paid, tables).groupBy("store_id").agg(money_total("paid").alias("revenue"))
     return (
         tables["store"]
@@ -98,7 +98,7 @@ def report_top_staff(spark: SparkSession, input_dir: str, year: int = 2017, k: i
     """The `k` staff members who took the most in a year, each with the last store they took money for."""
     tables = Tables(spark, input_dir)
     revenue, last_store = f"revenue_{year}", f"last_store_{year}"
-    payments = tables["payment"].where(in_year(F.col("payment_date"), year))
+    payments = tables.during("payment", "payment_date", Period.year(year))
     totals = payments.groupBy("staff_id").agg(money_total("amount").alias(revenue))
     staff = views.people(tables, "staff").select("staff_id", *views.NAME).join(totals, "staff_id")
     best = top_k(staff, [F.desc(revenue), "last_name", "first_name", "staff_id"], k)

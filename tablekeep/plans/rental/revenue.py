@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeep.functions.text import count_ignoring_case
-from tablekeep.functions.times import instant, month_start
+from tablekeep.functions.times import Period, instant, month_start
 from tablekeep.functions.values import MONEY_TOTAL, first_that_holds, money_total, or_zero
 from tablekeep.operators.joins import skew_join
 from tablekeep.plans.rental import views
@@ -22,7 +22,7 @@ def store_scorecard(spark: SparkSession, input_dir: str, since: date = REVENUE_S
     copies = views.copies(tables)
     stock = copies.groupBy("store_id").agg(F.count("*").alias("copies"), F.count_distinct("film_id").alias("films"))
     staff = views.people(tables, "staff").groupBy("store_id").agg(F.count("*").alias("staff_count"))
-    paid = views.paid_per_rental(tables["payment"].where(F.col("payment_date") >= instant(since)))
+    paid = views.paid_per_rental(tables.during("payment", "payment_date", Period(first=since)))
     renter = F.when(F.col("rental_date") >= instant(since), F.col("customer_id"))
     trade = (
         tables["rental"]

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekeep.functions.times import add_days, instant
+from tablekeep.functions.times import Period, add_days, instant
 from tablekeep.functions.values import or_zero
 from tablekeep.operators.changes import absent_rows, delete_matching, delete_where, update_where, with_new_ids
 from tablekeep.operators.integrity import enforce
@@ -17,7 +17,6 @@ from tablekeep.plans import RUN_TIME
 from tablekeep.plans.rental import views
 from tablekeep.plans.rental.catalog_loads import ids_in_use, offered_films, stamped
 from tablekeep.sources.literals import literal_rows
-from tablekeep.sources.scratch import materialize
 from tablekeep.sources.tables import Tables
 from tablekeep.warehouse import Warehouse
 
@@ -80,10 +79,9 @@ def add_trial_rentals(
     db: Warehouse, customer: Customer, rented_at: datetime = TRIAL_RENTED_AT, paid_at: datetime = TRIAL_PAID_AT
 ) -> dict[str, DataFrame]:
     """Rent each offered film to a customer and pay for it, skipping what is stored; return both kinds of row."""
-    rentals, payments = db["rental"], db["payment"]
-    booking = ["inventory_id", "customer_id"]
-    booked = rentals.where(F.col("rental_date") == instant(rented_at)).select(*booking, "rental_id")
-    paid = payments.where(F.col("payment_date") == instant(paid_at))
+    payments, booking = db["payment"], ["inventory_id", "customer_id"]
+    booked = db.during("rental", "rental_date", Period.at(rented_at)).select(*booking, "rental_id")
+    paid = db.during("payment", "payment_date", Period.at(paid_at))
     bookings = _trial_copies(db, customer).join(booked, booking, "left")
     unpaid = absent_rows(bookings, paid, ["rental_id"]).withColumn("stored_rental_id", F.col("rental_id"))
     unpaid = with_new_ids(unpaid, ids_in_use(db, "rental", with_links=True), "rental_id", ["inventory_id"])
@@ -123,15 +121,17 @@ def remove_trial_rentals(
 ) -> dict[str, DataFrame]:
     """Delete everyone's rentals at one instant and their payments at another; return both kinds of row."""
     is_trial = F.col("rental_date") == instant(rented_at)
-    trials, paid_then = materialize(db["rental"].where(is_trial)), F.col("payment_date") == instant(paid_at)
+    trials = db.during("rental", "rental_date", Period.at(rented_at))
+    paid_then = F.col("payment_date") == instant(paid_at)
     purges = {
         "rental": partial(delete_where, condition=is_trial),
         "payment": partial(delete_matching, doomed=trials, key=["rental_id"], condition=paid_then),
     }
     with db.transaction():
         removed = db.change_all(purges)
-        enforce(db["rental"].where(is_trial).select("rental_id"), "trial rentals remain after the purge")
-    return removed | {"rental": trials}
+        left = db.during("rental", "rental_date", Period.at(rented_at))
+        enforce(left.select("rental_id"), "trial rentals remain after the purge")
+    return removed
 
 
 def update_most_active_customer(
@@ -191,7 +191,7 @@ def purge_rentals_and_payments(
         "payments_deleted": removed["payment"],
         "rentals_kept": db["rental"],
         "payments_kept": db["payment"],
-        "payments_left_at_instant": db["payment"].where(F.col("payment_date") == instant(paid_at)),
+        "payments_left_at_instant": db.during("payment", "payment_date", Period.at(paid_at)),
     }
     of_trials = db["payment"].groupBy("rental_id").count().join(removed["rental"], "rental_id", "left_semi")
     stranded = of_trials.agg(or_zero(F.sum("count"))).scalar().alias("payments_stranded")
@@ -212,8 +212,8 @@ def verify_trial_bookings(
     """
     tables = Tables(spark, input_dir)
     named = views.people(tables, "customer").where(customer.has_name())
-    rentals = matching(tables["rental"].where(F.col("rental_date") == instant(rented_at)), named, ["customer_id"])
-    payments = tables["payment"].where(F.col("payment_date") == instant(paid_at))
+    rentals = matching(tables.during("rental", "rental_date", Period.at(rented_at)), named, ["customer_id"])
+    payments = tables.during("payment", "payment_date", Period.at(paid_at))
 
     def shown(name: str, rows: DataFrame, id_column: str, *columns: str) -> DataFrame:
         labels = F.lit(name).alias("table_name"), F.col(id_column).alias("row_id")

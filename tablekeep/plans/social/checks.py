@@ -136,7 +136,10 @@ def check_unique_keys(spark: SparkSession, input_dir: str, strict: bool = False)
 def check_type_bounds(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Measure every bounded text against its limit, and store the rows concerned as `<table>_length_violations`."""
+    """Measure every bounded text against its limit, and store the rows concerned as `<table>_length_violations`.
+
+    Coordinates and media sizes that do not fit their declared types go to `post_range_violations`.
+    """
     db = Warehouse(spark, output_dir, input_dir)
     accounts, posts = db["user_account"], db["post"]
 
@@ -161,7 +164,15 @@ def check_type_bounds(
         )
         return stack(found).select(*db[table].columns, "rule_name")
 
-    db.create_all({f"{table}_length_violations": overlong(table) for table in bounded})
+    def out_of_range(rows: DataFrame, spec: TableSpec) -> DataFrame:
+        rules = breaches(integrity.range_rules(spec, rows.columns).values())
+        return broken_rules(rows, rules).select(*posts.columns, "rule_name")
+
+    placed, shown = posts.select("*", "place.*"), posts.select("*", F.inline("media"))
+    misfits = stack([out_of_range(placed, schema.LOCATION), out_of_range(shown, schema.POST_MEDIA)])
+    violations = {f"{table}_length_violations": overlong(table) for table in bounded}
+    db.create_all(violations | {"post_range_violations": misfits})
+    _gated(db["post_range_violations"].select("post_id", "rule_name"), strict, "numbers are out of range")
     summary = stack(
         integrity.length_summary(rows, bounds).select(F.lit(table).alias("table_name"), "*")
         for table, parts in bounded.items()

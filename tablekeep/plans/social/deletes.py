@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tablekeep.functions.text import is_blank
 from tablekeep.functions.values import is_true, or_zero
-from tablekeep.maintenance import store_effects
-from tablekeep.operators.cascade import delete_cascade
+from tablekeep.maintenance import plan_delete, store_effects
 from tablekeep.operators.changes import delete_ids, delete_matching, update_where
 from tablekeep.operators.hierarchy import Ending, walk_up
 from tablekeep.operators.joins import stack
@@ -28,7 +27,7 @@ def delete_users_cascade(
 ) -> DataFrame:
     """Delete the accounts with a status and all that depends on them; return each deleted id and its rows."""
     db = Warehouse(spark, output_dir, input_dir)
-    removed_keys = store_effects(db, delete_cascade(db, RAW_TABLES, "user_account", F.col("status") == status))
+    removed_keys = store_effects(db, plan_delete(db, "user_account", F.col("status") == status, RAW_TABLES))
     return stack(
         removed.select(F.lit(table).alias("table_name"), F.col(ROW_IDS[table]).alias("row_id"), "rows_removed")
         for table, removed in removed_keys.items()

@@ -98,7 +98,8 @@ def upsert_follow_status(
             db.create_as("follow_status", latest_status(follows.where(~in_batch)))
     merged = materialize(merge(db["follow_status"], latest_status(follows.where(in_batch)), pair))
     with db.transaction():
-        db.change("follow_status", partial(delete_ids, doomed=merged.where("change = 'updated'"), key=pair))
+        outdated = partial(delete_ids, doomed=merged.where("change = 'updated'"), key=pair)
+        db.change("follow_status", outdated, returning=False)
         db.append("follow_status", merged.where("change <> 'unchanged'"))
     return merged
 
@@ -120,7 +121,8 @@ def add_audit_column(
     """Add `record_ts` to the four raw tables and report their stamps.
 
     Existing rows get the run time, and rows added later the time of their load. Each table is
-    published as it is finished, so a restart leaves those alone.
+    published as it is finished, so a restart leaves those alone. A table that the output folder
+    already stores gains the column without any of its files being read or written.
     """
     db = Warehouse(spark, output_dir, input_dir, run_time)
     for table in ROW_IDS:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tablekeep.functions.text import map_value
 from tablekeep.loading import passed, refuse, refuse_taken, refuse_unknown, screen, set_aside
+from tablekeep.operators.bloom import possibly_matching
 from tablekeep.operators.changes import fill_defaults, first_absent_rows, update_matching, with_new_ids
 from tablekeep.operators.hierarchy import Ending, walk_up
-from tablekeep.operators.joins import optional_join, skew_join
+from tablekeep.operators.joins import keys_at_stake, optional_join, skew_join
 from tablekeep.plans.social import schema
 from tablekeep.plans.social.raw import hashtag_entries, is_kind, media_entries
 from tablekeep.session import run_together
@@ -26,11 +27,11 @@ from tablekeep.warehouse import Warehouse
 
 def add_accounts(db: Warehouse, signups: DataFrame) -> DataFrame:
     """Load the first valid sign-up of each username, unless its email is taken. Returns each id's `reason`."""
-    stored = db["user_account"]
+    named, mailed = (possibly_matching(db["user_account"], signups, key) for key in schema.USER_ACCOUNT.unique_keys)
     verdicts = _screened(db, signups, schema.USER_ACCOUNT)
     verdicts = verdicts.select("user_id", "username", "email", "created_at", "reason")
-    verdicts = refuse_taken(verdicts, stored, ["username"], "user_id", "username_taken")
-    verdicts = materialize(refuse_taken(verdicts, stored, ["email"], "user_id", "email_taken").distinct())
+    verdicts = refuse_taken(verdicts, named, ["username"], "user_id", "username_taken")
+    verdicts = materialize(refuse_taken(verdicts, mailed, ["email"], "user_id", "email_taken").distinct())
     _store_by_verdict(db, schema.USER_ACCOUNT, signups, verdicts.select("user_id", "reason"))
     return verdicts
 
@@ -66,7 +67,8 @@ def add_posts(db: Warehouse, posts: DataFrame, accounts: DataFrame) -> DataFrame
     verdicts = _with_digest(_screened(db, posts, schema.POST))
     verdicts = _with_town(verdicts.select("post_id", *key, "created_at", "place.city", "place.country", "reason"))
     verdicts = refuse_unknown(verdicts, accounts, "user_id")
-    verdicts = refuse_taken(verdicts, _with_digest(db["post"]), key, "post_id", "duplicate")
+    rivals = possibly_matching(db["post"], posts, schema.POST.natural_key)
+    verdicts = refuse_taken(verdicts, _with_digest(rivals), key, "post_id", "duplicate")
     verdicts = materialize(verdicts.select("post_id", "created_at", "reason", "town").distinct())
     verdicts = optional_join(verdicts, _with_town(db["location"]).select("town", "location_id"), ["town"]).drop("town")
     _store_by_verdict(db, schema.POST, posts, verdicts.drop("created_at"))
@@ -97,7 +99,8 @@ def add_comments(db: Warehouse, comments: DataFrame, posts: DataFrame, accounts:
     verdicts = _with_digest(_screened(db, comments, schema.COMMENT))
     verdicts = verdicts.select("comment_id", "parent_comment_id", *key, "reason")
     verdicts = materialize(refuse_unknown(refuse_unknown(verdicts, posts, "post_id"), accounts, "user_id"))
-    verdicts = refuse_taken(verdicts, _with_digest(stored), key, "comment_id", "duplicate")
+    rivals = possibly_matching(stored, comments, schema.COMMENT.natural_key)
+    verdicts = refuse_taken(verdicts, _with_digest(rivals), key, "comment_id", "duplicate")
     verdicts = materialize(verdicts.selectExpr("comment_id", "parent_comment_id AS parent", "reason").distinct())
     if db.paths("comment"):
         # A reply to a stored comment is as safe as a comment without a parent.
@@ -186,7 +189,7 @@ def _store_by_verdict(db: Warehouse, spec: TableSpec, offered: DataFrame, verdic
     key = list(spec.primary_key)
 
     def new_rows() -> DataFrame:
-        new = passed(verdicts).join(db[spec.name], key, "left_anti")
+        new = passed(verdicts).join(keys_at_stake(db[spec.name], verdicts, key), key, "left_anti")
         return fill_defaults(offered.dropDuplicates(key).join(new, key), spec, db.run_time)
 
     _store(db, spec.name, new_rows, offered.join(verdicts.dropna(subset=["reason"]), key), key)

@@ -6,6 +6,15 @@ from pyspark.sql import functions as F
 from tablekeep.sources.tables import Tables
 from tablekeep.specs import ForeignKey, OnDelete, TableSpec
 
+RAW_COMMENTS = TableSpec(
+    "post_comment",
+    primary_key=("comment_id",),
+    foreign_keys=(
+        ForeignKey("user_id", "user_account", "user_id", OnDelete.CASCADE),
+        ForeignKey("post_id", "post", "post_id", OnDelete.CASCADE),
+        ForeignKey("parent_comment_id", "post_comment", "comment_id", OnDelete.CASCADE),
+    ),
+)
 RAW_TABLES = (
     TableSpec("user_account", primary_key=("user_id",)),
     TableSpec(
@@ -13,15 +22,7 @@ RAW_TABLES = (
         primary_key=("post_id",),
         foreign_keys=(ForeignKey("user_id", "user_account", "user_id", OnDelete.CASCADE),),
     ),
-    TableSpec(
-        "post_comment",
-        primary_key=("comment_id",),
-        foreign_keys=(
-            ForeignKey("user_id", "user_account", "user_id", OnDelete.CASCADE),
-            ForeignKey("post_id", "post", "post_id", OnDelete.CASCADE),
-            ForeignKey("parent_comment_id", "post_comment", "comment_id", OnDelete.CASCADE),
-        ),
-    ),
+    RAW_COMMENTS,
     TableSpec(
         "user_action",
         primary_key=("action_id",),

@@ -6,15 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekeep.maintenance import AUDIT_FIELD, store_effects
-from tablekeep.operators.cascade import delete_cascade
+from tablekeep.maintenance import AUDIT_FIELD, plan_delete, store_effects
 from tablekeep.operators.changes import absent_rows, conform, delete_matching, delete_where
 from tablekeep.operators.integrity import breaks
 from tablekeep.plans import RUN_TIME
 from tablekeep.plans.social import schema
-from tablekeep.plans.social.raw import RAW_TABLES, is_kind
+from tablekeep.plans.social.raw import RAW_COMMENTS, RAW_TABLES, is_kind
 from tablekeep.sources.tables import Tables
 from tablekeep.specs import Field, TableSpec
+from tablekeep.threads import keep_labels
 from tablekeep.warehouse import Warehouse
 
 UNREGISTERED_NAME = TableSpec("unregistered_name", (Field("username", "string"), AUDIT_FIELD), ("username",))
@@ -58,10 +58,15 @@ def delete_misdated_actions(spark: SparkSession, input_dir: str, output_dir: str
 
 
 def delete_misdated_threads(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Delete the comments dated too early with all replies and reactions beneath them; return the comments' ids."""
+    """Delete the comments dated too early with all replies and reactions beneath them; return the comments' ids.
+
+    The comments' threads are labelled once in the output folder. This and every later delete walk only those they hit.
+    """
     db = Warehouse(spark, output_dir, input_dir)
-    effects = delete_cascade(db, RAW_TABLES, "post_comment", breaks(schema.date_check("comment")))
-    return store_effects(db, effects)["post_comment"]
+    with db.transaction(verify=False):
+        keep_labels(db, RAW_COMMENTS)
+        effects = plan_delete(db, "post_comment", breaks(schema.date_check("comment")), RAW_TABLES)
+        return store_effects(db, effects)["post_comment"]
 
 
 def withdraw_follow_requests(

@@ -8,6 +8,7 @@ from tablekeep.plans import RUN_TIME
 from tablekeep.plans.rental import feed, repairs
 from tablekeep.plans.social import upkeep
 from tablekeep.sources.tables import Tables
+from tablekeep.threads import label_table
 from tests.comparison import sorted_tuples
 from tests.helpers import column, stored
 from tests.inputs import account, action, offer
@@ -33,7 +34,7 @@ def only_in(rows: list[tuple], others: list[tuple]) -> list[int]:
 @pytest.mark.parametrize("job", DIFFERENCES, ids=lambda job: job.__name__)
 def test_a_job_stores_exactly_its_change(spark, awkward, output, job):
     job(spark, awkward, output)
-    after = stored(spark, output)
+    after = {name: rows for name, rows in stored(spark, output).items() if name != label_table("post_comment")}
     before = {name: sorted_tuples(Tables(spark, awkward)[name]) for name in after}
     found = {name: (only_in(before[name], rows), only_in(rows, before[name])) for name, rows in after.items()}
     assert found == DIFFERENCES[job]
