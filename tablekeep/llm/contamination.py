@@ -4,17 +4,20 @@ Of the k-gram hashes in each sliding window of words, only the lowest is kept as
 a document shares with a benchmark item has the same lowest hash in both, so joining the fingerprints finds
 every shared window with about two probes per seven words. Each hit is then extended from its k-gram to the
 whole window and compared word by word. Everything here is built from Spark's own functions.
+
+Two Bloom filters of bounded size, on the fingerprints and on the extended windows, are asked in the task that reads
+a text. Hardly anything but true hits leaves it, so the shuffle does not grow with the benchmark.
 """
 
 from collections.abc import Callable, Iterable
 from functools import reduce
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekeep.functions.values import or_zero
-from tablekeep.llm.documents import KEY, attach, key_columns, positions, whole_text, without, words
+from tablekeep.llm.documents import KEY, ascii_lower, attach, key_columns, positions, whole_text, without, words
+from tablekeep.operators.bloom import BloomFilter
 from tablekeep.operators.joins import skew_join
 from tablekeep.sources.parquet import Written
 from tablekeep.sources.scratch import materialize, snapshot
@@ -26,6 +29,8 @@ WORD_PATTERN = r"[\p{Alnum}\P{ASCII}]+"
 POSITION_MASK = 2**31 - 1
 BROADCAST_BYTES = 32 << 20
 BYTES_PER_INDEX_ROW = 64
+# The filters are asked far more often than they have keys, so they are made this many times larger than usual.
+FILTER_ROOM = 4
 
 
 def mark_contamination(
@@ -61,10 +66,7 @@ def drop_contaminated(
 
 
 def _words() -> Column:
-    """The words with A to Z in lower case. The faster `lower` does just that to a text that is all ASCII."""
-    text = whole_text()
-    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text))
-    return words(lowered.otherwise(F.translate(text, ascii_uppercase, ascii_lowercase)), WORD_PATTERN)
+    return words(ascii_lower(whole_text()), WORD_PATTERN)
 
 
 def _winnowed(rows: DataFrame, guarantees: Iterable[int]) -> DataFrame:
@@ -109,32 +111,34 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> Written:
     lead = (position - F.col("at")).alias("lead")
     return snapshot(
         windows.select("item_id", "guarantee", fingerprint, lead, length.alias("length"), passage),
-        guarantees=F.collect_set("guarantee"),
-        longest=or_zero(F.max("length")),
+        ways=F.collect_set(F.array("guarantee", "lead", "length")),
         bytes=or_zero(F.sum(F.octet_length("passage") + BYTES_PER_INDEX_ROW)),
     )
 
 
 def _hits(docs: DataFrame, items: Written, broadcast_bytes: int) -> DataFrame:
     """Each occurrence of an item's window: the document's key, `start`, `stop` and the `passage`."""
-    guarantees, reach = sorted(items.figures["guarantees"]), items.figures["longest"]
+    # However many windows there are, a fingerprint can be extended in only a few ways: to some `lead` and `length`.
+    ways = sorted(items.figures["ways"])
+    guarantees = sorted({guarantee for guarantee, _, _ in ways})
     split = docs.select(*key_columns(), _words().alias("words"))
     split = split.withColumn("guarantee", F.explode(F.lit(guarantees).cast("array<int>")))
     selected = _winnowed(split, guarantees).withColumn("minima", F.array_distinct("minima"))
     fingerprint, position = _fingerprint("mark")
-    before = F.least(position, F.lit(reach))
-    around = F.slice("words", position - before + 1, before + reach)
-    probes = selected.withColumn("mark", F.explode_outer("minima")).select(
-        *KEY, fingerprint, position.alias("position"), before.alias("before"), around.alias("around")
-    )
-    # However many windows share a fingerprint, there are only a few ways to extend it, so no join fans out.
-    ways = items.rows.select("fingerprint", "lead", "length").distinct()
-    skipped, start, length = F.col("before") - F.col("lead"), F.col("position") - F.col("lead"), F.col("length")
-    passage = F.when(skipped.between(0, F.size("around") - length), F.slice("around", skipped + 1, length))
-    extended = _join(probes, ways, ["fingerprint"], items, broadcast_bytes).select(
-        *KEY, start.alias("start"), (start + length).alias("stop"), F.array_join(passage, " ").alias("passage")
-    )
-    return _join(extended, items.rows.select("passage").distinct(), ["passage"], items, broadcast_bytes)
+    probes = selected.withColumn("mark", F.explode_outer("minima"))
+    probes = probes.select(*KEY, "words", "guarantee", fingerprint, position.alias("position"))
+
+    def likely(rows: DataFrame, *key: str) -> DataFrame:
+        return BloomFilter.of(items.rows, key, FILTER_ROOM * items.count).passing(rows, key)
+
+    own, lead, length = (F.col("way")[part] for part in range(3))
+    start, every_way = F.col("position") - lead, F.lit(ways).cast("array<array<int>>")
+    fits = (own == F.col("guarantee")) & start.between(0, F.size("words") - length)
+    passage = F.concat_ws(" ", F.when(fits, F.slice("words", start + 1, length))).alias("passage")
+    tried = likely(probes, "fingerprint").withColumn("way", F.explode(every_way)).where(fits)
+    extended = tried.select(*KEY, "fingerprint", start.alias("start"), (start + length).alias("stop"), passage)
+    survivors = likely(extended, "fingerprint", "passage").drop("fingerprint")
+    return _join(survivors, items.rows.select("passage").distinct(), ["passage"], items, broadcast_bytes)
 
 
 def _join(rows: DataFrame, index: DataFrame, keys: list[str], items: Written, broadcast_bytes: int) -> DataFrame:
