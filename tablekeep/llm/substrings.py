@@ -8,12 +8,13 @@ hashes only decide where a window goes and never whether it repeats.
 
 Two things keep buckets even. Copies of a super-k-mer are settled before the shuffle, so a task sends one
 of them. And phrases that are common in the corpus rank last as minimisers; a window made of nothing else
-is routed by its own hash.
+is routed by its own hash. Probes find those phrases and may miss one, so every bucket is also measured as it
+fills. One that overflows is given up, and a second exchange routes all its windows by their own hash.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 
@@ -29,7 +30,7 @@ from tablekeep.llm import ragged
 from tablekeep.llm.documents import KEY, attach, key_columns, sift, whole_text
 from tablekeep.llm.tasks import Columns, bounded_loads, map_partitions, private_name, with_computed
 from tablekeep.session import shuffle_partitions
-from tablekeep.sources.scratch import materialize
+from tablekeep.sources.scratch import materialize, snapshot
 
 WINDOW_WORDS = 20
 MINIMISER_WORDS = 4
@@ -37,6 +38,8 @@ MINIMISER_WORDS = 4
 BUCKET_BYTES = 6 << 20
 HELD_BYTES = 12 << 20
 STEP_BYTES = 1 << 19
+# A bucket overflows at so many times its text in distinct super-k-mers; one minimiser may take a quarter of that.
+BUCKET_ROOM = 8
 # A phrase is common if it occurs once per so many bytes of a bucket's text, and this often at least.
 BYTES_PER_COMMON_PHRASE = 512
 LEAST_COMMON_COUNT = 512
@@ -46,7 +49,8 @@ MAX_COMMON_PHRASES = 1 << 18
 HASH_BASE = 0x9E3779B97F4A7C15
 LOW_BITS = np.uint64(0xFFFFFFFF)
 PLACE = (*KEY, "start")
-REPEATS_DDL = "doc_order bigint, text_hash bigint, start int, windows int"
+# A run of repeated windows, or else the number of an `overfull` bucket and the `size` of what was meant for it.
+FINDINGS_DDL = "doc_order bigint, text_hash bigint, start int, windows int, overfull int, size bigint"
 # `windows` consecutive windows from word `start` on. An empty `packed` marks them as known repeats.
 SUPER_KMERS = pa.schema(
     {
@@ -59,7 +63,8 @@ SUPER_KMERS = pa.schema(
     }
 )
 # A parcel holds super-k-mers for one bucket: a label for each, and their packed strings end to end.
-PARCELS_DDL = "bucket int, labels binary, strings binary"
+# One that is too large by itself is sent without either, and only tells its `size`.
+PARCELS_DDL = "bucket int, size bigint, labels binary, strings binary"
 LABEL = np.dtype([*((field.name, field.type.to_pandas_dtype()) for field in list(SUPER_KMERS)[:-1]), ("size", "i4")])
 
 
@@ -87,12 +92,28 @@ def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataF
         raise ValueError("a window needs at least one word")
     spark, texts = docs.sparkSession, docs.select(*key_columns(), whole_text().alias("text"))
     text_bytes, tasks = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1, shuffle_partitions(spark)
-    buckets, phrase_words = tasks * math.ceil(text_bytes / BUCKET_BYTES / tasks), min(MINIMISER_WORDS, window_words)
-    common = _common_phrases(texts, phrase_words, text_bytes // buckets)
-    routing = spark.sparkContext.broadcast(_Routing(window_words, phrase_words, common))
-    parcels = map_partitions(texts, lambda batches: _send(batches, routing.value, buckets), PARCELS_DDL)
-    arrived = parcels.repartitionById(tasks, F.col("bucket") % tasks).sortWithinPartitions("bucket")
-    return map_partitions(arrived, lambda batches: _receive(batches, window_words), REPEATS_DDL)
+    phrase_words = min(MINIMISER_WORDS, window_words)
+
+    def buckets_for(size: int) -> int:
+        return tasks * math.ceil(size / BUCKET_BYTES / tasks)
+
+    def exchange(routing: _Routing) -> DataFrame:
+        shared = spark.sparkContext.broadcast(routing)
+        parcels = map_partitions(texts, lambda batches: _send(batches, shared.value), PARCELS_DDL)
+        arrived = parcels.repartitionById(tasks, F.col("bucket") % tasks).sortWithinPartitions("bucket")
+        return map_partitions(arrived, lambda batches: _receive(batches, shared.value), FINDINGS_DDL)
+
+    common = _common_phrases(texts, phrase_words, text_bytes // buckets_for(text_bytes))
+    routing = _Routing(window_words, phrase_words, common, buckets_for(text_bytes), BUCKET_ROOM * BUCKET_BYTES)
+    first = snapshot(exchange(routing), overflow=F.sum("size"))
+    findings = first.rows.where("overfull IS NULL")
+    if overflow := first.figures["overflow"]:
+        given_up = np.zeros(routing.buckets, bool)
+        given_up[first.rows.select("overfull").dropna().toArrow()[0].to_numpy()] = True
+        # A super-k-mer has fewer windows than a window has words, and hashes of whole windows fill buckets evenly.
+        spread = buckets_for(2 * overflow * window_words // BUCKET_ROOM + 1)
+        findings = findings.union(exchange(replace(routing, buckets=spread, room=math.inf, given_up=given_up)))
+    return findings.drop("overfull", "size")
 
 
 class _Words:
@@ -137,31 +158,56 @@ def _common_phrases(texts: DataFrame, phrase_words: int, bucket_bytes: int) -> p
 
 @dataclass(frozen=True)
 class _Routing:
-    """How a window's minimiser is chosen. It depends on the window's words alone."""
+    """How a window's minimiser is chosen, from its words alone, and the bytes for which a bucket has `room`.
+
+    With `given_up`, only the windows of those buckets of the first exchange travel, each under its own hash.
+    """
 
     window_words: int
     phrase_words: int
     common: pa.Array
+    buckets: int
+    room: float
+    given_up: np.ndarray | None = None
 
     def super_kmers(self, docs: pa.RecordBatch) -> Iterator[pa.Table]:
-        words = _Words(docs["text"])
+        for skipped, texts in _pieces(docs["text"], self.window_words - 1):
+            words = _Words(texts)
+            windows, minimisers, runs = self._runs(words)
+            lengths = np.diff(runs) + self.window_words - 1
+            for first, stop in ragged.portions(ragged.offsets_of(lengths), STEP_BYTES):
+                starts = windows[runs[first:stop]]
+                rows = np.searchsorted(words.offsets, starts, "right") - 1
+                place = [*(docs[name].take(rows) for name in KEY), skipped + starts - words.offsets[rows]]
+                content = [minimisers[runs[first:stop]], words.passages(starts, lengths[first:stop])]
+                yield pa.table([*place, np.diff(runs[first : stop + 1]), *content], schema=SUPER_KMERS)
+
+    def _runs(self, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The windows that travel, their minimisers, and the offsets of those that travel together."""
         windows = words.starts(self.window_words)
         if not len(windows):
-            return
+            return windows, windows, np.zeros(1, np.int64)
         places = np.arange(len(words.spaced) - self.phrase_words + 1)
         phrases = words.hashes(places, self.phrase_words)
         ranks = np.where(pc.is_in(phrases, self.common), LOW_BITS, phrases >> 32)
         lowest = _sliding_min(ranks << 32 | places.view(np.uint64), self.window_words - self.phrase_words + 1)[windows]
         minimisers, alone = phrases[lowest & LOW_BITS], lowest >> 32 == LOW_BITS
         minimisers[alone] = words.hashes(windows[alone], self.window_words)
-        runs = ragged.run_offsets(ragged.run_starts(lowest) | alone)
-        lengths = np.diff(runs) + self.window_words - 1
-        for first, stop in ragged.portions(ragged.offsets_of(lengths), STEP_BYTES):
-            starts = windows[runs[first:stop]]
-            rows = np.searchsorted(words.offsets, starts, "right") - 1
-            place = [*(docs[name].take(rows) for name in KEY), starts - words.offsets[rows]]
-            content = [minimisers[runs[first:stop]], words.passages(starts, lengths[first:stop])]
-            yield pa.table([*place, np.diff(runs[first : stop + 1]), *content], schema=SUPER_KMERS)
+        if self.given_up is None:
+            return windows, minimisers, ragged.run_offsets(ragged.run_starts(lowest) | alone)
+        windows = windows[self.given_up[minimisers % len(self.given_up)]]
+        return windows, words.hashes(windows, self.window_words) >> 24, np.arange(len(windows) + 1)
+
+
+def _pieces(texts: pa.Array, overlap: int) -> Iterator[tuple[int, pa.Array]]:
+    """The texts as they are, or a single long one in pieces that share `overlap` words, with the words before each."""
+    data, offsets = ragged.utf8_bytes(texts)
+    if len(texts) > 1 or len(data) <= STEP_BYTES:
+        yield 0, texts
+        return
+    starts, stride = np.append(ragged.word_bounds(data, offsets)[0], len(data)), STEP_BYTES // 8
+    for first in range(0, len(starts) - 1, stride):
+        yield first, ragged.to_strings(data, starts[[first, min(first + stride + overlap, len(starts) - 1)]])
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -178,41 +224,57 @@ def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[first:stop]
 
 
-def _send(batches: Iterator[pa.RecordBatch], routing: _Routing, buckets: int) -> Iterator[Columns]:
+def _send(batches: Iterator[pa.RecordBatch], routing: _Routing) -> Iterator[Columns]:
     """A partition's super-k-mers, as one compressed parcel per bucket and load."""
     compress = ZstdCompressor().compress
     tables = (table for step in _steps(batches) for table in routing.super_kmers(step))
     for held in bounded_loads(tables, pa.Table.get_total_buffer_size, HELD_BYTES):
         load = pa.concat_tables(_settle_copies(pa.concat_tables(held)))
-        targets = load["minimiser"].to_numpy() % buckets
+        targets = load["minimiser"].to_numpy() % routing.buckets
         order = np.argsort(targets, kind="stable")
-        load, firsts = load.take(order), np.flatnonzero(ragged.run_starts(targets[order]))
+        load, bounds = load.take(order), ragged.run_offsets(ragged.run_starts(targets[order]))
         strings, offsets = ragged.utf8_bytes(load["packed"].combine_chunks())
         labels = np.rec.fromarrays([*(column.to_numpy() for column in load.columns[:-1]), np.diff(offsets)], LABEL)
-        contents = np.split(labels.view(np.uint8), firsts[1:] * LABEL.itemsize), np.split(strings, offsets[firsts[1:]])
-        yield targets[order[firsts]], *(list(map(compress, parts)) for parts in contents)
+        cuts = bounds * LABEL.itemsize, offsets[bounds]
+        sizes = np.diff(sum(cuts))
+        # So large a share of one load means a hot minimiser, which would only swamp the task that receives it.
+        sent = sizes <= max(routing.room / 16, BUCKET_ROOM * sizes.sum() / routing.buckets)
+        contents = (np.split(whole, at[1:-1]) for whole, at in zip((labels.view(np.uint8), strings), cuts, strict=True))
+        packed = ([compress(part) if go else None for part, go in zip(parts, sent, strict=True)] for parts in contents)
+        yield targets[order[bounds[:-1]]], sizes, *packed
 
 
-def _unpacked(parcels: list[tuple[bytes, bytes]]) -> pa.Table:
-    labels, strings = map(b"".join, zip(*parcels, strict=True))
+def _unpacked(parcels: list[tuple]) -> pa.Table:
+    decompress = ZstdDecompressor().decompress
+    labels, strings = (b"".join(map(decompress, parts)) for parts in list(zip(*parcels, strict=True))[2:])
     *columns, sizes = (np.frombuffer(labels, LABEL)[name].copy() for name in LABEL.names)
     return pa.table([*columns, ragged.to_strings(strings, ragged.offsets_of(sizes))], schema=SUPER_KMERS)
 
 
-def _receive(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[Columns]:
-    """The repeated windows of each bucket. Only its distinct super-k-mers are ever held together."""
-    decompress = ZstdDecompressor().decompress
+def _receive(batches: Iterator[pa.RecordBatch], routing: _Routing) -> Iterator[Columns]:
+    """The repeated windows of each bucket. Only its distinct super-k-mers are held, and only while they have room."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    for _, arrived in groupby(rows, itemgetter(0)):
-        parcels = ((decompress(labels), decompress(strings)) for _, labels, strings in arrived)
-        originals = SUPER_KMERS.empty_table()
-        for load in map(_unpacked, bounded_loads(parcels, lambda parcel: sum(map(len, parcel)), HELD_BYTES)):
-            known = pc.equal(load["packed"], "")
-            originals, copies = _settle_copies(pa.concat_tables([originals, load.filter(pc.invert(known))]))
-            repeats = pa.concat_tables([load.filter(known), copies])
-            yield [repeats[name].to_numpy() for name in (*PLACE, "windows")]
-        for group in _sharing_a_minimiser(originals):
-            yield _later_windows(group, window_words)
+    for bucket, arrived in groupby(rows, itemgetter(0)):
+        originals, size, overfull = SUPER_KMERS.empty_table(), 0, False
+        for parcels in bounded_loads(arrived, itemgetter(1), min(HELD_BYTES, routing.room)):
+            size += sum(map(itemgetter(1), parcels))
+            overfull = overfull or originals.nbytes > routing.room or None in map(itemgetter(2), parcels)
+            if not overfull:
+                load = _unpacked(parcels)
+                known = pc.equal(load["packed"], "")
+                originals, copies = _settle_copies(pa.concat_tables([originals, load.filter(pc.invert(known))]))
+                repeats = pa.concat_tables([load.filter(known), copies])
+                yield _as_findings([repeats[name].to_numpy() for name in (*PLACE, "windows")])
+        for group in [] if overfull else _sharing_a_minimiser(originals):
+            if overfull := group.nbytes > max(routing.room / 4, 4 * STEP_BYTES):
+                break
+            yield _as_findings(_later_windows(group, routing.window_words))
+        if overfull:
+            yield *[[None]] * 4, [bucket], [size]
+
+
+def _as_findings(repeats: Columns) -> Columns:
+    return *repeats, *[pa.nulls(len(repeats[0]))] * 2
 
 
 def _settle_copies(kmers: pa.Table) -> tuple[pa.Table, pa.Table]:

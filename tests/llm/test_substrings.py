@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,33 @@ def test_two_words_and_periodic_texts_make_every_phrase_common(spark, monkeypatc
     assert found == {doc_id: words for (doc_id, _), words in kept_words(rows, window).items()}
 
 
+@pytest.mark.parametrize("partitions", [1, 40], ids=["noticed by the sender", "noticed by the bucket"])
+def test_a_hot_phrase_that_the_probes_miss_leaves_every_bucket_bounded(spark, monkeypatch, partitions):
+    buckets, map_partitions = [], substrings.map_partitions
+
+    def measure_then_map(rows, compute, ddl):
+        if "labels" in rows.columns:
+            buckets.append([size for _, size in rows.groupBy("bucket").sum("size").collect()])
+        return map_partitions(rows, compute, ddl)
+
+    monkeypatch.setattr(substrings, "BUCKET_BYTES", 8192)
+    monkeypatch.setattr(substrings, "_common_phrases", lambda *_: pa.array([], pa.uint64()))
+    monkeypatch.setattr(substrings, "map_partitions", measure_then_map)
+    draw, stock = random.Random(1), "as was said before on this very page of ours"
+    rows = [(n, " ".join(f"{stock} {draw.randrange(150)}" for _ in range(40))) for n in range(120)]
+    found = {row.doc_id: words_of(row.text) for row in remove_repeats(documents(spark, rows, partitions)).collect()}
+    assert found == {doc_id: words for (doc_id, _), words in kept_words(rows, 20).items()}
+    assert max(buckets[1]) < substrings.BUCKET_ROOM * 8192 < max(buckets[0]) / 4
+
+
+def test_a_long_text_is_worked_through_in_pieces_without_losing_a_window_at_their_seams(spark):
+    words = words_of(prose(7, 140_000))
+    seam = substrings.STEP_BYTES // 8
+    rows = [(1, " ".join(words[seam - 19 : seam + 1])), (2, " ".join(words)), (3, " ".join(words[2 * seam - 40 :]))]
+    found = remove_repeats(documents(spark, rows)).select("doc_id", "n_removed", "removed_spans.start")
+    assert bag(found) == bag([(1, 0, []), (2, 20, [seam - 19]), (3, len(words) - 2 * seam + 40, [0])])
+
+
 def test_a_passage_in_most_documents_stays_only_in_the_first(spark):
     passage = prose(0, 60)
     rows = [(number, f"head{number} {passage} tail{number}" if number % 3 else passage) for number in range(5, 3000)]
