@@ -4,6 +4,10 @@ One pass over a text gives the hash of each of its prefixes modulo three primes.
 takes constant time, so two spans are compared without reading them, and the length for which two texts
 agree is found by binary search. Positions and lengths count code points from 0. Unequal spans of one length
 are taken for equal about once in 2**93 comparisons, unless they were built to collide.
+
+A fingerprint keeps the hashes of the whole text and a sample of one prefix array, at even steps from either end.
+Differences of neighbouring samples are hashes of spans that cover the text, so two fingerprints alone tell how
+much of their texts is the same.
 """
 
 from collections.abc import Mapping
@@ -11,6 +15,7 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tablekeep.llm import ragged
 from tablekeep.llm.documents import whole_text
@@ -21,18 +26,21 @@ MODULI = ((2_147_483_647, 1_103_515_245), (2_147_483_629, 1_664_525_011), (2_147
 PRIMES = np.array([[prime] for prime, _ in MODULI])
 BLOCK = 1 << 14
 STEP_BYTES = 1 << 19
+# A fingerprint has so many spans from each end. Their width is the least power of two at which they cover the text.
+SPANS = 32
+STEPS = np.arange(SPANS + 1)
 
 
 def with_fingerprint(docs: DataFrame) -> DataFrame:
-    """Add `fingerprint`: the text's length and hashes as 32 hex digits. A null or empty text has all zeros."""
+    """Add `fingerprint`: the text's length and hashes as 544 hex digits. A null or empty text has all zeros."""
     return with_likeness(docs, {})
 
 
 def with_likeness(docs: DataFrame, others: Mapping[str, str]) -> DataFrame:
     """Add `fingerprint`, and compare `text` with other text columns, given as `{name: column}`.
 
-    Each adds `<name>_fingerprint` and `near_<name>`: the share of the longer text that the common beginning
-    and the common end make up. It is 1 for equal texts, also if both are empty or null.
+    Each adds `<name>_fingerprint`, `near_<name>` as `with_fingerprint_likeness` has it, and `common_<name>`,
+    the exact length of the two texts' common beginning.
     Texts of any length are read whole, repeated rows get equal results, and an empty table stays empty.
     Other columns pass through, nulls included, unless they bear a result's name.
     """
@@ -45,15 +53,33 @@ def with_likeness(docs: DataFrame, others: Mapping[str, str]) -> DataFrame:
         ]
         return [np.concatenate(parts) for parts in zip(*steps, strict=True)]
 
-    ddl = ", ".join(["fingerprint string", *(f"{name}_fingerprint string, near_{name} double" for name in others)])
+    added = (f"{name}_fingerprint string, near_{name} double, common_{name} bigint" for name in others)
+    ddl = ", ".join(["fingerprint string", *added])
     return with_computed(docs, compare, ddl, whole_text(), *map(whole_text, others.values()))
 
 
+def with_fingerprint_likeness(rows: DataFrame, left: str, right: str) -> DataFrame:
+    """Add the `likeness` of two columns of stored fingerprints, from 0 to 1. No text is needed.
+
+    It is the share of the longer text that lies in equal spans, counted from the start up to some place and from
+    the end back to it. So replaced characters cost only their own spans, wherever they are, and so does one
+    insertion or deletion. It is 1 for equal texts, also empty ones, and a null counts as the empty text's fingerprint.
+    """
+
+    def compare(*columns: pa.Array) -> Columns:
+        digits = (bytes.fromhex("".join(column.to_pylist())) for column in columns)
+        return [_likeness(*(np.frombuffer(part, ">u4").reshape(len(columns[0]), -1).astype(int) for part in digits))]
+
+    blank = F.lit("0" * 8 * (1 + len(MODULI) + 2 * SPANS))
+    return with_computed(rows, compare, "likeness double", F.coalesce(left, blank), F.coalesce(right, blank))
+
+
 def with_common_extensions(docs: DataFrame, other: str, starts: Column) -> DataFrame:
     """Add `common_extensions`: for each pair in `starts`, for how long `text` and `other` agree from there on.
 
     `starts` is an array of structs with a position in each text. A position that is null or outside its text
-    gives 0, and a null array gives an empty one.
+    gives 0, and a null array gives an empty one. A null text is empty, and an empty table stays empty. Other
+    columns pass through unless they bear the result's name.
     """
 
     def extend(texts: pa.Array, other_texts: pa.Array, queries: pa.Array) -> Columns:
@@ -70,7 +96,8 @@ def with_span_equality(docs: DataFrame, other: str, spans: Column) -> DataFrame:
     """Add `spans_equal`: for each entry of `spans`, whether `text` and `other` hold the same code points there.
 
     `spans` is an array of structs with a start in each text and a length. A span that has a null or leaves
-    its text equals nothing, and a null array gives an empty one.
+    its text equals nothing, and a null array gives an empty one. A null text is empty, and an empty table stays
+    empty. Other columns pass through unless they bear the result's name.
     """
 
     def test(texts: pa.Array, other_texts: pa.Array, queries: pa.Array) -> Columns:
@@ -113,8 +140,7 @@ class PrefixHashes:
 
     def span(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The hashes of spans, one row per modulus. They do not depend on where a span lies."""
-        inverses = self._inverse_strides[:, starts // BLOCK] * BLOCK_INVERSES[:, starts % BLOCK] % PRIMES
-        return (self._prefixes[:, starts + lengths] - self._prefixes[:, starts]) * inverses % PRIMES
+        return self._between(starts, starts + lengths)
 
     def locate(self, rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions within texts as positions in the arrays, and the room after each: -1 if outside its text."""
@@ -122,30 +148,64 @@ class PrefixHashes:
         return self.offsets[rows] + starts * inside, np.where(inside, self.lengths[rows] - starts, -1)
 
     def fingerprints(self) -> np.ndarray:
-        numbers = np.vstack([self.lengths, self.span(self.offsets[:-1], self.lengths)]).T.astype(">u4")
-        return np.frombuffer(numbers.tobytes().hex().encode(), f"S{8 * numbers.shape[1]}")
+        """A row per text: its length, its hashes, and the hashes from its start and from its end to each step."""
+        starts, ends, reach = self.offsets[:-1, None], self.offsets[1:, None], _reach(self.lengths, self.lengths)[:, 1:]
+        samples = self._between(starts, starts + reach)[0], self._between(ends, ends - reach)[0]
+        return np.hstack([self.lengths[:, None], self.span(self.offsets[:-1], self.lengths).T, *samples])
+
+    def _between(self, origins: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The difference of two prefixes, with the powers of the base counted from the origin."""
+        inverses = self._inverse_strides[:, origins // BLOCK] * BLOCK_INVERSES[:, origins % BLOCK]
+        primes = PRIMES.reshape(-1, *[1] * origins.ndim)
+        return (self._prefixes[:, others] - self._prefixes[:, origins]) * (inverses % primes) % primes
+
+
+def _width(lengths: np.ndarray) -> np.ndarray:
+    return 1 << np.frexp(np.maximum(lengths - 1, 0) // SPANS)[1].astype(np.int64)
+
+
+def _reach(lengths: np.ndarray, longest: np.ndarray) -> np.ndarray:
+    """How far each step leads into texts of these lengths, at the width that suits the `longest`."""
+    return np.minimum(STEPS * _width(longest)[:, None], lengths[:, None])
+
+
+def _likeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    shorter, longer = np.minimum(left[:, 0], right[:, 0]), np.maximum(left[:, 0], right[:, 0])
+    reach, width = _reach(shorter, longer), _width(longer)[:, None]
+
+    def spans(prints: np.ndarray, end: int) -> np.ndarray:
+        """A shorter text has narrower spans, several of which make one of the common width."""
+        samples = np.pad(np.split(prints[:, -2 * SPANS :], 2, axis=1)[end], ((0, 0), (1, 0)))
+        steps = np.minimum(STEPS * width // _width(prints[:, :1]), SPANS)
+        return np.diff(np.take_along_axis(samples, steps, 1), prepend=0) % PRIMES[0]
+
+    sizes = np.diff(reach, prepend=0)
+    from_start, from_end = ((sizes * (spans(left, end) == spans(right, end))).cumsum(axis=1) for end in (0, 1))
+    steps_back = np.where(reach == 0, SPANS, (shorter[:, None] - reach) // width)
+    covered = (from_start + np.take_along_axis(from_end, steps_back, 1)).max(axis=1)
+    return np.where(longer > 0, covered / np.maximum(longer, 1), 1.0)
 
 
 def _agreement(
-    left: PrefixHashes, here: np.ndarray, right: PrefixHashes, there: np.ndarray, limit: np.ndarray, backward=False
+    left: PrefixHashes, here: np.ndarray, right: PrefixHashes, there: np.ndarray, limit: np.ndarray
 ) -> np.ndarray:
     """The longest common extension from each pair of positions, by one binary search over all of them."""
     low, high = np.zeros_like(limit), limit
     while (low < high).any():
         length = (low + high + 1) // 2
-        shift = length if backward else 0
-        equal = (left.span(here - shift, length) == right.span(there - shift, length)).all(axis=0)
+        equal = (left.span(here, length) == right.span(there, length)).all(axis=0)
         low, high = np.where(equal, length, low), np.where(equal, high, length - 1)
     return low
 
 
 def _compare(own: PrefixHashes, *others: PrefixHashes) -> list[np.ndarray]:
-    columns = [own.fingerprints()]
+    def in_hex(prints: np.ndarray) -> np.ndarray:
+        return np.frombuffer(prints.astype(">u4").tobytes().hex().encode(), f"S{8 * prints.shape[1]}")
+
+    columns = [in_hex(own_prints := own.fingerprints())]
     for other in others:
-        shorter, longer = np.minimum(own.lengths, other.lengths), np.maximum(own.lengths, other.lengths)
-        head = _agreement(own, own.offsets[:-1], other, other.offsets[:-1], shorter)
-        tail = _agreement(own, own.offsets[1:], other, other.offsets[1:], shorter - head, backward=True)
-        columns += [other.fingerprints(), np.where(longer > 0, (head + tail) / np.maximum(longer, 1), 1.0)]
+        common = _agreement(own, own.offsets[:-1], other, other.offsets[:-1], np.minimum(own.lengths, other.lengths))
+        columns += [in_hex(prints := other.fingerprints()), _likeness(own_prints, prints), common]
     return columns
 
 

@@ -1,12 +1,16 @@
 import random
+from functools import cache
+from itertools import accumulate
 from os.path import commonprefix
 
 from pyspark.sql import functions as F
 
 from tablekeep.llm.fingerprints import (
     MODULI,
+    SPANS,
     with_common_extensions,
     with_fingerprint,
+    with_fingerprint_likeness,
     with_likeness,
     with_span_equality,
 )
@@ -14,20 +18,37 @@ from tablekeep.sources.literals import literal_rows
 from tests.llm.corpus import ODD_TEXTS, assert_other_columns_survive, bag, documents, odd_rows, prose
 
 
+def width(length: int) -> int:
+    return next(2**power for power in range(40) if SPANS * 2**power >= length)
+
+
+@cache
 def fingerprint(text: str | None) -> str:
-    """The polynomials by Horner's rule."""
-    numbers = [len(text or "")]
+    """The polynomials term by term."""
+    text, prefixes = text or "", []
     for prime, base in MODULI:
-        numbers.append(0)
-        for char in reversed(text or ""):
-            numbers[-1] = (numbers[-1] * base + ord(char) + 1) % prime
+        powers = accumulate(text, lambda power, _, base=base, prime=prime: power * base % prime, initial=1)
+        terms = ((ord(char) + 1) * power for char, power in zip(text, powers, strict=False))
+        prefixes.append([total % prime for total in accumulate(terms, initial=0)])
+    (prime, base), first = MODULI[0], prefixes[0]
+    reach = [min(step * width(len(text)), len(text)) for step in range(1, SPANS + 1)]
+    from_end = [(first[-1 - far] - first[-1]) * pow(base, -len(text), prime) % prime for far in reach]
+    numbers = [len(text), *(whole[-1] for whole in prefixes), *(first[far] for far in reach), *from_end]
     return "".join(f"{number:08x}" for number in numbers)
 
 
 def likeness(left: str, right: str) -> float:
-    head = len(commonprefix([left, right]))
-    tail = len(commonprefix([left[head:][::-1], right[head:][::-1]]))
-    return (head + tail) / max(len(left), len(right)) if left or right else 1.0
+    """Compares the spans themselves, for every place at which counting from the start could give way to the end."""
+    shorter, longer = sorted((len(left), len(right)))
+    size = width(longer)
+
+    def covered(one: str, other: str, limit: int) -> int:
+        starts = (at for at in range(0, shorter, size) if min(at + size, shorter) <= limit)
+        return sum(len(one[at : at + size]) for at in starts if one[at : at + size] == other[at : at + size])
+
+    cuts, backward = [*range(0, shorter, size), shorter], (left[::-1], right[::-1])
+    most = max(covered(left, right, cut) + covered(*backward, shorter - cut) for cut in cuts)
+    return most / longer if longer else 1.0
 
 
 def test_fingerprints_are_the_polynomials_of_the_whole_texts(spark):
@@ -36,7 +57,7 @@ def test_fingerprints_are_the_polynomials_of_the_whole_texts(spark):
     assert bag(found) == bag((doc_id, fingerprint(text)) for doc_id, text in rows)
 
 
-def test_likeness_is_the_share_of_the_common_beginning_and_end(spark):
+def test_likeness_is_the_share_of_equal_spans_and_needs_only_the_fingerprints(spark):
     long = prose(1, 40_000)
     texts = [*ODD_TEXTS, "a" * 900, long, long[:70_001] + "🙂" + long[70_500:]]
     pairs = [(number, left, right) for number, (left, right) in enumerate((a, b) for a in texts for b in texts)]
@@ -44,6 +65,18 @@ def test_likeness_is_the_share_of_the_common_beginning_and_end(spark):
     same = F.col("fingerprint") == F.col("old_fingerprint")
     wanted = [(n, likeness(left or "", right or ""), (left or "") == (right or "")) for n, left, right in pairs]
     assert bag(found.select("pair", "near_old", same)) == bag(wanted)
+    assert bag(found["pair", "common_old"]) == bag((n, len(commonprefix([a or "", b or ""]))) for n, a, b in pairs)
+    stored = literal_rows(spark, found["pair", "fingerprint", "old_fingerprint"].collect(), "n int, a string, b string")
+    assert bag(with_fingerprint_likeness(stored, "a", "b")["n", "likeness"]) == bag(row[:2] for row in wanted)
+
+
+def test_small_edits_anywhere_leave_a_high_likeness_and_other_texts_have_none(spark):
+    text = prose(1, 2_000)
+    drafts = [f"#{text[1:-1]}#", f"New start. {text}", f"{text[:5_000]}inserted{text[5_000:-1]}#", prose(2, 2_000)]
+    rows = literal_rows(spark, [(text, draft) for draft in drafts], "text string, draft string")
+    *edited, other = (row.near_old for row in with_likeness(rows, {"old": "draft"}).collect())
+    assert all(0.85 < near < 1 for near in edited)
+    assert other == 0
 
 
 def test_extensions_and_span_equality_match_slicing(spark):
@@ -68,3 +101,12 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_other_columns(spark):
     assert_other_columns_survive(spark, with_fingerprint, ["fingerprint"])
+
+
+def test_span_questions_on_an_empty_table_and_beside_clashing_columns(spark):
+    def ask(docs):
+        extended = with_common_extensions(docs, "text", F.expr("array(struct(0, 1))"))
+        return with_span_equality(extended, "text", F.expr("array(struct(0, 0, 2))"))
+
+    assert ask(documents(spark, [])).collect() == []
+    assert_other_columns_survive(spark, ask, ["common_extensions", "spans_equal"])
