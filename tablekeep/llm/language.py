@@ -2,6 +2,9 @@
 
 A word that the model knows costs its negative log frequency in each language. Any other word costs the mean
 over its known n-grams of the greatest length that has some. The language of the lowest total wins.
+
+Some language always wins, even for noise. So the text must also fit the winner: its mean cost per word there may not
+lie far above what the language's own texts reach.
 """
 
 import math
@@ -25,55 +28,87 @@ LONGEST_GRAM = 4
 # The `length` under which whole words are listed among the n-grams.
 WHOLE_WORD = 0
 ROWS_PER_LANGUAGE = 2_000
-MAX_FEATURES = 200_000
-# Bounds on the model that is broadcast: its languages, and its features times its languages.
+# Bounds on the model that is broadcast. A feature counts once for each language that has it, at about 25 bytes.
 MAX_LANGUAGES = 1_000
-MAX_COSTS = 16_000_000
+MAX_FEATURES = 10_000_000
 # A feature that a language lacks counts as so many times rarer than the rarest in the model.
 UNSEEN_FACTOR = 10
 MIN_SCORE = 0.4
+# A text fits a language fully up to this share of the way from its usual cost per word to that of an unknown word,
+# or up to so many standard errors if that is more.
+FITTING_SHARE = 0.5
+FITTING_ERRORS = 3
+
+
+@dataclass(frozen=True)
+class CostTable:
+    """The `features` of one length. Between its `offsets`, each has the `languages` that know it and their `costs`."""
+
+    features: pa.Array
+    offsets: np.ndarray
+    languages: np.ndarray
+    costs: np.ndarray
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For whole words and each n-gram length: the `features`, and their `costs` with a row per language."""
+    """A table for whole words and one per n-gram length, and the cost of a feature that a language lacks.
+
+    `usual_costs` and `spreads` are the mean and standard deviation of a word's cost in a new text of each language.
+    """
 
     languages: list[str]
-    features: list[pa.Array]
-    costs: list[np.ndarray]
+    tables: list[CostTable]
+    unseen_cost: float
+    usual_costs: np.ndarray
+    spreads: np.ndarray
 
     def predict(self, texts: pa.Array) -> Columns:
         """Each text's language and score."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         vocabulary, numbers, offsets = _letter_words(texts)
-        costs, known = self._word_costs(vocabulary)
+        whole_costs, is_word = self._look_up(vocabulary, WHOLE_WORD)
+        costs, known = self._backed_off(vocabulary, whole_costs.copy(), is_word)
         totals = np.array([ragged.reduce_lists(np.add, row[numbers], offsets, np.float64) for row in costs])
-        evidence = ragged.reduce_lists(np.add, known[numbers], offsets)
+        evidence, winners = ragged.reduce_lists(np.add, known[numbers], offsets), totals.argmin(axis=0)
+        words = np.maximum(np.diff(offsets), 1)
+        spent = ragged.reduce_lists(np.add, whole_costs[winners.repeat(np.diff(offsets)), numbers], offsets, np.float64)
         # Words are not independent, so certainty grows only with the root of their number.
         odds = np.exp((totals.min(axis=0) - totals) / np.sqrt(np.maximum(evidence, 1)))
-        scores = evidence / np.maximum(np.diff(offsets), 1) / odds.sum(axis=0)
+        scores = evidence / words / odds.sum(axis=0) * self._fit(winners, spent / words, words)
         has_letter = pc.match_substring_regex(texts, LETTER)
-        best = pa.array(self.languages).take(totals.argmin(axis=0))
+        best = pa.array(self.languages).take(winners)
         return pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, scores, 0.0)
 
-    def _word_costs(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The cost of each word in each language, and whether the model knows any part of the word."""
-        costs = np.zeros((len(self.languages), len(words)), np.float32)
-        found = pc.index_in(words, self.features[WHOLE_WORD]).fill_null(-1).to_numpy()
-        known = found >= 0
-        costs[:, known] = self.costs[WHOLE_WORD][:, found[known]]
+    def _look_up(self, features: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The cost of each feature in each language, and whether any language knows it."""
+        table = self.tables[length]
+        found = pc.index_in(features, table.features).fill_null(-1).to_numpy()
+        counts = (table.offsets[found + 1] - table.offsets[found]) * (found >= 0)
+        entries = ragged.ranges(table.offsets[found], counts)
+        costs = np.full((len(self.languages), len(features)), self.unseen_cost, np.float32)
+        costs[table.languages[entries], np.arange(len(features)).repeat(counts)] = table.costs[entries]
+        return costs, found >= 0
+
+    def _backed_off(self, words: pa.Array, costs: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Fill in the costs of unknown words from their n-grams, and note of which ones any part is known."""
         for length in range(LONGEST_GRAM, 0, -1):
             unseen = np.flatnonzero(~known)
             grams, offsets = _grams(words.take(unseen), length)
-            found = pc.index_in(grams, self.features[length]).fill_null(-1).to_numpy()
-            offsets, found = ragged.offsets_of(found >= 0)[offsets], found[found >= 0]
-            hits = np.diff(offsets)
-            for row, gram_costs in zip(costs, self.costs[length], strict=True):
-                row[unseen] = ragged.reduce_lists(np.add, gram_costs[found], offsets, np.float64) / np.maximum(hits, 1)
-            known[unseen] = hits > 0
+            gram_costs, found = self._look_up(grams, length)
+            hits = ragged.reduce_lists(np.add, found, offsets)
+            sums = ragged.reduce_lists(np.add, (gram_costs * found).T, offsets, np.float64)
+            costs[:, unseen], known[unseen] = sums.T / np.maximum(hits, 1), hits > 0
         return costs, known
 
+    def _fit(self, languages: np.ndarray, mean_costs: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """1 up to each language's limit for so many words, then falling fast to 0 where no word is known."""
+        usual = self.usual_costs[languages]
+        chance = FITTING_ERRORS * self.spreads[languages] / np.sqrt(words)
+        room = self.unseen_cost - usual - np.maximum(FITTING_SHARE * (self.unseen_cost - usual), chance)
+        return np.divide(self.unseen_cost - mean_costs, room, np.ones(len(room)), where=room > 1e-6).clip(0, 1) ** 2
+
 
 def train_language_model(
     labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, max_features: int = MAX_FEATURES
@@ -81,32 +116,32 @@ def train_language_model(
     """Learn from `text` and `lang`. Rows with a null `lang` or without a letter teach nothing.
 
     Of a language with more than `rows_per_language` rows, about that many are drawn by hash, and equal texts
-    count once. The model keeps the `max_features` highest relative frequencies.
+    count once. The model keeps all that these rows teach, and raises `ValueError` if that is more than
+    `max_features`. A table without a column `lang` teaches no language.
     """
-    usable = labelled.select("doc_id", F.col("lang").cast("string"), whole_text().alias("text"))
+    lang = F.col("lang") if "lang" in labelled.columns else F.lit(None)
+    usable = labelled.select("doc_id", lang.cast("string").alias("lang"), whole_text().alias("text"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     sizes = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"`lang` has more than {MAX_LANGUAGES} values")
     if not sizes:
-        return LanguageModel([], [], [])
+        return LanguageModel([], [], 0.0, np.zeros(0), np.zeros(0))
     languages, shares = [lang for lang, _ in sizes], [rows_per_language / rows for _, rows in sizes]
     numbered = usable.withColumn("lang", (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int"))
     drawn = numbered.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**40)) / 2**40 < F.lit(shares)[F.col("lang")])
     with short_lived(_feature_counts(drawn.select("lang", "text").distinct())) as counts:
-        totals = counts.rows.groupBy("lang", "length").agg(F.sum("count").alias("total"))
-        costs = counts.rows.join(F.broadcast(totals), ["lang", "length"]).selectExpr(
-            "ln(total / count) AS cost", "length", "feature", "lang"
-        )
-        kept = costs.orderBy(*costs.columns).limit(min(max_features, MAX_COSTS // len(languages))).toArrow()
-    return _as_model(languages, kept)
+        if counts.count > max_features:
+            raise ValueError(f"the sample has {counts.count} features; lower rows_per_language or raise max_features")
+        return _as_model(languages, counts.rows.toArrow())
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and `score`, from the text alone.
 
-    The score is the winner's probability times the share of words of which the model knows any part, so a
-    text in an unknown script scores 0. A tie goes to the language with more labelled rows. A text that is
+    The score is the winner's probability, times the share of words of which the model knows any part, times how
+    well the text fits the winner. So noise, an unknown script and a language that was not learned score near 0.
+    A tie goes to the language with more labelled rows, and then to the first by name. A text that is
     null or has no letter is `und` with score 0, and so is every text if the model has learned no language.
     Texts of any length are read whole, repeated rows get equal results, and an empty table stays empty.
     Other columns pass through, nulls included, unless they bear a result's name.
@@ -180,13 +215,20 @@ def _feature_counts(examples: DataFrame) -> DataFrame:
     return features.where("feature != ' '").groupBy("lang", "length", "feature").agg(total)
 
 
-def _as_model(languages: list[str], kept: pa.Table) -> LanguageModel:
-    unseen_cost = (pc.max(kept["cost"]).as_py() or 0) + math.log(UNSEEN_FACTOR)
-    features, costs = [], []
+def _as_model(languages: list[str], counted: pa.Table) -> LanguageModel:
+    tables, tallies = [], []
     for length in range(LONGEST_GRAM + 1):
-        rows = kept.filter(pc.equal(kept["length"], length))
+        rows = counted.filter(pc.equal(counted["length"], length))
         names, numbers = ragged.distinct(rows["feature"].combine_chunks().cast(pa.large_string()))
-        features.append(names)
-        costs.append(np.full((len(languages), len(names)), unseen_cost, np.float32))
-        costs[-1][rows["lang"].to_numpy(), numbers] = rows["cost"].to_numpy()
-    return LanguageModel(languages, features, costs)
+        owners, counts = (rows[name].to_numpy()[np.argsort(numbers, kind="stable")] for name in ("lang", "count"))
+        totals = np.bincount(owners, counts, len(languages))[owners]
+        costs = np.log(totals / counts).astype(np.float32)
+        tables.append(CostTable(names, ragged.offsets_of(np.bincount(numbers)), owners.astype(np.int16), costs))
+        tallies.append((owners, counts, totals))
+    unseen_cost = float(max(table.costs.max(initial=0) for table in tables) + np.float32(math.log(UNSEEN_FACTOR)))
+    # Leaving each occurrence of a word out of the counts in turn shows what the words of a new text would cost.
+    owners, counts, totals = tallies[WHOLE_WORD]
+    left_out = np.where(counts > 1, np.log(totals / np.maximum(counts - 1, 1)), unseen_cost)
+    usual = np.bincount(owners, left_out * counts / totals, len(languages))
+    variance = np.bincount(owners, (left_out - usual[owners]) ** 2 * counts / totals, len(languages))
+    return LanguageModel(languages, tables, unseen_cost, usual, np.sqrt(variance))
