@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tablekeep.llm import ragged
-from tablekeep.llm.documents import KEY, key_columns, whole_text
+from tablekeep.llm.documents import KEY, key_columns, sift, whole_text
 from tablekeep.llm.links import LINKS_DDL, joined_up, stars, unite
 from tablekeep.llm.tasks import Columns, map_partitions, with_computed
 from tablekeep.operators.graphs import connected_components
@@ -63,11 +63,16 @@ def drop_near_duplicates(
     """
     prints = _stored_fingerprints(docs, shingle_words)
     labelled = _with_group(prints.groupBy("simhash").agg(F.min(F.struct(*KEY)).alias("first")), max_distance)
-    firsts = materialize(labelled.groupBy("group").agg(F.min("first").alias("first")).select("first.*"))
+    firsts = labelled.groupBy("group").agg(F.min("first").alias("first")).select("first.*", F.lit(True).alias("stays"))
+    fates = prints.groupBy(*KEY).count().join(firsts, list(KEY), "left")
+    # Most documents stay and have no repeated row. Only the others, and a few by chance, are shuffled.
+    doubtful = materialize(fates.where("count > 1 OR stays IS NULL"))
+    cleared, suspects = sift(docs, doubtful)
+    rows = suspects.select(*key_columns(), F.struct("*").alias("row"))
     # Each task drops its own repeated rows first, and the join needs no second shuffle of the texts.
     copies = Window.partitionBy(*KEY).orderBy(F.xxhash64(F.to_json(F.col("row").dropFields("text"))))
-    numbered = docs.select(*key_columns(), F.struct("*").alias("row")).withColumn("copy", F.row_number().over(copies))
-    return numbered.where("copy = 1").join(firsts, list(KEY), "left_semi").select("row.*")
+    single = rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    return cleared.union(single.join(doubtful.where("stays IS NULL"), list(KEY), "left_anti").select("row.*"))
 
 
 def with_simhash(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
