@@ -5,19 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from tablekeep.llm import ragged
 
 MAGIC = b"RPG1"
 # A rule takes three numbers to store, so it pays from its fourth use on.
 LEAST_USES = 4
-RULES_PER_PASS = 4096
-# A prime, many times the rules of a pass.
-MARKS = 131_071
-# Compression ends with the first pass that shortens the sequence by less than this share.
-LEAST_GAIN = 0.03
+# An odd number. Multiplying by it shuffles pairs of equal frequency, so that every few places one of them wins.
+SHUFFLE = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
@@ -33,29 +28,35 @@ class Grammar:
 
     @classmethod
     def compress(cls, ids: np.ndarray) -> Grammar:
-        """Replace the most frequent pairs by new symbols, many pairs in a pass, until that stops paying.
+        """Replace frequent pairs by new symbols, many pairs in a pass, until no pair occurs often enough to pay.
 
-        Meanwhile only the ids that occur are numbered, so that a pair of symbols mostly fits in 32 bits.
+        A pair that is too rare stays so, whatever its two symbols later become part of. So the sequence falls apart
+        there for good, and each pass looks only at the symbols that still have an open border to a neighbour.
         """
-        occurs = np.bincount(ids, minlength=1) > 0
-        sequence, used = ragged.offsets_of(occurs).astype(np.uint32)[ids], np.flatnonzero(occurs)
-        rules, lengths = np.zeros((0, 2), np.uint32), np.ones(len(used), np.uint32)
-        while len(sequence) > LEAST_USES:
-            new_rules, places, numbers = _choose_replacements(sequence, len(lengths))
-            sequence[places] = len(lengths) + numbers
-            sequence = np.delete(sequence, places + 1)
-            rules = np.concatenate([rules, new_rules])
-            lengths = np.concatenate([lengths, lengths[new_rules].sum(axis=1, dtype=np.uint32)])
-            if len(places) < LEAST_GAIN * len(sequence):
-                break
-        symbols = np.append(used, len(occurs) + np.arange(len(rules))).astype(np.uint32)
-        return cls(len(occurs), symbols[rules], lengths[len(used) :], symbols[sequence])
+        terminals = int(ids.max(initial=0)) + 1
+        sequence, stays, rules = ids.astype(np.uint32), np.ones(len(ids), bool), [np.zeros((0, 2), np.uint32)]
+        working, places, lengths = sequence.copy(), np.arange(len(ids), dtype=np.int32), np.ones(terminals, np.uint32)
+        is_open = places < len(ids) - 1
+        while is_open.any():
+            new_rules, firsts, numbers, is_open = _choose_replacements(working, is_open, len(lengths))
+            sequence[places[firsts]] = working[firsts] = len(lengths) + numbers
+            stays[places[firsts + 1]] = False
+            rules.append(new_rules)
+            lengths = np.append(lengths, lengths[new_rules].sum(axis=1, dtype=np.uint32))
+            working, places, is_open = _still_open(working, places, is_open, firsts)
+        return cls(terminals, np.concatenate(rules), lengths[terminals:], sequence[stays])
 
     def expand(self) -> np.ndarray:
-        """All ids. Each rule is spelled out once and then copied to where it is used."""
-        lengths = self._symbol_lengths()
-        spelled = self._expand(np.arange(len(lengths)), 0, int(lengths.sum()))
-        return ragged.to_lists(spelled, ragged.offsets_of(lengths)).take(self.sequence).values.to_numpy()
+        """All ids. Each rule is spelled out once, from the earlier ones, and then copied to where it is used."""
+        lengths, done = self._symbol_lengths(), self.terminals
+        offsets, latest_part = ragged.offsets_of(lengths), np.maximum.accumulate(self.rules.max(axis=1))
+        spelled = np.arange(offsets[-1], dtype=np.int32)
+        while done < len(lengths):
+            ready = max(done + 1, self.terminals + np.searchsorted(latest_part, done))
+            parts = self.rules[done - self.terminals : ready - self.terminals].ravel()
+            spelled[offsets[done] : offsets[ready]] = spelled[ragged.ranges(offsets[parts], lengths[parts])]
+            done = ready
+        return ragged.to_lists(spelled, offsets).take(self.sequence).values.to_numpy()
 
     def extract(self, start: int, stop: int) -> np.ndarray:
         """The ids from position `start` to before `stop`, expanding only the symbols that overlap them."""
@@ -101,32 +102,61 @@ class Grammar:
         return cls(terminals, symbols[: 2 * rules].reshape(-1, 2), rule_lengths, symbols[2 * rules :])
 
 
-def _choose_replacements(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One pass's rules, the places at which they apply, and the number of the rule for each place."""
-    pairs = sequence[:-1] * (np.uint32 if symbols <= 2**16 else np.uint64)(symbols) + sequence[1:]
-    ordered = np.sort(pairs)
-    # Dropping the first few uses of every pair leaves only the frequent ones, in the same order of frequency.
-    frequent = ordered[LEAST_USES - 1 :][ordered[LEAST_USES - 1 :] == ordered[: 1 - LEAST_USES]]
-    bounds = ragged.run_offsets(ragged.run_starts(frequent))
-    chosen = frequent[bounds[np.argsort(-np.diff(bounds), kind="stable")[:RULES_PER_PASS]]]
-    ranks = _ranks_among(pairs, chosen)
-    # Of overlapping pairs the more frequent wins, and in a run of one symbol that at an even place.
-    order = ranks * 2
-    order[1::2] += 1
-    wins = ranks < len(chosen)
-    wins[1:] &= order[1:] < order[:-1]
-    wins[:-1] &= order[:-1] < order[1:]
-    places = np.flatnonzero(wins)
-    pays = np.bincount(ranks[places], minlength=len(chosen)) >= LEAST_USES
-    places = places[pays[ranks[places]]]
-    rules = np.stack(np.divmod(chosen[pays], symbols), axis=1).astype(np.uint32)
-    return rules, places, ragged.offsets_of(pays)[ranks[places]]
-
-
-def _ranks_among(pairs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Each pair's place in `chosen`, or the length of that. A sparse table of marks rules most pairs out first."""
-    marks, ranks = np.zeros(MARKS, bool), np.full(len(pairs), len(chosen), np.uint16)
-    marks[chosen % MARKS] = True
-    likely = np.flatnonzero(marks.take(pairs - pairs // MARKS * MARKS))
-    ranks[likely] = pc.index_in(pairs[likely], pa.array(chosen)).fill_null(len(chosen))
-    return ranks
+def _choose_replacements(working: np.ndarray, is_open: np.ndarray, symbols: int) -> tuple[np.ndarray, ...]:
+    """One pass's rules, the places at which they apply with each one's rule, and the borders that stay open."""
+    pairs, counts, at = _frequent_pairs(working, np.flatnonzero(is_open), symbols)
+    # In a run of one symbol, only every other pair can be replaced.
+    twin = is_open[:-1] & (working[:-1] == working[1:])
+    in_run = np.flatnonzero(twin[:-1] & twin[1:]) + 1
+    runs = np.diff(ragged.run_offsets(ragged.run_starts(in_run - np.arange(len(in_run)))))
+    overlapped = np.zeros(len(working), bool)
+    overlapped[in_run] = ragged.ranges(np.zeros_like(runs), runs) % 2 == 0
+    bounds = ragged.offsets_of(counts)
+    uses = counts - np.diff(np.searchsorted(np.flatnonzero(overlapped[at]), bounds))
+    # Of two pairs that share a symbol the more frequent wins.
+    standing, ranks = np.empty(len(uses), np.int32), np.zeros(len(working), np.int32)
+    standing[np.argsort(uses << 32 | np.arange(len(uses), dtype=np.uint32) * SHUFFLE)] = np.arange(1, len(uses) + 1)
+    ranks[at] = (standing * (uses >= LEAST_USES)).repeat(counts)
+    is_open, ranks[overlapped] = ranks > 0, 0
+    wins = ranks > 0
+    wins[1:] &= ranks[1:] > ranks[:-1]
+    wins[:-1] &= ranks[:-1] > ranks[1:]
+    # A pair that mostly loses waits until its rivals are gone. The most frequent one loses nowhere.
+    winners = np.flatnonzero(wins[at])
+    won = np.diff(np.searchsorted(winners, bounds))
+    pays = won >= np.maximum(uses // 2, LEAST_USES)
+    rules = np.stack(np.divmod(pairs[pays], symbols), axis=1).astype(np.uint32)
+    return rules, at[winners[pays.repeat(won)]], np.arange(len(rules)).repeat(won[pays]), is_open
+
+
+def _frequent_pairs(working: np.ndarray, borders: np.ndarray, symbols: int) -> tuple[np.ndarray, ...]:
+    """The pairs that start at `LEAST_USES` or more of the `borders`, their counts, and these borders pair by pair.
+
+    Where a pair and its place fit in 64 bits together, a plain sort replaces the slower one that returns places.
+    """
+    pairs, bits = working.take(borders) * np.uint64(symbols), len(working).bit_length()
+    pairs += working[1:].take(borders)
+    if symbols**2 << bits <= 2**64:
+        placed = pairs << bits
+        placed |= borders.view(np.uint64)
+        placed.sort()
+        np.right_shift(placed, bits, out=pairs)
+    else:
+        order = np.argsort(pairs)
+        pairs, placed = pairs[order], borders[order].view(np.uint64)
+    # Dropping the first few uses of every pair leaves a stretch of marks for each frequent one.
+    marks = np.pad(pairs[LEAST_USES - 1 :] == pairs[: 1 - LEAST_USES], 1)
+    firsts, stops = np.flatnonzero(marks[1:] != marks[:-1]).reshape(-1, 2).T
+    counts = stops - firsts + LEAST_USES - 1
+    return pairs[firsts], counts, (placed[ragged.ranges(firsts, counts)] & 2**bits - 1).view(np.int64)
+
+
+def _still_open(
+    working: np.ndarray, places: np.ndarray, is_open: np.ndarray, firsts: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The three arrays for just the symbols beside an open border, once each of `firsts` has swallowed the next."""
+    is_open[firsts] = False
+    reached = np.append(False, is_open[:-1])
+    is_open[firsts], is_open[firsts + 1] = is_open[firsts + 1], False
+    kept = np.flatnonzero(reached | is_open)
+    return working.take(kept), places.take(kept), is_open.take(kept)

@@ -7,7 +7,7 @@ so a folder without it is unfinished.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate, chain
 from pathlib import Path
 
@@ -26,7 +26,7 @@ from tablekeep.llm.tasks import Columns, map_partitions
 from tablekeep.llm.word_memo import WordMemo, word_cuts
 from tablekeep.sources import files
 
-SHARD_TEXT_BYTES = 8 << 20
+SHARD_TEXT_BYTES = 4 << 20
 WORDS_PER_CALL = 128
 PARTS_FILE = "_parts.json"
 SHARDS_DDL = "part int, offset bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<int>, grammar binary"
@@ -49,13 +49,12 @@ def write_tokens(
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         part, offset = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for first, stop in ragged.portions(ragged.utf8_bytes(batch["text"])[1], shard_text_bytes):
-                ids, bounds = ragged.from_lists(encoder.value.memo.encode(batch["text"][first:stop]))
-                ids = np.insert(ids.to_numpy(), bounds[1:], end_id)
-                documents = [batch["doc_id"][first:stop].to_pylist()], [np.diff(bounds) + 1]
-                yield [part], [offset], [len(ids)], *documents, [Grammar.compress(ids).to_bytes()]
-                offset += len(ids)
+        for shard in _gathered(batches, shard_text_bytes):
+            ids, bounds = ragged.from_lists(encoder.value.memo.encode(shard["text"]))
+            ids = np.insert(ids.to_numpy(), bounds[1:], end_id)
+            documents = [shard["doc_id"].to_pylist()], [np.diff(bounds) + 1]
+            yield [part], [offset], [len(ids)], *documents, [Grammar.compress(ids).to_bytes()]
+            offset += len(ids)
 
     texts = docs.select("doc_id", whole_text().alias("text"))
     ordered = texts.repartitionByRange(*key_columns()).sortWithinPartitions(*key_columns())
@@ -67,14 +66,24 @@ def write_tokens(
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document: `doc_id`, its `start` in the stream, and its `token_ids` with the end id."""
+    return describe_documents(spark, folder, lambda id_lists: [id_lists], "token_ids array<int>")
+
+
+def describe_documents(
+    spark: SparkSession, folder: str, describe: Callable[[pa.ListArray], Columns], ddl: str
+) -> DataFrame:
+    """Each stored document's `doc_id` and `start`, with the columns in `ddl` that `describe` makes of its ids.
+
+    That happens in the task that expands a shard, so the ids themselves need not travel.
+    """
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard in (shard for batch in batches for shard in batch.to_pylist()):
             bounds = ragged.offsets_of(np.array(shard["doc_tokens"]))
             ids = Grammar.from_bytes(shard["grammar"]).expand()
-            yield shard["doc_ids"], shard["start"] + bounds[:-1], ragged.to_lists(ids, bounds)
+            yield shard["doc_ids"], shard["start"] + bounds[:-1], *describe(ragged.to_lists(ids, bounds))
 
-    return map_partitions(_shards(spark, folder), documents, "doc_id bigint, start bigint, token_ids array<int>")
+    return map_partitions(_shards(spark, folder), documents, f"doc_id bigint, start bigint, {ddl}")
 
 
 def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
@@ -94,6 +103,17 @@ def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataF
     return map_partitions(shards.select("start", "grammar"), pieces, "start bigint, token_ids array<int>")
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in shards of up to `text_bytes`, whatever the size of the batches in which they come."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        shards = [rows[first:stop] for first, stop in ragged.portions(ragged.utf8_bytes(rows["text"])[1], text_bytes)]
+        yield from shards[:-1]
+        held = shards[-1:]
+    yield from held
+
+
 def _part_starts(spark: SparkSession, folder: str) -> list[int]:
     return json.loads(files.read_text(spark, f"{folder}/{PARTS_FILE}"))
 

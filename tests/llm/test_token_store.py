@@ -1,5 +1,7 @@
 import random
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tablekeep.llm import queries, token_store, word_memo
 from tablekeep.llm.documents import tokenizer_file
-from tablekeep.llm.grammar import Grammar
+from tablekeep.llm.grammar import LEAST_USES, Grammar, _frequent_pairs
 from tablekeep.llm.token_store import read_documents, read_range, write_tokens
 from tests.helpers import settings
 from tests.llm.corpus import ODD_TEXTS, bag, document_order, documents, odd_rows, prose, table_rows, write_tables
@@ -79,6 +81,30 @@ def test_a_grammar_gives_back_all_ids_and_any_range(alphabet, length):
         assert grammar.extract(start, stop).tolist() == ids[start:stop].tolist()
 
 
+@pytest.mark.parametrize("alphabet", [2, 30, 3_000])
+def test_compression_goes_on_until_no_pair_pays(alphabet):
+    draw = np.random.default_rng(alphabet)
+    ids = np.concatenate([draw.zipf(1.3, 60_000) % alphabet, np.tile(draw.integers(alphabet, size=500), 4)])
+    grammar, uses, free_from = Grammar.compress(ids), Counter(), Counter()
+    for at, pair in enumerate(pairwise(grammar.sequence.tolist())):
+        if at >= free_from[pair]:
+            uses[pair], free_from[pair] = uses[pair] + 1, at + 2
+    assert max(uses.values()) < LEAST_USES
+    assert not len(Grammar.compress(grammar.sequence).rules)
+    assert np.array_equal(grammar.expand(), ids)
+
+
+def test_pairs_are_counted_alike_when_they_do_not_fit_beside_their_places():
+    working = np.random.default_rng(0).integers(9, size=300).astype(np.uint32)
+    small, large = (_frequent_pairs(working, np.arange(299), symbols) for symbols in (9, 2**31))
+    assert (small[1].tolist(), sorted(small[2])) == (large[1].tolist(), sorted(large[2]))
+
+
+def test_a_shard_gathers_documents_across_batches():
+    batches = [pa.record_batch({"text": ["x" * size for size in sizes]}) for sizes in ([3], [3, 3], [1, 25], [2])]
+    assert [len(shard) for shard in token_store._gathered(iter(batches), 10)] == [4, 1, 1]
+
+
 def test_rules_nest_so_that_repetition_compresses_well():
     grammar = Grammar.compress(np.tile([5, 6, 7, 8, 9], 4096))
     assert len(grammar.sequence) + 2 * len(grammar.rules) < 100
