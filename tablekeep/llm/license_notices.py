@@ -1,30 +1,38 @@
-"""The wording by which common licenses announce themselves."""
+"""The wording by which common licenses announce themselves. Their whole texts are in the folder `license_texts`."""
 
+from functools import cache
+from importlib.resources import files
 from typing import NamedTuple
 
 
 class Notice(NamedTuple):
-    """A license's name or identifying paragraph. Licenses of one `family` are worded almost alike."""
+    """A license's name, identifying paragraph or whole text. Licenses of one `family` are worded almost alike."""
 
     license: str
     family: str
     text: str
 
 
-# The GNU licenses by SPDX identifier, with their titles and versions.
+# The families that span several stems of SPDX identifiers. Any other stem is a family of its own.
+FAMILIES = {"AGPL": "GPL", "LGPL": "GPL", "0BSD": "ISC"}
+
+# The GNU licenses by SPDX stem, with their titles and versions.
 GNU_LICENSES = (
-    ("GPL-2.0", "GNU General Public License", "2"),
-    ("GPL-3.0", "GNU General Public License", "3"),
-    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
-    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
-    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("GPL", "GNU General Public License", ("1.0", "2.0", "3.0")),
+    ("LGPL", "GNU Library General Public License", ("2.0",)),
+    ("LGPL", "GNU Lesser General Public License", ("2.0", "2.1", "3.0")),
+    ("AGPL", "GNU Affero General Public License", ("1.0", "3.0")),
 )
 GNU_WORDINGS = (
     "{title}, version {version}",
     "{title} v{version}",
+    "{stem} version {version}",
+    "{stem}v{version}",
+    "{stem}-{version}",
     "is free software: you can redistribute it and/or modify it under the terms of the {title} as published by "
     "the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
 )
+GNU_TAG_ENDINGS = ("-only", "-or-later")
 
 # The Creative Commons licenses by their short and long names, and the versions in use.
 CREATIVE_COMMONS = (
@@ -35,7 +43,7 @@ CREATIVE_COMMONS = (
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 )
-CREATIVE_COMMONS_VERSIONS = ("3.0", "4.0")
+CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 # Other licenses by SPDX identifier where they have one, each with its names and standard paragraphs.
 OTHER_WORDINGS = {
@@ -43,46 +51,63 @@ OTHER_WORDINGS = {
     "Apache-2.0": (
         "Apache License, Version 2.0",
         "Apache License 2.0",
-        "SPDX-License-Identifier: Apache-2.0",
+        "Apache 2.0 License",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is "
         'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
     ),
     "BSD": (
         "under the BSD License",
-        "SPDX-License-Identifier: BSD",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met: Redistributions of source code must retain the above copyright "
         "notice, this list of conditions and the following disclaimer.",
     ),
-    "CC0-1.0": ("CC0 1.0 Universal", "under CC0 1.0"),
+    "BSD-2-Clause": ("BSD 2-Clause", "2-Clause BSD"),
+    "BSD-3-Clause": ("BSD 3-Clause", "3-Clause BSD"),
+    "CC0-1.0": ("CC0 1.0",),
+    "GFDL-1.3": ("GNU Free Documentation License, Version 1.3",),
     "ISC": (
-        "under the ISC License",
+        "ISC License",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
     "MIT": (
-        "under the MIT License",
-        "SPDX-License-Identifier: MIT",
+        "MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction, including '
         "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
         "copies of the Software",
     ),
-    "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"),
+    "MIT-0": ("MIT No Attribution", "MIT-0 License"),
+    "MPL-1.1": ("Mozilla Public License Version 1.1", "MPL 1.1"),
+    "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0", "MPL 2.0"),
     "Unlicense": ("This is free and unencumbered software released into the public domain",),
 }
 
-NOTICES = (
-    *(
-        Notice(name, "GNU", wording.format(title=title, version=version))
-        for name, title, version in GNU_LICENSES
+
+@cache
+def built_in_notices() -> tuple[Notice, ...]:
+    """The names, paragraphs and whole texts of the common licenses, and the SPDX tag of each."""
+    texts = sorted((files(__package__) / "license_texts").iterdir(), key=lambda file: file.name)
+    gnu = [
+        (f"{stem}-{version}", wording.format(stem=stem, title=title, version=spelled))
+        for stem, title, versions in GNU_LICENSES
+        for version in versions
+        for spelled in (version, version.removesuffix(".0"))
         for wording in GNU_WORDINGS
-    ),
-    *(
-        Notice(f"CC-{short}-{version}", "CC", f"{title} {version}")
+    ]
+    commons = [
+        (f"CC-{short}-{version}", f"{title} {version}")
         for short, long in CREATIVE_COMMONS
         for version in CREATIVE_COMMONS_VERSIONS
         for title in (f"CC {short}", f"Creative Commons {long}")
-    ),
-    *(Notice(name, name, text) for name, texts in OTHER_WORDINGS.items() for text in texts),
-)
+    ]
+    worded = [*gnu, *commons, *((name, text) for name, wordings in OTHER_WORDINGS.items() for text in wordings)]
+    worded += [(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in texts]
+    tags = [(name, name) for name, _ in worded] + [(name, name + end) for name, _ in gnu for end in GNU_TAG_ENDINGS]
+    worded += [(name, f"SPDX-License-Identifier: {tag}") for name, tag in tags]
+    return tuple(Notice(name, _family(name), text) for name, text in dict.fromkeys(worded))
+
+
+def _family(name: str) -> str:
+    stem = name.partition("-")[0]
+    return FAMILIES.get(stem, stem)

@@ -1,37 +1,42 @@
-"""Finding license notices in documents, with Spark's own functions only.
+"""Finding license names, notices and whole license texts in documents, with Spark's own functions only.
 
-A text's word shingles are cut into overlapping windows, and so are those of each notice. MinHash bands of
-the windows (Broder, 1997) retrieve the notices that a stretch of text resembles. The share of a retrieved
-notice's shingles that really occur around that place then decides. Retrieval and verification happen in the
-task that reads the text, so only confirmed matches are shuffled.
+A text's word shingles are cut into overlapping windows, and so are those of each template. MinHash bands of the
+windows (Broder, 1997) retrieve the templates that a stretch of text resembles. The share of a retrieved template's
+shingles that really occur around that place then decides.
+
+A bitmap of the templates' shingles spares the bands of windows that are too unlike any, which is nearly all of
+them. A template is verified once per stretch, however many of its windows collide there, and only the texts that
+retrieve something are read a second time. So neither the length nor the number of templates is limited.
 """
 
 import json
 import math
-import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekeep.llm.documents import KEY, attach, key_columns, positions, whole_text, words
-from tablekeep.llm.license_notices import NOTICES, Notice
-from tablekeep.sources.scratch import materialize
+from tablekeep.llm.documents import KEY, attach, key_columns, positions, sift, whole_text, words
+from tablekeep.llm.license_notices import Notice, built_in_notices
+from tablekeep.operators.joins import skew_join
+from tablekeep.sources.parquet import Written
+from tablekeep.sources.scratch import materialize, snapshot
 
-WORD_PATTERN = r"[\p{L}\p{N}]+"
-SHINGLE_WORDS = 3
+# An SPDX identifier is one word and so is a dotted version, while "GPLv3" is two.
+WORD_PATTERN = r"(?<=identifier: )[\w.-]*\w|[al]?gpl(?=v?\d)|[\p{L}\p{N}]++(?:\.\d+){0,3}"
+VERSION_PATTERN = r"(?:^| )((?:version|v) ?\d[\d.]*)(?: |$)"
+SHINGLE_WORDS = 2
 MIN_CONTAINMENT = 0.8
 RECALL = 0.999
-# The band index has at most a few rows per word of the notices, which bounds what is broadcast.
-MAX_NOTICE_WORDS = 200
-MAX_TOTAL_WORDS = 20_000
+# A word of the bitmap has 32 slots with a bit per banding. A fuller one only lets more windows on to their bands.
+MAX_BITMAP_WORDS = 1 << 16
 NOTICES_TYPE = "array<struct<license: string, family: string, text: string>>"
 
 
 @dataclass(frozen=True)
 class Banding:
-    """Windows of `width` shingles every `stride`, for notices of at least `shortest` shingles.
+    """Windows of `width` shingles every `stride`, for templates of at least `shortest` shingles.
 
     A band is `rows` min-hashes, so windows of Jaccard similarity s collide in it with probability s**rows.
     """
@@ -40,62 +45,79 @@ class Banding:
     width: int
     stride: int
     rows: int
+    verbatim: bool
+
+    def least_shared(self, min_containment: float) -> int:
+        """The shingles that the best pair of windows shares at least, wherever words of a template were replaced."""
+        if self.verbatim:
+            return self.shortest
+
+        def shared(size: int) -> int:
+            # So many windows of the text lie inside the template without overlapping; one has at most its share lost.
+            inside = (size - self.stride + 1) // self.width
+            return self.width - math.floor(size * (1 - min_containment) + 1e-9) // inside
+
+        # The shingles that no window holds weigh most in the shortest templates.
+        return min(map(shared, range(self.shortest, self.shortest + self.width**2)))
 
     def least_similarity(self, min_containment: float) -> float:
-        """What the best pair of windows reaches at least, wherever words of a notice were replaced."""
-        return min(self._similarity(size, min_containment) for size in range(self.shortest, MAX_NOTICE_WORDS))
+        shared = self.least_shared(min_containment)
+        return shared / (self.width + min(self.shortest, self.width) - shared)
 
     def bands(self, min_containment: float, recall: float) -> int:
         """The fewest bands with which that pair collides with probability `recall`."""
         miss = 1 - self.least_similarity(min_containment) ** self.rows
         return math.ceil(math.log(1 - recall) / math.log(miss)) if miss else 1
 
-    def _similarity(self, size: int, min_containment: float) -> float:
-        lost = math.floor(size * (1 - min_containment) + 1e-9)
-        # So many windows of the text lie inside the notice without overlapping; one has at most its share lost.
-        inside = (size - self.stride + 1) // self.width
-        shared = self.width - lost // inside if inside else size - lost
-        return shared / (self.width + min(size, self.width) - shared)
-
 
 # Names of a few words need narrow windows. Paragraphs get wide ones, so that a stock phrase does not retrieve them.
-NARROW = Banding(shortest=1, width=2, stride=1, rows=1)
-WIDE = Banding(shortest=19, width=8, stride=4, rows=2)
+NARROW = Banding(shortest=1, width=2, stride=1, rows=1, verbatim=True)
+WIDE = Banding(shortest=11, width=8, stride=4, rows=2, verbatim=False)
+
+
+def template_table(spark: SparkSession, notices: Sequence[Notice] | None = None) -> DataFrame:
+    """Notices, by default the built-in ones, as a table of templates: `license`, `family` and `text`."""
+    listed = json.dumps([notice._asdict() for notice in (built_in_notices() if notices is None else notices)])
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(listed), NOTICES_TYPE)))
+
+
+def read_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """A template for each file `<license>.txt`. Licenses whose names agree up to the first hyphen are one family."""
+    name = F.regexp_extract(F.col("_metadata.file_name"), r"(.*)\.txt", 1)
+    texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    return texts.select(name, F.substring_index(name, "-", 1), "value").toDF(*Notice._fields)
 
 
 def scan_licenses(
     docs: DataFrame,
-    notices: Sequence[Notice] = NOTICES,
+    templates: DataFrame | Sequence[Notice] | None = None,
     min_containment: float = MIN_CONTAINMENT,
     recall: float = RECALL,
 ) -> DataFrame:
     """Add `license_matches`: each `license` found, with its `containment` and a `word` number at the match.
 
-    A notice matches where at least `min_containment` of its shingles occur within its own length of one
-    window, ignoring case and punctuation. Such a place is retrieved with probability `recall` or more. Of a
-    family, only the best matches are listed, all of them on a tie. The list is sorted by falling containment,
-    then by name; it is empty for a text without a notice, also a null or empty one.
+    Case and punctuation are ignored. A template of fewer than twelve words is a name and must occur word for word.
+    A longer one matches where at least `min_containment` of its shingles occur within about its own length, along
+    with the first version that it states. Such a place is retrieved with probability `recall` or more. A match
+    that lies within a better supported one of its family is left out. The list is sorted by falling containment,
+    then by name; it is empty for a text without a notice, also a null or empty one. Raises `ValueError` if a
+    template has no license or fewer than two words.
     Texts of any length are read whole, repeated rows get equal results, and an empty table stays empty.
     Other columns pass through, nulls included, unless they bear a result's name.
     """
-    if not 0.6 < min_containment <= 1 or not 0 < recall < 1:
-        raise ValueError("min_containment must be above 0.6 and at most 1, and recall between 0 and 1")
+    if not 0.7 <= min_containment <= 1 or not 0 < recall < 1:
+        raise ValueError("min_containment must be from 0.7 to 1, and recall between 0 and 1")
     bands = {banding: banding.bands(min_containment, recall) for banding in (NARROW, WIDE)}
-    known = _notice_shingles(docs.sparkSession, notices)
-    wide = known.withColumn("wide", F.size("shingles") >= WIDE.shortest)
-    index = _band_keys(wide, bands, F.lit(1)).select("band_key", "notice").distinct()
-    wanted = known.selectExpr(
-        "notice", "license", "family", "size(shingles) AS reach", "array_distinct(shingles) AS wanted"
-    )
-
-    texts = _shingled(docs.select(*key_columns(), "text")).withColumn("wide", F.explode(F.lit([False, True])))
-    probes = _band_keys(texts, bands, _either(WIDE.stride, NARROW.stride))
-    retrieved = probes.join(F.broadcast(index), "band_key").join(F.broadcast(wanted), "notice")
-    first = F.greatest(F.col("at") - F.col("reach"), F.lit(0))
-    around = F.slice("shingles", first + 1, F.col("at") + _either(WIDE.width, NARROW.width) + F.col("reach") - first)
-    containment = F.size(F.array_intersect(around, "wanted")) / F.size("wanted")
-    verified = retrieved.withColumn("containment", containment).where(F.col("containment") >= min_containment)
-    found = attach(docs, materialize(_best_matches(verified)))
+    known = _prepared(templates if isinstance(templates, DataFrame) else template_table(docs.sparkSession, templates))
+    indexed = _band_keys(_windows(known.rows, F.lit(1)), bands)
+    index, texts = materialize(indexed.select("band_key", "template", "reach").distinct()), docs["doc_id", "text"]
+    probes = _band_keys(_promising_windows(texts, known, min_containment), bands).select(*KEY, "at", "band_key")
+    stretch, place = F.expr("at DIV (reach DIV 2 + 1)"), F.struct("template", "reach", F.min("at").alias("word"))
+    collisions = skew_join(probes, index, ["band_key"])
+    places = collisions.groupBy(*KEY, "template", "reach", stretch).agg(place.alias("place"))
+    retrieved = materialize(places.groupBy(*KEY).agg(F.collect_list("place").alias("places")))
+    verified = _verified(attach(sift(texts, retrieved)[1], retrieved, "inner"), known.rows)
+    found = attach(docs, materialize(_best_matches(verified, min_containment)))
     return found.withColumn("license_matches", F.coalesce("license_matches", F.array()))
 
 
@@ -103,55 +125,126 @@ def _either(wide, narrow) -> Column:
     return F.when(F.col("wide"), wide).otherwise(narrow)
 
 
-def _shingled(rows: DataFrame) -> DataFrame:
-    """Replace `text` by its `shingles` and their `hashes`."""
-    split = F.col("words")
-    shingles = F.transform(
-        positions(F.size(split) - SHINGLE_WORDS + 1),
-        lambda at: F.concat_ws(" ", *(split[at + k] for k in range(SHINGLE_WORDS))),
-    )
-    shingled = rows.withColumn("words", words(F.lower(whole_text()), WORD_PATTERN)).withColumn("shingles", shingles)
-    return shingled.withColumn("hashes", F.transform("shingles", lambda text: F.xxhash64(text))).drop("text", "words")
+def _split(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("words", words(F.lower(whole_text()), WORD_PATTERN)).drop("text")
+
 
+def _shingles(combine: Callable[..., Column]) -> Column:
+    """What `combine` makes of the words of each shingle."""
+    starts = positions(F.size("words") - SHINGLE_WORDS + 1)
+    return F.transform(starts, lambda at: combine(*(F.col("words")[at + k] for k in range(SHINGLE_WORDS))))
 
-def _notice_shingles(spark: SparkSession, notices: Sequence[Notice]) -> DataFrame:
-    sizes = [len(re.findall(r"[^\W_]+", notice.text)) for notice in notices]
-    if not sizes or min(sizes) < SHINGLE_WORDS or max(sizes) > MAX_NOTICE_WORDS or sum(sizes) > MAX_TOTAL_WORDS:
-        raise ValueError(f"give notices of {SHINGLE_WORDS} to {MAX_NOTICE_WORDS} words, {MAX_TOTAL_WORDS} in all")
-    listed = F.from_json(F.lit(json.dumps([notice._asdict() for notice in notices])), NOTICES_TYPE)
-    rows = spark.range(0, 1, 1, 1).select(F.posexplode(listed).alias("notice", "fields")).select("notice", "fields.*")
-    return _shingled(rows)
 
+def _spaced(*parts: Column | str) -> Column:
+    return F.concat_ws(" ", *parts)
 
-def _band_keys(rows: DataFrame, bands: dict[Banding, int], stride: Column) -> DataFrame:
-    """One row per window and band, with the window's first shingle `at` and the `band_key`.
 
-    The last window may be short, so that every shingle lies in one.
+def _prepared(templates: DataFrame) -> Written:
+    """Each template's `wanted` shingles, the `phrase` that it needs verbatim, and the `hashes` by which it is found.
+
+    A name occurs whole or not at all, so its longest shingle, which is likely its rarest, is enough to find it.
     """
+    family = F.coalesce("family", "license").alias("family")
+    split = _split(templates.select("license", family, "text")).withColumn("shingles", _shingles(_spaced))
+    sized = split.withColumns({"reach": F.size("shingles"), "wide": F.size("shingles") >= WIDE.shortest})
+    longest = F.array_max(_shingles(lambda *parts: F.array(F.length(F.concat(*parts)), F.xxhash64(*parts))))[1]
+    whole = F.array_join("words", " ")
+    known = snapshot(
+        sized.select(
+            F.monotonically_increasing_id().alias("template"),
+            *("license", "family", "reach", "wide"),
+            F.array_distinct("shingles").alias("wanted"),
+            _either(F.regexp_extract(whole, VERSION_PATTERN, 1), whole).alias("phrase"),
+            _either(_shingles(F.xxhash64), F.array(longest)).alias("hashes"),
+        ),
+        unusable=F.count_if((F.col("reach") == 0) | F.isnull("license")),
+        shingles=F.sum(F.size("hashes")),
+    )
+    if known.figures["unusable"]:
+        raise ValueError(f"every template needs a license and at least {SHINGLE_WORDS} words")
+    return known
+
+
+def _windows(rows: DataFrame, stride: Column) -> DataFrame:
+    """One row per window, with its first shingle `at`. The last may be short, so that every shingle lies in one."""
+    count = F.size("hashes")
+    last = F.greatest(count - _either(WIDE.width, NARROW.width) + stride, F.least(count, F.lit(1)))
+    return rows.withColumn("at", F.explode(positions(last, stride)))
+
+
+def _in_window(array: str, banding: Banding) -> list[Column]:
+    return [F.col(array)[F.least(F.col("at") + k, F.size(array) - 1)] for k in range(banding.width)]
+
+
+def _promising_windows(texts: DataFrame, known: Written, min_containment: float) -> DataFrame:
+    """The windows with as many shingles of any template as the best window of a match has of its own."""
+    size = min((known.figures["shingles"] or 0) // 4 + 1, MAX_BITMAP_WORDS)
+
+    def word(value: Column) -> Column:
+        return F.pmod(value, size).cast("int")
+
+    def slot(value: Column) -> Column:
+        return 2 * F.shiftrightunsigned(value, 59).cast("int")
+
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot(F.col("value")) + F.col("wide").cast("int"))
+    values = known.rows.select("wide", F.explode("hashes").alias("value"))
+    filled = dict(values.groupBy(word(F.col("value"))).agg(F.bit_or(bit)).collect())
+    bitmap = F.from_json(F.lit(json.dumps([filled.get(at, 0) for at in range(size)])), "array<bigint>")
+    marks = F.transform("hashes", lambda value: F.call_function("shiftright", bitmap[word(value)], slot(value)))
+
+    def is_promising(banding: Banding) -> Column:
+        present = (F.getbit(mark, F.lit(int(banding is WIDE))) for mark in _in_window("marks", banding))
+        return sum(present) >= banding.least_shared(min_containment)
+
+    hashed = _split(texts.select(*key_columns(), "text")).select(*KEY, _shingles(F.xxhash64).alias("hashes"))
+    marked = hashed.withColumn("marks", marks).withColumn("wide", F.explode(F.lit([False, True])))
+    return _windows(marked, _either(WIDE.stride, NARROW.stride)).where(_either(*map(is_promising, (WIDE, NARROW))))
+
+
+def _band_keys(windows: DataFrame, bands: dict[Banding, int]) -> DataFrame:
+    """One row per window and band, with its `band_key`."""
 
     def key(banding: Banding) -> Column:
-        hashes = [F.col(f"hash_{k}") for k in range(banding.width)]
+        hashes = _in_window("hashes", banding)
         seeds = [F.col("band") * banding.rows + row for row in range(banding.rows)]
         return F.xxhash64(*(F.least(*(F.xxhash64(value.bitwiseXOR(seed)) for value in hashes)) for seed in seeds))
 
-    count = F.size("hashes")
-    last = F.greatest(count - _either(WIDE.width, NARROW.width) + stride, F.least(count, F.lit(1)))
-    windows = rows.withColumn("at", F.explode(positions(last, stride))).withColumns(
-        {f"hash_{k}": F.col("hashes")[F.least(F.col("at") + k, count - 1)] for k in range(WIDE.width)}
-    )
     numbers = _either(F.lit(list(range(bands[WIDE]))), F.lit(list(range(bands[NARROW]))))
     return windows.withColumn("band", F.explode(numbers)).withColumn("band_key", _either(key(WIDE), key(NARROW)))
 
 
-def _best_matches(verified: DataFrame) -> DataFrame:
-    """Per document, the matches that no other license of their family beats."""
-    places = verified.groupBy(*KEY, "family", "license", "containment").agg(F.min("at").alias("word"))
-    match = F.struct((-F.col("containment")).alias("rank"), "license", "family", "containment", "word")
-    matches = F.col("matches")
+def _verified(suspects: DataFrame, known: DataFrame) -> DataFrame:
+    """Per document and retrieved template, the most shingles `found` in a stretch that has its phrase, and where."""
+    word, reach = F.col("word"), F.col("reach")
+    first = F.greatest(word - reach, F.lit(0))
+    around = F.slice("words", first + 1, word - first + reach + F.shiftright(reach, 1) + WIDE.width + SHINGLE_WORDS)
+    places = _split(suspects.select(*key_columns(), "text", "places")).select(*KEY, "words", F.inline("places"))
+    compared = skew_join(places.withColumn("words", around).drop("reach"), known.drop("hashes"), ["template"])
+    blank = F.lit("")
+    stated = (F.col("phrase") == "") | _spaced(blank, "words", blank).contains(_spaced(blank, "phrase", blank))
+    found = F.when(stated, F.size(F.array_intersect(_shingles(_spaced), "wanted"))).otherwise(0)
+    counted = compared.withColumns({"found": found, "total": F.size("wanted")})
+    best = F.max(F.struct("found", (-word).alias("lead")))
+    per_template = counted.groupBy(*KEY, "template", "license", "family", "reach", "wide", "total")
+    return per_template.agg(best["found"].alias("found"), (-best["lead"]).alias("word"))
+
+
+def _best_matches(verified: DataFrame, min_containment: float) -> DataFrame:
+    """Per document, each license's best match, unless its middle lies in a relative's with more `support`."""
+    found, total, matches = F.col("found"), F.col("total"), F.col("matches")
+    scored = verified.withColumns({"containment": found / total, "support": 2 * found - total, "rank": -found / total})
+    match = F.struct("rank", "license", "containment", "word", "family", "reach", "wide", "support")
 
     def unbeaten(own: Column) -> Column:
-        return ~F.exists(matches, lambda rival: (rival["family"] == own["family"]) & (rival["rank"] < own["rank"]))
-
-    best = F.transform(F.filter(matches, unbeaten), lambda own: own.dropFields("rank", "family"))
-    listed = places.groupBy(*KEY).agg(F.sort_array(F.collect_list(match)).alias("matches"))
-    return listed.select(*KEY, best.alias("license_matches"))
+        def beats(rival: Column) -> Column:
+            covers = (own["word"] + own["reach"] / 2 - rival["word"]).between(-WIDE.width, rival["reach"] + WIDE.width)
+            return rival["wide"] & (rival["family"] == own["family"]) & (rival["support"] > own["support"]) & covers
+
+        return ~F.exists(matches, beats)
+
+    matched = scored.where(F.col("containment") >= min_containment)
+    listed = matched.groupBy(*KEY).agg(F.collect_list(match).alias("matches"))
+    listed = listed.withColumn("matches", F.sort_array(F.filter(matches, unbeaten)))
+    firsts = F.filter(matches, lambda own, at: F.array_position(matches["license"], own["license"]) == at + 1)
+    shown = F.transform(firsts, lambda own: own.dropFields("rank", "family", "reach", "wide", "support"))
+    return listed.select(*KEY, shown.alias("license_matches"))

@@ -5,6 +5,7 @@ They return digests in place of texts and ids, so that two runs are cheap to sto
 
 import zlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,11 @@ from tablekeep.llm.contamination import mark_contamination
 from tablekeep.llm.documents import in_fold, read_table, tokenizer_file, whole_text, words
 from tablekeep.llm.embedding_dedup import near_duplicate_vectors
 from tablekeep.llm.language import ROWS_PER_LANGUAGE, identify_language, train_language_model
-from tablekeep.llm.licenses import scan_licenses
+from tablekeep.llm.licenses import read_templates, scan_licenses, template_table
 from tablekeep.llm.quality import MAX_TRAINING_ROWS, score_quality, train_quality_model
 from tablekeep.llm.simhash import near_duplicate_groups
 from tablekeep.llm.substrings import remove_repeats
-from tablekeep.llm.tasks import Columns, with_computed
+from tablekeep.llm.tasks import Columns
 from tablekeep.llm.token_counts import with_token_counts
 from tablekeep.sources.scratch import new_folder
 
@@ -55,19 +56,22 @@ def token_shards(
 
     def checksums(id_lists: pa.Array) -> Columns:
         ids, offsets = ragged.from_lists(id_lists)
-        unsigned = ids.to_numpy().astype("<u4")
-        return [[zlib.crc32(unsigned[start:stop]) for start, stop in zip(offsets[:-1], offsets[1:], strict=True)]]
+        return np.diff(offsets), list(map(zlib.crc32, np.split(ids.to_numpy().astype("<u4"), offsets[1:-1])))
 
     folder, path = output_dir or new_folder(spark, "tokens"), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
     token_store.write_tokens(read_table(spark, input_dir, "documents"), folder, path, end_id)
-    stored = with_computed(token_store.read_documents(spark, folder), checksums, "ids_crc32 bigint", F.col("token_ids"))
-    return stored.select("doc_id", "start", F.size("token_ids").cast("bigint").alias("n_tokens"), "ids_crc32")
+    return token_store.describe_documents(spark, folder, checksums, "n_tokens bigint, ids_crc32 bigint")
 
 
-def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The licenses that each document names or quotes: the best match with its containment, and all of them."""
-    matches = F.col("license_matches")
-    return scan_licenses(read_table(spark, input_dir, "documents")).select(
+def license_scan(spark: SparkSession, input_dir: str, template_dir: str | None = None) -> DataFrame:
+    """The licenses that each document names or quotes: the best match with its containment, and all of them.
+
+    The files `<license>.txt` in `template_dir` are looked for beside the built-in templates.
+    """
+    matches, templates = F.col("license_matches"), template_table(spark)
+    if template_dir:
+        templates = templates.union(read_templates(spark, template_dir))
+    return scan_licenses(read_table(spark, input_dir, "documents"), templates).select(
         "doc_id",
         F.get(matches, 0)["license"].alias("license"),
         F.coalesce(F.get(matches, 0)["containment"], F.lit(0.0)).alias("containment"),

@@ -1,11 +1,14 @@
 import random
-import re
+from functools import cache
+from itertools import pairwise
 
 import pytest
+import regex
 
 from tablekeep.llm import licenses, queries
-from tablekeep.llm.license_notices import NOTICES, Notice
-from tablekeep.llm.licenses import NARROW, WIDE, scan_licenses
+from tablekeep.llm.license_notices import Notice, built_in_notices
+from tablekeep.llm.licenses import NARROW, WIDE, read_templates, scan_licenses
+from tests.helpers import NO_BROADCASTS, settings
 from tests.llm.corpus import (
     assert_other_columns_survive,
     bag,
@@ -17,23 +20,27 @@ from tests.llm.corpus import (
     write_tables,
 )
 
+NOTICES = built_in_notices()
 
+
+@cache
+def split(text: str | None) -> list[str]:
+    return regex.findall(licenses.WORD_PATTERN, (text or "").lower())
+
+
+@cache
 def shingles(text: str | None) -> set[tuple]:
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return set(zip(words, words[1:], words[2:], strict=False))
+    return set(pairwise(split(text)))
 
 
 def best_matches(text: str | None, notices=NOTICES) -> list[tuple[str, float]]:
-    """Compare the text with every notice."""
-    present = shingles(text)
-    shares = [(notice, len(shingles(notice.text) & present) / len(shingles(notice.text))) for notice in notices]
-    matched = [(notice, share) for notice, share in shares if share >= 0.8]
-    best = {
-        (notice.license, share)
-        for notice, share in matched
-        if not any(rival.family == notice.family and more > share for rival, more in matched)
-    }
-    return sorted(best, key=lambda match: (-match[1], match[0]))
+    """Compare the text with every notice. It must not quote one license of a family within another."""
+    best, spaced = {}, f" {' '.join(split(text))} "
+    for notice in notices:
+        share = len(shingles(notice.text) & shingles(text)) / len(shingles(notice.text))
+        if share >= 0.8 and (len(split(notice.text)) >= 12 or f" {' '.join(split(notice.text))} " in spaced):
+            best[notice.license] = max(share, best.get(notice.license, 0))
+    return sorted(best.items(), key=lambda match: (-match[1], match[0]))
 
 
 def scanned(spark, rows, notices=NOTICES) -> dict:
@@ -41,6 +48,17 @@ def scanned(spark, rows, notices=NOTICES) -> dict:
     return {row.doc_id: [(match.license, match.containment) for match in row.license_matches] for row in found}
 
 
+def named(spark, texts, notices=NOTICES) -> list[list[str]]:
+    found = scanned(spark, list(enumerate(texts)), notices)
+    return [sorted(name for name, _ in found[number]) for number in sorted(found)]
+
+
+def reworded(text: str, share: float, seed: int = 0) -> str:
+    """The text with some words garbled on purpose, though never a version."""
+    draw, spared = random.Random(seed), regex.compile(r"(?i)version|\d")
+    return " ".join("other" if draw.random() < share and not spared.search(word) else word for word in text.split())
+
+
 def report(rows) -> list[tuple]:
     matched = ((doc_id, best_matches(text)) for doc_id, text in rows)
     return [
@@ -62,7 +80,8 @@ def test_odd_tables(spark, tmp_path, rows):
 
 
 def test_each_notice_is_told_from_its_relatives_wherever_it_stands(spark):
-    cases = [(notice, prose(1, lead), prose(2, rest)) for notice in NOTICES for lead in range(5) for rest in (0, 9)]
+    short = [notice for notice in NOTICES if len(split(notice.text)) < 500]
+    cases = [(notice, prose(1, lead), prose(2, rest)) for notice in short for lead in range(5) for rest in (0, 9)]
     rows = [(n, f"{before} {notice.text} {after}") for n, (notice, before, after) in enumerate(cases)]
     assert scanned(spark, rows) == {n: [(notice.license, 1.0)] for n, (notice, _, _) in enumerate(cases)}
 
@@ -80,7 +99,51 @@ def test_reworded_notices_are_found_down_to_the_threshold(spark):
 
 
 def test_phrases_that_lie_far_apart_are_no_notice(spark):
-    assert scanned(spark, [(1, f"under the MIT {prose(1, 50)} the MIT License")]) == {1: []}
+    assert scanned(spark, [(1, f"under the MIT {prose(1, 50)} License")]) == {1: []}
+    words = prose(8, 60).split()
+    halves = f"{' '.join(words[:30])} {'filler ' * 200} {' '.join(words[30:])}"
+    assert named(spark, [halves, " ".join(words)], [Notice("Own", "Own", " ".join(words))]) == [[], ["Own"]]
+
+
+def test_names_versions_and_near_misses_worked_by_hand(spark):
+    header = next(notice.text for notice in NOTICES if notice.license == "GPL-3.0" and "free software" in notice.text)
+    cases = {
+        "GNU Lesser General Public License version 2": ["LGPL-2.0"],
+        "GNU Lesser General Public License version 2.1.": ["LGPL-2.1"],
+        "GNU Affero General Public License version 1": ["AGPL-1.0"],
+        "GNU Affero General Public License version 2": [],
+        "GNU General Public License version 3 or Apache License, Version 2": ["GPL-3.0"],
+        "// SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        "SPDX-License-Identifier: MIT-CMU": [],
+        "# SPDX-License-Identifier: GPL-3.0-or-later": ["GPL-3.0"],
+        "SPDX-License-Identifier: MPL-2.0.": ["MPL-2.0"],
+        "MIT License": ["MIT"],
+        "Submit license forms": [],
+        "Licensed under GPLv3": ["GPL-3.0"],
+        "LGPLv2.1 or GPLv2": ["GPL-2.0", "LGPL-2.1"],
+        "CC BY 5.0": [],
+        header.replace("version 3", "version 4"): [],
+    }
+    assert dict(zip(cases, named(spark, cases), strict=True)) == cases
+
+
+def test_whole_reworded_license_texts_are_told_from_their_relatives(spark):
+    whole = [notice for notice in NOTICES if len(split(notice.text)) > 90]
+    family = {notice.license: notice.family for notice in NOTICES}
+    found = named(spark, [f"{prose(1, 40)} {reworded(notice.text, 0.04)} {prose(2, 40)}" for notice in whole])
+    assert max(len(split(notice.text)) for notice in whole) > 5_000
+    for notice, names in zip(whole, found, strict=True):
+        assert [name for name in names if family[name] == notice.family] == [notice.license]
+
+
+def test_a_folder_of_many_long_templates_is_searched_with_or_without_a_broadcast(spark, tmp_path):
+    for number in range(15):
+        (tmp_path / f"Own{number}-1.0.txt").write_text(prose(number, 2_000), encoding="utf-8")
+    texts = [reworded(prose(3, 2_000), 0.08), reworded(prose(4, 2_000), 0.2), prose(5, 2_000)[:6_000]]
+    with settings(spark, NO_BROADCASTS):
+        assert named(spark, texts, read_templates(spark, str(tmp_path))) == [["Own3-1.0"], [], []]
+    folder = write_tables(spark, tmp_path, [(1, f"{texts[0]} All rights reserved.")])
+    assert queries.license_scan(spark, folder, str(tmp_path)).first().licenses == "All-Rights-Reserved,Own3-1.0"
 
 
 @pytest.mark.parametrize("banding", [NARROW, WIDE])
@@ -89,9 +152,10 @@ def test_the_bands_reach_the_recall(banding):
     assert 1 - (1 - collides) ** banding.bands(0.8, 0.999) >= 0.999
 
 
-def test_notices_beyond_the_broadcast_bound_are_refused(spark):
-    with pytest.raises(ValueError, match="in all"):
-        scan_licenses(documents(spark, []), [Notice("long", "long", "word " * 150)] * 200)
+def test_a_template_without_a_shingle_is_refused_and_no_templates_find_nothing(spark):
+    with pytest.raises(ValueError, match="at least 2 words"):
+        scan_licenses(documents(spark, []), [Notice("short", None, "word")])
+    assert named(spark, ["MIT License"], []) == [[]]
 
 
 def test_no_row_goes_to_python(spark, monkeypatch):
