@@ -61,3 +61,16 @@ def test_columns_named_like_an_operators_results_stay_as_they_are(spark, tmp_pat
     clashing = ["score", "lang_pred", "component_id", "n_words", "n_removed", "removed_spans", "n_hit", "row"]
     docs = read_table(spark, folder, "documents").selectExpr("*", *(f"'mine' AS {column}" for column in clashing))
     assert bag(STAGES[name](spark, docs, folder)) == bag(docs)
+
+
+def test_the_language_stage_needs_no_lang_column_and_drops_unlabelled_noise(spark, tmp_path):
+    noise = (99, "qwpo zxmn lkjh vbfg " * 9, None)
+    folder = write_tables(spark, tmp_path, [*((n, prose(n, 400), "xx") for n in range(5)), noise, (7, "?!", None)])
+    docs = read_table(spark, folder, "documents")
+    assert bag(STAGES["language_id"](spark, docs, folder).select("doc_id")) == bag(zip(range(5)))
+    assert STAGES["language_id"](spark, docs.drop("lang"), folder).count() == 6
+
+
+def test_the_last_stage_replaces_columns_named_like_its_results(spark, sample):
+    results = ["token_ids", "n_tokens", "decoded_text"]
+    assert_other_columns_survive(spark, lambda docs: STAGES["bpe_encode_decode"](spark, docs, sample), results)

@@ -72,6 +72,41 @@ def test_trees_learn_an_interaction_and_the_arrays_agree_with_a_walk():
         assert forest.predict(row[None])[0] == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
+def test_the_histogram_search_grows_the_trees_that_trying_every_split_does():
+    draw, settings = np.random.default_rng(1), Boosting(trees=4, depth=2)
+    rows = draw.integers(6, size=(300, 3)).astype(float)
+    labels = (rows[:, 0] + rows[:, 1] * draw.random(300) > 4).astype(float)
+    margins = np.full(300, np.log((labels.sum() + 1) / (301 - labels.sum())))
+
+    def grow(members: np.ndarray, scores: np.ndarray, depth: int) -> np.ndarray:
+        def sums(side: np.ndarray) -> tuple[float, float]:
+            return (labels - scores)[side].sum(), (scores * (1 - scores))[side].sum() + settings.ridge
+
+        def merit(*sides: np.ndarray) -> float:
+            return sum(gradient**2 / hessian for gradient, hessian in map(sums, sides))
+
+        splits = [(members & (column <= at), members & (column > at)) for column in rows.T for at in range(5)]
+        splits = [sides for sides in splits if depth and min(map(np.sum, sides)) >= settings.leaf_rows]
+        best = max([(members,), *splits], key=lambda sides: merit(*sides))
+        if len(best) == 1:
+            return members * settings.learning_rate * np.divide(*sums(members))
+        return sum(grow(side, scores, depth - 1) for side in best)
+
+    for _ in range(settings.trees):
+        margins += grow(np.ones(300, bool), 1 / (1 + np.exp(-margins)), settings.depth)
+    assert Forest.fit(rows, labels, settings).predict(rows) == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
+def test_the_job_scores_as_a_forest_that_is_fitted_without_spark(spark, sample):
+    rows, truth = table_rows(sample), dict(table_rows(sample, "labels", ("doc_id", "quality")))
+    statistics = text_statistics(pa.array([text for _, text in rows]))
+    learned = [at for at, (doc_id, _) in enumerate(rows) if doc_id in truth and not is_held_out(doc_id)]
+    forest = Forest.fit(statistics[learned], np.array([float(truth[rows[at][0]]) for at in learned]), Boosting())
+    wanted = dict(zip((doc_id for doc_id, _ in rows), forest.predict(statistics), strict=True))
+    found = dict(queries.quality_scores(spark, sample).select("doc_id", "score").collect())
+    assert [found[rows[at][0]] for at in learned] == pytest.approx([wanted[rows[at][0]] for at in learned], abs=1e-3)
+
+
 def test_other_columns(spark):
     rows = np.random.default_rng(0).random((50, len(STATISTICS)))
     forest = Forest.fit(rows, rows[:, 1].round(), Boosting(trees=3))
