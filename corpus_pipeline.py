@@ -21,7 +21,8 @@ from tablekeep.sources.scratch import snapshot
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in any language that `lang` names.
 
-    A document's own `lang` may be null. If every `lang` is, only texts without a letter go.
+    Noise and other languages go because too few of their words are those of the closest language. A document's own
+    `lang` may be null. If every `lang` is, or there is no such column, only texts without a letter go.
     """
     return keep_identified(docs, train_language_model(docs))
 
@@ -44,12 +45,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text shares ten consecutive words with a benchmark item, or all of a shorter one."""
+    """Drop every row whose text shares ten consecutive words with a benchmark item, or all of a shorter one.
+
+    Null and empty texts have no words and stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace `text` by `token_ids`, their number `n_tokens` and their `decoded_text`. A null text has no ids."""
+    """Replace `text` by `token_ids`, their number `n_tokens` and their `decoded_text`. A null text has no ids.
+
+    Columns that already bear one of these three names are replaced too. Every row stays, repeated ones included.
+    """
     decoded = bpe.round_trip(docs, tokenizer_file(WORD_TOKENIZER)).drop("text")
     return decoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
