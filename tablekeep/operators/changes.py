@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tablekeep.operators.integrity import has_null
 from tablekeep.operators.joins import flag_matching, keys_at_stake, narrowed, not_matching, not_stored, optional_join
 from tablekeep.operators.ranking import first_per_key, highest
 from tablekeep.operators.sequences import number_rows
+from tablekeep.session import run_together
 from tablekeep.specs import LOAD_TIME, Field, TableSpec
 
 # The columns that mark the rows which a change has met.
@@ -80,10 +82,12 @@ def with_new_ids(rows: DataFrame, in_use: DataFrame, column: str, order: Sequenc
 
     New ids follow the highest that is supplied or that `in_use` has in the same column.
     """
-    if column not in rows.columns:
-        return number_rows(rows, order, column, after=highest(in_use, column) or 0)
-    placed = number_rows(rows, [F.asc_nulls_first(column), *order], "_place_no")
-    after = highest(in_use.select(column).union(placed.select(column)), column) or 0
+    supplied = column in rows.columns
+    numbering = partial(number_rows, rows, [F.asc_nulls_first(column), *order] if supplied else order, "_place_no")
+    placed, after = run_together(rows.sparkSession, [numbering, partial(highest, in_use, column)])
+    if not supplied:
+        return placed.withColumn(column, F.col("_place_no") + (after or 0)).drop("_place_no")
+    after = max((value for value in (after, highest(placed, column)) if value is not None), default=0)
     return placed.withColumn(column, F.coalesce(column, F.col("_place_no") + after)).drop("_place_no")
 
 

@@ -156,9 +156,8 @@ def _with_town(rows: DataFrame) -> DataFrame:
 
 
 def _with_user_id(actions: DataFrame, accounts: DataFrame, name: str, id_column: str) -> DataFrame:
-    """Add the lowest id that bears the username in the column `name`, null if there is none."""
-    ids = accounts.groupBy(F.col("username").alias(name)).agg(F.min("user_id").alias(id_column))
-    return skew_join(actions, ids, [name], "left")
+    """Add the id that bears the username in the column `name`, null if there is none. `accounts` has a name once."""
+    return skew_join(actions, accounts.select("username", "user_id").toDF(name, id_column), [name], "left")
 
 
 def _store(

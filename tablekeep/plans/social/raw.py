@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekeep.sources.scratch import materialize
 from tablekeep.sources.tables import Tables
 from tablekeep.specs import ForeignKey, OnDelete, TableSpec
 
@@ -60,6 +61,11 @@ def known_ids(tables: Tables, name: str, *more: str) -> DataFrame:
     return tables[name].select(ROW_IDS[name], *more).distinct()
 
 
+def first_bearers(tables: Tables) -> DataFrame:
+    """Each `username` of the raw accounts once, with the lowest `user_id` that bears it."""
+    return materialize(tables["user_account"].groupBy("username").agg(F.min("user_id").alias("user_id")))
+
+
 def is_kind(*kinds: str) -> Column:
     """Whether an action is of one of the kinds, each of which is named after the table it goes to."""
     return F.col("kind").isin(*kinds)

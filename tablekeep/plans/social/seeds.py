@@ -12,7 +12,7 @@ from tablekeep.functions.text import map_value
 from tablekeep.operators.joins import skew_join, stack
 from tablekeep.plans import RUN_TIME
 from tablekeep.plans.social import loaders, schema
-from tablekeep.plans.social.raw import known_ids
+from tablekeep.plans.social.raw import first_bearers, known_ids
 from tablekeep.session import run_together
 from tablekeep.sources.tables import Tables
 from tablekeep.specs import TableSpec
@@ -120,8 +120,9 @@ def seed_reactions(
     raw = Tables(spark, input_dir)
     targets = {schema.POST_REACTION: known_ids(raw, "post"), schema.COMMENT_REACTION: known_ids(raw, "post_comment")}
     with _loading(spark, output_dir, run_time, schema.REACTION_TYPE, *targets) as db:
+        accounts = first_bearers(raw)
         loads = [
-            partial(loaders.add_reactions, db, spec, raw["user_action"], rows, raw["user_account"])
+            partial(loaders.add_reactions, db, spec, raw["user_action"], rows, accounts)
             for spec, rows in targets.items()
         ]
         run_together(spark, [partial(loaders.add_reaction_types, db), *loads])
@@ -137,7 +138,7 @@ def seed_follows(
     """Load one follow per ordered pair of accounts, found by their usernames; return the table."""
     raw = Tables(spark, input_dir)
     with _loading(spark, output_dir, run_time, schema.FOLLOW) as db:
-        loaders.add_follows(db, raw["user_action"], raw["user_account"])
+        loaders.add_follows(db, raw["user_action"], first_bearers(raw))
     return db["follow"]
 
 
@@ -147,5 +148,5 @@ def seed_shares(
     """Load one share per post and user, with generated ids; return the table."""
     raw = Tables(spark, input_dir)
     with _loading(spark, output_dir, run_time, schema.SHARE) as db:
-        loaders.add_shares(db, raw["user_action"], known_ids(raw, "post"), raw["user_account"])
+        loaders.add_shares(db, raw["user_action"], known_ids(raw, "post"), first_bearers(raw))
     return db["share"]

@@ -12,6 +12,7 @@ from tablekeep.operators.integrity import breaks
 from tablekeep.plans import RUN_TIME
 from tablekeep.plans.social import schema
 from tablekeep.plans.social.raw import RAW_COMMENTS, RAW_TABLES, is_kind
+from tablekeep.sources.scratch import materialize
 from tablekeep.sources.tables import Tables
 from tablekeep.specs import Field, TableSpec
 from tablekeep.threads import keep_labels
@@ -39,7 +40,7 @@ def list_unregistered_names(
     """Add the acting usernames that no account bears in any case to a list, unless listed; return the new ones."""
     db = Warehouse(spark, output_dir, input_dir, run_time)
     acting = db["user_action"].select("username").dropna().distinct()
-    unknown = absent_rows(acting, db["user_account"], ["username"], ignore_case=True)
+    unknown = materialize(absent_rows(acting, db["user_account"], ["username"], ignore_case=True))
     with db.transaction():
         db.create(UNREGISTERED_NAME)
         return db.append(UNREGISTERED_NAME.name, absent_rows(unknown, db[UNREGISTERED_NAME.name], ["username"])).rows
