@@ -333,10 +333,13 @@ class Warehouse(Tables):
 
         def take_in(name: str) -> None:
             marks, copied = self.source.file_marks(name), set(copies[name])
-            if not (late := [path for mark, path in marks.items() if mark not in copied]):
-                return
-            if copied - marks.keys():
+            late, gone = [path for mark, path in marks.items() if mark not in copied], copied - marks.keys()
+            if late and gone:
                 raise IntegrityError(f"files of {name} in {self.source.folder} were replaced after they were copied")
+            if gone:
+                log.warning("%d copied files of %s have left %s; their rows stay", len(gone), name, self.source.folder)
+            if not late:
+                return
             written = self.append(name, self.source.read(name, late))
             # Like the rows of the first copy, these may point nowhere.
             self._untested.appends.remove(self.write_of(written.folder))
