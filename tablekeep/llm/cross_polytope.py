@@ -17,8 +17,8 @@ from tablekeep.llm.vectors import unit_rows
 # One hash chooses among 64 axes and two signs. Shorter vectors are padded with zeros.
 BITS_PER_HASH = 7
 AXES = 2 ** (BITS_PER_HASH - 1)
-# Three rounds of random signs and a Hadamard transform act like a random rotation.
-ROTATION_ROUNDS = 3
+# Random signs and a Hadamard transform, three times over, act like a random rotation.
+ROTATION_STEPS = 3
 CALIBRATION_PAIRS = 4_096
 
 
@@ -57,7 +57,7 @@ def rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
     width = max(AXES, 1 << (vectors.shape[1] - 1).bit_length())
     columns = np.zeros((width, len(vectors)), np.float32)
     columns[: vectors.shape[1]] = vectors.T
-    for signs in np.random.default_rng(seed).choice(np.float32([-1, 1]), (ROTATION_ROUNDS, width, 1)):
+    for signs in np.random.default_rng(seed).choice(np.float32([-1, 1]), (ROTATION_STEPS, width, 1)):
         columns *= signs * width**-0.5
         for level in range(width.bit_length() - 1):
             upper, lower = columns.reshape(2**level, 2, -1).swapaxes(0, 1)
