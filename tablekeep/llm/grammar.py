@@ -38,9 +38,10 @@ class Grammar:
         working, places, lengths = sequence.copy(), np.arange(len(ids), dtype=np.int32), np.ones(terminals, np.uint32)
         is_open = places < len(ids) - 1
         while is_open.any():
-            new_rules, firsts, numbers, is_open = _choose_replacements(working, is_open, len(lengths))
-            sequence[places[firsts]] = working[firsts] = len(lengths) + numbers
-            stays[places[firsts + 1]] = False
+            new_rules, firsts, new_symbols, is_open = _choose_replacements(working, is_open, len(lengths))
+            working[firsts] = new_symbols
+            sequence.put(places.take(firsts), new_symbols)
+            stays.put(places[1:].take(firsts), False)
             rules.append(new_rules)
             lengths = np.append(lengths, lengths[new_rules].sum(axis=1, dtype=np.uint32))
             working, places, is_open = _still_open(working, places, is_open, firsts)
@@ -103,30 +104,29 @@ class Grammar:
 
 
 def _choose_replacements(working: np.ndarray, is_open: np.ndarray, symbols: int) -> tuple[np.ndarray, ...]:
-    """One pass's rules, the places at which they apply with each one's rule, and the borders that stay open."""
+    """One pass's rules, the places at which they apply with their new symbols, and the borders that stay open."""
     pairs, counts, at = _frequent_pairs(working, np.flatnonzero(is_open), symbols)
+    # Frequent pairs are numbered from 1, and 0 stands for all others.
+    kinds = np.zeros(len(working), np.int32)
+    kinds[at] = np.arange(1, len(pairs) + 1, dtype=np.int32).repeat(counts)
     # In a run of one symbol, only every other pair can be replaced.
-    twin = is_open[:-1] & (working[:-1] == working[1:])
-    in_run = np.flatnonzero(twin[:-1] & twin[1:]) + 1
+    in_run = np.flatnonzero((kinds[1:] == kinds[:-1]) & (kinds[1:] > 0)) + 1
     runs = np.diff(ragged.run_offsets(ragged.run_starts(in_run - np.arange(len(in_run)))))
-    overlapped = np.zeros(len(working), bool)
-    overlapped[in_run] = ragged.ranges(np.zeros_like(runs), runs) % 2 == 0
-    bounds = ragged.offsets_of(counts)
-    uses = counts - np.diff(np.searchsorted(np.flatnonzero(overlapped[at]), bounds))
+    overlapped = in_run[ragged.ranges(np.zeros_like(runs), runs) % 2 == 0]
+    uses = np.append(0, counts) - np.bincount(kinds[overlapped], minlength=len(pairs) + 1)
     # Of two pairs that share a symbol the more frequent wins.
-    standing, ranks = np.empty(len(uses), np.int32), np.zeros(len(working), np.int32)
-    standing[np.argsort(uses << 32 | np.arange(len(uses), dtype=np.uint32) * SHUFFLE)] = np.arange(1, len(uses) + 1)
-    ranks[at] = (standing * (uses >= LEAST_USES)).repeat(counts)
+    standing = np.empty(len(uses), np.int32)
+    standing[np.argsort(uses << 32 | np.arange(len(uses), dtype=np.uint32) * SHUFFLE)] = np.arange(len(uses))
+    ranks = (standing * (uses >= LEAST_USES)).take(kinds)
     is_open, ranks[overlapped] = ranks > 0, 0
-    wins = ranks > 0
-    wins[1:] &= ranks[1:] > ranks[:-1]
-    wins[:-1] &= ranks[:-1] > ranks[1:]
+    wins = ranks[:-1] > ranks[1:]
+    wins[1:] &= ranks[1:-1] > ranks[:-2]
     # A pair that mostly loses waits until its rivals are gone. The most frequent one loses nowhere.
-    winners = np.flatnonzero(wins[at])
-    won = np.diff(np.searchsorted(winners, bounds))
-    pays = won >= np.maximum(uses // 2, LEAST_USES)
-    rules = np.stack(np.divmod(pairs[pays], symbols), axis=1).astype(np.uint32)
-    return rules, at[winners[pays.repeat(won)]], np.arange(len(rules)).repeat(won[pays]), is_open
+    winners = np.flatnonzero(wins)
+    won = kinds.take(winners).astype(np.int64)
+    pays = np.bincount(won, minlength=len(uses)) >= np.maximum(uses // 2, LEAST_USES)
+    rules, paying = np.stack(np.divmod(pairs[pays[1:]], symbols), axis=1).astype(np.uint32), np.flatnonzero(pays[won])
+    return rules, winners[paying], (pays.cumsum(dtype=np.uint32) + (symbols - 1))[won[paying]], is_open
 
 
 def _frequent_pairs(working: np.ndarray, borders: np.ndarray, symbols: int) -> tuple[np.ndarray, ...]:
