@@ -82,7 +82,7 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     ddl = f"{kept} string, n_words bigint, n_removed bigint, removed_spans array<struct<start: int, stop: int>>"
     untouched, suspects = sift(docs, per_document)
     marked = attach(suspects, per_document).union(untouched.withColumn(spans, F.lit(None)))
-    cut = with_computed(marked, _cut_spans, ddl, whole_text(), F.col(spans))
+    cut = with_computed(marked, _cut_spans, ddl, whole_text(), F.col(spans), once=True)
     return cut.withColumn("text", F.coalesce(kept, "text")).drop(spans, kept)
 
 

@@ -34,10 +34,13 @@ def private_name() -> str:
     return f"_{uuid4().hex}"
 
 
-def with_computed(rows: DataFrame, compute: Callable[..., Columns], ddl: str, *inputs: Column) -> DataFrame:
+def with_computed(
+    rows: DataFrame, compute: Callable[..., Columns], ddl: str, *inputs: Column, once: bool = False
+) -> DataFrame:
     """Add the columns in `ddl`, which `compute` derives from Arrow arrays of `inputs`.
 
-    Only the inputs travel to Python; all other columns wait in the JVM.
+    Only the inputs travel to Python; all other columns wait in the JVM. A later filter on a result makes Spark
+    compute it twice, in two workers per task. `once` forbids that, and so keeps all filters from moving below.
     """
     _prepare(rows.sparkSession)
     struct, result = StructType.fromDDL(ddl), private_name()
@@ -46,7 +49,8 @@ def with_computed(rows: DataFrame, compute: Callable[..., Columns], ddl: str, *i
     def computed(*columns: pa.Array) -> pa.Array:
         return _record_batch(compute(*columns), schema).to_struct_array()
 
-    packed = rows.withColumn(result, F.arrow_udf(computed, struct)(*inputs))
+    function = F.arrow_udf(computed, struct)
+    packed = rows.withColumn(result, (function.asNondeterministic() if once else function)(*inputs))
     return packed.withColumns({name: F.col(result)[name] for name in struct.names}).drop(result)
 
 

@@ -74,3 +74,8 @@ def test_the_language_stage_needs_no_lang_column_and_drops_unlabelled_noise(spar
 def test_the_last_stage_replaces_columns_named_like_its_results(spark, sample):
     results = ["token_ids", "n_tokens", "decoded_text"]
     assert_other_columns_survive(spark, lambda docs: STAGES["bpe_encode_decode"](spark, docs, sample), results)
+
+
+def test_passages_are_cut_in_one_worker_per_task(spark, sample):
+    cut = STAGES["substring_dedup"](spark, read_table(spark, sample, "documents"), sample)
+    assert cut._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
