@@ -6,7 +6,7 @@ the labels cover, so rows are caught up with however they got in. Labels only ev
 a label may span two threads, which costs some walking and never changes a result.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablekeep.operators.changes import update_matching
 from tablekeep.operators.graphs import connected_components
 from tablekeep.operators.joins import narrowed, skew_join
+from tablekeep.session import run_together
 from tablekeep.sources.scratch import materialize, scratch_scope, snapshot
 from tablekeep.specs import Field, TableSpec
 from tablekeep.warehouse import Warehouse
@@ -30,20 +31,25 @@ def keep_labels(db: Warehouse, spec: TableSpec) -> DataFrame:
 
     Only the parts of the table that are new since the last time are read.
     """
-    [link], labels = spec.own_links, label_table(spec.name)
-    fresh = _unlabelled_paths(db, spec.name)
-    with scratch_scope(), db.transaction(verify=False):
+    labels, fresh = label_table(spec.name), _unlabelled_paths(db, spec.name)
+    with db.transaction(verify=False):
         if labels not in db:
-            id_type = dict(db[spec.name].dtypes)[link.parent_column]
+            id_type = dict(db[spec.name].dtypes)[spec.own_links[0].parent_column]
             db.create(TableSpec(labels, (Field("node", id_type), Field("thread", id_type)), clustering=("thread",)))
         if fresh:
-            links = snapshot(db.read(spec.name, fresh)[link.parent_column, link.column].toDF("src", "dst").dropna())
-            if links.count:
-                _add_links(db, labels, links.rows)
+            _label(db, spec, db.read(spec.name, fresh))
             _mark_labelled(db, spec.name)
     return db[labels]
 
 
+def load_with_labels(db: Warehouse, spec: TableSpec, offered: DataFrame, load: Callable[[], object]) -> None:
+    """Run a `load` that stores some of the `offered` rows, and label all of these side by side with it."""
+    with db.transaction():
+        keep_labels(db, spec)
+        run_together(db.spark, [load, partial(_label, db, spec, offered)])
+        _mark_labelled(db, spec.name)
+
+
 def current_labels(db: Warehouse, specs: Iterable[TableSpec]) -> dict[str, DataFrame]:
     """The labels of those tables that have any, brought up to date."""
     return {spec.name: keep_labels(db, spec) for spec in specs if spec.own_links and label_table(spec.name) in db}
@@ -58,6 +64,14 @@ def adding_no_links(db: Warehouse, names: Iterable[str]) -> Iterator[None]:
         _mark_labelled(db, name)
 
 
+def _label(db: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
+    [link] = spec.own_links
+    with scratch_scope():
+        links = snapshot(rows.select(link.parent_column, link.column).toDF("src", "dst").dropna())
+        if links.count:
+            _add_links(db, label_table(spec.name), links.rows)
+
+
 def _add_links(db: Warehouse, labels: str, links: DataFrame) -> None:
     """Each stored thread stands in for all its nodes, so the graph that is searched is no larger than the new links."""
     if not db.paths(labels):
