@@ -37,8 +37,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/tablekeep/{purpose}/{uuid4().hex}"
+    """An unused path inside the shared folder, under the id of the application that it belongs to."""
+    return f"{shared_folder(spark)}/tablekeep/{spark.sparkContext.applicationId}/{purpose}/{uuid4().hex}"
 
 
 def snapshot(rows: DataFrame, supersedes: Written | None = None, **figures: Column) -> Written:
