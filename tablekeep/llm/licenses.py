@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tablekeep.llm.documents import KEY, attach, key_columns, positions, sift, whole_text, words
 from tablekeep.llm.license_notices import Notice, built_in_notices
+from tablekeep.operators.bloom import BloomFilter
 from tablekeep.operators.joins import skew_join
 from tablekeep.sources.parquet import Written
 from tablekeep.sources.scratch import materialize, snapshot
@@ -110,10 +111,11 @@ def scan_licenses(
     bands = {banding: banding.bands(min_containment, recall) for banding in (NARROW, WIDE)}
     known = _prepared(templates if isinstance(templates, DataFrame) else template_table(docs.sparkSession, templates))
     indexed = _band_keys(_windows(known.rows, F.lit(1)), bands)
-    index, texts = materialize(indexed.select("band_key", "template", "reach").distinct()), docs["doc_id", "text"]
+    index, texts = snapshot(indexed.select("band_key", "template", "reach").distinct()), docs["doc_id", "text"]
     probes = _band_keys(_promising_windows(texts, known, min_containment), bands).select(*KEY, "at", "band_key")
     stretch, place = F.expr("at DIV (reach DIV 2 + 1)"), F.struct("template", "reach", F.min("at").alias("word"))
-    collisions = skew_join(probes, index, ["band_key"])
+    likely = BloomFilter.of(index.rows, ["band_key"], index.count).passing(probes, ["band_key"])
+    collisions = skew_join(likely, index.rows, ["band_key"])
     places = collisions.groupBy(*KEY, "template", "reach", stretch).agg(place.alias("place"))
     retrieved = materialize(places.groupBy(*KEY).agg(F.collect_list("place").alias("places")))
     verified = _verified(attach(sift(texts, retrieved)[1], retrieved, "inner"), known.rows)
