@@ -1,23 +1,25 @@
-"""Settling tangled clashes on unique keys a block of rows at a time, without any Python.
+"""Settling tangled clashes on unique keys a block of rows at a time.
 
 Rows that clashes connect form a component, which is cut into blocks of consecutive rows. Inside a block, an ordered
 fold offers the rows one by one. All that it needs to know of earlier blocks is which of its key values are taken
 already. Along a chain those are few, so every block is folded for each possible case, and all blocks of all components
 side by side. A second fold, over one summary per block, then finds the case that holds for each.
 
-A pass settles a million rows of every narrow component. A dense one, whose blocks share many values, yields a block.
+The blocks of a wide component share too many values for that. They stream in order through one task, which keeps the
+taken values in a set; only this needs Python. Either way a pass settles a million rows of every component.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekeep.operators.graphs import connected_components
 from tablekeep.operators.integrity import has_null
-from tablekeep.operators.joins import skew_join
+from tablekeep.operators.joins import skew_join, stack
 from tablekeep.operators.sequences import ranked_lists
-from tablekeep.sources.scratch import materialize
+from tablekeep.sources.scratch import materialize, snapshot
 
 BLOCK_ROWS = 1_024
 BLOCKS_PER_PASS = 1_024
@@ -29,9 +31,15 @@ def accepted_in_blocks(
     rows: DataFrame, keys: Sequence[Sequence[str]], order: str, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """The `order` of the rows that get in, among the leading blocks of each component. `rows` has each order once."""
-    outcomes = materialize(_fold_each_case(_leading_blocks(materialize(_claims(rows, keys, order)), block_rows)))
+    blocks = snapshot(_leading_blocks(materialize(_claims(rows, keys, order)), block_rows), wide=F.count_if("wide"))
+    narrow, accepted = blocks.rows, []
+    if blocks.figures["wide"]:
+        wide = materialize(blocks.rows.where("wide").select("component").distinct())
+        accepted.append(_offer_in_turn(skew_join(blocks.rows, wide, ["component"], "left_semi")))
+        narrow = skew_join(blocks.rows, wide, ["component"], "left_anti")
+    outcomes = materialize(_fold_each_case(narrow.repartition("component", "block")))
     holding = outcomes.join(_cases_that_hold(outcomes), ["component", "block", "case_no"])
-    return holding.select(F.explode("accepted").alias(order))
+    return stack([holding.select(F.explode("accepted").alias("id")), *accepted]).toDF(order)
 
 
 def _claims(rows: DataFrame, keys: Sequence[Sequence[str]], order: str) -> DataFrame:
@@ -45,21 +53,39 @@ def _claims(rows: DataFrame, keys: Sequence[Sequence[str]], order: str) -> DataF
 
 
 def _leading_blocks(claims: DataFrame, block_rows: int) -> DataFrame:
-    """Each component's blocks up to its first wide cut: their `members`, and the values open to either side."""
+    """Each component's first blocks: their `members`, the values `inherited`, and whether a cut is `wide`."""
     edges = claims.selectExpr("id AS src", "explode(array_append(claims.first, id)) AS dst")
     labelled = materialize(claims.join(connected_components(edges).selectExpr("node AS id", "component"), "id"))
     placed = ranked_lists(labelled, "component", ["id"]).withColumn("block", F.expr(f"(place - 1) DIV {block_rows}"))
     values = "array_distinct(flatten(members.claims))"
-    blocks = materialize(
+    return (
         placed.where(F.col("block") < BLOCKS_PER_PASS)
         .groupBy("component", "block")
         .agg(F.sort_array(F.collect_list(F.struct("id", "claims"))).alias("members"), F.max("id").alias("last_id"))
         .withColumn("inherited", F.expr(f"filter({values}, value -> value.first < members[0].id)"))
         .withColumn("wide_end", F.expr(f"size(filter({values}, value -> value.last > last_id)) > {OPEN_VALUES}"))
+        .withColumn("wide", F.col("wide_end") | (F.size("inherited") > OPEN_VALUES))
     )
-    cut = F.when(F.size("inherited") > OPEN_VALUES, F.col("block")).when(F.col("wide_end"), F.col("block") + 1)
-    reach = blocks.groupBy("component").agg(F.coalesce(F.min(cut), F.lit(BLOCKS_PER_PASS)).alias("reach"))
-    return skew_join(blocks, reach, ["component"]).where("block < reach").repartition("component", "block")
+
+
+def _offer_in_turn(blocks: DataFrame) -> DataFrame:
+    """The `id` of the members that get in. A task holds the values that one component's leading blocks have taken."""
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, taken = None, set()
+        for batch in batches:
+            admitted = []
+            for component, row_id, values in zip(*batch.to_pydict().values(), strict=True):
+                if component != current:
+                    current, taken = component, set()
+                if taken.isdisjoint(values):
+                    taken.update(values)
+                    admitted.append(row_id)
+            yield pa.record_batch({"id": pa.array(admitted, pa.int64())})
+
+    members = blocks.select("component", F.inline("members"))
+    named = members.withColumn("claims", F.expr("transform(claims, value -> concat(value.key, ':', value.first))"))
+    return named.repartition("component").sortWithinPartitions("component", "id").mapInArrow(offer, "id bigint")
 
 
 def _fold_each_case(blocks: DataFrame) -> DataFrame:
@@ -72,9 +98,7 @@ def _fold_each_case(blocks: DataFrame) -> DataFrame:
     cases = blocks.withColumn("case_no", F.expr("explode(sequence(0, shiftleft(1, size(inherited)) - 1))"))
     given = F.filter("inherited", lambda _, at: F.getbit("case_no", at) == 1)
     return cases.withColumn("end", F.aggregate("members", _start(given), offer)).selectExpr(
-        *("component", "block", "case_no", "last_id", "inherited"),
-        "if(wide_end, array(), end.taken) AS handed_on",
-        "end.log AS accepted",
+        "component", "block", "case_no", "last_id", "inherited", "end.taken AS handed_on", "end.log AS accepted"
     )
 
 

@@ -5,7 +5,8 @@ hang on a chain of earlier ones. A row without an earlier rival gets in, and one
 gets in exactly if that one does not. So along a chain the parity of a row's depth decides, and pointer
 jumping finds that in steps that grow with the logarithm of its length. That is cheap and settles most
 rows, however hot a key is. Whenever a pass fails to halve the rest, because they have several rivals
-each, the next one folds them in blocks: see `clash_blocks`.
+each, the next one folds them in blocks: see `clash_blocks`. The two kinds of pass then take turns, as
+the first thins out a huge component everywhere and the second only from its start.
 """
 
 from collections.abc import Sequence
@@ -44,7 +45,7 @@ def accepted_in_order(
         accepted.append(outcome_of(settle))
         undecided = _clear_of(pending.rows.join(accepted[-1], order, "left_anti"), accepted[-1], keys)
         before, pending = pending.count, snapshot(undecided, supersedes=pending)
-        tangled = 2 * pending.count > before
+        tangled = not tangled and 2 * pending.count > before
     release(pending)
     return stack(accepted)
 

@@ -72,21 +72,35 @@ def test_interleaved_irregular_chains_are_settled_side_by_side_across_many_block
     assert passes.call_count == 2
 
 
-def test_a_pass_stops_at_a_wide_cut_or_its_last_block_and_carries_values_over_blocks(spark, monkeypatch):
+def test_a_pass_stops_at_the_last_block_of_wide_and_narrow_components_and_carries_values_over(spark, monkeypatch):
     monkeypatch.setattr(clash_blocks, "BLOCKS_PER_PASS", 3)
-    grid = [(n, n // 9, n % 9, None) for n in range(81)]
+    grid = [(n, n // 12, n % 12, None) for n in range(144)]
     chain = [(n, n // 3, (n + 2) // 3, 1 if n in (300, 375) else None) for n in range(300, 500)]
     rows = literal_rows(spark, [*grid, *chain, (999, None, None, None)], COLUMNS)
     accepted = clash_blocks.accepted_in_blocks(rows, [["a"], ["b"], ["c"]], "id", block_rows=30)
-    assert column(accepted, "id") == [*inserted_one_by_one(grid[:30] + chain[:90]), 999]
+    assert column(accepted, "id") == [*inserted_one_by_one(grid[:90] + chain[:90]), 999]
+    assert inserted_one_by_one(grid[:30]) != inserted_one_by_one(grid[:90]) != inserted_one_by_one(grid)
     assert 375 in set(inserted_one_by_one([row[:3] for row in chain])) - set(inserted_one_by_one(chain))
 
 
-def test_a_dense_grid_takes_a_pass_per_block_and_not_per_accepted_row(spark, passes):
+def test_a_dense_grid_takes_two_passes(spark, passes):
     rows = [(n, n // 40, n % 40, None) for n in range(1_600)]
     accepted = accepted_in_order(literal_rows(spark, rows, COLUMNS), [["a"], ["b"]], "id")
     assert column(accepted, "id") == inserted_one_by_one(rows)
-    assert passes.call_count <= 4
+    assert passes.call_count == 2
+
+
+def test_wide_bands_of_clashes_and_a_narrow_chain_are_settled_in_the_same_pass(spark, passes):
+    chance, bands = random.Random(7), 3
+
+    def nearby(number: int) -> int:
+        return (number // bands // 8 + chance.randrange(12)) * bands + number % bands
+
+    wide = [(-(2**40) + n, nearby(n), nearby(n), chance.choice([None, nearby(n)])) for n in range(30_000)]
+    rows = wide + [(n, -1 - n // 3, -1 - (n + 2) // 3, None) for n in range(20_000)]
+    accepted = accepted_in_order(literal_rows(spark, rows, COLUMNS), [["a"], ["b"], ["c"]], "id")
+    assert column(accepted, "id") == inserted_one_by_one(rows)
+    assert passes.call_count == 2
 
 
 def test_stored_rows_block_first_and_a_composite_key_clashes_only_as_a_whole(spark):
