@@ -1,14 +1,15 @@
 """Mining hard negatives for contrastive training: rows of another label that score a little below a positive.
 
-The search is exact. Anchors and rows are dealt into blocks, and a task holds one block of anchors while a block of
-rows streams past. Scores come from float32 products of residues. For each window of scores, an anchor keeps only
-its best rows so far, so neither a large label nor many ties make a task hold or return more.
+The search is exact. Anchors and rows are dealt into blocks, and a task holds one block of rows while the anchors
+stream past in loads. Scores come from float32 products of residues. For each window of scores, an anchor keeps only
+its best rows so far, so neither a large label nor many ties make a task hold or return more. As only the rows must fit
+in memory, they are shuffled more than once only if there are more cores than blocks of them.
 
 A first search finds the positives, and a second the negatives in the windows that their scores open.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tablekeep.functions.values import is_true, or_zero
 from tablekeep.llm import ragged
 from tablekeep.llm.residues import ResidueMatrix, largest_norm
-from tablekeep.llm.tasks import Columns, map_groups
+from tablekeep.llm.tasks import Columns, bounded_loads, map_groups
 from tablekeep.llm.vectors import is_finite, matrix
 from tablekeep.operators.joins import stack
 from tablekeep.operators.ranking import top_k_per_key
@@ -31,8 +32,8 @@ POSITIVES = 5
 NEGATIVES = 10
 PERCENT_RANGE = (30, 90)
 SCALE = 256
-# The numbers that a block of anchors takes in memory, and the components in a block of rows that streams past it.
-ANCHOR_BLOCK_VALUES = 1 << 23
+# The numbers that a load of anchors takes in memory, and the components in the block of rows that it streams past.
+ANCHOR_LOAD_VALUES = 1 << 22
 ROW_BLOCK_VALUES = 1 << 25
 # One product is that of so many anchors and rows, which keeps its scores in the processor's cache.
 STEP_ANCHORS = 64
@@ -50,7 +51,7 @@ def mine_hard_negatives(
     negatives: int = NEGATIVES,
     percent_range: tuple[int, int] = PERCENT_RANGE,
     scale: int = SCALE,
-    block_values: tuple[int, int] = (ANCHOR_BLOCK_VALUES, ROW_BLOCK_VALUES),
+    block_values: tuple[int, int] = (ANCHOR_LOAD_VALUES, ROW_BLOCK_VALUES),
 ) -> DataFrame:
     """Training triples from rows of `vec_id`, `embedding` and `label`, for the rows that meet `is_anchor`.
 
@@ -66,35 +67,45 @@ def mine_hard_negatives(
     """
     if min(positives, negatives, *block_values) < 1:
         raise ValueError("positives, negatives and the block sizes must be at least 1")
-    values = F.size("vector") + 1
+    values, results_per_anchor = F.size("vector") + 1, 2 * positives * (negatives + 2)
     stored = snapshot(
         _taking_part(embeddings, is_anchor),
-        held=or_zero(F.sum(F.when(F.col("is_anchor"), values + 2 * positives * (negatives + 2)))),
-        streamed=or_zero(F.sum(values)),
+        anchor_values=or_zero(F.sum(F.when(F.col("is_anchor"), values + results_per_anchor))),
+        row_values=or_zero(F.sum(values)),
     )
-    anchor_blocks = stored.figures["held"] // block_values[0] + 1
-    cores = embeddings.sparkSession.sparkContext.defaultParallelism
-    row_blocks = max(math.ceil(stored.figures["streamed"] / block_values[1]), math.ceil(2 * cores / anchor_blocks))
+    tasks = 2 * embeddings.sparkSession.sparkContext.defaultParallelism
+    anchor_blocks, row_blocks = tiling(**stored.figures, tasks=tasks, row_block_values=block_values[1])
     anchors = stored.rows.where("is_anchor")
 
-    def search(wanting: DataFrame, plan: _Search) -> DataFrame:
-        held = _dealt(wanting, "anchor_block", anchor_blocks, "row_block", row_blocks)
-        streamed = _dealt(stored.rows, "row_block", row_blocks, "anchor_block", anchor_blocks)
-        tiles = stack([held, streamed]).withColumns({"length": F.size("vector"), "streams": F.isnull("windows")})
+    def search(wanting: DataFrame, wanted: int, same_label: bool) -> DataFrame:
+        plan = _Search(wanted, scale, same_label, block_values[0], results_per_anchor)
+        held = _dealt(stored.rows, "row_block", row_blocks, "anchor_block", anchor_blocks)
+        streamed = _dealt(wanting, "anchor_block", anchor_blocks, "row_block", row_blocks)
+        tiles = stack([held, streamed]).withColumns({"length": F.size("vector"), "streams": F.isnotnull("windows")})
         found = map_groups(tiles, ["anchor_block", "row_block", "length"], ["streams", "label"], plan, FOUND_DDL)
-        return top_k_per_key(found, ["anchor_id", "positive_id"], [F.desc("score"), "id"], plan.wanted)
+        return top_k_per_key(found, ["anchor_id", "positive_id"], [F.desc("score"), "id"], wanted)
 
     any_score = F.struct(*map(F.lit, (0, 0, NO_SCORE + 1, TOP_SCORE))).cast(WINDOW_TYPE)
-    closest = search(anchors.withColumn("windows", F.array(any_score)), _Search(positives, scale, same_label=True))
+    closest = search(anchors.withColumn("windows", F.array(any_score)), positives, same_label=True)
     low, high = (F.col("score").cast("decimal(19,0)") * percent / 100 for percent in percent_range)
     below = F.struct("id", "score", F.ceil(low), F.floor(high)).cast(WINDOW_TYPE)
     windows = closest.groupBy("anchor_id").agg(F.collect_list(below)).toDF("id", "windows")
-    hardest = search(materialize(anchors.join(windows, "id")), _Search(negatives, scale, same_label=False))
+    hardest = search(materialize(anchors.join(windows, "id")), negatives, same_label=False)
     return hardest.selectExpr(
         "anchor_id", "positive_id", "rank_no AS rank", "id AS negative_id", "positive_score", "score AS negative_score"
     )
 
 
+def tiling(anchor_values: int, row_values: int, tasks: int, row_block_values: int) -> tuple[int, int]:
+    """The numbers of anchor blocks and row blocks that give `tasks` tiles or more, each with a bounded block of rows.
+
+    Each side is shuffled once per block of the other, and the sum is least where both kinds of block are equally large.
+    """
+    balanced = min(tasks, math.ceil(math.sqrt(tasks * row_values / max(anchor_values, 1))))
+    row_blocks = max(balanced, math.ceil(row_values / row_block_values), 1)
+    return math.ceil(tasks / row_blocks), row_blocks
+
+
 def _taking_part(embeddings: DataFrame, is_anchor: Column) -> DataFrame:
     """Each `id` once, with its `label`, `vector` and whether it `is_anchor`."""
     parts = {"label": F.col("label").cast("string"), "vector": F.col("embedding"), "is_anchor": is_true(is_anchor)}
@@ -116,15 +127,20 @@ class _Search:
     wanted: int
     scale: int
     same_label: bool
+    load_values: int
+    results_per_anchor: int
 
-    def __call__(self, _: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        anchors, batches = _leading_anchors(batches)
-        if not len(anchors):
-            return
+    def __call__(self, tile: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        held, streaming = _leading_rows(batches)
+        per_load = max(self.load_values // (tile[-1] + self.results_per_anchor), 1)
+        for load in bounded_loads(_pieces(streaming, min(per_load, STEP_ANCHORS)), len, per_load):
+            yield from self._best_of(held, pa.concat_batches(load))
+
+    def _best_of(self, held: list[pa.RecordBatch], anchors: pa.RecordBatch) -> Iterator[Columns]:
         ids, vectors = anchors["id"].to_numpy(), self._whole(anchors)
         names, labels = ragged.distinct(anchors["label"])
         reach, best = largest_norm(vectors), _BestInWindows(anchors["windows"], self.wanted)
-        for rows in (batch[at : at + STEP_ROWS] for batch in batches for at in range(0, len(batch), STEP_ROWS)):
+        for rows in _pieces(held, STEP_ROWS):
             residues, row_ids = ResidueMatrix(self._whole(rows), reach), rows["id"].to_numpy()
             row_labels = pc.index_in(rows["label"], names).fill_null(-1).to_numpy()
             for some in (slice(first, first + STEP_ANCHORS) for first in range(0, len(ids), STEP_ANCHORS)):
@@ -139,14 +155,18 @@ class _Search:
         return np.floor(self.scale * matrix(rows["vector"]))
 
 
-def _leading_anchors(batches: Iterator[pa.RecordBatch]) -> tuple[pa.RecordBatch, Iterator[pa.RecordBatch]]:
-    """The anchors with which a tile begins, and the batches of its rows."""
+def _pieces(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    return (batch[at : at + size] for batch in batches for at in range(0, len(batch), size))
+
+
+def _leading_rows(batches: Iterator[pa.RecordBatch]) -> tuple[list[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+    """The rows with which a tile begins, and the batches of its anchors."""
     held = []
     for batch in batches:
         held.append(batch[: batch["streams"].false_count])
         if len(held[-1]) < len(batch):
-            return pa.concat_batches(held), chain([batch[len(held[-1]) :]], batches)
-    return pa.concat_batches(held), batches
+            return held, chain([batch[len(held[-1]) :]], batches)
+    return held, batches
 
 
 class _BestInWindows:

@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablekeep.llm.hard_negatives import mine_hard_negatives
+from tablekeep.llm.hard_negatives import mine_hard_negatives, tiling
 from tablekeep.llm.residues import ResidueMatrix, largest_norm
-from tests.helpers import settings
+from tests.helpers import rows_moved, settings
 from tests.llm.corpus import bag
 from tests.llm.embeddings import broken_rows, clustered, embeddings, with_clashing_columns
 from tests.test_equivalent_sql import assert_scalable
@@ -61,6 +61,31 @@ def test_the_best_rows_survive_a_long_stream_in_which_a_third_are_ties(spark):
     assert bag(found) == bag(triples(rows, 10_000))
 
 
+def test_the_shuffle_does_not_grow_when_the_anchors_take_many_loads(spark):
+    rows, shuffled = clustered(seed=5, count=3_000, centres=9, spread=0.8, length=8, labels=3), []
+    table, expected = embeddings(spark, rows), bag(triples(rows, 100))
+    for load_values in (1 << 22, 300):
+        with rows_moved(spark) as moved:
+            found = mine_hard_negatives(table, F.col("vec_id") % 100 == 0, block_values=(load_values, 1 << 25))
+            assert bag(found) == expected
+        shuffled.append(moved["shuffled"])
+    assert shuffled[0] == shuffled[1] > 0
+
+
+@pytest.mark.parametrize("tasks", [1, 12, 8_000])
+@pytest.mark.parametrize("row_values", [10**5, 10**10, 10**13])
+def test_a_tiling_bounds_its_blocks_feeds_all_tasks_and_shuffles_about_the_least(row_values, tasks):
+    anchor_values, bound = row_values // 35, 1 << 25
+
+    def shuffled(anchor_blocks: int, row_blocks: int) -> int:
+        return anchor_blocks * row_values + row_blocks * anchor_values
+
+    anchor_blocks, row_blocks = tiling(anchor_values, row_values, tasks, bound)
+    assert anchor_blocks * row_blocks >= tasks and row_values <= row_blocks * bound
+    grids = [(count, max(math.ceil(tasks / count), math.ceil(row_values / bound))) for count in range(1, tasks + 1)]
+    assert shuffled(anchor_blocks, row_blocks) <= 1.1 * min(shuffled(*grid) for grid in grids)
+
+
 def test_both_ends_of_the_window_count_and_a_negative_positive_opens_none(spark):
     scores = [(1, 0), (100, 0), (0, 0), (-100, 0), (91, 1), (90, 1), (30, 2), (29, 1), (0, 1), (-50, 1), (90, 2)]
     rows = [(vec_id, [score / 256], label) for vec_id, (score, label) in enumerate(scores)]
