@@ -35,10 +35,14 @@ class Deletion:
 
 @dataclass(frozen=True)
 class Update:
-    """A whole table after an update, `marked` in the column `CHANGED`, and the `columns` that it set."""
+    """A whole table after an update, `marked` in the column `CHANGED`, and the `columns` that it set.
+
+    `met` has the rows that it touches as they were, found without shuffling the others.
+    """
 
     marked: DataFrame
     columns: Collection[str]
+    met: DataFrame
 
     @property
     def table(self) -> DataFrame:
@@ -122,13 +126,14 @@ def conform(rows: DataFrame, spec: TableSpec, run_time: datetime, keep: Sequence
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> Update:
     """Set columns where `condition` is true. The condition and all values see the row as it was."""
     chosen = {column: F.when(F.col(CHANGED), value).otherwise(F.col(column)) for column, value in values.items()}
-    return Update(rows.withColumn(CHANGED, condition).withColumns(chosen), list(values))
+    return Update(rows.withColumn(CHANGED, condition).withColumns(chosen), list(values), rows.where(condition))
 
 
 def update_matching(rows: DataFrame, news: DataFrame, key: Sequence[str], values: Mapping[str, Column]) -> Update:
     """Set columns of the rows whose key is in `news`, which holds a key once and whose columns `values` may use."""
     joined = optional_join(rows, news.withColumn("_matched", F.lit(True)), key)
-    return Update(update_where(joined, F.col("_matched"), values).marked.select(*rows.columns, CHANGED), list(values))
+    marked = update_where(joined, F.col("_matched"), values).marked.select(*rows.columns, CHANGED)
+    return Update(marked, list(values), narrowed(rows, news, key))
 
 
 def delete_where(rows: DataFrame, condition: Column) -> Deletion:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablekeep.functions.values import is_true
 from tablekeep.operators.bloom import possibly_matching
-from tablekeep.session import fits_broadcast
+from tablekeep.session import estimated_bytes, fits_broadcast
 
 # A batch's ids are summed up in cells on a logarithmic scale, about 22,000 for all 64-bit numbers,
 # and those in a few ranges.
@@ -83,6 +83,18 @@ def keys_at_stake(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     return held if fits_broadcast(held) else possibly_matching(held, batch, keys).distinct()
 
 
+def rows_at_stake(table: DataFrame, key: str, batch: DataFrame, *pointers: str) -> DataFrame:
+    """All rows of a table whose `key` a batch names in any of the columns `pointers`, or else in its own `key`.
+
+    Other rows may come with them, so a lookup in these is as exact as one in the whole table. They pass a Bloom
+    filter of the batch, unless Spark can broadcast the table or the batch is so large that it would let most pass.
+    """
+    if fits_broadcast(table):
+        return table
+    wanted = batch.select(F.explode(F.array(*(pointers or [key]))).alias(key))
+    return table if estimated_bytes(wanted) >= estimated_bytes(table) else possibly_matching(table, wanted, [key])
+
+
 def not_stored(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch that are `not_matching` a table, which may be far larger."""
     return skew_join(batch, keys_at_stake(table, batch, keys), keys, "left_anti")

@@ -15,7 +15,7 @@ from tablekeep.loading import passed, refuse, refuse_taken, refuse_unknown, scre
 from tablekeep.operators.bloom import possibly_matching
 from tablekeep.operators.changes import fill_defaults, first_absent_rows, update_matching, with_new_ids
 from tablekeep.operators.hierarchy import Ending, walk_up
-from tablekeep.operators.joins import keys_at_stake, optional_join, skew_join
+from tablekeep.operators.joins import keys_at_stake, optional_join, rows_at_stake, skew_join
 from tablekeep.plans.social import schema
 from tablekeep.plans.social.raw import hashtag_entries, is_kind, media_entries
 from tablekeep.session import run_together
@@ -70,7 +70,8 @@ def add_posts(db: Warehouse, posts: DataFrame, accounts: DataFrame) -> DataFrame
     rivals = possibly_matching(db["post"], posts, schema.POST.natural_key)
     verdicts = refuse_taken(verdicts, _with_digest(rivals), key, "post_id", "duplicate")
     verdicts = materialize(verdicts.select("post_id", "created_at", "reason", "town").distinct())
-    verdicts = optional_join(verdicts, _with_town(db["location"]).select("town", "location_id"), ["town"]).drop("town")
+    towns = rows_at_stake(_with_town(db["location"]).select("town", "location_id"), "town", verdicts)
+    verdicts = optional_join(verdicts, towns, ["town"]).drop("town")
     _store_by_verdict(db, schema.POST, posts, verdicts.drop("created_at"))
     return verdicts
 
@@ -85,9 +86,10 @@ def add_hashtags(db: Warehouse, posts: DataFrame) -> None:
     """Load each valid hashtag once, and link every post to its hashtags."""
     entries = screen(hashtag_entries(posts), schema.HASHTAG)
     _store_firsts(db, schema.HASHTAG, entries, key=["tag_text"], origin=["post_id", "position"])
-    tags = db["hashtag"].select("tag_text", "hashtag_id")
+    tags = rows_at_stake(db["hashtag"].select("tag_text", "hashtag_id"), "tag_text", entries)
     links = skew_join(passed(entries), tags, ["tag_text"]).select("post_id", "hashtag_id").distinct()
-    db.append("post_hashtag", links.join(db["post_hashtag"], links.columns, "left_anti"))
+    linked = rows_at_stake(db["post_hashtag"].select(*links.columns), "post_id", posts)
+    db.append("post_hashtag", links.join(linked, links.columns, "left_anti"))
 
 
 def add_comments(db: Warehouse, comments: DataFrame, posts: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -104,7 +106,7 @@ def add_comments(db: Warehouse, comments: DataFrame, posts: DataFrame, accounts:
     verdicts = materialize(verdicts.selectExpr("comment_id", "parent_comment_id AS parent", "reason").distinct())
     if db.paths("comment"):
         # A reply to a stored comment is as safe as a comment without a parent.
-        anchors = stored.select(F.col("comment_id").alias("parent"))
+        anchors = rows_at_stake(stored.select(F.col("comment_id").alias("parent")), "parent", verdicts)
         verdicts = materialize(update_matching(verdicts, anchors, ["parent"], {"parent": F.lit(None)}).table)
     walks = walk_up(verdicts, "comment_id", "parent", stop=F.isnotnull("reason"))
     lost = F.col("ending").isin(Ending.STOP, Ending.BROKEN)

@@ -361,7 +361,7 @@ class Warehouse(Tables):
         if not self.paths(name):
             return []
         outcome = change(self[name].withColumn("_file", F.col("_metadata.file_path")))
-        found = outcome.changed if isinstance(outcome, Update) else outcome.removed
+        found = outcome.met if isinstance(outcome, Update) else outcome.removed
         return [self._path_of(uri) for (uri,) in found.select("_file").distinct().collect()]
 
     def _path_of(self, uri: str) -> str:

@@ -1,17 +1,26 @@
 """What a small insert shuffles follows its own size, however large the tables are."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from tablekeep.loading import insert
 from tablekeep.operators import bloom
 from tablekeep.operators.bloom import BloomFilter, possibly_matching
-from tablekeep.operators.changes import absent_rows, first_absent_rows
+from tablekeep.operators.changes import absent_rows, first_absent_rows, update_matching
 from tablekeep.operators.conflicts import accepted_in_order
 from tablekeep.operators.integrity import IntegrityError
+from tablekeep.operators.joins import rows_at_stake
+from tablekeep.plans.social.build import top_up_social_database
+from tablekeep.plans.social.schema import COMMENT, SOCIAL_TABLES
+from tablekeep.sources.tables import Tables
 from tablekeep.specs import Field, ForeignKey, TableSpec
+from tablekeep.threads import keep_labels
 from tablekeep.warehouse import Warehouse
+from tests.comparison import sorted_tuples
 from tests.helpers import NO_BROADCASTS, column, rows_moved, settings
+from tests.inputs import account, action, comment, follow, post
 
 STORED = 200_000
 MEMBER = TableSpec(
@@ -90,3 +99,68 @@ def test_new_ids_are_tested_without_reading_the_old_rows_and_a_taken_one_is_stil
         assert 0 < moved["read"] < 1_000
         with pytest.raises(IntegrityError, match="key of member"):
             db.append_all({"member": spark.range(-5, 1).toDF("member_id")})
+
+
+def test_the_rows_at_stake_cover_every_pointer_and_a_large_batch_builds_no_filter(spark, filled, offered):
+    members = Warehouse(spark, filled)["member"].select("member_id")
+    with settings(spark, NO_BROADCASTS):
+        found = set(column(rows_at_stake(members, "member_id", offered, "line", "sponsor_id"), "member_id"))
+        assert rows_at_stake(members, "member_id", spark.range(STORED), "id") is members
+    assert found >= {*range(100), *range(0, 99_900, 999)}
+    assert len(found) < 220
+
+
+def test_an_update_that_meets_no_row_shuffles_no_stored_one(spark, db):
+    news = spark.range(-100, 0).toDF("member_id")
+    clear = partial(update_matching, news=news, key=["member_id"], values={"sponsor_id": F.lit(None)})
+    with settings(spark, NO_BROADCASTS), rows_moved(spark) as moved:
+        assert db.change("member", clear).isEmpty()
+    assert 0 < moved["shuffled"] < 500
+
+
+def test_a_small_delivery_shuffles_none_of_the_social_tables_whole(spark, make_input, output):
+    size, db = 30_000, Warehouse(spark, output)
+    contents = {
+        "user_account": "id user_id; 'user' || id username; id || '@mail.example' email; '-' password_hash; '-' status",
+        "location": "id location_id; 'Town ' || id city; 'Land' country",
+        "post": "id post_id; id user_id; 'post ' || id content; 'public' visibility",
+        "hashtag": "id hashtag_id; '#tag' || id tag_text",
+        "post_hashtag": "id post_id; id hashtag_id",
+        "comment": "id comment_id; id post_id; id user_id; 'old' content; if(id = 9, 8, NULL) parent_comment_id",
+        "follow": "id follower_user_id; 1 followed_user_id; 'accepted' status",
+    }
+    with db.transaction(verify=False):
+        for spec in SOCIAL_TABLES:
+            db.create(spec)
+        db.append_all({name: spark.range(size).selectExpr(*columns.split(";")) for name, columns in contents.items()})
+        keep_labels(db, COMMENT)
+    town = {"city": "Town 7", "country": "Land"}
+    delivery = make_input(
+        user_account=[account(size, settings={"language_code": "en"}), account(size + 1, username="user5")],
+        post=[post(size, user_id=5, place=town, hashtags=["#tag3", "#new"]), post(size + 1, user_id=size + 1)],
+        post_comment=[comment(size, parent=9), comment(size + 1, parent=-1), comment(size + 2, post_id=-1)],
+        user_action=[
+            follow(1, "user2", "user1"),
+            follow(2, f"user{size}", "user77"),
+            action(3, "post_reaction", post_id=11, reaction="like"),
+            action(4, "comment_reaction", comment_id=12, reaction="love"),
+            action(5, "share", post_id=size),
+            action(6, "share", "nobody", post_id=13),
+        ],
+    )
+    with settings(spark, NO_BROADCASTS), rows_moved(spark) as moved:
+        top_up_social_database(spark, delivery, output)
+    after = Tables(spark, db.folder)
+
+    def added(name: str, *columns: str) -> list[tuple]:
+        return sorted_tuples(after.read(name, set(after.paths(name)) - set(db.paths(name))).select(*columns))
+
+    assert added("user_account", "user_id") == added("user_settings", "user_id") == [(size,)]
+    assert added("post", "post_id", "location_id") == [(size, 7)]
+    assert added("post_hashtag", "post_id", "hashtag_id") == [(size, 3), (size, size)]
+    assert added("comment", "comment_id", "parent_comment_id") == [(size, 9)]
+    assert added("follow", "follower_user_id", "followed_user_id") == [(size, 77)]
+    assert added("post_reaction", "post_id", "user_id") == [(11, 1)]
+    assert added("comment_reaction", "comment_id", "user_id") == [(12, 1)]
+    assert added("share", "post_id", "user_id") == [(size, 1)]
+    assert 0 < moved["shuffled"] < 1_000
