@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from tablekeep.functions.numbers import assigned_sql
 from tablekeep.functions.values import is_true
 from tablekeep.operators.integrity import has_null
-from tablekeep.operators.joins import flag_matching, keys_at_stake, narrowed, not_matching, not_stored, optional_join
+from tablekeep.operators.joins import (
+    flag_matching,
+    keys_at_stake,
+    looked_up,
+    narrowed,
+    not_matching,
+    not_stored,
+    optional_join,
+)
 from tablekeep.operators.ranking import first_per_key, highest
 from tablekeep.operators.sequences import number_rows
 from tablekeep.session import run_together
@@ -154,7 +162,7 @@ def delete_matching(
 def delete_ids(rows: DataFrame, doomed: DataFrame, key: Sequence[str]) -> Deletion:
     """Remove the rows whose `key`, which few rows share and none lacks, is in `doomed`."""
     kept = rows.join(doomed, list(key), "left_anti").select(*rows.columns)
-    return Deletion(kept, narrowed(rows, doomed, key), flag_matching(rows, doomed, key, REMOVED))
+    return Deletion(kept, looked_up(rows, doomed, key), flag_matching(rows, doomed, key, REMOVED))
 
 
 def merge(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

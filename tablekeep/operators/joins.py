@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekeep.functions.numbers import is_integer
 from tablekeep.functions.values import is_true
 from tablekeep.operators.bloom import possibly_matching
 from tablekeep.session import estimated_bytes, fits_broadcast
@@ -114,6 +115,14 @@ def within_range(table: DataFrame, batch: DataFrame, id_column: str) -> DataFram
     return table.where(id_ranges(batch, id_column))
 
 
+def looked_up(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows `narrowed` to a batch. If the first key is an id, a large table is also only read `within_range`."""
+    ids = [side.select(keys[0]) for side in (table, batch)]
+    if all(is_integer(side.dtypes[0][1]) for side in ids) and not fits_broadcast(ids[0]):
+        table = within_range(table, batch, keys[0])
+    return narrowed(table, batch, keys)
+
+
 def id_ranges(batch: DataFrame, id_column: str) -> Column:
     """A condition that all of a batch's ids meet. It leaves out the widest gaps, so stray ids cost little."""
     ids = F.col(id_column)

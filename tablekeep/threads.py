@@ -75,7 +75,7 @@ def _label(db: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
 def _add_links(db: Warehouse, labels: str, links: DataFrame) -> None:
     """Each stored thread stands in for all its nodes, so the graph that is searched is no larger than the new links."""
     if not db.paths(labels):
-        db.append(labels, connected_components(links).withColumnRenamed("component", "thread"))
+        db.append(labels, _as_labels(connected_components(links)))
         return
     ends = links.selectExpr("explode(array(src, dst)) AS node")
     known = materialize(narrowed(db[labels], ends, ["node"]))
@@ -88,7 +88,12 @@ def _add_links(db: Warehouse, labels: str, links: DataFrame) -> None:
         components = materialize(connected_components(joining.rows))
         merged = components.where("node <> component").selectExpr("node AS thread", "component")
         db.change(labels, partial(update_matching, news=merged, key=["thread"], values={"thread": F.col("component")}))
-        db.append(labels, components.join(unknown, "node", "left_semi").withColumnRenamed("component", "thread"))
+        db.append(labels, _as_labels(components.join(unknown, "node", "left_semi")))
+
+
+def _as_labels(components: DataFrame) -> DataFrame:
+    """Sorted inside each file, so that a lookup skips most of its pages even before the table is compacted."""
+    return components.withColumnRenamed("component", "thread").sortWithinPartitions("thread", "node")
 
 
 def _unlabelled_paths(db: Warehouse, name: str) -> list[str]:
