@@ -18,7 +18,7 @@ def is_bounded(sql_type: str) -> bool:
 
 
 def fitted_sql(value: str, sql_type: str) -> str:
-    """SQL for a number, or the text of one, in a bounded type. It is null if the value is none or does not fit."""
+    """SQL for a value, or the text of one, in a plain type. It is null if the value is none or does not fit."""
     rounded = f"try_cast({value} AS {WHOLE_NUMBER})" if is_integer(sql_type) else value
     return f"try_cast({rounded} AS {sql_type})"
 

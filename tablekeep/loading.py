@@ -15,7 +15,7 @@ from tablekeep.functions.times import instant
 from tablekeep.functions.values import first_that_holds
 from tablekeep.operators.bloom import possibly_matching
 from tablekeep.operators.changes import conform, fill_defaults, update_matching, with_new_ids
-from tablekeep.operators.integrity import breaks, enforce, first_broken, range_rules, row_rules
+from tablekeep.operators.integrity import breaks, enforce, first_broken, format_rules, range_rules, row_rules
 from tablekeep.operators.joins import narrowed, not_stored, skew_join, stack
 from tablekeep.session import run_together
 from tablekeep.sources.scratch import materialize
@@ -33,7 +33,7 @@ def insert(
 
     `order` is a further column that numbers the offered rows. A column that is null or left out gets its
     default. `lookups` has, for a foreign key that the rows give in the sender's terms, each such value once
-    with the `stored_id` it stands for. A row is refused if a number does not fit, it breaks a rule or has no parent,
+    with the `stored_id` it stands for. A row is refused if a value does not fit, it breaks a rule or has no parent,
     and then, key by key, if a stored or earlier row has its natural key or one of its unique keys. The others get ids
     above all stored ones, in `order`. Returns every offered row with its `reason`, or with its id if it has none.
     Of the stored rows, only those that pass a Bloom filter of the offered keys are shuffled.
@@ -42,7 +42,7 @@ def insert(
     generated = [field.name for field in spec.fields if field.generated]
     if len(generated) != 1 or generated[0] in offered.columns or order in spec.columns:
         raise ValueError(f"{name} needs one generated column, which the rows must lack, and no column named {order}")
-    fitted = fill_defaults(fit_numbers(offered, spec), spec, db.run_time)
+    fitted = fill_defaults(fit_types(offered, spec), spec, db.run_time)
     rows = _screened(conform(fitted, spec, db.run_time, keep=[order, *FIT_COLUMNS]).drop(*generated), spec)
     for link in (link for link in spec.foreign_keys if link.column in offered.columns):
         known = db[link.parent].select(link.parent_column, link.parent_column).toDF(link.column, "stored_id")
@@ -67,14 +67,14 @@ def insert(
 def load(db: Warehouse, name: str, offered: DataFrame, strict: bool = False) -> DataFrame:
     """Add rows that bring their primary key, unless it is stored. Rows that share a key must be exact copies.
 
-    A row with a number that does not fit, or that breaks a rule on single rows, is set aside as it was fed, and the
+    A row with a value that does not fit, or that breaks a rule on single rows, is set aside as it was fed, and the
     others load. With `strict` such a row raises `IntegrityError` instead, and nothing is written. Returns each offered
     row once, in the table's types, with its `reason` and the `bad_columns` that do not fit.
     """
     spec, key = db.spec(name), list(db.spec(name).primary_key)
     if not key:
         raise ValueError(f"{name} needs a primary key, by which a row that comes again is known")
-    fitted = fit_numbers(offered.dropDuplicates(key), spec)
+    fitted = fit_types(offered.dropDuplicates(key), spec)
     rows = materialize(_screened(conform(fitted, spec, db.run_time, keep=FIT_COLUMNS), spec))
     if strict:
         enforce(_as_fed(rows).select(*key, "reason").dropna(subset=["reason"]), f"rows do not fit {name}")
@@ -88,7 +88,7 @@ def load(db: Warehouse, name: str, offered: DataFrame, strict: bool = False) ->
 def update(db: Warehouse, name: str, edits: DataFrame, stamp: str | None = None) -> DataFrame:
     """Give stored rows the values, nulls too, of the `edits` that have their primary key; other edits are ignored.
 
-    An edit is 'refused', and set aside with its `reason`, if a number does not fit, the row would then break a rule
+    An edit is 'refused', and set aside with its `reason`, if a value does not fit, the row would then break a rule
     on single rows, or another edit gives that row other values. It is 'unchanged' if the row has its values already.
     Only the 'updated' rows change, and they get the run time in the column `stamp`. Returns each edited row as it is
     now stored, with that `outcome`. An edit that breaks a key or a foreign key fails the whole transaction.
@@ -100,7 +100,7 @@ def update(db: Warehouse, name: str, edits: DataFrame, stamp: str | None = None)
     wanted, old = F.struct(*assigned), F.col("_old")
     distinct = edits.groupBy(*key).agg(F.min(wanted).alias("_edit"), (F.min(wanted) != F.max(wanted)).alias("_torn"))
     joined = narrowed(db[name], edits, key).withColumn("_old", wanted).join(distinct, key)
-    edited = fit_numbers(joined.withColumns({column: F.col("_edit")[column] for column in assigned}), spec)
+    edited = fit_types(joined.withColumns({column: F.col("_edit")[column] for column in assigned}), spec)
     digest = "sha2(to_json(_edit), 256) AS edit_digest"
     rows = _screened(conform(edited, spec, db.run_time, keep=[*FIT_COLUMNS, "_old", "_torn", digest]), spec)
     outcome = first_that_holds({"refused": F.isnotnull("reason"), "unchanged": wanted == old, "updated": F.lit(True)})
@@ -117,27 +117,31 @@ def update(db: Warehouse, name: str, edits: DataFrame, stamp: str | None = None)
     return stack([changed.withColumn("outcome", F.lit("updated")), others.select(*spec.columns, "outcome", "reason")])
 
 
-def fit_numbers(offered: DataFrame, spec: TableSpec) -> DataFrame:
-    """Round the integer and decimal columns into their declared types, so that no later step can overflow.
+def fit_types(offered: DataFrame, spec: TableSpec) -> DataFrame:
+    """Bring numbers, dates, times and flags into their declared types, so that no later cast can fail on one row.
 
-    A value that does not fit becomes null and is named in `bad_columns`. `_fed` keeps all of them as they came.
+    Integers and decimals are rounded. A value that is out of range or unreadable becomes null and is named in
+    `bad_columns`. `_fed` has the first such rule that the row breaks, and then all these values as they came.
     """
-    rules, types = range_rules(spec, offered.columns), {field.name: field.type for field in spec.fields}
+    declared = range_rules(spec, spec.columns) | format_rules(spec)
+    types = {field.name: field.type for field in spec.fields if field.name in declared}
+    rules = {name: declared[name] for name in types if name in offered.columns}
     misfits = F.array_compact(F.array(*(F.when(breaks(rule), name) for name, rule in rules.items())))
-    as_fed = F.struct(F.lit(True).alias("_kept"), *(F.col(name).cast("string").alias(name) for name in rules))
+    texts = ((F.col(name) if name in rules else F.lit(None)).cast("string").alias(name) for name in types)
+    as_fed = F.struct(first_broken(rules.values()).alias("_misfit"), *texts)
     fitted = {name: F.expr(fitted_sql(f"`{name}`", types[name])) for name in rules}
     return offered.withColumns({"bad_columns": misfits.cast("array<string>"), "_fed": as_fed, **fitted})
 
 
 def _screened(fitted: DataFrame, spec: TableSpec) -> DataFrame:
-    """`screen`, with the first number that did not fit as the foremost reason."""
-    misfit = F.concat(F.get("bad_columns", 0), F.lit("_out_of_range"))
-    return screen(fitted, spec).withColumn("reason", F.coalesce(misfit, "reason"))
+    """`screen`, with the first value that did not fit as the foremost reason."""
+    return screen(fitted, spec).withColumn("reason", F.coalesce("_fed._misfit", "reason"))
 
 
 def _as_fed(rows: DataFrame) -> DataFrame:
-    """The rows with their numbers as they came. These stay text, which holds whatever a later feed may bring."""
-    return rows.withColumns({name: F.col("_fed")[name] for name in rows.schema["_fed"].dataType.names[1:]}).drop("_fed")
+    """The rows with their values as they came. These stay text, which holds whatever a later feed may bring."""
+    fed = set(rows.schema["_fed"].dataType.names)
+    return rows.withColumns({name: F.col("_fed")[name] for name in rows.columns if name in fed}).drop("_fed")
 
 
 def _keyed(rows: DataFrame, key: Sequence[str]) -> DataFrame:

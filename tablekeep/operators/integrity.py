@@ -4,6 +4,7 @@ Null is treated as a relational database treats it: it breaks only a required co
 key, and passes checks, unique keys and foreign keys.
 """
 
+import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ from tablekeep.operators.joins import skew_join
 from tablekeep.specs import Check, TableSpec
 
 EXAMPLES_IN_ERROR = 5
+# The types, other than integers and decimals, that not every text can be read as.
+PARSED_TYPE = re.compile(r"date|timestamp(_[nl]tz)?|boolean|float|real|double", re.IGNORECASE)
 
 
 class IntegrityError(Exception):
@@ -55,6 +58,13 @@ def range_rules(spec: TableSpec, columns: Collection[str]) -> dict[str, Check]:
     return {name: Check(f"{name}_out_of_range", f"`{name}` IS NULL OR {fits[name]}") for name in fits}
 
 
+def format_rules(spec: TableSpec) -> dict[str, Check]:
+    """For each column that is declared as a date, time, flag or float: the check that a value can be read as one."""
+    parsed = (field for field in spec.fields if PARSED_TYPE.fullmatch(field.type))
+    reads = {field.name: f"try_cast(`{field.name}` AS {field.type}) IS NOT NULL" for field in parsed}
+    return {name: Check(f"{name}_unreadable", f"`{name}` IS NULL OR {reads[name]}") for name in reads}
+
+
 def breaches(checks: Iterable[Check]) -> dict[str, Column]:
     """Each check's name with a condition that is true for the rows that break it."""
     return {check.name: breaks(check) for check in checks}

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tablekeep.loading import fit_numbers, insert
+from tablekeep.loading import fit_types, insert
 from tablekeep.operators.changes import conform
 from tablekeep.operators.integrity import IntegrityError
 from tablekeep.plans import RUN_TIME
@@ -33,7 +33,7 @@ FITS = [
 def test_numbers_are_rounded_away_from_zero_and_then_bounded(spark, ansi, fed_as, declared, outcomes):
     spec, rows = TableSpec("sample", (Field("x", declared),)), literal_rows(spark, zip(outcomes), f"x {fed_as}")
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        fitted = tuples(fit_numbers(rows, spec).select("x", "bad_columns"))
+        fitted = tuples(fit_types(rows, spec).select("x", "bad_columns"))
     assert fitted == [(None, ["x"]) if value is MISFIT else (value, []) for value in outcomes.values()]
 
 
