@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekeep.sources.scratch import release, snapshot
+
 BITS_PER_KEY = 5
 # At this load about one absent key in two hundred passes.
 KEYS_PER_WORD = 4
@@ -61,10 +63,31 @@ def possibly_matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -
     Any join of `batch` with these rows is as exact as one with the whole table. `batch` is then read twice, so it
     must give the same keys each time.
     """
+    compared = _in_common_types(table, batch, keys)
+    return BloomFilter.of(batch.select(*keys), compared).passing(table, compared)
+
+
+def sifted(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """`table` in two parts: rows whose keys are certainly not in `batch`, and all others.
+
+    The filter is written down first, so both parts see the same one and each row is in exactly one of them. If it
+    would let over half of all keys pass, the first part is empty and `table` is read only once.
+    """
+    compared = _in_common_types(table, batch, keys)
+    built = BloomFilter.of(batch.select(*keys), compared)
+    words = snapshot(built.words, leaks=F.expr(f"sum(pow(bit_count(_bloom_bits) / 64, {BITS_PER_KEY}))"))
+    if words.count and words.figures["leaks"] > built.size / 2:
+        release(words)
+        return table.limit(0), table
+    fixed = BloomFilter(built.size, words.rows)
+    return fixed.failing(table, compared), fixed.passing(table, compared)
+
+
+def _in_common_types(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Keys:
     own, wanted = table.select(*keys), batch.select(*keys)
-    if own.dtypes != wanted.dtypes:
-        keys = [F.col(key).cast(common.dataType) for key, common in zip(keys, own.union(wanted).schema, strict=True)]
-    return BloomFilter.of(wanted, keys).passing(table, keys)
+    if own.dtypes == wanted.dtypes:
+        return keys
+    return [F.col(key).cast(common.dataType) for key, common in zip(keys, own.union(wanted).schema, strict=True)]
 
 
 def _hashed(rows: DataFrame, keys: Keys, size: int) -> DataFrame:

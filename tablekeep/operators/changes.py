@@ -19,6 +19,8 @@ from tablekeep.operators.joins import (
     not_matching,
     not_stored,
     optional_join,
+    split_by,
+    stack,
 )
 from tablekeep.operators.ranking import first_per_key, highest
 from tablekeep.operators.sequences import number_rows
@@ -139,7 +141,8 @@ def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column
 
 def update_matching(rows: DataFrame, news: DataFrame, key: Sequence[str], values: Mapping[str, Column]) -> Update:
     """Set columns of the rows whose key is in `news`, which holds a key once and whose columns `values` may use."""
-    joined = optional_join(rows, news.withColumn("_matched", F.lit(True)), key)
+    spared, exposed = split_by(rows, news, key)
+    joined = stack([optional_join(exposed, news.withColumn("_matched", F.lit(True)), key), spared])
     marked = update_where(joined, F.col("_matched"), values).marked.select(*rows.columns, CHANGED)
     return Update(marked, list(values), narrowed(rows, news, key))
 
@@ -155,14 +158,18 @@ def delete_matching(
 ) -> Deletion:
     """Remove the rows whose key is in `doomed` and that meet `condition`. The others bypass the join."""
     safe, exposed = delete_where(rows, ~has_null(key) if condition is None else ~has_null(key) & condition)
-    marked = safe.withColumn(REMOVED, F.lit(False)).unionByName(flag_matching(exposed, doomed, key, REMOVED))
-    return Deletion(safe.unionByName(not_matching(exposed, doomed, key)), narrowed(exposed, doomed, key), marked)
+    spared, suspects = split_by(exposed, doomed.select(*key), key)
+    safe = safe.unionByName(spared)
+    marked = safe.withColumn(REMOVED, F.lit(False)).unionByName(flag_matching(suspects, doomed, key, REMOVED))
+    return Deletion(safe.unionByName(not_matching(suspects, doomed, key)), narrowed(exposed, doomed, key), marked)
 
 
 def delete_ids(rows: DataFrame, doomed: DataFrame, key: Sequence[str]) -> Deletion:
     """Remove the rows whose `key`, which few rows share and none lacks, is in `doomed`."""
-    kept = rows.join(doomed, list(key), "left_anti").select(*rows.columns)
-    return Deletion(kept, looked_up(rows, doomed, key), flag_matching(rows, doomed, key, REMOVED))
+    spared, suspects = split_by(rows, doomed.select(*key), key)
+    kept = spared.unionByName(suspects.join(doomed, list(key), "left_anti"))
+    marked = spared.withColumn(REMOVED, F.lit(False)).unionByName(flag_matching(suspects, doomed, key, REMOVED))
+    return Deletion(kept, looked_up(rows, doomed, key), marked)
 
 
 def merge(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

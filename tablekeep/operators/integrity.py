@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekeep.functions.numbers import fitted_sql, is_bounded
-from tablekeep.operators.joins import skew_join
+from tablekeep.operators.joins import keys_at_stake, not_stored, skew_join
 from tablekeep.specs import Check, TableSpec
 
 EXAMPLES_IN_ERROR = 5
@@ -153,3 +153,12 @@ def missing_parents(children: DataFrame, column: str, parents: DataFrame, parent
     """
     pointed_at = children.dropna(subset=[column]).groupBy(column).agg(F.count("*").alias("orphans"))
     return pointed_at.join(parents.select(F.col(parent_key).alias(column)), column, "left_anti")
+
+
+def lost_parents(children: DataFrame, column: str, parents: DataFrame, parent_key: str, former: DataFrame) -> DataFrame:
+    """The keys of some `former` parents that a child still points at although `parents` no longer hold them.
+
+    What is shuffled follows the former parents, however large both tables are.
+    """
+    gone, held = (side.select(F.col(parent_key).alias(column)) for side in (former, parents))
+    return skew_join(not_stored(gone, held, [column]), keys_at_stake(children, gone, [column]), [column], "left_semi")

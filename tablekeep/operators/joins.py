@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablekeep.functions.numbers import is_integer
 from tablekeep.functions.values import is_true
-from tablekeep.operators.bloom import possibly_matching
+from tablekeep.operators.bloom import possibly_matching, sifted
 from tablekeep.session import estimated_bytes, fits_broadcast
 
 # A batch's ids are summed up in cells on a logarithmic scale, about 22,000 for all 64-bit numbers,
@@ -96,6 +96,18 @@ def rows_at_stake(table: DataFrame, key: str, batch: DataFrame, *pointers: str)
     return table if estimated_bytes(wanted) >= estimated_bytes(table) else possibly_matching(table, wanted, [key])
 
 
+def split_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """A table as the rows that can go around a join with a batch, since they match nothing, and those that cannot.
+
+    A rewrite then shuffles little but the rows that it changes, and the others keep their order, for the price of a
+    second scan. No row goes around if Spark can broadcast the batch, or if the table itself is that small. A batch
+    that gives other keys each time it is read would miss some of its matches, so materialize such a one first.
+    """
+    if fits_broadcast(batch) or fits_broadcast(table):
+        return table.limit(0), table
+    return sifted(table, batch, keys)
+
+
 def not_stored(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch that are `not_matching` a table, which may be far larger."""
     return skew_join(batch, keys_at_stake(table, batch, keys), keys, "left_anti")

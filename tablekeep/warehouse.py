@@ -23,6 +23,7 @@ from tablekeep.operators.integrity import (
     IntegrityError,
     enforce,
     first_broken,
+    lost_parents,
     missing_parents,
     repeated_keys,
     row_rules,
@@ -48,11 +49,15 @@ STORED_FILE = re.compile(r".*/([^/]+/\d+-[0-9a-f]{32}/.+)")
 
 @dataclass
 class _Untested:
-    """What a transaction can have broken: its `writes` by folder, the `appends` among them, and `shrunk` tables."""
+    """What a transaction can have broken: its `writes` by folder, and the `appends` among them.
+
+    A `shrunk` table may have lost any of its keys, and another only those of its `former` rows.
+    """
 
     writes: set[str] = field(default_factory=set)
     appends: set[str] = field(default_factory=set)
     shrunk: set[str] = field(default_factory=set)
+    former: dict[str, list[DataFrame]] = field(default_factory=dict)
 
 
 class Warehouse(Tables):
@@ -207,13 +212,14 @@ class Warehouse(Tables):
             hit = self._files_hit(name, change) if self.stores(name) else None
             if hit == []:
                 return self.read(name, []) if returning else None
-            outcome = change(self[name] if hit is None else self.read(name, hit))
+            outcome = change(old := self[name] if hit is None else self.read(name, hit))
             is_update = isinstance(outcome, Update)
             written, removed = self._put(name, hit, outcome.marked if returning or is_update else outcome.kept)
-            self._account_for(name, outcome, hit or [], self.write_of(written.folder))
+            former = self.read(name, removed) if returning and not is_update else old
+            self._account_for(name, outcome, hit or [], self.write_of(written.folder), former)
         if not returning:
             return None
-        return written.rows.where(CHANGED).drop(CHANGED) if is_update else self.read(name, removed)
+        return written.rows.where(CHANGED).drop(CHANGED) if is_update else former
 
     def create_all(self, contents: Mapping[str, DataFrame]) -> dict[str, Written]:
         """`create_as` for several tables, written side by side in one transaction."""
@@ -367,8 +373,13 @@ class Warehouse(Tables):
     def _path_of(self, uri: str) -> str:
         return f"{self.folder}/{STORED_FILE.fullmatch(unquote(uri))[1]}"
 
-    def _account_for(self, name: str, outcome: Update | Deletion, hit: list[str], write: str) -> None:
-        """Rewritten rows need no test again, unless they still awaited one or a key or link was assigned."""
+    def _account_for(
+        self, name: str, outcome: Update | Deletion, hit: list[str], write: str, former: DataFrame
+    ) -> None:
+        """Rewritten rows need no test again, unless they still awaited one or a key or link was assigned.
+
+        The `former` rows hold every key that the change may have taken from the table.
+        """
         assigned = set(outcome.columns if isinstance(outcome, Update) else ())
         if assigned & _ruled_columns(self.spec(name)) or self._untested.writes.intersection(map(self.write_of, hit)):
             self._untested.writes.add(write)
@@ -376,7 +387,7 @@ class Warehouse(Tables):
             self._untested.appends.add(write)
         links = (link for child in self.declared() for link in child.foreign_keys if link.parent == name)
         if isinstance(outcome, Deletion) or any(link.parent_column in assigned for link in links):
-            self._untested.shrunk.add(name)
+            self._untested.former.setdefault(name, []).append(former)
 
     def _test(self, specs: Iterable[TableSpec], untested: _Untested) -> None:
         def test(spec: TableSpec) -> None:
@@ -401,18 +412,22 @@ class Warehouse(Tables):
                 others = self.read(spec.name, present - added).where(self._in_range(added, key[0], key[0]))
                 yield described(narrowed(others.select(*key), new, key), f"key of {spec.name}")
         for link in spec.foreign_keys:
+            rule, exposed = f"link from {spec.name} to {link.parent}", added
             if link.on_delete == OnDelete.DANGLE:
                 exposed = appended
-            else:
-                exposed = present if link.parent in untested.shrunk else added
+            elif link.parent in untested.shrunk:
+                exposed = present
+            elif present - added and link.parent in untested.former:
+                former = stack(rows.select(link.parent_column) for rows in untested.former[link.parent])
+                older = self.read(spec.name, present - added)
+                yield described(lost_parents(older, link.column, self[link.parent], link.parent_column, former), rule)
             if exposed:
                 children = self.read(spec.name, exposed)
                 parents = self[link.parent].where(self._in_range(exposed, link.column, link.parent_column))
                 parents = parents.select(F.col(link.parent_column).alias(link.column))
                 if 0 < sum(own.count for own in self._own(exposed)) <= USEFUL_KEYS:
                     parents = keys_at_stake(parents, children, [link.column])
-                lost = missing_parents(children, link.column, parents, link.column)
-                yield described(lost, f"link from {spec.name} to {link.parent}")
+                yield described(missing_parents(children, link.column, parents, link.column), rule)
 
     def _own(self, paths: Collection[str]) -> list[Written]:
         """What this object noted while it wrote `paths`; nothing unless it wrote them all."""
