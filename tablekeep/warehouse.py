@@ -85,6 +85,7 @@ class Warehouse(Tables):
         self._own_writes: dict[str, Written] = {}
         # Threads that write to one table side by side take turns to update its list of folders.
         self._turn = Lock()
+        self._copying: dict[str, Lock] = {}
         if source:
             self._take_in_late_files()
 
@@ -190,7 +191,7 @@ class Warehouse(Tables):
             return self.create_as(name, rows, layout)
         jobs = [partial(self._write, self.spec(name), rows, layout)]
         if not self.stores(name):
-            jobs.append(partial(self._put, name, None, self[name], layout))
+            jobs.append(partial(self._copy_once, name, layout))
         written, folders = run_together(self.spark, jobs)[0]
         with self._turn:
             self._set(self.spec(name), self.paths(name) + folders)
@@ -326,6 +327,12 @@ class Warehouse(Tables):
             self._set(spec, staying + [folder for folder in folders if folder not in removed])
         return written, sorted(removed)
 
+    def _copy_once(self, name: str, layout: Layout | None) -> None:
+        """Copy a table of the source here. A second thread's copy would replace what the first has appended since."""
+        with self._copying.setdefault(name, Lock()):
+            if not self.stores(name):
+                self._put(name, None, self[name], layout)
+
     def _record_copy(self, name: str) -> None:
         """Remember the source's files as they were when the table was opened, which is what a copy has read."""
         opened = {_without_scheme(unquote(uri)) for uri in self.source[name].inputFiles()}
