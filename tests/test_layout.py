@@ -1,5 +1,6 @@
 """Where rows lie decides what a query opens: partitions by time, clustered files, and the space that is freed."""
 
+import re
 from datetime import date
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tablekeep import maintenance
 from tablekeep.functions.times import Period
 from tablekeep.operators.changes import delete_where, update_where
-from tablekeep.operators.clustering import clustered
+from tablekeep.operators.clustering import clustered, with_z_value
 from tablekeep.operators.integrity import IntegrityError
 from tablekeep.plans.lookups.payments import payments_in_year
 from tablekeep.plans.rental.housekeeping import compact_payments, compact_table
@@ -18,7 +19,7 @@ from tablekeep.sources.tables import Tables
 from tablekeep.specs import Field, TableSpec
 from tablekeep.warehouse import Warehouse
 from tests.comparison import sorted_tuples, tuples
-from tests.helpers import Stopped, column, data_files, files_opened, stop_at_write, stored
+from tests.helpers import Stopped, column, data_files, files_opened, settings, stop_at_write, stored
 from tests.inputs import at, payment
 
 TIMES = ["2016-12-31 23:59:59.999999", "2017-01-01", "2017-12-31 23:59:59.999999", "2018-01-01", "2019-05-05"]
@@ -115,6 +116,21 @@ def test_a_hot_value_nulls_and_text_still_give_even_parts(spark):
     assert clustered(rows.limit(0), ["number", "text"], 2).isEmpty()
 
 
+def test_z_values_interleave_ranks_in_code_that_the_jvm_compiles(spark):
+    rows = spark.range(9_000).selectExpr("id", "if(id < 100, NULL, lpad(string(9000 - id), 4, '0')) AS text")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        placed = with_z_value(rows, ["id", "text"])
+        code = spark._jvm.PythonSQLUtils.explainString(placed._jdf.queryExecution(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
+
+    def z_value(*ranks: int) -> int:
+        digits = (f"{(rank << 14) // 9_001:014b}" for rank in ranks)
+        return int("".join(map("".join, zip(*digits, strict=True))), 2)
+
+    expected = [(number, z_value(number + 1, 100 if number < 100 else 9_100 - number)) for number in range(9_000)]
+    assert sorted_tuples(placed.drop("text")) == expected
+
+
 def test_compacted_payments_leave_no_second_copy(spark, awkward, output):
     assert len(compact_payments(spark, awkward, output).collect()) == len(data_files(output)) == 3
 
