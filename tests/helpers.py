@@ -95,7 +95,7 @@ def final_plan(rows: DataFrame) -> str:
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     """Afterwards tells how many rows were `read` from files and `shuffled` in the block, by the executor's counters."""
     executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
-    names = {"read": "recordsRead", "shuffled": "shuffleRecordsWritten"}
+    names = {"read": "recordsRead", "shuffled": "shuffleRecordsWritten", "bytes shuffled": "shuffleBytesWritten"}
 
     def totals() -> Counter:
         return Counter({key: executor.metricRegistry().counter(name).getCount() for key, name in names.items()})
