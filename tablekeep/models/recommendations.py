@@ -10,17 +10,15 @@ their shelves, and the exact best are found without scoring every film for every
 """
 
 import math
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeep.functions.values import or_zero
 from tablekeep.operators.joins import skew_join, stack
 from tablekeep.operators.ranking import top_k_per_key
-from tablekeep.operators.sequences import leading_entries, ranked_lists
+from tablekeep.operators.sequences import leading_entries, number_rows, ranked_lists
 from tablekeep.plans.rental import views
-from tablekeep.session import run_together
 from tablekeep.sources.parquet import Written
 from tablekeep.sources.scratch import materialize, release, short_lived, snapshot
 from tablekeep.sources.tables import Tables
@@ -33,33 +31,75 @@ FILM_PRIOR = 0.1
 TOLERANCE = 0.02
 
 
-def _listings(films: DataFrame) -> DataFrame:
-    """Each film on each of its shelves, with the `credit` for one rental split evenly among them."""
+def _listings(films: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each film with the numbers of its `shelves`, and the `name` of each such `shelf`. Numbers travel lighter."""
     names = F.transform(F.array_compact("categories"), lambda name: F.lower(F.trim(name)))
     shelves = F.array_union(F.coalesce(names, F.array()), F.array(F.lit(WHOLE_CATALOG)))
-    return films.select("film_id", F.explode(shelves).alias("shelf"), (1 / F.size(shelves)).alias("credit"))
+    listed = films.select("film_id", F.explode(shelves).alias("name"))
+    numbered = number_rows(listed.select("name").distinct(), ["name"], "shelf").selectExpr("name", "int(shelf) shelf")
+    return skew_join(listed, numbered, ["name"]).groupBy("film_id").agg(F.expr("collect_list(shelf) shelves")), numbered
 
 
-def _estimate(credits: DataFrame, listings: DataFrame) -> list[Written]:
-    """Tastes and appeals, from rentals that are credited to shelves. Decimal sums make them reproducible."""
-    total = F.sum(F.col("credit").cast("decimal(7,6)"))
-    prior = F.when(F.col("shelf") == WHOLE_CATALOG, CUSTOMER_PRIOR).otherwise(0.0)
-    tastes = credits.groupBy("customer_id", "shelf").agg(F.count("*").alias("seen"), (total + prior).alias("taste"))
-    draws = stack([credits, listings.withColumn("credit", F.lit(FILM_PRIOR))])
-    draws = draws.groupBy("shelf", "film_id").agg(total.alias("draw"))
-    traffic = draws.groupBy("shelf").agg(F.sum("draw").cast("double").alias("traffic"))
-    appeals = skew_join(draws, traffic, ["shelf"]).selectExpr("shelf", "film_id", "draw / traffic AS appeal")
-    return run_together(credits.sparkSession, [partial(snapshot, tastes), partial(snapshot, appeals)])
+def _named(rows: DataFrame, names: DataFrame) -> DataFrame:
+    return skew_join(rows, names, ["shelf"]).withColumn("shelf", F.col("name")).select(*rows.columns)
+
+
+def _side_by_side(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """One row per key, in which `value` is a map from each of its few shelves to its value there."""
+    entries = F.sort_array(F.collect_list(F.struct("shelf", value)))
+    return rows.repartition(key).groupBy(key).agg(F.map_from_entries(entries).alias(value))
+
+
+def _with_prior(taste: Column, shelf: Column) -> Column:
+    """The whole catalog has the lowest name, and so the number 1."""
+    return taste + F.when(shelf == 1, CUSTOMER_PRIOR).otherwise(0.0)
+
+
+def _even_credits(history: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each rental's `credit` to each shelf of its film before anything is known: the same for all of them."""
+    listed = skew_join(history, listings, ["film_id"])
+    shares = "explode(shelves) AS shelf", "1 / size(shelves) AS credit", "1D AS likelihood"
+    return listed.selectExpr("customer_id", "film_id", *shares)
 
 
 def _credits(history: DataFrame, tastes: DataFrame, appeals: DataFrame) -> DataFrame:
-    """Each rental's `credit` to each shelf that leads to it, and its `likelihood` up to the customer's constant."""
-    ways = skew_join(skew_join(history, appeals, ["film_id"]), tastes, ["customer_id", "shelf"])
-    chance = F.col("taste") * F.col("appeal")
-    # The window holds one film's few shelves.
-    weighed = ways.withColumn("likelihood", F.sum(chance).over(Window.partitionBy("customer_id", "film_id")))
-    credit = (chance / F.col("likelihood")).alias("credit")
-    return weighed.select("customer_id", "film_id", "shelf", "likelihood", credit)
+    """Each rental's `credit` to each shelf that leads to it, and its `likelihood` up to the customer's constant.
+
+    A rental travels as one row, however many shelves its film is on, and is only split after the last shuffle.
+    """
+    offers = skew_join(history, _side_by_side(appeals, "film_id", "appeal"), ["film_id"])
+    ways = skew_join(offers, _side_by_side(tastes, "customer_id", "taste"), ["customer_id"])
+    chances = F.transform_values("appeal", lambda shelf, appeal: _with_prior(F.col("taste")[shelf], shelf) * appeal)
+    ways = ways.select("customer_id", "film_id", chances.alias("chances"))
+    weighed = ways.withColumn("likelihood", F.aggregate(F.map_values("chances"), F.lit(0.0), lambda a, b: a + b))
+    # Every film has a shelf. A plain explode would work out the chances twice more, to test that.
+    split = weighed.select("customer_id", "film_id", "likelihood", F.explode_outer("chances").alias("shelf", "chance"))
+    return split.withColumn("credit", F.col("chance") / F.col("likelihood")).drop("chance")
+
+
+def _tally(credits: DataFrame) -> tuple[Written, float]:
+    """The credits' `total` and number per shelf and customer and per shelf and film, and the mean log-likelihood.
+
+    All come from one pass, so the credits themselves are never stored. Decimal sums make the totals reproducible.
+    """
+    mean_fit = or_zero(F.try_divide(F.sum(F.col("credit") * F.log("likelihood")), F.sum("credit")))
+    observed = credits.observe(observation := Observation(), mean_fit.alias("fit"))
+    rounded = observed.withColumn("credit", F.col("credit").cast("decimal(7,6)"))
+    sides = rounded.groupingSets([["shelf", "customer_id"], ["shelf", "film_id"]], "shelf", "customer_id", "film_id")
+    of_film = (F.grouping("film_id") == 0).alias("of_film")
+    totals = snapshot(sides.agg(of_film, F.count("*").alias("seen"), F.sum("credit").alias("total")))
+    return totals, observation.get["fit"] if totals.count else 0.0
+
+
+def _estimate(totals: DataFrame, listings: DataFrame) -> tuple[DataFrame, Written]:
+    """Tastes and appeals, from the totals that were credited to shelves. The tastes still lack their prior."""
+    tastes = totals.where("NOT of_film").selectExpr("customer_id", "shelf", "seen", "total AS taste")
+    prior = F.lit(FILM_PRIOR).cast("decimal(7,6)").alias("total")
+    draws = stack([totals.where("of_film"), listings.select("film_id", F.explode("shelves").alias("shelf"), prior)])
+    with short_lived(draws.groupBy("shelf", "film_id").agg(F.sum("total").alias("draw"))) as drawn:
+        with short_lived(drawn.rows.groupBy("shelf").agg(F.sum("draw").cast("double").alias("traffic"))) as traffic:
+            shares = skew_join(drawn.rows, traffic.rows, ["shelf"])
+            return tastes, snapshot(shares.selectExpr("shelf", "film_id", "draw / traffic AS appeal"))
 
 
 def learn(history: DataFrame, films: DataFrame, tolerance: float = TOLERANCE) -> tuple[DataFrame, DataFrame]:
@@ -69,15 +109,18 @@ def learn(history: DataFrame, films: DataFrame, tolerance: float = TOLERANCE) ->
     """
     if tolerance <= 0:
         raise ValueError("the tolerance must be positive")
-    mean_fit = or_zero(F.try_divide(F.sum(F.col("credit") * F.log("likelihood")), F.sum("credit")))
-    with short_lived(_listings(films)) as listings:
-        (tastes, appeals), fit = _estimate(skew_join(history, listings.rows, ["film_id"]), listings.rows), -math.inf
+    shelved, names = _listings(films)
+    with short_lived(shelved) as listings:
+        totals, fit = _tally(_even_credits(history, listings.rows))[0], -math.inf
         while True:
-            with short_lived(_credits(history, tastes.rows, appeals.rows), fit=mean_fit) as credits:
-                if credits.figures["fit"] - fit < tolerance:
-                    return tastes.rows, appeals.rows
-                release(tastes, appeals)
-                (tastes, appeals), fit = _estimate(credits.rows, listings.rows), credits.figures["fit"]
+            tastes, appeals = _estimate(totals.rows, listings.rows)
+            refined, new_fit = _tally(_credits(history, tastes, appeals.rows))
+            if new_fit - fit < tolerance:
+                release(refined)
+                tastes = tastes.withColumn("taste", _with_prior(F.col("taste"), F.col("shelf")))
+                return _named(tastes, names), _named(appeals.rows, names)
+            release(totals, appeals)
+            totals, fit = refined, new_fit
 
 
 def recommend(history: DataFrame, tastes: DataFrame, appeals: DataFrame, k: int) -> DataFrame:
@@ -89,8 +132,11 @@ def recommend(history: DataFrame, tastes: DataFrame, appeals: DataFrame, k: int)
     # Any one shelf offers `k` unseen films down to its last wanted place, so lower scores cannot matter.
     last_wanted = requests.join(shelves.withColumnRenamed("place", "wanted"), ["shelf", "wanted"], "left")
     bars = last_wanted.groupBy("customer_id").agg(or_zero(F.max(score)).alias("bar"))
+    # A shelf whose very first film stays below a customer's bar has nothing for them.
+    firsts = materialize(shelves.where("place = 1").select("shelf", "appeal"))
+    promising = skew_join(requests.join(bars, "customer_id"), firsts, ["shelf"]).where(score >= F.col("bar"))
     candidates = (
-        leading_entries(requests.join(bars, "customer_id"), shelves, "shelf")
+        leading_entries(promising.drop("seen", "appeal"), shelves, "shelf")
         .where(score >= F.col("bar"))
         .groupBy("customer_id", "film_id")
         .agg(F.max(score).alias("score"))

@@ -15,7 +15,7 @@ from tablekeep.sources.tables import Tables
 from tablekeep.warehouse import Warehouse
 from tests.awkward import AWKWARD_ROWS
 from tests.comparison import run_sql, sorted_tuples, tuples
-from tests.helpers import column
+from tests.helpers import NO_BROADCASTS, column, rows_moved, settings
 from tests.inputs import copy, film, payment, rental
 
 
@@ -125,3 +125,18 @@ def test_a_customer_who_has_rented_nearly_everything_gets_the_rest(spark, make_i
     recommended = recommend_films(spark, folder)
     assert column(recommended.where("customer_id = 1"), "film_id") == [37, 38]
     assert column(recommended.where("customer_id = 2"), "rank_no") == list(range(1, 11))
+
+
+def test_learning_does_not_shuffle_a_rental_once_per_shelf(spark):
+    history = spark.range(0, 2_000, 1, 1).selectExpr("id DIV 50 AS customer_id", "id % 50 AS film_id")
+    films = spark.range(0, 50, 1, 1).select(F.col("id").alias("film_id"), F.lit(list("abcdefghi")).alias("categories"))
+    with settings(spark, NO_BROADCASTS), rows_moved(spark) as moved:
+        tastes, appeals = learn(history, films, tolerance=10)
+    assert 0 < moved["shuffled"] < 40_000
+    per_customer = tastes.groupBy("customer_id").agg(F.sum("taste").alias("taste"))
+    assert column(per_customer, "taste") == pytest.approx([52] * 40, abs=1e-3)
+    assert column(appeals, "appeal") == pytest.approx([1 / 50] * 500)
+
+
+def test_without_any_rental_nothing_is_recommended(spark, empty):
+    assert recommend_films(spark, empty).isEmpty()
