insert_with_generated_ids: read offered rows once for all lookups

Symptom: An insert scanned and deduplicated its offered rows once more for each lookup, so the new comments were worked out three times.
Evidence: Spark's event log shows a Bloom filter built from the offered rows for every lookup, even one no larger than the batch, where it saves less than it costs.
Fix: A lookup is filtered only when it is far larger than the batch. Stored parent tables keep their filter.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2570 -> 1717 s, shuffle 5.39 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 5.55 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 309 -> 309 MB; at 6 GB of input CPU 7533 -> 5368 s, shuffle 36.05 -> 33.63 GB, spill 0.00 -> 0.00 GB, read 36.37 -> 32.50 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2396 -> 1805 s, shuffle 5.23 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 5.56 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 312 -> 312 MB.

@@ -16,7 +16,7 @@ from tablekeep.functions.values import first_that_holds
 from tablekeep.operators.bloom import possibly_matching
 from tablekeep.operators.changes import conform, fill_defaults, update_matching, with_new_ids
 from tablekeep.operators.integrity import breaks, enforce, first_broken, format_rules, range_rules, row_rules
-from tablekeep.operators.joins import narrowed, not_stored, skew_join, stack
+from tablekeep.operators.joins import narrowed, not_stored, rows_at_stake, skew_join, stack
 from tablekeep.session import run_together
 from tablekeep.sources.scratch import materialize
 from tablekeep.specs import TableSpec
@@ -36,7 +36,8 @@ def insert(
     with the `stored_id` it stands for. A row is refused if a value does not fit, it breaks a rule or has no parent,
     and then, key by key, if a stored or earlier row has its natural key or one of its unique keys. The others get ids
     above all stored ones, in `order`. Returns every offered row with its `reason`, or with its id if it has none.
-    Of the stored rows, only those that pass a Bloom filter of the offered keys are shuffled.
+    Of the stored rows, only those that pass a Bloom filter of the offered keys are shuffled. A lookup is filtered only
+    if it is far larger than the batch, since each filter works out `offered` once more.
     """
     spec, stored = db.spec(name), db[name]
     generated = [field.name for field in spec.fields if field.generated]
@@ -45,8 +46,11 @@ def insert(
     fitted = fill_defaults(fit_types(offered, spec), spec, db.run_time)
     rows = _screened(conform(fitted, spec, db.run_time, keep=[order, *FIT_COLUMNS]).drop(*generated), spec)
     for link in (link for link in spec.foreign_keys if link.column in offered.columns):
-        known = db[link.parent].select(link.parent_column, link.parent_column).toDF(link.column, "stored_id")
-        known = possibly_matching((lookups or {}).get(link.column, known), fitted, [link.column])
+        if link.column in (lookups or {}):
+            known = rows_at_stake(lookups[link.column], link.column, fitted)
+        else:
+            known = db[link.parent].select(link.parent_column, link.parent_column).toDF(link.column, "stored_id")
+            known = possibly_matching(known, fitted, [link.column])
         rows = skew_join(rows, known, [link.column], "left")
         rows = refuse(rows, F.isnotnull(link.column) & F.isnull("stored_id"), f"{link.column}_unknown")
         rows = rows.withColumn(link.column, F.col("stored_id")).drop("stored_id")
